@@ -14,17 +14,14 @@ EXTERNAL_PREFIX = "external::"
 _SEPARATOR = "\x1f"
 _OF_FILE = {"repo": "repo_id", "file": "file_id", "path": "file_path"}
 
-type ColumnOrName = Column | str
 
+def _identifier(prefix: str, **parts: str) -> Column:
+    """Hash labelled SQL expressions."""
+    pieces = f", '{_SEPARATOR}', ".join(f"'{label}=', {value}" for label, value in parts.items())
+    return F.expr(f"concat('{prefix}', sha2(concat({pieces}), 256))")
 
-def _identifier(prefix: str, **parts: ColumnOrName) -> Column:
-    pieces = []
-    for label, value in parts.items():
-        pieces += [F.lit(f"{_SEPARATOR if pieces else ''}{label}="), value]
-    return F.concat(F.lit(prefix), F.sha2(F.concat(*pieces), 256))
 
-
-def content_hash(content: ColumnOrName = "content") -> Column:
+def content_hash(content: str = "content") -> Column:
     """Hash a file's bytes. Unreadable (null) content has the empty hash."""
     return F.coalesce(F.sha2(content, 256), F.lit(""))
 
@@ -34,7 +31,7 @@ def file_id() -> Column:
     return _identifier("file_", repo="repo_id", path="file_path")
 
 
-def node_id(structural_path: ColumnOrName, node_type: ColumnOrName) -> Column:
+def node_id(structural_path: str, node_type: str) -> Column:
     """Identify a syntax node by its place in the file's tree and its type."""
     return _identifier("node_", **_OF_FILE, ast_path=structural_path, type=node_type)
 
@@ -44,17 +41,16 @@ def edge_id() -> Column:
 
     Call edges add their ``call_site_id``, so that two calls of one function stay apart.
     """
-    site = F.expr("IF(edge_type IN ('CALL', 'CALL_EXTERNAL'), call_site_id, '')")
     return _identifier(
         "edge_",
         **_OF_FILE,
         type="edge_type",
         source="source_id",
         target="target_id",
-        occurrence=site,
+        occurrence="IF(edge_type IN ('CALL', 'CALL_EXTERNAL'), call_site_id, '')",
     )
 
 
-def external_id(name: ColumnOrName) -> Column:
+def external_id(name: str) -> Column:
     """Identify a symbol that no indexed file defines. All repositories share it."""
     return F.concat(F.lit(EXTERNAL_PREFIX), name)

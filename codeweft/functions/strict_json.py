@@ -69,6 +69,13 @@ def as_string(value: Column) -> Column:
     return F.when(is_string(value), value.cast("string"))
 
 
+def comparable_text(value: Column) -> Column:
+    """Write a variant so that neither key order nor null members matter; JSON null gives null."""
+    null_member = r'(?<=[{,])"(?:[^"\\]++|\\.)*+":null,?'
+    text = F.regexp_replace(F.regexp_replace(F.to_json(value), null_member, ""), ",}", "}")
+    return F.when(~F.is_variant_null(value), text)
+
+
 def sum_of_integers(text: Column) -> Column:
     """Add up the integers at any depth of a JSON text; null text gives 0.
 

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from codeweft.schemas import PROVENANCE
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -21,6 +23,13 @@ class Graph:
         """All nodes but the external symbols."""
         return self.nodes.where("is_external IS NOT TRUE")
 
+    def elements(self) -> DataFrame:
+        """List nodes and edges as one table, each with its type and where it comes from."""
+        nodes = self.nodes.selectExpr(
+            "'node' AS kind", "node_id AS element_id", "node_type AS element_type", *PROVENANCE
+        )
+        return nodes.union(self.edges.selectExpr("'edge'", "edge_id", "edge_type", *PROVENANCE))
+
     def inventory(self) -> DataFrame:
         """List every element by ``kind`` and id, with the revision that it comes from.
 

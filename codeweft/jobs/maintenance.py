@@ -12,7 +12,7 @@ from codeweft.graph import Graph
 from codeweft.operators import log_maintenance, merging
 from codeweft.operators.decoding import decode, sound_events
 from codeweft.storage.scratch import materialize
-from codeweft.storage.tables import write_version
+from codeweft.storage.tables import write_version, write_versions
 
 
 def quarantine(records: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +75,5 @@ def purge_stale_revisions(graph: Graph, output: str) -> tuple[Graph, DataFrame]:
     stale_edges = materialize(merging.stale_edges(graph.edges, graph.files, stale_nodes))
     nodes = graph.nodes.join(stale_nodes, F.expr("node_id = element_id"), "left_anti")
     edges = graph.edges.join(stale_edges, F.expr("edge_id = element_id"), "left_anti")
-    purged = Graph(
-        write_version(nodes, f"{output}/nodes"), write_version(edges, f"{output}/edges"), graph.files
-    )
-    return purged, stale_nodes.union(stale_edges)
+    purged = write_versions({"nodes": nodes, "edges": edges}, output)
+    return Graph(**purged, files=graph.files), stale_nodes.union(stale_edges)

@@ -1,11 +1,9 @@
 """Derive graph nodes and edges from the syntax table.
 
-Each family reads the syntax table once. Nodes and syntax edges need no shuffle; the other
-families shuffle only the few node types they look at, grouped within one file.
+Each family reads the syntax table once. Nodes, syntax edges and control flow follow from single
+rows. Data flow and calls match names, so they shuffle the nodes that have one, grouped by file.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,11 +67,11 @@ def control_flow_edges(syntax: DataFrame) -> DataFrame:
     statements = syntax.where(
         "field_name IN ('body', 'orelse', 'handlers', 'finalbody') AND list_index IS NOT NULL"
     )
-    block = Window.partitionBy(*REVISION_KEY, "parent_path", "field_name").orderBy("list_index")
-    from_neighbour = F.struct(
-        F.expr("IF(list_index > 0, 'CFG_NEXT', NULL) AS edge_type"),
-        F.lag("structural_path").over(block).alias("source_path"),
-        F.lag("node_type").over(block).alias("source_type"),
+    from_neighbour = F.expr(
+        """struct(
+            IF(list_index > 0, 'CFG_NEXT', NULL) AS edge_type,
+            concat(parent_path, '.', field_name, '[', list_index - 1, ']') AS source_path,
+            previous_type AS source_type)"""
     )
     from_parent = F.expr(
         """struct(
@@ -82,9 +80,9 @@ def control_flow_edges(syntax: DataFrame) -> DataFrame:
                  THEN IF(field_name = 'body', 'CFG_BRANCH_TRUE', 'CFG_BRANCH_FALSE')
             END AS edge_type, parent_path AS source_path, parent_type AS source_type)"""
     )
-    entries = statements.withColumn("entries", F.array(from_neighbour, from_parent))
+    entries = statements.select("*", F.inline(F.array(from_neighbour, from_parent)))
     return _as_edges(
-        entries.select("*", F.inline("entries")).where("edge_type IS NOT NULL"),
+        entries.where("edge_type IS NOT NULL"),
         edge_type=F.col("edge_type"),
         source_id=identity.node_id("source_path", "source_type"),
         target_id=_own_id(),
@@ -110,32 +108,27 @@ def data_flow_edges(syntax: DataFrame, tile_size: int = DEFINITIONS_PER_TILE) ->
     names = syntax.where("name_context IN ('Store', 'Load')").withColumn(
         "last_definition", F.expr("count_if(name_context = 'Store')").over(in_line_order) - 1
     )
-    last_tile = F.expr(f"last_definition DIV {tile_size}")
-    definitions = names.where("name_context = 'Store'").select(
-        *SOURCE_COLUMNS,
-        "node_name",
-        last_tile.alias("tile"),
-        _own_id().alias("definition_id"),
-        F.col("line_number").alias("def_line"),
-    )
-    uses = names.where("name_context = 'Load' AND last_definition >= 0").select(
-        *SOURCE_COLUMNS,
-        "node_name",
-        F.explode(F.sequence(F.lit(0), last_tile)).alias("tile"),
-        _own_id().alias("use_id"),
-        F.col("line_number").alias("use_line"),
+    last_tile = f"last_definition DIV {tile_size}"
+    tiles = f"IF(name_context = 'Store', array({last_tile}), sequence(0, {last_tile}))"
+    tile = [*REVISION_KEY, "node_name", "tile"]
+    definition = "IF(name_context = 'Store', struct(node_id AS def_id, line_number AS def_line), NULL)"
+    pairs = (
+        names.where("last_definition >= 0")
+        .withColumn("node_id", _own_id())
+        .withColumn("tile", F.expr(f"explode({tiles})"))
+        .repartition(task_count(syntax.sparkSession), *tile)
+        .withColumn("definitions", F.collect_list(F.expr(definition)).over(Window.partitionBy(*tile)))
+        .where("name_context = 'Load'")
+        .select("*", F.inline("definitions"))
     )
-    # Both sides keep every source column, so that they share one shuffle of the names.
-    tile, tasks = [*SOURCE_COLUMNS, "node_name", "tile"], task_count(syntax.sparkSession)
-    pairs = definitions.repartition(tasks, *tile).join(uses.repartition(tasks, *tile), tile)
     return _as_edges(
-        pairs.where("def_line <= use_line"),
+        pairs.where("def_line <= line_number"),
         edge_type=F.lit("DFG_USE"),
-        source_id=F.col("definition_id"),
-        target_id=F.col("use_id"),
+        source_id=F.col("def_id"),
+        target_id=F.col("node_id"),
         variable_name=F.col("node_name"),
         def_line=F.col("def_line"),
-        use_line=F.col("use_line"),
+        use_line=F.col("line_number"),
     )
 
 
@@ -169,13 +162,19 @@ def call_edges(syntax: DataFrame) -> DataFrame:
     )
 
 
-def edges(syntax: DataFrame) -> DataFrame:
-    """Gather all four families. Materialize ``syntax`` first, or each parses the files anew."""
-    families = (child_edges, control_flow_edges, data_flow_edges, call_edges)
-    return reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (family(syntax) for family in families),
-    )
+def name_edges(syntax: DataFrame) -> DataFrame:
+    """Gather the data-flow and call edges: the families that are worth keeping for reuse."""
+    return data_flow_edges(syntax).unionByName(call_edges(syntax), allowMissingColumns=True)
+
+
+def edges(syntax: DataFrame, by_name: DataFrame | None = None) -> DataFrame:
+    """Gather all four families, taking ``by_name`` as the ``name_edges`` if they are at hand.
+
+    Materialize ``syntax`` first, or each family parses the files anew.
+    """
+    in_tree = child_edges(syntax).unionByName(control_flow_edges(syntax), allowMissingColumns=True)
+    by_name = name_edges(syntax) if by_name is None else by_name
+    return in_tree.unionByName(by_name, allowMissingColumns=True)
 
 
 def element_ids(node_rows: DataFrame, edge_rows: DataFrame) -> DataFrame:
@@ -202,16 +201,13 @@ def outcomes(syntax: DataFrame) -> DataFrame:
     )
 
 
-def with_totals(sources: DataFrame, elements: DataFrame) -> DataFrame:
-    """Add each source's numbers of nodes and of edges per family, 0 where it has none.
-
-    ``id_clashes`` is 0 only if the source's ids are all different. It compares 64-bit hashes
-    to keep its shuffle narrow, and costs nothing when the column is dropped.
-    """
-    totals = {"node": "total_nodes", **schemas.EDGE_TOTALS}
-    counts = elements.groupBy(*REVISION_KEY).agg(
-        *(F.expr(f"count_if(family = '{family}') AS {name}") for family, name in totals.items()),
-        F.expr("count(*) - count(DISTINCT xxhash64(element_id)) AS id_clashes"),
+def with_totals(sources: DataFrame, edge_rows: DataFrame) -> DataFrame:
+    """Add to ``outcomes`` each source's numbers of nodes and of edges per family."""
+    counts = edge_rows.select(*REVISION_KEY, edge_family().alias("family")).groupBy(*REVISION_KEY).agg(
+        *(F.expr(f"count_if(family = '{key}') AS {name}") for key, name in schemas.EDGE_TOTALS.items())
+    )
+    return (
+        sources.join(counts, list(REVISION_KEY), "left")
+        .fillna(0, list(schemas.EDGE_TOTALS.values()))
+        .withColumn("total_nodes", F.expr("IF(parse_status = 'success', total_ast_edges + 1, 0)"))
     )
-    counted = sources.join(counts, list(REVISION_KEY), "left")
-    return counted.fillna(0, [*totals.values(), "id_clashes"])

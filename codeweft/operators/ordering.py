@@ -47,22 +47,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
-def upsert(
-    stored: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    merge: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Merge changes with just the stored rows of their keys, which must not be null.
-
-    While the changed keys are few enough for Spark to broadcast, no other row is shuffled.
-    """
-    changed = changes.select(*keys)
-    untouched = stored.join(changed, list(keys), "left_anti").select(*stored.columns)
-    contested = stored.join(changed, list(keys), "left_semi").unionByName(changes)
-    return untouched.unionByName(merge(contested))
-
-
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

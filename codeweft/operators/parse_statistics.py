@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from codeweft import schemas
 from codeweft.operators.ordering import latest_per_key
-from codeweft.storage.scratch import materialize_counted, materialize_measured
+from codeweft.storage.scratch import materialize_measured
 
 SIZE_COLUMNS = ("file_size_bytes", *schemas.FILE_TOTALS)
 SHARES = {f"{family}_share": schemas.EDGE_TOTALS[family] for family in ("cfg", "dfg", "call")}
@@ -77,8 +77,11 @@ def cluster_shapes(metadata: DataFrame, clusters: int = 4, seed: int = 7) -> Dat
     shapes = usable.selectExpr(
         "file_id", "arrival", *(f"{edges} / total_nodes AS {name}" for name, edges in SHARES.items())
     )
-    files, count = materialize_counted(latest_per_key(shapes, ["file_id"], ["arrival"]).drop("arrival"))
-    if count == 0:
+    shape = F.struct(*SHARES)
+    files, shapes_differ = materialize_measured(
+        latest_per_key(shapes, ["file_id"], ["arrival"]).drop("arrival"), F.min(shape) < F.max(shape)
+    )
+    if not shapes_differ:
         return files.withColumn("cluster_id", F.lit(0))
     points = files.withColumn("features", array_to_vector(F.array(*SHARES)))
     model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points)

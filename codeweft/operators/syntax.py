@@ -9,6 +9,7 @@ import time
 import warnings
 from collections.abc import Iterator
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -41,27 +42,42 @@ _OCCURRENCE = {
     "function_type": "STRING",
     "field_name": "STRING",
     "list_index": "INT",
+    "previous_type": "STRING",
     "node_name": "STRING",
     "name_context": "STRING",
     "operand_name": "STRING",
+    "declared_names": "ARRAY<STRING>",
     **schemas.SPAN,
     "code_snippet": "STRING",
 }
 _NO_NODE = (None,) * (len(_OCCURRENCE) - 1)
-_NO_NAMES = (None, None, None)
 _NO_PLACE = (None,) * (len(schemas.SPAN) + 1)
 _FUNCTIONS = frozenset(schemas.FUNCTION_TYPES)
 _SCOPES = _FUNCTIONS | {"ClassDef"}
 
-# Per node type: its own name, how it uses that name, and the name that it calls or catches.
+
+class _Names(NamedTuple):
+    """A node's own name and its context, the name it calls or catches, and those it declares."""
+
+    own: str | None = None
+    context: str | None = None
+    operand: str | None = None
+    declared: list[str] | None = None
+
+
+_NO_NAMES = _Names()
 _NAMES = {
-    **dict.fromkeys(_SCOPES, lambda node: (node.name, None, None)),
-    "Name": lambda node: (node.id, type(node.ctx).__name__, None),
-    "Attribute": lambda node: (node.attr, None, None),
-    "arg": lambda node: (node.arg, None, None),
-    "alias": lambda node: (node.asname or node.name, None, None),
-    "Call": lambda node: (None, None, getattr(node.func, "id", getattr(node.func, "attr", None))),
-    "ExceptHandler": lambda node: (None, None, getattr(node.type, "id", None)),
+    **dict.fromkeys(_SCOPES, lambda n: _Names(n.name)),
+    "Name": lambda n: _Names(n.id, type(n.ctx).__name__),
+    "Attribute": lambda n: _Names(n.attr),
+    "arg": lambda n: _Names(n.arg),
+    "alias": lambda n: _Names(n.asname or n.name),
+    "Call": lambda n: _Names(operand=getattr(n.func, "id", getattr(n.func, "attr", None))),
+    "ExceptHandler": lambda n: _Names(None, None, getattr(n.type, "id", None), n.name and [n.name]),
+    **dict.fromkeys(("Global", "Nonlocal"), lambda n: _Names(declared=n.names)),
+    **dict.fromkeys(("MatchAs", "MatchStar"), lambda n: _Names(declared=n.name and [n.name])),
+    "MatchMapping": lambda n: _Names(declared=n.rest and [n.rest]),
+    "NamedExpr": lambda n: _Names(declared=[n.target.id]),
 }
 
 
@@ -96,7 +112,8 @@ def flatten(sources: DataFrame) -> DataFrame:
     not parse, a row with nothing else in it. No failure of one file affects another.
 
     ``scope_name`` names the nearest function or class above a node. ``function_path`` and
-    ``function_type`` place the nearest function at or above it.
+    ``function_type`` place the nearest function at or above it. ``previous_type`` is the type
+    of the node before it in the same list.
 
     Parsing multiplies the data about a hundredfold, so files are spread evenly first, and
     rows leave the worker in small batches however large a file is.
@@ -151,9 +168,9 @@ def _file_rows(content: bytes | None) -> Iterator[tuple]:
 
 def _tree_rows(tree: ast.Module, snippets: dict[int, str], outcome: tuple) -> Iterator[tuple]:
     """Walk a tree with an explicit stack, since sources can nest deeper than Python calls."""
-    stack = [(tree, "root", None, None, (None, None, 0, None, None, None))]
+    stack = [(tree, "root", (None, None, None), (None, None, 0, None, None, None))]
     while stack:
-        node, path, field, index, inherited = stack.pop()
+        node, path, slot, inherited = stack.pop()
         kind = type(node).__name__
         names = _NAMES[kind](node) if kind in _NAMES else _NO_NAMES
         place = _NO_PLACE
@@ -162,7 +179,7 @@ def _tree_rows(tree: ast.Module, snippets: dict[int, str], outcome: tuple) -> It
             place = (line, node.col_offset, node.end_lineno, node.end_col_offset, snippets.get(line))
         if kind in _FUNCTIONS:
             inherited = (*inherited[:-2], path, kind)
-        yield outcome, path, kind, *inherited, field, index, *names, *place
+        yield outcome, path, kind, *inherited, *slot, *names, *place
         outcome = None
 
         _, _, depth, scope, *function = inherited
@@ -170,8 +187,11 @@ def _tree_rows(tree: ast.Module, snippets: dict[int, str], outcome: tuple) -> It
         for field in node._fields:
             value = getattr(node, field)
             if isinstance(value, ast.AST):
-                stack.append((value, f"{path}.{field}", field, None, passed_on))
+                stack.append((value, f"{path}.{field}", (field, None, None), passed_on))
             elif isinstance(value, list):
+                previous = None
                 for index, item in enumerate(value):
                     if isinstance(item, ast.AST):
-                        stack.append((item, f"{path}.{field}[{index}]", field, index, passed_on))
+                        slot = (field, index, previous)
+                        stack.append((item, f"{path}.{field}[{index}]", slot, passed_on))
+                        previous = type(item).__name__

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codeweft import schemas
 from codeweft.jobs import auditing
-from codeweft.operators import checkpoints, snapshot_checks, store_audit
+from codeweft.operators import checkpoints, snapshot_checks, snapshots, store_audit
 from codeweft.sources.tables import read_graph, read_table
 from codeweft.storage.scratch import ScratchFolder
 
@@ -68,6 +69,21 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoints.consumer_lag(states, read_table(spark, data_dir, "topic_log"))
 
 
+def lookup_file_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the stored nodes and edges of each audit target, by file id or by path."""
+    graph = read_graph(spark, data_dir)
+    targets = snapshots.resolve_targets(read_table(spark, data_dir, "audit_targets"), graph.files)
+    return snapshots.look_up(graph.elements(), targets).distinct()
+
+
+def lookup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the documents of each audit target, even those stored under a foreign id."""
+    files = read_table(spark, data_dir, "graph_files")
+    targets = snapshots.resolve_targets(read_table(spark, data_dir, "audit_targets"), files)
+    found = snapshots.look_up(read_table(spark, data_dir, "metadata_docs"), targets)
+    return found.select("audit_id", "document_id", *schemas.PROVENANCE, "parse_status", "total_nodes")
+
+
 def capture_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot each audit target and list the checks that it fails."""
     audit = auditing.capture_snapshots(

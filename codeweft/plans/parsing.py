@@ -7,9 +7,10 @@ from codeweft.functions.graph import flat_edge_totals
 from codeweft.jobs import parsing
 from codeweft.operators import extraction
 from codeweft.operators.edits import graph_diffs
+from codeweft.operators.reaching.definitions import reaching_definitions
 from codeweft.operators.syntax import as_sources, flatten, occurrences, python_files
 from codeweft.sources.tables import read_table
-from codeweft.storage.scratch import ScratchFolder
+from codeweft.storage.scratch import ScratchFolder, materialize
 
 
 def _python_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +67,11 @@ def data_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scope_aware_data_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each read only to the definitions that scopes, branches and loops let reach it."""
+    return reaching_definitions(materialize(_syntax(spark, data_dir)))
+
+
 def call_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every call to the function of its file that it names, or to an external symbol."""
     return extraction.call_edges(_syntax(spark, data_dir)).select(

@@ -1,8 +1,10 @@
-"""Session defaults for the command line, and the one sizing rule the jobs share."""
+"""Session defaults, and how the jobs spread their work over the cluster."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
-from pyspark import SparkConf
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Tuning only: every job gives the same result under any session settings.
@@ -17,8 +19,8 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str = "codeweft", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def task_count(spark: SparkSession) -> int:
@@ -30,3 +32,16 @@ def task_count(spark: SparkSession) -> int:
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(spark.sparkContext.defaultParallelism, configured)
+
+
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, so that one fills the cores another leaves idle.
+
+    All of them have ended by the time this returns their results or raises the first error.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [future.result() for future in futures]

@@ -25,9 +25,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet from anywhere with the declared schema of the table ``name``."""
+    return Location(spark, path).read_parquet(schemas.ddl(LAYOUTS[name]))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return Location(spark, table_path(data_dir, name)).read_parquet(schemas.ddl(LAYOUTS[name]))
+    """Read one table of a data folder."""
+    return read_table_at(spark, table_path(data_dir, name), name)
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> Graph:

@@ -6,7 +6,8 @@ Whichever carries them, consumers see rows in the layout of ``schemas.TOPIC_LOG`
 import json
 import re
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from codeweft import schemas
 from codeweft.errors import DataLossError, require_text
 from codeweft.functions.graph import key_partition
+from codeweft.session import concurrently
 from codeweft.sources.checkpoints import StreamCheckpoint
 from codeweft.sources.tables import stream_parquet
 from codeweft.storage.commits import Batch, Commits, Draft
@@ -23,13 +25,14 @@ from codeweft.storage.location import Location
 EARLIEST = "earliest"
 _KAFKA_SCHEME = "kafka://"
 _STARTING_OFFSETS_FILE = "starting_offsets"
+_END_OFFSET = "zeroifnull(max(record_offset) + 1)"
 
+_RECORD = {name: kind for name, kind in schemas.TOPIC_LOG.items() if name != "topic"}
 # Folder names supply the last two columns.
-_FOLDER_FIELDS = {
-    **{name: kind for name, kind in schemas.TOPIC_LOG.items() if name != "topic"},
-    "commit": "INT",
-    "topic": "STRING",
-}
+_FOLDER_FIELDS = {**_RECORD, "commit": "INT", "topic": "STRING"}
+
+# Each topic's rows of ``topic``, ``record_key``, ``record_value`` and ``revision``.
+type Records = Mapping[str, DataFrame]
 
 
 class TopicSource(Protocol):
@@ -44,11 +47,8 @@ class TopicSource(Protocol):
 
 
 class TopicSink(Protocol):
-    def publish(self, records: DataFrame, batch: Batch | None = None, ordered: bool = False) -> None:
-        """Write rows of ``topic``, ``record_key`` and ``record_value``, and return when done.
-
-        With ``ordered``, the records of one key keep the order of their ``revision`` column.
-        """
+    def publish(self, records: Records, batch: Batch | None = None, ordered: bool = False) -> None:
+        """Write all records before returning; if ``ordered``, each key's in order of revision."""
 
 
 class KafkaTopics:
@@ -83,8 +83,9 @@ class KafkaTopics:
         options = self.reader_options(names, starting_offsets)
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, records: DataFrame, batch: Batch | None = None, ordered: bool = False) -> None:
-        to_kafka(records, ordered).write.format("kafka").options(**self.writer_options()).save()
+    def publish(self, records: Records, batch: Batch | None = None, ordered: bool = False) -> None:
+        for rows in records.values():
+            to_kafka(rows, ordered).write.format("kafka").options(**self.writer_options()).save()
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
@@ -130,11 +131,9 @@ class TopicFolder:
         self.spark = spark
         self.commits = Commits(spark, path)
 
-    def publish(self, records: DataFrame, batch: Batch | None = None, ordered: bool = False) -> None:
+    def publish(self, records: Records, batch: Batch | None = None, ordered: bool = False) -> None:
         if self.commits.has(batch):
             return
-        if ordered:
-            records = records.orderBy("revision", "record_key")
         with self.commits.commit(batch) as draft:
             now = max(time.time_ns() // 1000, draft.receipt.get("logged_at", 0) + 1)
             draft.receipt["logged_at"] = now
@@ -143,12 +142,19 @@ class TopicFolder:
                 "record_offset": F.monotonically_increasing_id() + draft.receipt.get("end_offset", 0),
                 "logged_at": F.timestamp_micros(F.lit(now)),
             }
-            self._write(draft, records.withColumns(position))
+
+            def write(topic: str) -> int:
+                rows = records[topic].orderBy("revision", "record_key") if ordered else records[topic]
+                placed = rows.withColumns(position).select(*_RECORD)
+                return (draft.folder / f"topic={topic}").write_measured(placed, F.expr(_END_OFFSET))
+
+            _close(draft, max(concurrently(self.spark, *(partial(write, topic) for topic in records))))
 
     def append_log(self, records: DataFrame) -> None:
         """Add records that already have their positions, such as a stretch of another log."""
         with self.commits.commit() as draft:
-            self._write(draft, records)
+            log = records.select(*schemas.TOPIC_LOG)
+            _close(draft, draft.folder.write_measured(log, F.expr(_END_OFFSET), "topic"))
 
     def read(self) -> DataFrame:
         """Read all records that are still there."""
@@ -172,13 +178,6 @@ class TopicFolder:
         self.commits.root.make_folder()
         return self.commits.root.read_parquet(schemas.ddl(_FOLDER_FIELDS))
 
-    def _write(self, draft: Draft, records: DataFrame) -> None:
-        end = draft.folder.write_measured(
-            records.select(*schemas.TOPIC_LOG), F.expr("zeroifnull(max(record_offset) + 1)"), "topic"
-        )
-        draft.receipt["end_offset"] = max(end, draft.receipt.get("end_offset", 0))
-        draft.receipt["bytes"] = _bytes_per_topic(draft.folder)
-
     def _require_unread_records(self, names: Sequence[str], checkpoint: StreamCheckpoint) -> None:
         """Compare the commits that a consumer has yet to read with their receipts."""
         last, consumed = self.commits.last_number(), _last_consumed_commit(checkpoint)
@@ -201,6 +200,11 @@ def open_topics(spark: SparkSession, address: str) -> KafkaTopics | TopicExport
     return TopicFolder(spark, address)
 
 
+def _close(draft: Draft, end_offset: int) -> None:
+    draft.receipt["end_offset"] = max(end_offset, draft.receipt.get("end_offset", 0))
+    draft.receipt["bytes"] = _bytes_per_topic(draft.folder)
+
+
 def _bytes_per_topic(commit: Location) -> dict[str, int]:
     names = (name for name in commit.names() if name.startswith("topic="))
     return {name.removeprefix("topic="): (commit / name).size() for name in names}

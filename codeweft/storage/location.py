@@ -1,12 +1,15 @@
 """Paths on the file systems that the session is configured for."""
 
 import re
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+# Hexadecimal ids halve under the entropy coding of even the fastest Zstandard level.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class Location:
     """A file or folder, reached through Hadoop's file system API as Spark itself reaches it.
@@ -19,7 +22,9 @@ class Location:
         self.path = path.rstrip("/") or path
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}")
+        child._file_system = self._file_system
+        return child
 
     def __repr__(self) -> str:
         return self.path
@@ -77,7 +82,7 @@ class Location:
 
     def write_parquet(self, rows: DataFrame, *partition_by: str) -> None:
         """Write a table to a folder that must not exist yet."""
-        rows.write.partitionBy(*partition_by).parquet(self.path, compression="zstd")
+        rows.write.options(**_PARQUET_OPTIONS).parquet(self.path, partitionBy=list(partition_by) or None)
 
     def write_measured(self, rows: DataFrame, measure: Column, *partition_by: str) -> Any:
         """Write a table and evaluate one aggregate over its rows in the same pass."""
@@ -93,7 +98,7 @@ class Location:
         rows.write.json(self.path, ignoreNullFields=False)
 
     def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+        return _java_class(self.spark._jvm, class_name)
 
     @cached_property
     def _hadoop_path(self):
@@ -102,3 +107,8 @@ class Location:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)

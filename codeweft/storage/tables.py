@@ -1,16 +1,20 @@
 """Persistent tables made of commits: the last full copy, plus whatever was added since."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from codeweft import schemas
-from codeweft.operators.ordering import upsert
+from codeweft.session import concurrently
 from codeweft.storage.commits import Batch, Commits
 from codeweft.storage.location import Location
 
+_SMALL_ADDITIONS_BYTES = 32 << 20
+_SMALL_ADDITIONS_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class CompactionPolicy:
@@ -24,6 +28,49 @@ class CompactionPolicy:
     max_additions: int = 500
 
 
+@dataclass
+class Layer:
+    """A commit being written. A full copy supersedes all earlier commits; others add to them."""
+
+    folder: Location
+    is_full_copy: bool
+
+
+@dataclass(frozen=True)
+class Stack:
+    """The commits that make up a table at one moment: none or one full copy, and additions."""
+
+    full_copy: list[Location]
+    additions: list[Location]
+    full_bytes: int = 0
+    added_bytes: int = 0
+
+    def is_empty(self) -> bool:
+        return not self.full_copy and not self.additions
+
+    def needs_compaction(self, policy: CompactionPolicy) -> bool:
+        too_many = len(self.additions) >= policy.max_additions
+        return too_many or self.added_bytes > policy.size_share * self.full_bytes
+
+    def merged(
+        self,
+        stored: DataFrame,
+        added: DataFrame,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Merge rows of the additions into rows of the full copy. Keys must not be null.
+
+        While the additions are small enough for Spark to broadcast their keys, only the
+        stored rows of those keys take part, and the rest of the table is not shuffled.
+        """
+        if self.added_bytes > min(_SMALL_ADDITIONS_BYTES, _SMALL_ADDITIONS_SHARE * self.full_bytes):
+            return merge(stored.unionByName(added))
+        touched = stored.join(added.select(*keys), list(keys), "left_semi")
+        untouched = stored.join(added.select(*keys), list(keys), "left_anti")
+        return merge(added.unionByName(touched)).unionByName(untouched)
+
+
 class Layers:
     """Sorts a location's commits into the current full copy and the additions after it."""
 
@@ -31,40 +78,32 @@ class Layers:
         self.commits = Commits(spark, path)
 
     @contextmanager
-    def full_copy(self, batch: Batch | None = None) -> Iterator[Location]:
-        """Commit a folder that supersedes all earlier ones."""
+    def add(self, batch: Batch | None = None, is_full_copy: bool = False) -> Iterator[Layer]:
+        """Commit the layer that the block writes."""
         with self.commits.commit(batch) as draft:
-            yield draft.folder
-            draft.receipt.update(full_copy=draft.number, full_bytes=draft.folder.size(), added_bytes=0)
-
-    @contextmanager
-    def addition(self, batch: Batch | None = None) -> Iterator[Location]:
-        """Commit a folder that counts on top of the earlier ones."""
-        with self.commits.commit(batch) as draft:
-            yield draft.folder
-            draft.receipt["added_bytes"] = draft.receipt.get("added_bytes", 0) + draft.folder.size()
-
-    def current(self) -> tuple[list[Location], list[Location]]:
-        """Return the full copy, as a list of none or one, and the additions since."""
+            layer = Layer(draft.folder, is_full_copy)
+            yield layer
+            receipt, size = draft.receipt, draft.folder.size()
+            if layer.is_full_copy:
+                receipt.update(full_copy=draft.number, full_bytes=size, added_bytes=0)
+            else:
+                receipt.update(added_bytes=receipt.get("added_bytes", 0) + size)
+
+    def current(self) -> Stack:
         receipt = self.commits.receipt()
         first = receipt.get("full_copy", 0)
-        additions = [self.commits.folder(n + 1) for n in range(first, receipt["number"])]
-        return ([self.commits.folder(first)] if first else []), additions
+        return Stack(
+            full_copy=[self.commits.folder(first)] if first else [],
+            additions=[self.commits.folder(n + 1) for n in range(first, receipt["number"])],
+            full_bytes=receipt.get("full_bytes", 0),
+            added_bytes=receipt.get("added_bytes", 0),
+        )
 
     def superseded(self) -> list[Location]:
         """List the commits that new readers no longer need, for a retention job to expire."""
         first = self.commits.receipt().get("full_copy", 0)
         return [self.commits.folder(number) for number in self.commits.numbers() if number < first]
 
-    def is_empty(self) -> bool:
-        return self.commits.last_number() == 0
-
-    def needs_compaction(self, policy: CompactionPolicy) -> bool:
-        receipt = self.commits.receipt()
-        too_many = receipt["number"] - receipt.get("full_copy", 0) >= policy.max_additions
-        too_large = receipt.get("added_bytes", 0) > policy.size_share * receipt.get("full_bytes", 0)
-        return too_many or too_large
-
 
 def read_folders(spark: SparkSession, folders: Sequence[Location], fields: schemas.Fields) -> DataFrame:
     """Read any number of Parquet folders, even none, as one table."""
@@ -76,12 +115,22 @@ def read_folders(spark: SparkSession, folders: Sequence[Location], fields: schem
 def write_version(rows: DataFrame, output: str, *partition_by: str) -> DataFrame:
     """Write rows as the next Parquet version at ``output`` and return them as written."""
     layers = Layers(rows.sparkSession, output)
-    with layers.full_copy() as folder:
-        folder.write_parquet(rows, *partition_by)
-    (written,), _ = layers.current()
+    with layers.add(is_full_copy=True) as layer:
+        layer.folder.write_parquet(rows, *partition_by)
+    (written,) = layers.current().full_copy
     return written.read_parquet(rows.schema).select(*rows.columns)
 
 
+def write_versions(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    """Write several named tables as one version at ``output`` and return them as written."""
+    spark = next(iter(tables.values())).sparkSession
+    layers = Layers(spark, output)
+    with layers.add(is_full_copy=True) as layer:
+        concurrently(spark, *(partial((layer.folder / n).write_parquet, rows) for n, rows in tables.items()))
+    (written,) = layers.current().full_copy
+    return {name: (written / name).read_parquet(rows.schema) for name, rows in tables.items()}
+
+
 def write_json_version(
     rows: DataFrame, output: str, check: Callable[[DataFrame], None] | None = None
 ) -> DataFrame:
@@ -90,11 +139,11 @@ def write_json_version(
     ``check`` sees the written rows first, and keeps the version from appearing by raising.
     """
     layers = Layers(rows.sparkSession, output)
-    with layers.full_copy() as folder:
-        folder.write_json(rows)
+    with layers.add(is_full_copy=True) as layer:
+        layer.folder.write_json(rows)
         if check is not None:
-            check(folder.read_json(rows.schema))
-    (written,), _ = layers.current()
+            check(layer.folder.read_json(rows.schema))
+    (written,) = layers.current().full_copy
     return written.read_json(rows.schema)
 
 
@@ -110,12 +159,11 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         if not self.has(batch):
-            with self.layers.addition(batch) as folder:
-                folder.write_parquet(rows.select(*self.fields))
+            with self.layers.add(batch) as layer:
+                layer.folder.write_parquet(rows.select(*self.fields))
 
     def read(self) -> DataFrame:
-        full_copy, additions = self.layers.current()
-        return read_folders(self.spark, full_copy + additions, self.fields)
+        return read_folders(self.spark, self.layers.current().additions, self.fields)
 
 
 class KeyedTable:
@@ -143,20 +191,20 @@ class KeyedTable:
         """Merge rows in. A micro-batch that is already in the table is passed over."""
         if self.layers.commits.has(batch):
             return
-        layer = self.layers.full_copy if self.layers.is_empty() else self.layers.addition
-        with layer(batch) as folder:
-            folder.write_parquet(self.merge(rows.select(*self.fields)))
-        if self.layers.needs_compaction(self.policy):
+        with self.layers.add(batch, is_full_copy=self.layers.current().is_empty()) as layer:
+            layer.folder.write_parquet(self.merge(rows.select(*self.fields)))
+        if self.layers.current().needs_compaction(self.policy):
             self.compact()
 
     def read(self) -> DataFrame:
-        full_copy, additions = self.layers.current()
-        stored = read_folders(self.spark, full_copy, self.fields)
-        if not additions:
+        stack = self.layers.current()
+        stored = read_folders(self.spark, stack.full_copy, self.fields)
+        if not stack.additions:
             return stored
-        return upsert(stored, read_folders(self.spark, additions, self.fields), self.keys, self.merge)
+        added = read_folders(self.spark, stack.additions, self.fields)
+        return stack.merged(stored, added, self.keys, self.merge)
 
     def compact(self) -> None:
         rows = self.read()
-        with self.layers.full_copy() as folder:
-            folder.write_parquet(rows)
+        with self.layers.add(is_full_copy=True) as layer:
+            layer.folder.write_parquet(rows)
