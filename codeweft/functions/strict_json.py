@@ -54,21 +54,6 @@ def is_json(text: Column) -> Column:
     return closed & F.isnull(F.try_variant_get(pair, "$[2]", "variant"))
 
 
-def is_string(value: Column) -> Column:
-    """Tell whether a variant holds a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
-
-
-def is_number(value: Column) -> Column:
-    """Tell whether a variant holds a JSON number."""
-    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-
-
-def as_string(value: Column) -> Column:
-    """Return the string that a variant holds, or null for any other JSON type."""
-    return F.when(is_string(value), value.cast("string"))
-
-
 def comparable_text(value: Column) -> Column:
     """Write a variant so that neither key order nor null members matter; JSON null gives null."""
     null_member = r'(?<=[{,])"(?:[^"\\]++|\\.)*+":null,?'

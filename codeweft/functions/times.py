@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 
 
-def parse_time(text: Column) -> Column:
-    """Read a full date and time with a zone offset; anything else gives null."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp"))
+def parse_time_sql(text: str) -> str:
+    """Return ``parse_time`` as SQL, for use inside larger expressions."""
+    return f"IF({text} RLIKE r'{_TIME}', try_cast({text} AS TIMESTAMP), NULL)"
 
 
-def is_utc_time(text: Column) -> Column:
-    """Tell whether text is a real time written with the ``Z`` suffix."""
-    return parse_time(text).isNotNull() & text.endswith("Z")
+def parse_time(column: str) -> Column:
+    """Read a full date and time with a zone offset; anything else gives null."""
+    return F.expr(parse_time_sql(column))
 
 
 def _utc_clock(instant: Column) -> Column:

@@ -45,7 +45,7 @@ def _typed(records: DataFrame, payload: schemas.Fields, columns: Mapping[str, st
         *(f"event.{name}" for name in fields if name != "topic"),
         *(f"event.{field} AS {name}" for name, field in columns.items()),
     )
-    return events.withColumn("event_ts", parse_time(F.col("event_time")))
+    return events.withColumn("event_ts", parse_time("event_time"))
 
 
 def _requirements(topic_names: Sequence[str]) -> list[tuple[str, str]]:
@@ -105,7 +105,7 @@ def as_earlier_versions(stored: DataFrame) -> DataFrame:
     """Rank stored rows against events: by their own time, and as having arrived before all."""
     return stored.withColumns(
         {
-            "event_ts": parse_time(F.col("event_time")),
+            "event_ts": parse_time("event_time"),
             "arrival": F.lit(None).cast(schemas.RECENCY["arrival"]),
         }
     )

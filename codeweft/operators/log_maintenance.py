@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from codeweft import schemas, topics
 from codeweft.functions.graph import key_partition
 from codeweft.functions.times import utc_date
-from codeweft.operators.ordering import latest_per_key, scan_slices, slice_in_order, total
+from codeweft.operators.ordering import (
+    latest_per_key,
+    scan_slices,
+    slice_count,
+    slice_in_order,
+    total,
+)
 
 _MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 _PLACED_KEY = ["topic", "new_partition", "record_key"]
@@ -51,7 +57,8 @@ def place_by_key(records: DataFrame) -> DataFrame:
 
 def key_positions(placed: DataFrame) -> DataFrame:
     """Number each key's records from 1, given the stored result of ``place_by_key``."""
-    counted = scan_slices(placed, _PLACED_KEY, _ARRIVAL_IN_TOPIC, earlier=total(F.lit(1)))
+    slices = placed.agg(slice_count()).first()[0]
+    counted = scan_slices(placed, slices, _PLACED_KEY, _ARRIVAL_IN_TOPIC, earlier=total(F.lit(1)))
     return counted.selectExpr(
         *schemas.RECORD_POSITION, "record_key", "new_partition", "earlier + 1 AS key_position"
     )

@@ -132,7 +132,7 @@ def with_staleness(elements: DataFrame, files: DataFrame) -> DataFrame:
     An element newer than its file's state belongs to a revision still arriving and is spared.
     """
     states = _states(files.where("parse_status = 'success'"))
-    arriving = (parse_time(F.col("event_time")) > F.col("state.event_ts")).eqNullSafe(True)
+    arriving = (parse_time("event_time") > F.col("state.event_ts")).eqNullSafe(True)
     superseded = F.expr("(file_hash != state.file_hash) IS TRUE")
     joined = elements.join(states, "file_id", "left")
     return joined.select(*elements.columns, (superseded & ~arriving).alias("is_stale"))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeweft.storage.scratch import materialize
+from codeweft.storage.scratch import materialize_measured
 
 SLICE = "slice_no"
 
@@ -63,8 +63,17 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def slice_count() -> Column:
+    """Aggregate sliced rows to the number of their slices."""
+    return F.zeroifnull(F.max(SLICE)) + 1
+
+
 def scan_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Running
+    sliced: DataFrame,
+    slices: int,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    **measures: Running,
 ) -> DataFrame:
     """Do the work of ``with_preceding`` on a stored result of ``slice_in_order``."""
     earlier = (Window.unboundedPreceding, -1)
@@ -82,7 +91,7 @@ def scan_slices(
         F.count(SLICE).over(earlier_slices).alias("_earlier_slices"),
     ).where("_earlier_slices > 0")
 
-    local = sliced.withColumns(
+    local = sliced.repartitionById(slices, SLICE).withColumns(
         {name: m.aggregate(m.value).over(earlier_rows) for name, m in measures.items()}
     )
     # Only the first key of a slice can continue an earlier one: at most one carry per slice.
@@ -98,8 +107,10 @@ def with_preceding(
     """Add one column per measure, aggregated over the key's rows before the current one.
 
     ``rows`` is evaluated twice, once to sample it, so materialize it first if it is costly.
+    The result's partitions are the slices in order: sorting within them sorts the whole.
     """
-    return scan_slices(materialize(slice_in_order(rows, keys, order)), keys, order, **measures)
+    sliced, slices = materialize_measured(slice_in_order(rows, keys, order), slice_count())
+    return scan_slices(sliced, slices, keys, order, **measures)
 
 
 def with_position(

@@ -42,8 +42,9 @@ def forward_slices(graph: Graph) -> DataFrame:
         .selectExpr("src", "dst", "home", "'' AS tag", "weight")
         .distinct()
     )
-    direct = influences.groupBy(F.col("src").alias("vertex"), "home").count()
-    return direct.join(Digraph(influences).reach(), "vertex").selectExpr(
+    slices = Digraph(influences)
+    direct = slices.arcs.groupBy(F.col("src").alias("vertex"), "home").count()
+    return direct.join(slices.reach(), "vertex").selectExpr(
         "home AS file_id",
         "int(substring_index(vertex, ':', 1)) AS line_number",
         "count AS direct_lines",

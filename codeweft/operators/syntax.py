@@ -8,7 +8,7 @@ import ast
 import time
 import warnings
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -105,11 +105,12 @@ def as_sources(
     ).select(*SOURCE_COLUMNS, "content")
 
 
-def flatten(sources: DataFrame) -> DataFrame:
+def flatten(sources: DataFrame, roots_only: bool = False) -> DataFrame:
     """Parse the result of ``as_sources`` into one row per occurrence of a syntax node.
 
     Exactly one row of every source has an ``outcome``: the root of its tree or, if it does
     not parse, a row with nothing else in it. No failure of one file affects another.
+    With ``roots_only`` just those rows are made.
 
     ``scope_name`` names the nearest function or class above a node. ``function_path`` and
     ``function_type`` place the nearest function at or above it. ``previous_type`` is the type
@@ -129,7 +130,7 @@ def flatten(sources: DataFrame) -> DataFrame:
             rows = (
                 (index, *row)
                 for index, content in enumerate(batch["content"])
-                for row in _file_rows(content.as_py())
+                for row in islice(_file_rows(content.as_py()), 1 if roots_only else None)
             )
             for chunk in batched(rows, _ROWS_PER_BATCH):
                 owners, *columns = zip(*chunk)

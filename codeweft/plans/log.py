@@ -6,47 +6,43 @@ from codeweft import schemas, topics
 from codeweft.jobs import maintenance
 from codeweft.operators import log_audit, log_maintenance, parse_statistics, validation
 from codeweft.operators.decoding import complete_metadata
-from codeweft.sources.tables import read_table
+from codeweft.sources.tables import read_log, read_table
 from codeweft.storage.scratch import ScratchFolder
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_log")
-
-
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the first publishing rule that each record breaks."""
-    return validation.validate_records(_log(spark, data_dir))
+    return validation.validate_records(read_log(spark, data_dir))
 
 
 def check_envelope_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the envelope of every event against its strict schema."""
-    return validation.check_envelopes(_log(spark, data_dir))
+    return validation.check_envelopes(read_log(spark, data_dir))
 
 
 def check_node_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the offending fields of every node event."""
-    return validation.check_events(_log(spark, data_dir), topics.NODES).drop("topic")
+    return validation.check_events(read_log(spark, data_dir), topics.NODES).drop("topic")
 
 
 def check_edge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the offending fields of every edge event."""
-    return validation.check_events(_log(spark, data_dir), topics.EDGES).drop("topic")
+    return validation.check_events(read_log(spark, data_dir), topics.EDGES).drop("topic")
 
 
 def check_metadata_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the offending fields of every metadata event."""
-    return validation.check_events(_log(spark, data_dir), topics.METADATA).drop("topic")
+    return validation.check_events(read_log(spark, data_dir), topics.METADATA).drop("topic")
 
 
 def check_error_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the offending fields of every parser error event."""
-    return validation.check_events(_log(spark, data_dir), topics.ERRORS).drop("topic")
+    return validation.check_events(read_log(spark, data_dir), topics.ERRORS).drop("topic")
 
 
 def decode_metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the complete metadata records into flat, typed rows."""
-    return complete_metadata(_log(spark, data_dir)).select(
+    return complete_metadata(read_log(spark, data_dir)).select(
         "partition_no", "record_offset", "document_id", "schema_version", "event_time", "event_ts",
         "repo_id", "file_path", "file_hash", "parse_status", "file_size_bytes",
         *schemas.FILE_TOTALS, "parser_version", "parse_duration_ms",
@@ -55,65 +51,67 @@ def decode_metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that the graph store cannot apply, with the reason."""
-    _, dead_letters = maintenance.quarantine(_log(spark, data_dir), ScratchFolder(spark).path)
+    _, dead_letters = maintenance.quarantine(read_log(spark, data_dir), ScratchFolder(spark).path)
     return dead_letters.drop("logged_at")
 
 
 def audit_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys that would break compaction or per-key order."""
-    return log_audit.key_audit(_log(spark, data_dir))
+    return log_audit.key_audit(read_log(spark, data_dir))
 
 
 def compact_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each topic's retention and compaction."""
-    return maintenance.compact_log(_log(spark, data_dir), ScratchFolder(spark).path)
+    records = read_table(spark, data_dir, "topic_log")
+    return maintenance.compact_log(records, ScratchFolder(spark).path)
 
 
 def partition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each key's records in one partition and number them in arrival order."""
-    return maintenance.repartition_log(_log(spark, data_dir), ScratchFolder(spark).path)
+    records = read_table(spark, data_dir, "topic_log")
+    return maintenance.repartition_log(records, ScratchFolder(spark).path)
 
 
 def repeated_element_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the revisions whose nodes or edges were sent more than once."""
-    return log_audit.resent_elements(_log(spark, data_dir))
+    return log_audit.resent_elements(read_log(spark, data_dir))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each file's history of content revisions."""
-    return log_audit.revision_history(_log(spark, data_dir))
+    return log_audit.revision_history(read_log(spark, data_dir))
 
 
 def publication_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the log holds as many nodes and edges as each revision announces."""
-    return log_audit.publication_completeness(_log(spark, data_dir))
+    return log_audit.publication_completeness(read_log(spark, data_dir))
 
 
 def sink_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that late metadata leaves on different revisions in the two stores."""
-    return log_audit.sink_divergence(_log(spark, data_dir))
+    return log_audit.sink_divergence(read_log(spark, data_dir))
 
 
 def approx_topic_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct keys per topic and day."""
-    return log_maintenance.key_cardinality(_log(spark, data_dir))
+    return log_maintenance.key_cardinality(read_table(spark, data_dir, "topic_log"))
 
 
 def hot_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys on one percent or more of a topic's records."""
-    return log_maintenance.hot_keys(_log(spark, data_dir))
+    return log_maintenance.hot_keys(read_table(spark, data_dir, "topic_log"))
 
 
 def parse_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and tail parse times per repository."""
-    return parse_statistics.duration_quantiles(complete_metadata(_log(spark, data_dir)))
+    return parse_statistics.duration_quantiles(complete_metadata(read_log(spark, data_dir)))
 
 
 def predict_parse_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the parse time of held-out files from their size, and flag slow parses."""
-    return parse_statistics.predict_durations(complete_metadata(_log(spark, data_dir)))
+    return parse_statistics.predict_durations(complete_metadata(read_log(spark, data_dir)))
 
 
 def cluster_file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group files by the shape of their graph."""
-    return parse_statistics.cluster_shapes(complete_metadata(_log(spark, data_dir)))
+    return parse_statistics.cluster_shapes(complete_metadata(read_log(spark, data_dir)))

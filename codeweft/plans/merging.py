@@ -8,12 +8,12 @@ from codeweft.jobs import maintenance
 from codeweft.operators import arrival_order
 from codeweft.operators.decoding import sound_events
 from codeweft.operators.merging import guard
-from codeweft.sources.tables import read_graph, read_table
+from codeweft.sources.tables import read_graph, read_log
 from codeweft.storage.scratch import ScratchFolder
 
 
 def _graph_and_log(spark: SparkSession, data_dir: str) -> tuple[Graph, DataFrame]:
-    return read_graph(spark, data_dir), read_table(spark, data_dir, "topic_log")
+    return read_graph(spark, data_dir), read_log(spark, data_dir)
 
 
 def guard_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

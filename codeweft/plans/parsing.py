@@ -82,7 +82,8 @@ def call_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every file that cannot be read, decoded or parsed, and where it fails."""
-    return extraction.outcomes(_syntax(spark, data_dir)).where("parse_status = 'error'").select(
+    roots = flatten(as_sources(_python_files(spark, data_dir)), roots_only=True)
+    return extraction.outcomes(roots).where("parse_status = 'error'").select(
         "repo_id", "file_path", "file_id", "file_hash",
         "error_type", "line_number", "col_offset", "error_message",
     )

@@ -6,6 +6,8 @@ from codeweft import schemas
 from codeweft.graph import Graph
 from codeweft.storage.location import Location
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 LAYOUTS = {
     "repo_files": schemas.REPO_FILES,
     "file_edits": schemas.FILE_EDITS,
@@ -35,6 +37,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table_at(spark, table_path(data_dir, name), name)
 
 
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the topic log for decoding."""
+    records = read_table(spark, data_dir, "topic_log")
+    return spread_if_small(records, Location(spark, table_path(data_dir, "topic_log")))
+
+
+def spread_if_small(records: DataFrame, source: Location) -> DataFrame:
+    """Put every core to work on a log that is too small for Spark to split that often.
+
+    JSON compresses so well that decoding it costs far more than its file size suggests. A log
+    of any real size is left as it is.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if source.size() >= cores * _SMALLEST_SPLIT_BYTES:
+        return records
+    return records.repartition(cores, *schemas.RECORD_POSITION)
+
+
 def read_graph(spark: SparkSession, data_dir: str) -> Graph:
     """Read the three tables of an exported graph."""
     names = ("graph_nodes", "graph_edges", "graph_files")

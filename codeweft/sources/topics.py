@@ -18,7 +18,7 @@ from codeweft.errors import DataLossError, require_text
 from codeweft.functions.graph import key_partition
 from codeweft.session import concurrently
 from codeweft.sources.checkpoints import StreamCheckpoint
-from codeweft.sources.tables import stream_parquet
+from codeweft.sources.tables import spread_if_small, stream_parquet
 from codeweft.storage.commits import Batch, Commits, Draft
 from codeweft.storage.location import Location
 
@@ -117,7 +117,8 @@ class TopicExport:
         self, names: Sequence[str], checkpoint: StreamCheckpoint, starting_offsets: str = EARLIEST
     ) -> DataFrame:
         records = stream_parquet(self.spark, self.path, schemas.TOPIC_LOG, self.files_per_batch)
-        return records.where(_subscription(names, checkpoint, starting_offsets))
+        subscribed = records.where(_subscription(names, checkpoint, starting_offsets))
+        return spread_if_small(subscribed, Location(self.spark, self.path))
 
 
 class TopicFolder:

@@ -8,7 +8,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 # Hexadecimal ids halve under the entropy coding of even the fastest Zstandard level.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# Dictionaries are wasted on columns whose values hardly repeat.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.column.statistics.enabled#record_value": "false",
+    **{
+        f"parquet.enable.dictionary#{name}": "false"
+        for name in ("record_key", "record_value", "node_id", "edge_id", "source_id", "target_id")
+    },
+}
 
 
 class Location:
