@@ -8,10 +8,10 @@ a mistyped field merely reads as null.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An object whose members keep their raw JSON types. A missing member is SQL NULL; a member
-# that is present as null is not.
-RAW_OBJECT = "MAP<STRING, VARIANT>"
+RAW_OBJECT = "MAP<STRING, STRING>"
+STRING_MARK = "~"
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,7 +28,7 @@ def evaluate_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_json(rows: DataFrame, name: str, text: str, kind: str) -> DataFrame:
+def with_json(rows: DataFrame, name: str, text: Column | str, kind: str) -> DataFrame:
     """Add column ``name``: column ``text`` read as the DDL type ``kind``, or null.
 
     The text is parsed as the inside of a list that a closing mark follows, so trailing
@@ -47,6 +47,18 @@ def with_json(rows: DataFrame, name: str, text: str, kind: str) -> DataFrame:
     )
 
 
+def with_raw_object(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add column ``name``: the members of the object in column ``text``, with their raw types.
+
+    A string member reads as ``STRING_MARK`` and its content, a null as null, and any other
+    value as its JSON text, in which strings are marked too. Reading members as variants would
+    tell the types as well, at several times the cost.
+    """
+    up_to_a_value = rf'\G((?:[^"]++|"{_STRING_BODY}"(?=\s*:))*+")({_STRING_BODY}")'
+    marked = F.regexp_replace(text, up_to_a_value, f"$1{STRING_MARK}$2")
+    return with_json(rows, name, marked, RAW_OBJECT)
+
+
 def is_json(text: Column) -> Column:
     """Tell whether a text is exactly one JSON value of any type."""
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"closed"]')))
@@ -56,7 +68,7 @@ def is_json(text: Column) -> Column:
 
 def comparable_text(value: Column) -> Column:
     """Write a variant so that neither key order nor null members matter; JSON null gives null."""
-    null_member = r'(?<=[{,])"(?:[^"\\]++|\\.)*+":null,?'
+    null_member = rf'(?<=[{{,])"{_STRING_BODY}":null,?'
     text = F.regexp_replace(F.regexp_replace(F.to_json(value), null_member, ""), ",}", "}")
     return F.when(~F.is_variant_null(value), text)
 
@@ -66,7 +78,7 @@ def sum_of_integers(text: Column) -> Column:
 
     Strings are matched as whole tokens so that digits inside keys and text are passed over.
     """
-    token = F.lit(r'"(?:[^"\\]++|\\.)*+"|-?\d[-+.eE\d]*')
+    token = F.lit(rf'"{_STRING_BODY}"|-?\d[-+.eE\d]*')
     zero = F.lit(0).cast("bigint")
     return F.aggregate(
         F.regexp_extract_all(F.coalesce(text, F.lit("")), token, 0),

@@ -88,7 +88,7 @@ def external_symbol_usage(edges: DataFrame) -> DataFrame:
     ranks = usage.groupBy("call_sites").count().selectExpr(
         "call_sites", "1 + sum(count) OVER (ORDER BY call_sites DESC) - count AS usage_rank"
     )
-    return usage.join(ranks, "call_sites").select(*usage.columns, "usage_rank")
+    return usage.join(F.broadcast(ranks), "call_sites").select(*usage.columns, "usage_rank")
 
 
 def unused_definitions(graph: Graph) -> DataFrame:

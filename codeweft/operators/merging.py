@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from codeweft import schemas
 from codeweft.functions.times import parse_time
 from codeweft.operators.decoding import as_earlier_versions
+from codeweft.operators.joins import skewed_join
 from codeweft.operators.ordering import latest_per_key
 
 
@@ -30,7 +31,8 @@ def _states(files: DataFrame) -> DataFrame:
 
 def guard(events: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``verdict`` and ``accepted``: an event of an outdated revision must not be applied."""
-    judged = events.join(_states(files), "file_id", "left").withColumn("verdict", guard_verdict())
+    met = skewed_join(events, _states(files), ["file_id"], "left")
+    judged = met.withColumn("verdict", guard_verdict())
     return judged.withColumn("accepted", F.col("verdict") != "rejected")
 
 
@@ -134,7 +136,7 @@ def with_staleness(elements: DataFrame, files: DataFrame) -> DataFrame:
     states = _states(files.where("parse_status = 'success'"))
     arriving = (parse_time("event_time") > F.col("state.event_ts")).eqNullSafe(True)
     superseded = F.expr("(file_hash != state.file_hash) IS TRUE")
-    joined = elements.join(states, "file_id", "left")
+    joined = skewed_join(elements, states, ["file_id"], "left")
     return joined.select(*elements.columns, (superseded & ~arriving).alias("is_stale"))
 
 

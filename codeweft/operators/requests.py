@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from codeweft.functions.paths import normal_path
 from codeweft.operators.discovery import discover
+from codeweft.operators.joins import skewed_join
 
 _FILE = ["repo_id", "file_path"]
 _COUNTS = ["files", "node_records", "edge_records", "error_records"]
@@ -37,8 +38,7 @@ def decide(requests: DataFrame, resolved: DataFrame, files: DataFrame) -> DataFr
     known = files.select("repo_id").distinct().withColumn("is_known", F.lit(True))
     paths = resolved.groupBy("request_id").agg(F.expr("bool_and(verdict = 'ok') AS all_ok"))
     return (
-        requests.select("request_id", "repo_id")
-        .join(known, "repo_id", "left")
+        skewed_join(requests.select("request_id", "repo_id"), known, ["repo_id"], "left")
         .join(paths, "request_id", "left")
         .selectExpr(
             "request_id",
@@ -60,9 +60,8 @@ def selected_files(decisions: DataFrame, resolved: DataFrame, files: DataFrame)
 
     ``by_discovery`` marks the files that a request for their whole repository selects.
     """
-    whole = discover(files).select(*_FILE).join(
-        decisions.where("whole_repository"), "repo_id", "left_semi"
-    )
+    repositories = decisions.where("whole_repository").select("repo_id").distinct()
+    whole = skewed_join(discover(files).select(*_FILE), repositories, ["repo_id"], "left_semi")
     named = _granted_paths(decisions, resolved).select(*_FILE)
     return (
         whole.withColumn("by_discovery", F.lit(True))
@@ -86,7 +85,7 @@ def request_totals(
         .groupBy("repo_id")
         .agg(*sums)
     )
-    whole = decisions.where("whole_repository").join(per_repository, "repo_id")
+    whole = skewed_join(decisions.where("whole_repository"), per_repository, ["repo_id"])
     named = _granted_paths(decisions, resolved).join(per_file, _FILE)
     totals = named.groupBy("request_id").agg(*sums).union(whole.select("request_id", *_COUNTS))
     return decisions.select("request_id", "status").join(totals, "request_id", "left").fillna(0, _COUNTS)

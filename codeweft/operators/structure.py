@@ -7,6 +7,8 @@ from codeweft.graph import Graph
 from codeweft.operators.traversal import Digraph
 
 INFLUENCE_TYPES = ("DFG_USE", "CFG_BRANCH_TRUE", "CFG_BRANCH_FALSE", "CFG_EXCEPT")
+# A node of a tree reaches few others, so a task can take far more of one than of a call graph.
+_TREE_ARCS_PER_TASK = 200_000
 
 
 def tree_depths(graph: Graph) -> DataFrame:
@@ -17,7 +19,7 @@ def tree_depths(graph: Graph) -> DataFrame:
     children = graph.edges.where("edge_type = 'AST_CHILD'").selectExpr(
         "source_id AS src", "target_id AS dst", "file_id AS home", "'' AS tag", "0 AS weight"
     )
-    forest = Digraph(children)
+    forest = Digraph(children, _TREE_ARCS_PER_TASK)
     modules = graph.nodes.where("node_type = 'Module'").selectExpr("node_id AS vertex", "'' AS label")
     return (
         graph.internal_nodes.selectExpr("node_id AS vertex")

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from codeweft import schemas
 from codeweft.jobs import auditing
 from codeweft.operators import checkpoints, snapshot_checks, snapshots, store_audit
-from codeweft.sources.tables import read_graph, read_table
+from codeweft.sources.tables import read_for_decoding, read_graph, read_table
 from codeweft.storage.scratch import ScratchFolder
 
 
 def _saved_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "replay_snapshots")
+    return read_for_decoding(spark, data_dir, "replay_snapshots")
 
 
 def verify_graph_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,18 +70,19 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_file_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the stored nodes and edges of each audit target, by file id or by path."""
+    """Fetch the stored nodes and edges that the audit targets select, by file id or by path."""
     graph = read_graph(spark, data_dir)
     targets = snapshots.resolve_targets(read_table(spark, data_dir, "audit_targets"), graph.files)
-    return snapshots.look_up(graph.elements(), targets).distinct()
+    elements = graph.elements()
+    return snapshots.look_up(elements, targets).select("selector", "audits", *elements.columns).distinct()
 
 
 def lookup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the documents of each audit target, even those stored under a foreign id."""
+    """Fetch the documents that the audit targets select, even those stored under a foreign id."""
     files = read_table(spark, data_dir, "graph_files")
     targets = snapshots.resolve_targets(read_table(spark, data_dir, "audit_targets"), files)
     found = snapshots.look_up(read_table(spark, data_dir, "metadata_docs"), targets)
-    return found.select("audit_id", "document_id", *schemas.PROVENANCE, "parse_status", "total_nodes")
+    return found.select("selector", "audits", "document_id", *schemas.PROVENANCE, "parse_status", "total_nodes")
 
 
 def capture_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

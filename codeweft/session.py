@@ -7,6 +7,8 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULT_SHUFFLE_PARTITIONS = 200
+
 # Tuning only: every job gives the same result under any session settings.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,8 +33,9 @@ def task_count(spark: SparkSession) -> int:
     each. Such stages use every core, or ``spark.sql.shuffle.partitions`` tasks where a
     deployment has raised that setting to match its data.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(spark.sparkContext.defaultParallelism, configured)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    raised = configured if configured > _DEFAULT_SHUFFLE_PARTITIONS else 0
+    return max(spark.sparkContext.defaultParallelism, raised)
 
 
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

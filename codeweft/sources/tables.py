@@ -37,22 +37,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table_at(spark, table_path(data_dir, name), name)
 
 
+def read_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows hold JSON that is about to be decoded."""
+    source = Location(spark, table_path(data_dir, name))
+    return spread_if_small(read_table(spark, data_dir, name), source)
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the topic log for decoding."""
-    records = read_table(spark, data_dir, "topic_log")
-    return spread_if_small(records, Location(spark, table_path(data_dir, "topic_log")))
+    return read_for_decoding(spark, data_dir, "topic_log")
 
 
-def spread_if_small(records: DataFrame, source: Location) -> DataFrame:
-    """Put every core to work on a log that is too small for Spark to split that often.
+def spread_if_small(rows: DataFrame, source: Location) -> DataFrame:
+    """Put every core to work on a table that is too small for Spark to split that often.
 
-    JSON compresses so well that decoding it costs far more than its file size suggests. A log
+    JSON compresses so well that decoding it costs far more than its file size suggests. A table
     of any real size is left as it is.
     """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if source.size() >= cores * _SMALLEST_SPLIT_BYTES:
-        return records
-    return records.repartition(cores, *schemas.RECORD_POSITION)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if source.size() < cores * _SMALLEST_SPLIT_BYTES // 2 else rows
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> Graph:

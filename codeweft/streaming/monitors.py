@@ -16,6 +16,7 @@ from codeweft.functions.identity import EXTERNAL_PREFIX
 from codeweft.functions.times import utc_date
 from codeweft.operators.arrival_order import judge
 from codeweft.operators.decoding import as_earlier_versions, sound_events
+from codeweft.operators.joins import skewed_join
 from codeweft.operators.ordering import latest_per_key
 from codeweft.sources.checkpoints import StreamCheckpoint
 from codeweft.sources.topics import TopicSource
@@ -172,7 +173,8 @@ class ErrorMonitor(Monitor):
         )
         arrived = materialize(self._sum(errors))
         self.failures.upsert(arrived, batch)
-        affected = self.failures.read().join(arrived.select(*self._DAY).distinct(), list(self._DAY))
+        days = arrived.select(*self._DAY).distinct()
+        affected = skewed_join(self.failures.read(), days, list(self._DAY))
         recounted = affected.groupBy(*self._DAY).agg(
             F.sum("records").alias("records"),
             F.expr("count(*) AS failures"),
