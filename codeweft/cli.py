@@ -8,7 +8,6 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +42,10 @@ def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.show, truncate=False)
 
 
+def _one_row(spark: SparkSession, **values) -> DataFrame:
+    return spark.range(1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def _corpus(spark: SparkSession, args: Namespace, discovered_only: bool = True) -> DataFrame:
     """Read a table of files, or a checkout folder without opening more of it than is needed."""
     if args.corpus.rstrip("/").endswith(".parquet"):
@@ -51,14 +54,15 @@ def _corpus(spark: SparkSession, args: Namespace, discovered_only: bool = True)
     roots = checkout_roots(spark, {args.repo_id or default_repo_id(args.corpus): args.corpus})
     if discovered_only:
         return discovery.checkout_corpus(roots)
-    return read_checkouts(roots, enter=lambda _: F.lit(True), keep=lambda path: path.endswith(".py"))
+    return read_checkouts(roots, keep=lambda path: path.endswith(".py"))
 
 
 def _named_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Select the files given on the command line, or raise if any cannot be used."""
     corpus = _corpus(spark, args, discovered_only=False)
-    request = {"request_id": 0, "repo_id": args.repo_id or default_repo_id(args.corpus), "paths": args.paths}
-    resolved = requests.resolve_paths(spark.createDataFrame(pa.Table.from_pylist([request])), corpus)
+    repo_id = args.repo_id or default_repo_id(args.corpus)
+    request = _one_row(spark, request_id=0, repo_id=repo_id, paths=args.paths)
+    resolved = requests.resolve_paths(request, corpus)
     if refused := resolved.where("verdict != 'ok'").take(_REFUSALS_SHOWN):
         raise ValueError("; ".join(f"{path.requested_path}: {path.verdict}" for path in refused))
     return corpus.join(resolved, ["repo_id", "file_path"], "left_semi")
@@ -101,7 +105,8 @@ def _consume_graph(spark: SparkSession, args: Namespace) -> None:
 
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Load a corpus through the topics into both stores of an index."""
-    _show(indexing.index_repositories(_corpus(spark, args), indexing.Index(spark, args.index)), args)
+    index = indexing.Index(spark, args.index)
+    _show(indexing.index_repositories(_corpus(spark, args), index), args)
 
 
 def _reindex(spark: SparkSession, args: Namespace) -> None:
@@ -127,9 +132,8 @@ def _checkpoints(spark: SparkSession, args: Namespace) -> None:
 
 def _snapshot(spark: SparkSession, args: Namespace) -> Status:
     """Snapshot one file across an index's stores and checkpoint, and validate the snapshot."""
-    selector = {"file_path": args.path, "repo_id": args.repo_id, "file_id": args.file_id}
-    target = spark.range(1).toDF("audit_id")
-    target = target.withColumns({name: F.lit(value).cast("string") for name, value in selector.items()})
+    repo_id, file_id = (F.lit(value).cast("string") for value in (args.repo_id, args.file_id))
+    target = _one_row(spark, audit_id=0, file_path=args.path, repo_id=repo_id, file_id=file_id)
     audit = indexing.Index(spark, args.index).capture(target, args.output)
     _show(audit.rows.select("target.*", "status", "validation.failures"), args)
     return audit.status()
@@ -224,8 +228,9 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        return int(args.run(SparkSession.getActiveSession() or build_session(), args) or Status.PASSED)
+        return int(args.run(spark, args) or Status.PASSED)
     except (CodeweftError, AnalysisException, OSError, ValueError) as error:
         print(f"codeweft: {error}", file=sys.stderr)
         return int(Status.FAILED if isinstance(error, CodeweftError) else Status.UNUSABLE)

@@ -24,7 +24,8 @@ def judge(events: DataFrame, states: DataFrame) -> DataFrame:
     ``states`` holds the ``file_id``, ``file_hash`` and ``event_ts`` that files start from.
     Steps are positive and rise with arrival within a file.
     """
-    initial = states.select("file_id", "file_hash", "event_ts", F.lit(topics.METADATA).alias("topic"))
+    as_metadata = F.lit(topics.METADATA).alias("topic")
+    initial = states.select("file_id", "file_hash", "event_ts", as_metadata)
     is_metadata = F.col("topic") == topics.METADATA
     scanned = with_preceding(
         events.unionByName(initial, allowMissingColumns=True),
@@ -83,8 +84,9 @@ def _writes(applied: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame
     edge_events = applied.where(F.col("topic") == topics.EDGES)
 
     ends = "explode(IF(is_external, array(source_id), array(source_id, target_id)))"
+    defines = "is_placeholder IS NOT TRUE AS defines"
     node_writes = (
-        stored_nodes.selectExpr(*moment, "node_id AS element_id", "is_placeholder IS NOT TRUE AS defines")
+        stored_nodes.selectExpr(*moment, "node_id AS element_id", defines)
         .union(node_events.selectExpr(*moment, "node_id", "true"))
         .union(edge_events.selectExpr(*moment, ends, "false"))
     )
@@ -106,7 +108,7 @@ def _with_expiry(writes: DataFrame, applied: DataFrame) -> DataFrame:
     descending = [F.desc("step")]
     following = with_preceding(cleanups, ["file_id"], descending, next=least(F.col("cleanup")))
     marked = following.selectExpr(
-        "file_id", "step", "cleanup", "IF(next.file_hash != cleanup.file_hash, next.step, NULL) AS switch"
+        *cleanups.columns, "IF(next.file_hash != cleanup.file_hash, next.step, NULL) AS switch"
     )
     timeline = with_preceding(
         writes.unionByName(marked, allowMissingColumns=True),

@@ -51,11 +51,12 @@ def _typed(records: DataFrame, payload: schemas.Fields, columns: Mapping[str, st
 def _requirements(topic_names: Sequence[str]) -> list[tuple[str, str]]:
     """List what a sink needs of a record, each with the reason to give if it is lacking."""
     elements = [topic for topic in topic_names if topic in _ELEMENT_IDS]
+    ids = [(topic, name) for topic in elements for name in _ELEMENT_IDS[topic]]
     return [
         ("record_value IS NOT NULL", "no_value"),
         ("is_object", "not_object"),
         ("file_id IS NOT NULL", "no_id"),
-        *((f"topic != '{t}' OR {id_} IS NOT NULL", "no_id") for t in elements for id_ in _ELEMENT_IDS[t]),
+        *((f"topic != '{t}' OR {name} IS NOT NULL", "no_id") for t, name in ids),
         ("event_ts IS NOT NULL", "bad_time"),
         *((f"topic != '{t}' OR properties IS NOT NULL", "no_properties") for t in elements),
     ]
@@ -93,7 +94,8 @@ def complete_metadata(records: DataFrame, topic: str = topics.METADATA) -> DataF
     """
     totals = _TABLE_COLUMNS[topics.METADATA]
     # Not ``dropna``: Catalyst derives a constraint per subset of the fields of one predicate.
-    present = (f"{name} IS NOT NULL" for name in (*schemas.ENVELOPE, *schemas.METADATA_PAYLOAD, *totals))
+    required = (*schemas.ENVELOPE, *schemas.METADATA_PAYLOAD, *totals)
+    present = (f"{name} IS NOT NULL" for name in required)
     return (
         _typed(records.where(F.col("topic") == topic), schemas.METADATA_PAYLOAD, totals)
         .where(" AND ".join(["declared_topic = topic", *present]))

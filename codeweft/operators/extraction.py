@@ -111,13 +111,16 @@ def data_flow_edges(syntax: DataFrame, tile_size: int = DEFINITIONS_PER_TILE) ->
     last_tile = f"last_definition DIV {tile_size}"
     tiles = f"IF(name_context = 'Store', array({last_tile}), sequence(0, {last_tile}))"
     tile = [*REVISION_KEY, "node_name", "tile"]
-    definition = "IF(name_context = 'Store', struct(node_id AS def_id, line_number AS def_line), NULL)"
+    definitions = F.expr(
+        """collect_list(
+            IF(name_context = 'Store', struct(node_id AS def_id, line_number AS def_line), NULL))"""
+    )
     pairs = (
         names.where("last_definition >= 0")
         .withColumn("node_id", _own_id())
         .withColumn("tile", F.expr(f"explode({tiles})"))
         .repartition(task_count(syntax.sparkSession), *tile)
-        .withColumn("definitions", F.collect_list(F.expr(definition)).over(Window.partitionBy(*tile)))
+        .withColumn("definitions", definitions.over(Window.partitionBy(*tile)))
         .where("name_context = 'Load'")
         .select("*", F.inline("definitions"))
     )
@@ -203,9 +206,11 @@ def outcomes(syntax: DataFrame) -> DataFrame:
 
 def with_totals(sources: DataFrame, edge_rows: DataFrame) -> DataFrame:
     """Add to ``outcomes`` each source's numbers of nodes and of edges per family."""
-    counts = edge_rows.select(*REVISION_KEY, edge_family().alias("family")).groupBy(*REVISION_KEY).agg(
-        *(F.expr(f"count_if(family = '{key}') AS {name}") for key, name in schemas.EDGE_TOTALS.items())
-    )
+    totals = [
+        F.count_if(edge_family() == family).alias(name)
+        for family, name in schemas.EDGE_TOTALS.items()
+    ]
+    counts = edge_rows.groupBy(*REVISION_KEY).agg(*totals)
     return (
         sources.join(counts, list(REVISION_KEY), "left")
         .fillna(0, list(schemas.EDGE_TOTALS.values()))

@@ -93,8 +93,9 @@ def external_symbol_usage(edges: DataFrame) -> DataFrame:
 
 def unused_definitions(graph: Graph) -> DataFrame:
     """Find the assigned names from which no data-flow edge starts."""
+    assigns = "edge_type = 'AST_CHILD' AND child_type = 'Store'"
     unread = (
-        graph.edges.where("edge_type = 'DFG_USE' OR (edge_type = 'AST_CHILD' AND child_type = 'Store')")
+        graph.edges.where(f"edge_type = 'DFG_USE' OR ({assigns})")
         .groupBy(F.col("source_id").alias("node_id"))
         .agg(F.expr("bool_or(edge_type = 'DFG_USE') AS is_read"))
         .where("NOT is_read")
@@ -116,7 +117,8 @@ def function_metrics(graph: Graph) -> DataFrame:
     external = graph.edges.where("edge_type = 'CALL_EXTERNAL'").select("edge_id", "source_id")
     contributions = (
         calls.selectExpr(
-            "stack(2, target_id, 'fan_in', source_id, 'fan_out') AS (node_id, metric)", "1 AS amount"
+            "stack(2, target_id, 'fan_in', source_id, 'fan_out') AS (node_id, metric)",
+            "1 AS amount",
         )
         .union(external.distinct().selectExpr("source_id", "'external_calls'", "1"))
         .union(_branches_within(functions, graph).selectExpr("node_id", "'branches'", "amount"))
@@ -155,7 +157,9 @@ def _branches_within(functions: DataFrame, graph: Graph) -> DataFrame:
         .agg(F.countDistinct("edge_id").alias("branches"))
     )
     bounds = functions.where("file_id IS NOT NULL AND line_number <= end_lineno").selectExpr(
-        "node_id", "file_id", "stack(2, line_number - 1L, -1, bigint(end_lineno), 1) AS (line, sign)"
+        "node_id",
+        "file_id",
+        "stack(2, line_number - 1L, -1, bigint(end_lineno), 1) AS (line, sign)",
     )
     counted = with_preceding(
         branches.unionByName(bounds, allowMissingColumns=True),

@@ -1,6 +1,7 @@
-"""Joins on keys of which one may hold a large share of all rows."""
+"""Ways to combine tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,3 +20,8 @@ def skewed_join(
     spread = F.xxhash64(*keys)
     left, right = (side.withColumn("_spread", spread) for side in (rows, lookup))
     return left.join(right, ["_spread", *keys], how).drop("_spread")
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name. A column that one of them lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

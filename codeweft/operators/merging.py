@@ -92,7 +92,7 @@ def merge_endpoints(nodes: DataFrame, edge_events: DataFrame) -> DataFrame:
     updates = {
         "mentioned": "as_node IS NOT NULL",
         "created": "is_stored IS NULL",
-        "is_placeholder": "CASE WHEN as_symbol THEN false WHEN is_stored THEN is_placeholder ELSE true END",
+        "is_placeholder": "IF(as_symbol, false, IF(is_stored, is_placeholder, true))",
         "is_external": "IF(as_symbol, true, is_external)",
         "node_name": "IF(as_symbol, symbol_name, node_name)",
         "file_hash": "IF(as_node, last_hash, file_hash)",

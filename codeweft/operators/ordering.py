@@ -58,7 +58,9 @@ def first_per_key(
     return ranked.where(F.col(rank) <= count)
 
 
-def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def slice_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Number the slices. Range bounds are sampled, so write the result before using it twice."""
     return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 

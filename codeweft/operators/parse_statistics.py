@@ -43,12 +43,9 @@ def predict_durations(metadata: DataFrame) -> DataFrame:
         F.least("parse_duration_ms", *SIZE_COLUMNS) >= 0
     )
     held_out = F.right("file_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
-    samples, training_rows = materialize_measured(
-        usable.selectExpr(
-            "partition_no", "record_offset", "file_id", "parse_duration_ms AS actual_ms", *SIZE_COLUMNS
-        ),
-        F.count_if(~held_out),
-    )
+    record = ["partition_no", "record_offset", "file_id"]
+    samples = usable.selectExpr(*record, "parse_duration_ms AS actual_ms", *SIZE_COLUMNS)
+    samples, training_rows = materialize_measured(samples, F.count_if(~held_out))
     log_duration = _fit_log_duration(samples.where(~held_out)) if training_rows else F.lit(0.0)
     bounded = F.least(F.greatest(log_duration, F.lit(0.0)), F.lit(_LARGEST_FINITE_LOG))
     return (
@@ -74,13 +71,10 @@ def cluster_shapes(metadata: DataFrame, clusters: int = 4, seed: int = 7) -> Dat
     usable = metadata.where("parse_status = 'success' AND total_nodes > 0").where(
         F.least(*schemas.EDGE_TOTALS.values()) >= 0
     )
-    shapes = usable.selectExpr(
-        "file_id", "arrival", *(f"{edges} / total_nodes AS {name}" for name, edges in SHARES.items())
-    )
-    shape = F.struct(*SHARES)
-    files, shapes_differ = materialize_measured(
-        latest_per_key(shapes, ["file_id"], ["arrival"]).drop("arrival"), F.min(shape) < F.max(shape)
-    )
+    shares = (f"{edges} / total_nodes AS {name}" for name, edges in SHARES.items())
+    shapes = usable.selectExpr("file_id", "arrival", *shares)
+    latest, shape = latest_per_key(shapes, ["file_id"], ["arrival"]), F.struct(*SHARES)
+    files, shapes_differ = materialize_measured(latest.drop("arrival"), F.min(shape) < F.max(shape))
     if not shapes_differ:
         return files.withColumn("cluster_id", F.lit(0))
     points = files.withColumn("features", array_to_vector(F.array(*SHARES)))

@@ -1,61 +1,57 @@
 """Link each read of a variable to the definitions that can reach it."""
 
 from collections import defaultdict, deque
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from codeweft.functions import identity
 from codeweft.operators.reaching import flow, names
-from codeweft.operators.syntax import REVISION_KEY
+from codeweft.operators.syntax import REVISION_KEY, flatten
 from codeweft.session import task_count
 from codeweft.storage.scratch import materialize
 
 # Stands for whatever value a variable has when its module, class or function is entered.
 _ON_ENTRY = -1
 _REACHES = pa.schema({"definition": pa.int64(), "read": pa.int64()})
+_VARIABLE = [*REVISION_KEY, "home", "name"]
+_UNUSED_COLUMNS = (
+    "file_hash", "event_time", "scope_name", "function_path", "function_type", "code_snippet",
+)
 
 
-def reaching_definitions(syntax: DataFrame) -> DataFrame:
+def reaching_definitions(sources: DataFrame) -> DataFrame:
     """List the pairs of a definition and a read that some execution can connect.
 
     Within one module, class or function body a definition reaches as far as control flows
     without meeting another. Between bodies the order of calls is unknown, so definitions made
     elsewhere may reach too; such pairs are marked ``across_bodies``. Parameters, imports,
-    definitions, handlers and patterns all define. ``syntax`` should be materialized.
+    definitions, handlers and patterns all define. ``sources`` comes from ``as_sources``.
     """
-    file, tasks = list(REVISION_KEY), task_count(syntax.sparkSession)
+    syntax = materialize(flatten(sources, omit=_UNUSED_COLUMNS))
     mentions = materialize(names.resolve(syntax).withColumn("id", F.monotonically_increasing_id()))
-
-    steps = mentions.where("home_kind != 'comprehension'").selectExpr(
-        *file,
-        "id",
-        "action",
-        "moment",
-        "xxhash64(point) AS point",
-        "xxhash64(concat(unit, '#entry')) AS entry",
-        "xxhash64(home, name) AS variable",
-    )
-    moves = flow.moves(syntax).selectExpr(*file, "xxhash64(src) AS src", "xxhash64(dst) AS dst")
-    by_file = [rows.repartition(tasks, *file).groupBy(*file) for rows in (steps, moves)]
-    reached = materialize(by_file[0].cogroup(by_file[1]).applyInArrow(_solve, "definition BIGINT, read BIGINT"))
+    reached = materialize(_reached(mentions, flow.moves(syntax)))
 
     node = "struct(structural_path, node_type, line_number)"
     definitions = mentions.where("action IN ('bind', 'maybe_bind')").selectExpr(
-        *file, "home", "name", "id AS definition", "unit AS defining_unit", f"{node} AS source"
+        *_VARIABLE, "id AS definition", "unit AS defining_unit", f"{node} AS source"
     )
     reads = mentions.where("action = 'read'").selectExpr(
-        *file, "home", "name", "id AS read", "unit", "home_kind", f"{node} AS target"
+        *_VARIABLE, "id AS read", "unit", "home_kind", f"{node} AS target"
     )
-    pair = [*file, "name", "home_kind", "source", "target"]
-    in_flow = reached.join(definitions.select("definition", "source"), "definition").join(reads, "read")
+    pair = [*REVISION_KEY, "name", "home_kind", "source", "target"]
     pairs = (
-        in_flow.selectExpr(*pair, "false AS across_bodies")
+        reached.join(definitions.select("definition", "source"), "definition")
+        .join(reads, "read")
+        .selectExpr(*pair, "false AS across_bodies")
         .union(_out_of_flow(definitions, reads, reached).selectExpr(*pair, "unit != defining_unit"))
         .distinct()
     )
-    return pairs.join(syntax.where("depth = 0").select(*file, "repo_id", "file_path"), file).select(
+    files = syntax.where("depth = 0").select(*REVISION_KEY, "repo_id", "file_path")
+    return pairs.join(files, list(REVISION_KEY)).select(
         "repo_id",
         "file_path",
         "file_id",
@@ -70,6 +66,25 @@ def reaching_definitions(syntax: DataFrame) -> DataFrame:
     )
 
 
+def _reached(mentions: DataFrame, moves: DataFrame) -> DataFrame:
+    """Pair the ``id`` of each ``read`` with that of every ``definition`` that flows to it."""
+    steps = mentions.where("home_kind != 'comprehension'").selectExpr(
+        *REVISION_KEY,
+        "id",
+        "action",
+        "moment",
+        "xxhash64(point) AS point",
+        "xxhash64(concat(unit, '#entry')) AS entry",
+        "xxhash64(home, name) AS variable",
+    )
+    moves = moves.selectExpr(*REVISION_KEY, "xxhash64(src) AS src", "xxhash64(dst) AS dst")
+
+    def by_file(rows: DataFrame) -> GroupedData:
+        return rows.repartition(task_count(rows.sparkSession), *REVISION_KEY).groupBy(*REVISION_KEY)
+
+    return by_file(steps).cogroup(by_file(moves)).applyInArrow(_solve, from_arrow_schema(_REACHES))
+
+
 def _out_of_flow(definitions: DataFrame, reads: DataFrame, reached: DataFrame) -> DataFrame:
     """Pair reads with the definitions that no control flow leads from.
 
@@ -77,20 +92,19 @@ def _out_of_flow(definitions: DataFrame, reads: DataFrame, reached: DataFrame) -
     the read of a comprehension's variable. Any other read sees only those that other bodies
     make through ``global`` or ``nonlocal``, since a call may have run them.
     """
-    on_entry = reached.where(F.col("definition") == _ON_ENTRY).selectExpr("read", "true AS on_entry")
+    entering = reached.where(F.col("definition") == _ON_ENTRY)
     # A class body falls back on the module for a name that it has not bound yet.
     homes = "IF(on_entry AND home_kind = 'class', array(home, 'root'), array(home))"
     reads = (
-        reads.join(on_entry, "read", "left")
+        reads.join(entering.selectExpr("read", "true AS on_entry"), "read", "left")
         .withColumn("home", F.expr(f"explode({homes})"))
         .withColumn("home_kind", F.expr("IF(home = 'root', 'module', home_kind)"))
-        .withColumn("sees_all", F.expr("home_kind = 'comprehension' OR (on_entry AND home != unit)"))
     )
+    sees_all = "home_kind = 'comprehension' OR (on_entry AND home != unit)"
     # Going through the bodies that define a variable avoids pairing its purely local mentions.
-    variable = [*REVISION_KEY, "home", "name"]
-    bodies = definitions.select(*variable, "defining_unit").distinct()
-    visible = reads.join(bodies, variable).where("sees_all OR defining_unit NOT IN (unit, home)")
-    return visible.join(definitions, [*variable, "defining_unit"])
+    bodies = definitions.select(*_VARIABLE, "defining_unit").distinct()
+    seen = reads.join(bodies, _VARIABLE).where(f"{sees_all} OR defining_unit NOT IN (unit, home)")
+    return seen.join(definitions, [*_VARIABLE, "defining_unit"])
 
 
 def _solve(steps: pa.Table, moves: pa.Table) -> pa.Table:
@@ -104,7 +118,7 @@ def _solve(steps: pa.Table, moves: pa.Table) -> pa.Table:
     return pa.table(list(zip(*pairs)), schema=_REACHES) if pairs else _REACHES.empty_table()
 
 
-def _solve_body(entry: int, steps: list[dict], following: dict[int, list[int]]):
+def _solve_body(entry: int, steps: list[dict], following: dict[int, list]) -> Iterator[tuple]:
     """Solve one body, with sets of definitions held as the bits of an integer."""
     variables = {step["variable"] for step in steps}
     of_variable = {variable: 1 << bit for bit, variable in enumerate(variables)}

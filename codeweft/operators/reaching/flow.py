@@ -1,27 +1,30 @@
 """The full control flow between program points, derived from the syntax table.
 
 A point is text. A statement's path is the point just before it, and the path one past a block's
-last statement is the block's end, so an empty block starts where it ends. ``PATH#at`` is where
-the statement's own expressions run; loops add ``#again``, ``#bind`` and ``#done``, and the bodies
-of modules, classes and functions start at ``#entry``.
+last statement is the block's end, so an empty block starts where it ends. Further points hang on
+a statement as ``PATH#role``: ``#at`` is where its own expressions run, ``#entry`` where its body
+starts if it is a module, class or function, and ``#bind`` where a loop assigns its target.
 
 Every branch is assumed possible, and every statement inside a ``try`` able to raise before it
 takes effect. Context managers are assumed not to swallow exceptions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeweft.operators.syntax import REVISION_KEY
 
 BLOCKS = ("body", "orelse", "handlers", "finalbody", "cases")
 
-# The moves within each kind of statement. "next" is the point after it.
+# The moves within each kind of statement, written "from>to". "next" is the point after it.
 _OWN_BODY = "at>next entry>body"
 _LOOP = "body_end>again orelse_end>next done>next"
 _FOR = f"at>again again>bind bind>body again>orelse {_LOOP}"
 _WITH = "at>body body_end>next"
-_TRY = "at>body body_end>orelse orelse_end>done done>finalbody finalbody_end>next"
+_TRY = (
+    "at>body body_end>orelse raised>handlers orelse_end>done done>finalbody"
+    " finalbody_end>next unwind>finalbody finalbody_end>unwound"
+)
 _MOVES = {
     **dict.fromkeys(("Module", "FunctionDef", "AsyncFunctionDef", "ClassDef"), _OWN_BODY),
     **dict.fromkeys(("Return", "Raise", "Break", "Continue"), ""),
@@ -41,33 +44,45 @@ _POINTS = {
     "before": "structural_path",
     "next": "concat(parent_path, '.', field_name, '[', list_index + 1, ']')",
     "parent_done": "concat(parent_path, '#done')",
+    # Leaving a "try" early passes through it only if it has a "finally".
+    "unwind": "IF(finalbody > 0, concat(structural_path, '#unwind'), NULL)",
+    "unwound": "IF(finalbody > 0, concat(structural_path, '#unwound'), NULL)",
     **{block: f"concat(structural_path, '.{block}[0]')" for block in BLOCKS},
     **{f"{block}_end": f"concat(structural_path, '.{block}[', {block}, ']')" for block in BLOCKS},
 }
 
 
-def with_ancestor_paths(rows: DataFrame) -> DataFrame:
-    """Repeat each row per ``ancestor`` path, with the ``rest`` that leads from there to the row."""
-    return rows.selectExpr(
-        "*", "explode(transform(sequence(1, depth), n -> substring_index(structural_path, '.', n))) AS ancestor"
-    ).withColumn("rest", F.expr("substr(structural_path, length(ancestor) + 1)"))
+def per_enclosure(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every one of its ``enclosures``.
+
+    That adds the enclosure's ``level``, ``kind`` and ``path``, and the ``rest`` of the way from
+    there to the row's own node.
+    """
+    return (
+        rows.selectExpr("*", "explode(str_to_map(enclosures)) AS (level, kind)")
+        .withColumn("level", F.col("level").cast("int"))
+        .withColumn("path", F.expr("substring_index(structural_path, '.', level + 1)"))
+        .withColumn("rest", F.expr("substr(structural_path, length(path) + 1)"))
+    )
 
 
 def moves(syntax: DataFrame) -> DataFrame:
     """List each file's possible moves from point ``src`` to point ``dst``."""
     statements = _statements(syntax)
-    own = " ".join(f"WHEN '{kind}' THEN 'before>at {steps}'" for kind, steps in _MOVES.items())
-    move = F.expr(f"explode(split(trim(CASE node_type {own} ELSE 'before>at at>next' END), ' '))")
-    within = statements.withColumn("move", move).select(
-        *REVISION_KEY, _point(1).alias("src"), _point(-1).alias("dst")
-    )
+    cases = " ".join(f"WHEN '{kind}' THEN {_roles(steps)}" for kind, steps in _MOVES.items())
+    roles = f"inline(CASE node_type {cases} ELSE {_roles('at>next')} END) AS (src, dst)"
+    within = statements.selectExpr("*", roles).select(*REVISION_KEY, _point("src"), _point("dst"))
     return within.union(_jumps(statements)).where("src IS NOT NULL AND dst IS NOT NULL")
 
 
-def _point(side: int) -> Column:
-    role = f"substring_index(move, '>', {side})"
+def _roles(steps: str) -> str:
+    pairs = (tuple(step.split(">")) for step in f"before>at {steps}".split())
+    return f"array({', '.join(f'struct{pair}' for pair in pairs)})"
+
+
+def _point(role: str) -> Column:
     named = " ".join(f"WHEN '{name}' THEN {point}" for name, point in _POINTS.items())
-    return F.expr(f"CASE {role} {named} ELSE concat(structural_path, '#', {role}) END")
+    return F.expr(f"CASE {role} {named} ELSE concat(structural_path, '#', {role}) END AS {role}")
 
 
 def _statements(syntax: DataFrame) -> DataFrame:
@@ -78,44 +93,34 @@ def _statements(syntax: DataFrame) -> DataFrame:
         .groupBy(*REVISION_KEY, F.col("parent_path").alias("structural_path"))
         .agg(*(F.expr(f"count_if(field_name = '{block}') AS {block}") for block in BLOCKS))
     )
-    statements = syntax.where(in_block | (F.col("depth") == 0)).select(
-        *REVISION_KEY, "structural_path", "node_type", "depth", "parent_path", "field_name", "list_index"
-    )
+    statements = syntax.where(in_block | (F.col("depth") == 0))
     return statements.join(lengths, [*REVISION_KEY, "structural_path"], "left")
 
 
 def _jumps(statements: DataFrame) -> DataFrame:
     """List the moves that leave enclosing statements: exceptions, ``break`` and ``continue``."""
-    compounds = statements.where("body IS NOT NULL AND depth > 0").selectExpr(
-        *REVISION_KEY, "structural_path AS ancestor", "node_type AS kind", "finalbody AS cleanup"
-    )
-    statement = f"OVER (PARTITION BY {', '.join(REVISION_KEY)}, structural_path)"
-    # Paths of ancestors are prefixes of one another, so the greatest is the nearest.
+    statement = Window.partitionBy(*REVISION_KEY, "structural_path")
+    loop = "IF(kind RLIKE 'For|While' AND rest LIKE '.body%', struct(level, path), NULL)"
+    leaving = statements.where("enclosures LIKE '%Try%' OR node_type IN ('Break', 'Continue')")
     enclosed = (
-        with_ancestor_paths(statements.where("depth > 1"))
-        .join(compounds, [*REVISION_KEY, "ancestor"])
-        .selectExpr(
-            "*",
-            f"max(IF(kind LIKE '%Def', ancestor, '')) {statement} AS unit",
-            f"max(IF(kind RLIKE 'For|While' AND rest LIKE '.body%', ancestor, NULL)) {statement} AS loop",
-        )
-        .where("ancestor > unit")
+        per_enclosure(leaving)
+        .withColumn("body_level", F.max(F.expr("IF(kind LIKE '%Def', level, 0)")).over(statement))
+        .withColumn("loop", F.max(F.expr(loop)).over(statement))
+        .where("level > body_level")
     )
-    target = "concat(loop, CASE node_type WHEN 'Break' THEN '#done' WHEN 'Continue' THEN '#again' END)"
-    passes_cleanup = "cleanup > 0 AND rest NOT LIKE '.finalbody%'"
+    cleans_up = "kind LIKE 'Try%' AND rest NOT LIKE '.finalbody%'"
     catchers = (
-        "IF(kind LIKE 'Try%' AND rest LIKE '.body%', concat(ancestor, '.handlers[0]'), NULL)",
-        f"IF({passes_cleanup}, concat(ancestor, '.finalbody[0]'), NULL)",
+        "IF(kind LIKE 'Try%' AND rest LIKE '.body%', concat(path, '#raised'), NULL)",
+        f"IF({cleans_up}, concat(path, '#unwind'), NULL)",
     )
     # Iterators and context managers can also raise once their body has run.
     raisers = ("structural_path", f"IF(node_type RLIKE 'For|With', {_POINTS['body_end']}, NULL)")
-    jumps = [
-        *((raiser, catcher) for raiser in raisers for catcher in catchers),
-        ("IF(ancestor = loop, structural_path, NULL)", target),
-        (
-            f"IF({passes_cleanup} AND ancestor > loop, concat(ancestor, '.finalbody[', cleanup, ']'), NULL)",
-            target,
-        ),
-    ]
-    pairs = ", ".join(point for jump in jumps for point in jump)
-    return enclosed.selectExpr(*REVISION_KEY, f"stack({len(jumps)}, {pairs}) AS (src, dst)")
+    leapers = (
+        "IF(level = loop.level, structural_path, NULL)",
+        f"IF({cleans_up} AND level > loop.level, concat(path, '#unwound'), NULL)",
+    )
+    role = "CASE node_type WHEN 'Break' THEN '#done' WHEN 'Continue' THEN '#again' END"
+    jumps = [f"{raiser}, {catcher}" for raiser in raisers for catcher in catchers]
+    jumps += [f"{leaper}, concat(loop.path, {role})" for leaper in leapers]
+    pairs = f"stack({len(jumps)}, {', '.join(jumps)}) AS (src, dst)"
+    return enclosed.selectExpr(*REVISION_KEY, pairs)

@@ -1,65 +1,88 @@
 """Resolve every read and binding of a name to its variable, by Python's scoping rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeweft.operators.reaching.flow import BLOCKS, with_ancestor_paths
+from codeweft.operators.reaching.flow import BLOCKS, per_enclosure
 from codeweft.operators.syntax import REVISION_KEY
-from codeweft.storage.scratch import materialize
 
-_SCOPE_KIND = """CASE WHEN node_type = 'Module' THEN 'module'
-    WHEN node_type IN ('FunctionDef', 'AsyncFunctionDef') THEN 'function'
-    WHEN node_type = 'Lambda' THEN 'lambda'
-    WHEN node_type = 'ClassDef' THEN 'class'
-    WHEN node_type IN ('ListComp', 'SetComp', 'DictComp', 'GeneratorExp') THEN 'comprehension' END"""
+_SCOPE_KIND = """CASE kind
+    WHEN 'Module' THEN 'module' WHEN 'ClassDef' THEN 'class' WHEN 'Lambda' THEN 'lambda'
+    WHEN 'FunctionDef' THEN 'function' WHEN 'AsyncFunctionDef' THEN 'function'
+    ELSE IF(kind LIKE '%Comp' OR kind = 'GeneratorExp', 'comprehension', NULL) END"""
 
 # Decorators, defaults, annotations, base classes and a comprehension's first iterable are
 # written inside a scope's node but evaluated outside it.
-_IS_INSIDE = r"""CASE scope_kind
-    WHEN 'comprehension' THEN NOT startswith(rest, '.generators[0].iter')
-    ELSE startswith(rest, '.body') OR (node_type = 'arg' AND rest RLIKE r'^\.args\.[^.]+$') END"""
+_IS_INSIDE = r"""IF(kind = 'comprehension',
+    NOT startswith(rest, '.generators[0].iter'),
+    startswith(rest, '.body') OR (node_type = 'arg' AND rest RLIKE r'^\.args\.[^.]+$'))"""
 
-# A comprehension runs as part of the body around it, and ":=" binds in that body.
-_BODIES = "filter(scopes, scope -> scope.kind != 'comprehension')"
+_ACTIONS = """CASE
+    WHEN node_type = 'Global' THEN array('global')
+    WHEN node_type = 'Nonlocal' THEN array('nonlocal')
+    WHEN name_context = 'Load' THEN array('read')
+    WHEN name_context = 'Del' THEN array('delete')
+    WHEN name_context IS NULL THEN array('bind')
+    WHEN parent_type = 'NamedExpr' THEN array()
+    WHEN parent_type = 'AugAssign' THEN array('read', 'bind')
+    WHEN parent_type = 'AnnAssign' AND has_value IS NULL THEN array('annotate')
+    ELSE array('bind') END"""
 
-_STATEMENT = rf"^root(?:\.(?:{'|'.join(BLOCKS)})\[\d+\])*"
-# Parts of an expression that short-circuiting or a conditional may skip.
-_SKIPPABLE = r"\.(?:values|comparators)\[[1-9]|\.body|\.orelse|\.msg"
+# Most bindings take effect when their statement has been evaluated. The others do so, as reads
+# do, where they end in the source, though after a read that ends at the same place.
+_MOMENT = f"""CASE
+    WHEN node_type = 'arg' THEN 0
+    WHEN action = 'read' THEN shiftleft(bigint(end_lineno), 32) + 2L * end_col_offset
+    WHEN node_type RLIKE '^(NamedExpr|Match)' OR contains(structural_path, '.optional_vars')
+    THEN shiftleft(bigint(end_lineno), 32) + 2L * end_col_offset + 1
+    ELSE {2**63 - 1} END"""
 
-_MENTION = [*REVISION_KEY, "structural_path", "node_type", "name", "action", "line_number", "moment"]
+_STATEMENT = rf"^root(?:\.(?:{'|'.join(BLOCKS)})\[\d+\])*+"
+# A part of a statement that short-circuiting or a conditional may skip.
+_SKIPPABLE = rf"{_STATEMENT}.*\.(?:(?:values|comparators)\[[1-9]|body|orelse|msg)"
 
+_NAME = [*REVISION_KEY, "name"]
 
-def _mentions(syntax: DataFrame) -> DataFrame:
-    """List what each node does to a ``name``, and at which ``moment`` of its statement.
 
-    Most bindings take effect when their statement has been evaluated; the others do so, as
-    reads do, where they end in the source, though after a read that ends at the same place.
-    """
+def _mentions(syntax: DataFrame) -> DataFrame:
+    """List which ``action`` each node takes on a ``name``, at which ``moment`` of its statement."""
     valued = syntax.where("parent_type = 'AnnAssign' AND field_name = 'value'").selectExpr(
         *REVISION_KEY, "parent_path", "true AS has_value"
     )
-    actions = """CASE WHEN node_type = 'Global' THEN array('global')
-        WHEN node_type = 'Nonlocal' THEN array('nonlocal')
-        WHEN name_context = 'Load' THEN array('read')
-        WHEN name_context = 'Del' THEN array('delete')
-        WHEN name_context IS NULL THEN array('bind')
-        WHEN parent_type = 'NamedExpr' THEN array()
-        WHEN parent_type = 'AugAssign' THEN array('read', 'bind')
-        WHEN parent_type = 'AnnAssign' AND has_value IS NULL THEN array('annotate')
-        ELSE array('bind') END"""
-    immediate = """action = 'read' OR node_type = 'NamedExpr' OR node_type LIKE 'Match%'
-        OR contains(structural_path, '.optional_vars')"""
-    moment = f"""CASE WHEN node_type = 'arg' THEN 0
-        WHEN {immediate} THEN shiftleft(bigint(end_lineno), 32) + 2L * end_col_offset + int(action != 'read')
-        ELSE {2**63 - 1} END"""
+    has_names = "declared_names IS NOT NULL OR (node_name != '*' AND node_type != 'Attribute')"
     names = "coalesce(declared_names, array(substring_index(node_name, '.', 1)))"
     return (
-        syntax.where("declared_names IS NOT NULL OR (node_name != '*' AND node_type != 'Attribute')")
+        syntax.where(has_names)
         .join(valued, [*REVISION_KEY, "parent_path"], "left")
         .withColumn("name", F.expr(f"explode({names})"))
-        .withColumn("action", F.expr(f"explode({actions})"))
-        .withColumn("moment", F.expr(moment))
-        .select(*_MENTION, "depth")
+        .withColumn("action", F.expr(f"explode({_ACTIONS})"))
+        .withColumn("moment", F.expr(_MOMENT))
+    )
+
+
+def _with_homes(mentions: DataFrame) -> DataFrame:
+    """Keep each mention's row for the innermost visible scope that declares its name.
+
+    One shuffle by name serves all three windows.
+    """
+    mention = Window.partitionBy(*_NAME, "structural_path", "action")
+    scope = Window.partitionBy(*_NAME, "path")
+    # A comprehension runs as part of the body around it, and ":=" binds in that body.
+    body = F.expr("IF(kind != 'comprehension', struct(level, path, kind), NULL)")
+    own_level = F.expr("IF(node_type = 'NamedExpr', unit.level, innermost)")
+    # The greatest action is "nonlocal" or else "global", if a scope has one of them.
+    declaration = F.expr("IF(level = own_level AND action != 'read', action, NULL)")
+    return (
+        per_enclosure(mentions)
+        .withColumn("kind", F.expr(_SCOPE_KIND))
+        .where(f"kind IS NOT NULL AND {_IS_INSIDE}")
+        .repartition(*_NAME)
+        .withColumns({"unit": F.max(body).over(mention), "innermost": F.max("level").over(mention)})
+        .withColumn("own_level", own_level)
+        .withColumn("declared", F.max(declaration).over(scope))
+        .where("declared != 'nonlocal' AND (kind != 'class' OR level = own_level)")
+        .withColumn("home_level", F.max("level").over(mention))
+        .where("level = home_level")
     )
 
 
@@ -70,55 +93,25 @@ def resolve(syntax: DataFrame) -> DataFrame:
     class, function or lambda whose control flow the mention is part of, and ``point`` its place
     there. A binding that its expression may skip has the action ``maybe_bind``.
     """
-    scopes = syntax.selectExpr(*REVISION_KEY, "structural_path AS ancestor", f"{_SCOPE_KIND} AS scope_kind")
-    # Paths of enclosing scopes are prefixes of one another, so the greatest is the innermost.
-    chained = materialize(
-        with_ancestor_paths(_mentions(syntax))
-        .join(scopes.where("scope_kind IS NOT NULL"), [*REVISION_KEY, "ancestor"])
-        .where(_IS_INSIDE)
-        .groupBy(*_MENTION)
-        .agg(F.expr("sort_array(collect_list(struct(ancestor AS path, scope_kind AS kind)), false) AS scopes"))
-        .withColumn("in_comprehension", F.expr("scopes[0].kind = 'comprehension'"))
-        .withColumn("scopes", F.expr(f"IF(node_type = 'NamedExpr', {_BODIES}, scopes)"))
-    )
-    declarations = (
-        chained.where("action != 'read'")
-        .groupBy(*REVISION_KEY, "name", F.expr("scopes[0].path AS path"))
-        .agg(F.expr("bool_or(action = 'global') AS is_global"), F.expr("bool_or(action = 'nonlocal') AS is_nonlocal"))
-        .where("NOT is_nonlocal")
-    )
-    owner = "IF(is_global, struct('root' AS path, 'module' AS kind), struct(path, kind))"
-    resolved = (
-        chained.where("action IN ('read', 'bind', 'delete')")
-        .selectExpr(
-            *_MENTION,
-            "in_comprehension",
-            "scopes[0] AS own",
-            f"{_BODIES}[0] AS unit",
-            "inline(scopes)",
-        )
-        .where("kind != 'class' OR path = own.path")
-        .join(declarations, [*REVISION_KEY, "name", "path"])
-        .groupBy(*_MENTION, "in_comprehension", "unit")
-        .agg(F.expr(f"max_by({owner}, path) AS home"))
-    )
-    statement = f"regexp_extract(structural_path, r'{_STATEMENT}', 0)"
-    within = f"regexp_replace(structural_path, r'{_STATEMENT}', '')"
-    loop_targets = syntax.where("parent_type IN ('For', 'AsyncFor') AND field_name = 'target'").selectExpr(
-        *REVISION_KEY, "parent_path AS statement", "true AS is_loop"
-    )
+    skippable = f"innermost > unit.level OR structural_path RLIKE r'{_SKIPPABLE}'"
+    statement_type = r"str_to_map(enclosures)[string(regexp_count(statement, r'\.'))]"
     return (
-        resolved.withColumns({"statement": F.expr(statement), "within": F.expr(within)})
-        .join(loop_targets, [*REVISION_KEY, "statement"], "left")
+        _with_homes(_mentions(syntax))
+        .where("action IN ('read', 'bind', 'delete')")
+        .withColumn("statement", F.regexp_extract("structural_path", _STATEMENT, 0))
         .selectExpr(
-            *(name for name in _MENTION if name != "action"),
-            f"""IF(node_type = 'NamedExpr' AND (in_comprehension OR `within` RLIKE r'{_SKIPPABLE}'),
-                   'maybe_bind', action) AS action""",
-            """CASE WHEN node_type = 'arg' OR unit.kind = 'lambda' THEN concat(unit.path, '#entry')
-                    WHEN is_loop AND startswith(`within`, '.target') THEN concat(statement, '#bind')
-                    ELSE concat(statement, '#at') END AS point""",
-            "home.path AS home",
-            "home.kind AS home_kind",
+            *_NAME,
+            "structural_path",
+            "node_type",
+            "line_number",
+            "moment",
+            f"IF(node_type = 'NamedExpr' AND ({skippable}), 'maybe_bind', action) AS action",
+            f"""CASE WHEN node_type = 'arg' OR unit.kind = 'lambda' THEN concat(unit.path, '#entry')
+                     WHEN startswith(structural_path, concat(statement, '.target'))
+                          AND {statement_type} LIKE '%For' THEN concat(statement, '#bind')
+                     ELSE concat(statement, '#at') END AS point""",
+            "IF(declared = 'global', 'root', path) AS home",
+            "IF(declared = 'global', 'module', kind) AS home_kind",
             "unit.path AS unit",
         )
     )

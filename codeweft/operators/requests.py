@@ -88,4 +88,5 @@ def request_totals(
     whole = skewed_join(decisions.where("whole_repository"), per_repository, ["repo_id"])
     named = _granted_paths(decisions, resolved).join(per_file, _FILE)
     totals = named.groupBy("request_id").agg(*sums).union(whole.select("request_id", *_COUNTS))
-    return decisions.select("request_id", "status").join(totals, "request_id", "left").fillna(0, _COUNTS)
+    statuses = decisions.select("request_id", "status")
+    return statuses.join(totals, "request_id", "left").fillna(0, _COUNTS)

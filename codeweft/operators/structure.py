@@ -20,11 +20,12 @@ def tree_depths(graph: Graph) -> DataFrame:
         "source_id AS src", "target_id AS dst", "file_id AS home", "'' AS tag", "0 AS weight"
     )
     forest = Digraph(children, _TREE_ARCS_PER_TASK)
-    modules = graph.nodes.where("node_type = 'Module'").selectExpr("node_id AS vertex", "'' AS label")
+    modules = graph.nodes.where("node_type = 'Module'")
+    roots = modules.selectExpr("node_id AS vertex", "'' AS label").distinct()
     return (
         graph.internal_nodes.selectExpr("node_id AS vertex")
         .distinct()
-        .join(forest.nearest(modules.distinct()), "vertex", "left")
+        .join(forest.nearest(roots), "vertex", "left")
         .join(forest.reach(), "vertex", "left")
         .selectExpr("vertex AS node_id", "hops AS depth", "zeroifnull(reached) AS descendants")
     )
@@ -35,11 +36,13 @@ def forward_slices(graph: Graph) -> DataFrame:
     lines = graph.nodes.selectExpr(
         "node_id", "file_id", "line_number", "concat(line_number, ':', file_id) AS line"
     ).dropna()
+    sources = lines.selectExpr("node_id AS source_id", "line AS src", "file_id AS home")
+    targets = lines.selectExpr("node_id AS target_id", "line AS dst", "line_number AS weight")
     influences = (
         graph.edges.where(F.col("edge_type").isin(*INFLUENCE_TYPES))
         .select("source_id", "target_id")
-        .join(lines.selectExpr("node_id AS source_id", "line AS src", "file_id AS home"), "source_id")
-        .join(lines.selectExpr("node_id AS target_id", "line AS dst", "line_number AS weight"), "target_id")
+        .join(sources, "source_id")
+        .join(targets, "target_id")
         .where("src != dst")
         .selectExpr("src", "dst", "home", "'' AS tag", "weight")
         .distinct()

@@ -7,8 +7,9 @@ derived from the table by Spark.
 import ast
 import time
 import warnings
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched, islice
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,7 +28,7 @@ _ROWS_PER_BATCH = 10_000
 
 # One parse of one file. No such group outgrows the single row that held the file.
 REVISION_KEY = ("file_id", "revision")
-SOURCE_COLUMNS = (*REVISION_KEY, "repo_id", "file_path", "file_hash", "file_size_bytes", "event_time")
+SOURCE_COLUMNS = ("revision", *schemas.PROVENANCE, "file_size_bytes")
 
 _OUTCOME = {"parse_duration_ms": "DOUBLE", **schemas.ERROR_PAYLOAD}
 _OCCURRENCE = {
@@ -37,11 +38,16 @@ _OCCURRENCE = {
     "parent_path": "STRING",
     "parent_type": "STRING",
     "depth": "INT",
+    # The ancestors that hold a body or are comprehensions, as "0:Module,1:FunctionDef".
+    "enclosures": "STRING",
+    # The nearest function or class above the node.
     "scope_name": "STRING",
+    # The nearest function at or above the node.
     "function_path": "STRING",
     "function_type": "STRING",
     "field_name": "STRING",
     "list_index": "INT",
+    # The type of the node before it in the same list.
     "previous_type": "STRING",
     "node_name": "STRING",
     "name_context": "STRING",
@@ -50,10 +56,14 @@ _OCCURRENCE = {
     **schemas.SPAN,
     "code_snippet": "STRING",
 }
+# The columns that only the analysis of scopes reads.
+SCOPING_COLUMNS = ("enclosures", "declared_names")
+
 _NO_NODE = (None,) * (len(_OCCURRENCE) - 1)
 _NO_PLACE = (None,) * (len(schemas.SPAN) + 1)
 _FUNCTIONS = frozenset(schemas.FUNCTION_TYPES)
 _SCOPES = _FUNCTIONS | {"ClassDef"}
+_span = attrgetter("lineno", "col_offset", "end_lineno", "end_col_offset")
 
 
 class _Names(NamedTuple):
@@ -105,40 +115,39 @@ def as_sources(
     ).select(*SOURCE_COLUMNS, "content")
 
 
-def flatten(sources: DataFrame, roots_only: bool = False) -> DataFrame:
+def flatten(
+    sources: DataFrame, omit: Sequence[str] = SCOPING_COLUMNS, roots_only: bool = False
+) -> DataFrame:
     """Parse the result of ``as_sources`` into one row per occurrence of a syntax node.
 
     Exactly one row of every source has an ``outcome``: the root of its tree or, if it does
-    not parse, a row with nothing else in it. No failure of one file affects another.
-    With ``roots_only`` just those rows are made.
-
-    ``scope_name`` names the nearest function or class above a node. ``function_path`` and
-    ``function_type`` place the nearest function at or above it. ``previous_type`` is the type
-    of the node before it in the same list.
+    not parse, a row with nothing else in it. With ``roots_only`` just those rows are made.
+    No failure of one file affects another. Spark cannot prune the columns of a Python
+    function, so name those that are not needed in ``omit``.
 
     Parsing multiplies the data about a hundredfold, so files are spread evenly first, and
     rows leave the worker in small batches however large a file is.
     """
-    carried = sources.drop("content").schema
-    occurrence = StructType.fromDDL(schemas.ddl(_OCCURRENCE))
-    layout = to_arrow_schema(occurrence)
-    names = carried.names + occurrence.names
+    carried = sources.drop("content", *omit).schema
+    kept = {name: kind for name, kind in _OCCURRENCE.items() if name not in omit}
+    schema = StructType(carried.fields + StructType.fromDDL(schemas.ddl(kept)).fields)
+    layout = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = batch.drop_columns("content")
             rows = (
                 (index, *row)
                 for index, content in enumerate(batch["content"])
                 for row in islice(_file_rows(content.as_py()), 1 if roots_only else None)
             )
             for chunk in batched(rows, _ROWS_PER_BATCH):
-                owners, *columns = zip(*chunk)
-                arrays = [pa.array(values, kind) for values, kind in zip(columns, layout.types)]
-                yield pa.record_batch(files.take(pa.array(owners)).columns + arrays, names=names)
+                values = dict(zip(("source", *_OCCURRENCE), zip(*chunk), strict=True))
+                files = batch.select(carried.names).take(pa.array(values["source"]))
+                nodes = [pa.array(values[name], layout.field(name).type) for name in kept]
+                yield pa.record_batch(files.columns + nodes, names=layout.names)
 
     spread = sources.repartition(task_count(sources.sparkSession), *REVISION_KEY)
-    return spread.mapInArrow(parse, StructType(carried.fields + occurrence.fields))
+    return spread.mapInArrow(parse, schema)
 
 
 def occurrences(syntax: DataFrame) -> DataFrame:
@@ -168,31 +177,37 @@ def _file_rows(content: bytes | None) -> Iterator[tuple]:
 
 
 def _tree_rows(tree: ast.Module, snippets: dict[int, str], outcome: tuple) -> Iterator[tuple]:
-    """Walk a tree with an explicit stack, since sources can nest deeper than Python calls."""
-    stack = [(tree, "root", (None, None, None), (None, None, 0, None, None, None))]
+    """Walk a tree with an explicit stack, since sources can nest deeper than Python calls.
+
+    ``inherited`` holds the columns from ``parent_path`` to ``function_type``, and ``slot`` the
+    three after them.
+    """
+    stack = [(tree, "root", (None, None, 0, None, None, None, None), (None, None, None))]
     while stack:
-        node, path, slot, inherited = stack.pop()
+        node, path, inherited, slot = stack.pop()
         kind = type(node).__name__
         names = _NAMES[kind](node) if kind in _NAMES else _NO_NAMES
-        place = _NO_PLACE
-        if node._attributes:
-            line = node.lineno
-            place = (line, node.col_offset, node.end_lineno, node.end_col_offset, snippets.get(line))
+        place = (*_span(node), snippets.get(node.lineno)) if node._attributes else _NO_PLACE
         if kind in _FUNCTIONS:
             inherited = (*inherited[:-2], path, kind)
         yield outcome, path, kind, *inherited, *slot, *names, *place
         outcome = None
-
-        _, _, depth, scope, *function = inherited
-        passed_on = (path, kind, depth + 1, node.name if kind in _SCOPES else scope, *function)
+        if not node._fields:
+            continue
+
+        _, _, depth, enclosures, scope, *function = inherited
+        if "body" in node._fields or "generators" in node._fields:
+            enclosures = f"{enclosures},{depth}:{kind}" if depth else f"0:{kind}"
+        scope = node.name if kind in _SCOPES else scope
+        passed_on = (path, kind, depth + 1, enclosures, scope, *function)
         for field in node._fields:
             value = getattr(node, field)
             if isinstance(value, ast.AST):
-                stack.append((value, f"{path}.{field}", (field, None, None), passed_on))
+                stack.append((value, f"{path}.{field}", passed_on, (field, None, None)))
             elif isinstance(value, list):
                 previous = None
                 for index, item in enumerate(value):
                     if isinstance(item, ast.AST):
                         slot = (field, index, previous)
-                        stack.append((item, f"{path}.{field}[{index}]", slot, passed_on))
+                        stack.append((item, f"{path}.{field}[{index}]", passed_on, slot))
                         previous = type(item).__name__

@@ -52,7 +52,8 @@ def orphans_and_dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each checkpoint's progress, pending batches and damage."""
-    return checkpoints.checkpoint_states(read_table(spark, data_dir, "checkpoint_files")).selectExpr(
+    states = checkpoints.checkpoint_states(read_table(spark, data_dir, "checkpoint_files"))
+    return states.selectExpr(
         "checkpoint_dir",
         "latest_offset_batch",
         "latest_committed_batch",
@@ -74,7 +75,8 @@ def lookup_file_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = read_graph(spark, data_dir)
     targets = snapshots.resolve_targets(read_table(spark, data_dir, "audit_targets"), graph.files)
     elements = graph.elements()
-    return snapshots.look_up(elements, targets).select("selector", "audits", *elements.columns).distinct()
+    found = snapshots.look_up(elements, targets)
+    return found.select("selector", "audits", *elements.columns).distinct()
 
 
 def lookup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,8 @@ def lookup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "graph_files")
     targets = snapshots.resolve_targets(read_table(spark, data_dir, "audit_targets"), files)
     found = snapshots.look_up(read_table(spark, data_dir, "metadata_docs"), targets)
-    return found.select("selector", "audits", "document_id", *schemas.PROVENANCE, "parse_status", "total_nodes")
+    shown = ["document_id", *schemas.PROVENANCE, "parse_status", "total_nodes"]
+    return found.select("selector", "audits", *shown)
 
 
 def capture_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +131,8 @@ def compare_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_replay_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the acceptance verdict of each saved replay run."""
-    audit = auditing.verify_replay_runs(_saved_snapshots(spark, data_dir), ScratchFolder(spark).path)
+    saved = _saved_snapshots(spark, data_dir)
+    audit = auditing.verify_replay_runs(saved, ScratchFolder(spark).path)
     return audit.rows.drop("checks")
 
 

@@ -5,7 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codeweft.plans import analytics, auditing, discovery, log, merging, parsing, publishing, streams
+from codeweft.plans import (
+    analytics,
+    auditing,
+    discovery,
+    log,
+    merging,
+    parsing,
+    publishing,
+    streams,
+)
 
 type Query = Callable[[SparkSession, str], DataFrame]
 

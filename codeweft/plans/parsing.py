@@ -10,7 +10,7 @@ from codeweft.operators.edits import graph_diffs
 from codeweft.operators.reaching.definitions import reaching_definitions
 from codeweft.operators.syntax import as_sources, flatten, occurrences, python_files
 from codeweft.sources.tables import read_table
-from codeweft.storage.scratch import ScratchFolder, materialize
+from codeweft.storage.scratch import ScratchFolder
 
 
 def _python_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +23,8 @@ def _syntax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_syntax_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every occurrence of a syntax node with its place in the tree."""
-    return occurrences(_syntax(spark, data_dir)).select(
-        "file_id", "structural_path", "parent_path", "field_name", "list_index", "depth", "node_type"
-    )
+    place = ["structural_path", "parent_path", "field_name", "list_index", "depth"]
+    return occurrences(_syntax(spark, data_dir)).select("file_id", *place, "node_type")
 
 
 def extract_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def data_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scope_aware_data_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each read only to the definitions that scopes, branches and loops let reach it."""
-    return reaching_definitions(materialize(_syntax(spark, data_dir)))
+    return reaching_definitions(as_sources(_python_files(spark, data_dir)))
 
 
 def call_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +100,9 @@ def parse_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview each repository by the graph totals of its first five sizeable sources."""
-    return parsing.preview(read_table(spark, data_dir, "repo_files")).select(
-        "repo_id", "preview_pos", "file_path", "file_size_bytes", "parse_status", *schemas.FILE_TOTALS
-    )
+    files = parsing.preview(read_table(spark, data_dir, "repo_files"))
+    described = ["repo_id", "preview_pos", "file_path", "file_size_bytes", "parse_status"]
+    return files.select(*described, *schemas.FILE_TOTALS)
 
 
 def id_stability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(name: str = "codeweft", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "codeweft", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

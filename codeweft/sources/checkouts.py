@@ -46,11 +46,13 @@ def open_file_system(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def read_checkouts(
-    roots: DataFrame, enter: Callable[[Column], Column], keep: Callable[[Column], Column]
+    roots: DataFrame,
+    keep: Callable[[Column], Column],
+    enter: Callable[[Column], Column] = lambda path: F.lit(True),
 ) -> DataFrame:
     """Read ``repo_id``, ``file_path``, ``absolute_path`` and ``content`` below each ``root``.
 
-    ``enter`` and ``keep`` judge the relative paths of folders and files before any is opened.
+    ``keep`` and ``enter`` judge the relative paths of files and folders before any is opened.
     Links to folders are not followed. A file that vanishes or cannot be read has null content.
     A root that is missing or no folder raises, since it must not pass for an empty checkout.
     """
@@ -128,12 +130,13 @@ def _children(system: fs.FileSystem, folder: str) -> list[tuple[str, str]]:
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in batched(_places(batches), _FILES_PER_BATCH):
+        places, systems, paths = zip(*chunk)
         yield pa.record_batch(
             {
-                "repo_id": [place["repo_id"] for place, _, _ in chunk],
-                "file_path": [place["file_path"] for place, _, _ in chunk],
-                "absolute_path": [path for _, _, path in chunk],
-                "content": pa.array([_content(system, path) for _, system, path in chunk], pa.binary()),
+                "repo_id": [place["repo_id"] for place in places],
+                "file_path": [place["file_path"] for place in places],
+                "absolute_path": paths,
+                "content": pa.array(map(_content, systems, paths), pa.binary()),
             }
         )
 

@@ -2,13 +2,13 @@
 
 import json
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeweft import schemas
 from codeweft.errors import require_text
+from codeweft.operators.joins import union_all
 from codeweft.storage.location import Location
 from codeweft.storage.tables import read_folders
 
@@ -77,4 +77,4 @@ def read_checkpoint_folders(spark: SparkSession, folders: Sequence[str]) -> Data
                     F.col("modificationTime").alias("modified_at"),
                 )
             )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return union_all(parts)

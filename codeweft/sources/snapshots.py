@@ -1,11 +1,11 @@
 """Load saved snapshots into the layout of the ``replay_snapshots`` table."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codeweft.operators.joins import union_all
 from codeweft.storage.location import Location
 from codeweft.storage.tables import Layers
 
@@ -25,10 +25,11 @@ def read_saved_snapshots(spark: SparkSession, phases: Mapping[str, str]) -> Data
             texts = spark.read.text(captured[0].pattern)
         else:
             raise FileNotFoundError(f"no snapshots for phase {phase} at {path}")
+        audit_id = F.get_json_object("value", "$.audit_id").try_cast("bigint")
         return texts.select(
-            F.expr("coalesce(try_cast(get_json_object(value, '$.audit_id') AS BIGINT), 0) AS run_id"),
+            F.zeroifnull(audit_id).alias("run_id"),
             F.lit(phase).alias("phase"),
             F.col("value").alias("snapshot_json"),
         )
 
-    return reduce(lambda left, right: left.union(right), (read(*entry) for entry in phases.items()))
+    return union_all((read(*entry) for entry in phases.items()))

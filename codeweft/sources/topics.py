@@ -136,20 +136,23 @@ class TopicFolder:
         if self.commits.has(batch):
             return
         with self.commits.commit(batch) as draft:
+            first_offset = draft.receipt.get("end_offset", 0)
             now = max(time.time_ns() // 1000, draft.receipt.get("logged_at", 0) + 1)
             draft.receipt["logged_at"] = now
             position = {
                 "partition_no": key_partition(),
-                "record_offset": F.monotonically_increasing_id() + draft.receipt.get("end_offset", 0),
+                "record_offset": F.monotonically_increasing_id() + first_offset,
                 "logged_at": F.timestamp_micros(F.lit(now)),
             }
 
-            def write(topic: str) -> int:
-                rows = records[topic].orderBy("revision", "record_key") if ordered else records[topic]
+            def write(topic: str, rows: DataFrame) -> int:
+                if ordered:
+                    rows = rows.orderBy("revision", "record_key")
                 placed = rows.withColumns(position).select(*_RECORD)
                 return (draft.folder / f"topic={topic}").write_measured(placed, F.expr(_END_OFFSET))
 
-            _close(draft, max(concurrently(self.spark, *(partial(write, topic) for topic in records))))
+            ends = concurrently(self.spark, *(partial(write, *topic) for topic in records.items()))
+            _close(draft, max(ends))
 
     def append_log(self, records: DataFrame) -> None:
         """Add records that already have their positions, such as a stretch of another log."""
@@ -185,10 +188,11 @@ class TopicFolder:
         first = min(self.commits.numbers(), default=last + 1) if consumed is None else consumed + 1
         for number in range(first, last + 1):
             written = self.commits.receipt(number)["bytes"]
-            present = _bytes_per_topic(self.commits.folder(number))
+            folder = self.commits.folder(number)
+            present = _bytes_per_topic(folder)
             for name in names:
                 if present.get(name, 0) < written.get(name, 0):
-                    raise DataLossError(f"unread {name} records are gone from {self.commits.folder(number)}")
+                    raise DataLossError(f"unread {name} records are gone from {folder}")
 
 
 def open_topics(spark: SparkSession, address: str) -> KafkaTopics | TopicExport | TopicFolder:
@@ -216,7 +220,9 @@ def _last_consumed_commit(checkpoint: StreamCheckpoint) -> int | None:
     return max((int(re.findall(r"/commit=(\d+)/", path)[-1]) for path in paths), default=None)
 
 
-def _subscription(names: Sequence[str], checkpoint: StreamCheckpoint, starting_offsets: str) -> Column:
+def _subscription(
+    names: Sequence[str], checkpoint: StreamCheckpoint, starting_offsets: str
+) -> Column:
     """Select a consumer's records. Its first starting offsets stay with its checkpoint."""
     pinned = checkpoint.folder / _STARTING_OFFSETS_FILE
     is_new = not pinned.exists()
@@ -241,4 +247,4 @@ def _parse_offsets(text: str) -> dict[tuple[str, int], int]:
             for partition, offset in partitions.items()
         }
     except (AttributeError, TypeError, ValueError) as error:
-        raise ValueError(f"starting offsets must be '{EARLIEST}' or JSON per partition: {text}") from error
+        raise ValueError(f"starting offsets are neither '{EARLIEST}' nor JSON: {text}") from error

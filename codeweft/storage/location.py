@@ -91,7 +91,8 @@ class Location:
 
     def write_parquet(self, rows: DataFrame, *partition_by: str) -> None:
         """Write a table to a folder that must not exist yet."""
-        rows.write.options(**_PARQUET_OPTIONS).parquet(self.path, partitionBy=list(partition_by) or None)
+        writer = rows.write.options(**_PARQUET_OPTIONS)
+        writer.parquet(self.path, partitionBy=list(partition_by) or None)
 
     def write_measured(self, rows: DataFrame, measure: Column, *partition_by: str) -> Any:
         """Write a table and evaluate one aggregate over its rows in the same pass."""

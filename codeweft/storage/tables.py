@@ -105,13 +105,22 @@ class Layers:
         return [self.commits.folder(number) for number in self.commits.numbers() if number < first]
 
 
-def read_folders(spark: SparkSession, folders: Sequence[Location], fields: schemas.Fields) -> DataFrame:
+def read_folders(
+    spark: SparkSession, folders: Sequence[Location], fields: schemas.Fields
+) -> DataFrame:
     """Read any number of Parquet folders, even none, as one table."""
     if not folders:
-        return spark.range(0).selectExpr(*(f"CAST(NULL AS {t}) AS `{n}`" for n, t in fields.items())).limit(0)
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in fields.items())
+        return spark.range(0).selectExpr(*nulls).limit(0)
     return spark.read.schema(schemas.ddl(fields)).parquet(*(folder.pattern for folder in folders))
 
 
+def write_tables(folder: Location, tables: Mapping[str, DataFrame]) -> None:
+    """Write named tables side by side into one folder."""
+    writes = (partial((folder / name).write_parquet, rows) for name, rows in tables.items())
+    concurrently(folder.spark, *writes)
+
+
 def write_version(rows: DataFrame, output: str, *partition_by: str) -> DataFrame:
     """Write rows as the next Parquet version at ``output`` and return them as written."""
     layers = Layers(rows.sparkSession, output)
@@ -126,7 +135,7 @@ def write_versions(tables: Mapping[str, DataFrame], output: str) -> dict[str, Da
     spark = next(iter(tables.values())).sparkSession
     layers = Layers(spark, output)
     with layers.add(is_full_copy=True) as layer:
-        concurrently(spark, *(partial((layer.folder / n).write_parquet, rows) for n, rows in tables.items()))
+        write_tables(layer.folder, tables)
     (written,) = layers.current().full_copy
     return {name: (written / name).read_parquet(rows.schema) for name, rows in tables.items()}
 

@@ -36,7 +36,8 @@ class Monitor(ABC):
 
     def start(self, source: TopicSource, every: str | None = None) -> StreamingQuery:
         records = source.stream(self.topic_names, self.checkpoint)
-        return runner.start(sound_events(records, *self.topic_names), self.checkpoint, self.apply, every)
+        events = sound_events(records, *self.topic_names)
+        return runner.start(events, self.checkpoint, self.apply, every)
 
     @abstractmethod
     def apply(self, events: DataFrame, batch: Batch) -> None:
@@ -81,7 +82,8 @@ class LateRevisionMonitor(Monitor):
         events = materialize(events.select("topic", *self._STATE))
         # Rejects are written first, so a retry never judges a batch against its own states.
         if not self.rejected.has(batch):
-            states = self.files.read().join(events.select("file_id").distinct(), "file_id", "left_semi")
+            mentioned = events.select("file_id").distinct()
+            states = self.files.read().join(mentioned, "file_id", "left_semi")
             late = judge(events, states).where("NOT accepted").selectExpr(
                 "arrival.*",
                 "file_id",
@@ -98,7 +100,7 @@ class LateRevisionMonitor(Monitor):
 
 
 class EndpointMonitor(Monitor):
-    """Tracks the nodes that edges point at: ``ready`` in time, ``filled`` late, or still ``open``."""
+    """Tracks the nodes that edges point at: ``ready`` in time, ``filled`` late, or ``open``."""
 
     topic_names = topics.ELEMENT_TOPICS
     # A node is sighted through each edge that mentions it, and through its own record.
@@ -106,8 +108,8 @@ class EndpointMonitor(Monitor):
 
     def __init__(self, spark: SparkSession, state: str):
         super().__init__(spark, state)
-        fields = {**self._KEY, "logged_at": "TIMESTAMP"}
-        self.sightings = KeyedTable(spark, f"{state}/sightings", fields, list(self._KEY), self._first)
+        keys, fields = list(self._KEY), {**self._KEY, "logged_at": "TIMESTAMP"}
+        self.sightings = KeyedTable(spark, f"{state}/sightings", fields, keys, self._first)
 
     @classmethod
     def _first(cls, sightings: DataFrame) -> DataFrame:
@@ -151,9 +153,10 @@ class ErrorMonitor(Monitor):
 
     def __init__(self, spark: SparkSession, state: str):
         super().__init__(spark, state)
+        failure, day = list(self._FAILURE), list(self._DAY)
         fields = {**self._FAILURE, "records": "BIGINT"}
-        self.failures = KeyedTable(spark, f"{state}/failures", fields, list(self._FAILURE), self._sum)
-        self.daily = KeyedTable(spark, f"{state}/daily", self._COUNTS, list(self._DAY), self._largest)
+        self.failures = KeyedTable(spark, f"{state}/failures", fields, failure, self._sum)
+        self.daily = KeyedTable(spark, f"{state}/daily", self._COUNTS, day, self._largest)
 
     @classmethod
     def _sum(cls, failures: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def start(
         with scratch_scope(spark):
             apply(rows, Batch(checkpoint.stream_id(), number))
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint.folder.path)
+    writer = stream.writeStream.foreachBatch(handle)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint.folder.path)
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -50,12 +50,16 @@ def _document_edges(document):
 def verify_graph_store(t):
     internal = [node for node in t.graph_nodes if not node.is_external]
     nodes = (*_id_counts(internal, "node")[:2], _id_counts(t.graph_nodes, "node")[2])
-    edges, unfilled = _id_counts(t.graph_edges, "edge"), sum(bool(n.is_placeholder) for n in internal)
+    edges, unfilled = (
+        _id_counts(t.graph_edges, "edge"), sum(bool(n.is_placeholder) for n in internal)
+    )
     yield len(t.graph_files), *nodes, *edges, unfilled, nodes[2] == edges[2] == unfilled == 0
 
 
 def reconcile_stores(t):
-    nodes, edges, files = (group(rows, "file_id") for rows in (t.graph_nodes, t.graph_edges, t.graph_files))
+    nodes, edges, files = (
+        group(rows, "file_id") for rows in (t.graph_nodes, t.graph_edges, t.graph_files)
+    )
     for file in present([*nodes, *edges, *files, *(d.file_id for d in t.metadata_docs)]):
         state = _only(files[file])
         document = _only([d for d in t.metadata_docs if file in (d.document_id, d.file_id)])
@@ -85,7 +89,9 @@ def file_graph_summary(t):
 
 
 def duplicate_store_ids(t):
-    ids = [("node", row.node_id) for row in t.graph_nodes] + [("edge", row.edge_id) for row in t.graph_edges]
+    ids = [
+        ("node", row.node_id) for row in t.graph_nodes
+    ] + [("edge", row.edge_id) for row in t.graph_edges]
     ids += [("file", row.file_id) for row in t.graph_files]
     ids += [("document", row.file_id) for row in t.metadata_docs if row.file_id is not None]
     return [(*key, copies, copies - 1) for key, copies in Counter(ids).items() if copies > 1]
@@ -103,7 +109,9 @@ def document_fingerprint(t):
 
 
 def verify_stored_ids(t):
-    stored = [("file", key, terms.file_id, row.pick("repo_id file_path")) for key, row in t.files.items()]
+    stored = [
+        ("file", key, terms.file_id, row.pick("repo_id file_path")) for key, row in t.files.items()
+    ]
     for key, edge in t.edges.items():
         site = edge.call_site_id if edge.edge_type in ("CALL", "CALL_EXTERNAL") else ""
         parts = edge.pick("repo_id file_id file_path edge_type source_id target_id")
@@ -141,7 +149,9 @@ def _checkpoints(t):
         )
         try:
             lines = logs["offsets"][state.latest_committed_batch].split("\n")[1:]
-            state["committed_offsets"] = [None, *map(terms.strict_json, filter(str.strip, lines))][-1]
+            state["committed_offsets"] = [
+                None, *map(terms.strict_json, filter(str.strip, lines))
+            ][-1]
         except KeyError:
             state["problem"] = "missing" if logs["commits"] else None
         except (AttributeError, ValueError):
@@ -181,7 +191,11 @@ def _without_nulls(value):
 def _facts(snapshot):
     """Flatten a snapshot's sections into one row."""
     snapshot = _without_nulls(snapshot)
-    s = Row(snapshot | snapshot.get("graph", {}) | snapshot.get("docs", {}) | snapshot.get("checkpoint", {}))
+    s = Row(
+        snapshot | snapshot.get("graph", {}) | snapshot.get("docs", {}) | snapshot.get(
+            "checkpoint", {}
+        )
+    )
     state, document = s.source_file or Row(), _only(s.documents)
     return Row(
         s,
@@ -279,9 +293,16 @@ def capture_snapshots(t):
         )
         for kind, table in (("node", t.graph_nodes), ("edge", t.graph_edges)):
             rows = _matching(table, target, file)
-            s.update(zip((f"{kind}s", f"distinct_{kind}_ids", f"duplicate_{kind}_ids"), _id_counts(rows, kind)))
+            s.update(
+                zip(
+                    (f"{kind}s", f"distinct_{kind}_ids", f"duplicate_{kind}_ids"),
+                    _id_counts(rows, kind),
+                )
+            )
             s[f"{kind}_file_hashes"] = _hashes(rows)
-        shown = s.pick("file_id source_file_count nodes edges document_count latest_committed_batch")
+        shown = s.pick(
+            "file_id source_file_count nodes edges document_count latest_committed_batch"
+        )
         yield target.audit_id, *shown, _failures(_checks(_facts(s)).items())
 
 
@@ -314,7 +335,10 @@ def _edit_checks(phases):
         yield "modified.stable_file_id", _same(a.target_id, b.target_id)
         yield "modified.content_hash_changed", differ(a.hash, b.hash)
         yield "modified.old_hash_reconciled", a.hash != b.hash and _same(b.hash, *hashes)
-        yield "modified.mongo_cardinality_unchanged", a.collection_document_count == b.collection_document_count
+        yield (
+            "modified.mongo_cardinality_unchanged",
+            a.collection_document_count == b.collection_document_count,
+        )
         yield "modified.metadata_offset_advanced", a.progress < b.progress
 
 
@@ -331,7 +355,9 @@ def _restart_checks(phases):
 
 def validate_snapshots(t):
     for run, phases in _runs(t):
-        yield from ((run, phase, *check) for phase, s in phases.items() if s for check in _checks(s).items())
+        yield from (
+            (run, phase, *check) for phase, s in phases.items() if s for check in _checks(s).items()
+        )
 
 
 def compare_exact_replay(t):
@@ -353,7 +379,9 @@ def verify_replay_sequence(t):
             continue
         checks = [*_replay_checks(phases), *_edit_checks(phases), *_restart_checks(phases)]
         for phase in set(PHASES) & set(phases):
-            checks += [(f"{phase}.{name}", passed) for name, passed in _checks(phases[phase]).items()]
+            checks += [
+                (f"{phase}.{name}", passed) for name, passed in _checks(phases[phase]).items()
+            ]
         failures = _failures(checks)
         yield run, "failed" if failures else "passed", len(checks), len(failures), failures
 
@@ -364,13 +392,17 @@ def run_invariants(t):
 
     for run, phases in _runs(t):
         if _is_usable(phases):
-            taken, a, b = [phases[p] for p in PHASES if p in phases], phases.baseline, phases.modified
+            taken, a, b = (
+                [phases[p] for p in PHASES if p in phases], phases.baseline, phases.modified
+            )
             times = [instant(s.captured_at) for s in taken]
             nodes, edges = minus(b.nodes, a.nodes), minus(b.edges, a.edges)
             yield (
                 run,
                 None not in times and all(early < late for early, late in pairwise(times)),
-                all(s.committed_offset_total == sum(integers_in(s.committed_offsets)) for s in taken),
+                all(
+                    s.committed_offset_total == sum(integers_in(s.committed_offsets)) for s in taken
+                ),
                 nodes,
                 edges,
                 _same(nodes, minus(b.state.total_nodes, a.state.total_nodes))

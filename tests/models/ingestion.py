@@ -85,9 +85,12 @@ def merge_edge_endpoints(t):
             if external:
                 node.update(is_external=True, is_placeholder=False, node_name=event.callee_name)
             else:
-                unknown = [name for name in ("repo_id", "file_id", "file_path") if node.get(name) is None]
+                unknown = [
+                    name for name in ("repo_id", "file_id", "file_path") if node.get(name) is None
+                ]
                 node.update({name: event[name] for name in (*unknown, "file_hash")})
-    columns = "node_id created is_placeholder is_external node_name repo_id file_id file_path file_hash"
+    columns = """node_id created is_placeholder is_external node_name
+        repo_id file_id file_path file_hash"""
     return [node.pick(columns) for node in touched.values()]
 
 
@@ -111,7 +114,9 @@ def purge_stale_revisions(t):
         return superseded and not OLDEST < _time(state) < _time(element)
 
     gone = {node.node_id for node in t.nodes.values() if is_stale(node)}
-    yield from (("node", *t.nodes[node].pick("node_id file_id file_hash"), "stale") for node in gone)
+    yield from (
+        ("node", *t.nodes[node].pick("node_id file_id file_hash"), "stale") for node in gone
+    )
     for edge in t.edges.values():
         cases = {"stale": is_stale(edge), "detached": {edge.source_id, edge.target_id} & gone}
         if reason := first_true(cases, None):
@@ -164,13 +169,24 @@ def stream_from_offsets(t):
 
 def stream_metadata_restart(t):
     records = [event for event in t.events if event.topic == METADATA]
-    early = [e for e in records if e.logged_at - records[0].logged_at <= records[-1].logged_at - e.logged_at]
+    early = [
+        e
+        for e in records
+        if e.logged_at - records[0].logged_at <= records[-1].logged_at - e.logged_at
+    ]
     before = set()
     for number, phase in enumerate(("first", "resumed", "retried", "idle"), 1):
         consumed = early if phase == "first" else records
         documents = {e.file_id: e for e in consumed if e.is_complete}.values()
         after = {document.pick(DOCUMENT) for document in documents}
-        yield number, phase, len(consumed), len(after), sum(d.total_nodes for d in documents), len(after - before)
+        yield (
+            number,
+            phase,
+            len(consumed),
+            len(after),
+            sum(d.total_nodes for d in documents),
+            len(after - before),
+        )
         before = after
 
 
@@ -180,7 +196,9 @@ def stream_graph_ingest(t):
 
     def remains(version):
         at = _time(version)
-        return not any(p.at >= at and differ(p.file_hash, version.file_hash) for p in parses[version.file_id])
+        return not any(
+            p.at >= at and differ(p.file_hash, version.file_hash) for p in parses[version.file_id]
+        )
 
     stored = [node for node in t.graph_nodes if not node.is_placeholder and not node.is_external]
     versions = {
@@ -188,9 +206,14 @@ def stream_graph_ingest(t):
         "node": filter(remains, stored + t.sound(NODES)),
         "edge": filter(remains, t.graph_edges + t.sound(EDGES)),
     }
-    winners = {kind: {v[f"{kind}_id"]: v for v in sorted(rows, key=_time)} for kind, rows in versions.items()}
+    winners = {
+        kind: {v[f"{kind}_id"]: v for v in sorted(rows, key=_time)}
+        for kind, rows in versions.items()
+    }
     for kind, rows in winners.items():
-        yield from ((kind, key, *row.pick("file_id file_hash event_time")) for key, row in rows.items())
+        yield from (
+            (kind, key, *row.pick("file_id file_hash event_time")) for key, row in rows.items()
+        )
     ends = {end for edge in winners["edge"].values() for end in (edge.source_id, edge.target_id)}
     for end in ends - set(winners["node"]):
         yield "external" if end.startswith("external::") else "placeholder", end, None, None, None
@@ -216,5 +239,7 @@ def stream_endpoint_resolution(t):
 def stream_error_monitor(t):
     days = group(t.sound(ERRORS), lambda e: (e.event_ts.date(), e.error_type or "unknown"))
     for day, events in days.items():
-        distinct = (len({e.pick(names) for e in events}) for names in ("file_id event_ts", "file_id"))
+        distinct = (
+            len({e.pick(names) for e in events}) for names in ("file_id event_ts", "file_id")
+        )
         yield *day, len(events), *distinct, max(event.event_ts for event in events)

@@ -62,7 +62,9 @@ def _is_object(value):
 
 
 def _is_flat(value):
-    return not any(isinstance(v, dict | list) for v in (value if isinstance(value, list) else [value]))
+    return not any(
+        isinstance(v, dict | list) for v in (value if isinstance(value, list) else [value])
+    )
 
 
 def _broken(members, rules, closed=True):
@@ -89,7 +91,9 @@ def _schema_check(t, topic, rules, nested=None, inner=None):
         if event.topic == topic:
             found = {"$"}
             if event.raw is not None:
-                found = _broken(event.raw, ENVELOPE_RULES | rules | {"topic": _like(re.escape(topic))})
+                found = _broken(
+                    event.raw, ENVELOPE_RULES | rules | {"topic": _like(re.escape(topic))}
+                )
                 if _is_object(event.raw.get(nested)):
                     found |= {f"{nested}.{name}" for name in inner(event.raw[nested])}
             yield event.partition_no, event.record_offset, not found, sorted(found)
@@ -105,7 +109,9 @@ def validate_events(t):
             "missing_fields": missing,
             "topic": raw.topic != event.topic,
             "schema_version": raw.schema_version != "1.0",
-            **{name: not _like(".+")(raw.get(name)) for name in ("repo_id", "file_id", "file_path")},
+            **{
+                name: not _like(".+")(raw.get(name)) for name in ("repo_id", "file_id", "file_path")
+            },
             "file_hash": not isinstance(raw.file_hash, str),
             "event_time": not _utc(raw.event_time),
         }
@@ -140,7 +146,9 @@ def check_edge_schema(t):
         "source_id": _like(f"node_{HEX}"),
         "target_id": _like(f"node_{HEX}|external::.+"),
     }
-    return _schema_check(t, EDGES, rules, "properties", lambda m: [k for k in m if not _is_flat(m[k])])
+    return _schema_check(
+        t, EDGES, rules, "properties", lambda m: [k for k in m if not _is_flat(m[k])]
+    )
 
 
 def check_metadata_schema(t):
@@ -156,7 +164,9 @@ def check_metadata_schema(t):
 
 
 def check_error_schema(t):
-    rules = {"parse_status": _like("error"), "error_type": _like(".+"), "error_message": _like(".*")}
+    rules = {
+        "parse_status": _like("error"), "error_type": _like(".+"), "error_message": _like(".*")
+    }
     return _schema_check(t, ERRORS, rules | PLACE)
 
 
@@ -174,18 +184,30 @@ def dead_letter_records(t):
 
 def audit_record_keys(t):
     events = [event for event in t.events if event.topic in OWN_FIELDS]
-    homes = Counter(place[:2] for place in {e.pick("topic record_key partition_no") for e in events})
+    homes = Counter(
+        place[:2] for place in {e.pick("topic record_key partition_no") for e in events}
+    )
     for (topic, partition), rows in group(events, lambda e: (e.topic, e.partition_no)).items():
         keys = present(e.record_key for e in rows)
         nulls = sum(e.record_key is None for e in rows)
         wrong = sum(not e.reason and differ(e.record_key, _own_key(e)) for e in rows)
-        yield topic, partition, len(rows), nulls, wrong, len(keys), sum(homes[topic, k] > 1 for k in keys)
+        yield (
+            topic,
+            partition,
+            len(rows),
+            nulls,
+            wrong,
+            len(keys),
+            sum(homes[topic, k] > 1 for k in keys),
+        )
 
 
 def compact_topics(t):
     days = {NODES: 7, EDGES: 7, ERRORS: 7, METADATA: 30, "cpg.neo4j.dlq": 14}
     now = max((record.logged_at for record in t.topic_log), default=None)
-    for (topic, _, key), records in group(t.topic_log, lambda r: r.pick("topic partition_no record_key")).items():
+    for (topic, _, key), records in group(
+        t.topic_log, lambda r: r.pick("topic partition_no record_key")
+    ).items():
         if key is not None and topic in (NODES, EDGES, METADATA):
             records = [max(records, key=lambda record: record.record_offset)]
         for record in records:
@@ -214,7 +236,16 @@ def revision_history(t):
         hashes, ends = [None], [run[0].event_ts for _, run in runs[1:]] + [None]
         for (hash_, run), end in zip(runs, ends):
             span = run[0].event_ts, end
-            yield file, len(hashes), hash_, hashes[-1], *span, len(run), run[-1].parse_status, hash_ in hashes
+            yield (
+                file,
+                len(hashes),
+                hash_,
+                hashes[-1],
+                *span,
+                len(run),
+                run[-1].parse_status,
+                hash_ in hashes,
+            )
             hashes.append(hash_)
 
 
@@ -226,7 +257,11 @@ def publication_completeness(t):
             counts = tuple(len(set(map(_own_key, by_topic[topic]))) for topic in (NODES, EDGES))
             last = ([Row()] + by_topic[METADATA])[-1]
             expected = last.total_nodes, strict_sum(last.pick(EDGE_TOTALS))
-            cases = {"no_metadata": not last, "no_elements": counts == (0, 0), "complete": counts == expected}
+            cases = {
+                "no_metadata": not last,
+                "no_elements": counts == (0, 0),
+                "complete": counts == expected,
+            }
             yield file, hash_, *counts, *expected, first_true(cases, "mismatch")
 
 
@@ -235,4 +270,6 @@ def sink_divergence(t):
         document, state = events[-1], sorted(events, key=lambda event: event.event_ts)[-1]
         if document.file_hash != state.file_hash:
             newer = sum(event.event_ts > document.event_ts for event in events)
-            yield file, document.file_hash, document.event_ts, state.file_hash, state.event_ts, newer
+            yield (
+                file, document.file_hash, document.event_ts, state.file_hash, state.event_ts, newer
+            )

@@ -123,7 +123,9 @@ def file_edits():
         ("notes.txt", 9, b"changed"),
         ("/../abs/./x.txt", 9, b""),
     ]
-    edits = [(10 + n, REPO, path, at(minute), content) for n, (path, minute, content) in enumerate(saves)]
+    edits = [
+        (10 + n, REPO, path, at(minute), content) for n, (path, minute, content) in enumerate(saves)
+    ]
     return edits + edits[:2]
 
 
@@ -155,7 +157,9 @@ def event(topic, path="a.py", content="one", minute=0, repo=REPO, **fields):
         NODES: {
             "node_id": node_id(0),
             "label": "Name",
-            "properties": {"type": "Name", **span, "name": "é", "code_snippet": "é/", "scope": None},
+            "properties": {
+                "type": "Name", **span, "name": "é", "code_snippet": "é/", "scope": None
+            },
         },
         EDGES: {
             "edge_id": f"edge_{sha('0')}",
@@ -171,7 +175,9 @@ def event(topic, path="a.py", content="one", minute=0, repo=REPO, **fields):
             "parser_version": "ast-stdlib-3.x",
             "parse_duration_ms": 1.5,
         },
-        ERRORS: {"error_type": "SyntaxError", "error_message": "", "line_number": 1, "col_offset": None},
+        ERRORS: {
+            "error_type": "SyntaxError", "error_message": "", "line_number": 1, "col_offset": None
+        },
     }
     envelope = {
         "schema_version": "1.0",
@@ -189,7 +195,14 @@ def event(topic, path="a.py", content="one", minute=0, repo=REPO, **fields):
 def records(events, first_offset=0):
     """Log events in the order given."""
     return [
-        (e["topic"], 0, offset, at(offset), e.get("node_id") or e.get("edge_id") or e["file_id"], json.dumps(e))
+        (
+            e["topic"],
+            0,
+            offset,
+            at(offset),
+            e.get("node_id") or e.get("edge_id") or e["file_id"],
+            json.dumps(e),
+        )
         for offset, e in enumerate(events, first_offset)
     ]
 
@@ -216,7 +229,9 @@ def _damage(rng, value, odd_values):
 
 
 def _revision(rng, minute):
-    repo, path = rng.choice([(REPO, "a.py")] * 4 + [(REPO, "b.py"), (REPO, "c.py"), ("acme/lib", "a.py")])
+    repo, path = rng.choice(
+        [(REPO, "a.py")] * 4 + [(REPO, "b.py"), (REPO, "c.py"), ("acme/lib", "a.py")]
+    )
     return {"repo": repo, "path": path, "content": rng.choice("xyz"), "minute": minute}
 
 
@@ -244,7 +259,14 @@ def topic_log(rng, size=900):
             _damage(rng, value, lambda name, _: ODD_TIMES if name == "event_time" else ODD_VALUES)
         text = json.dumps(value, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
         if rng.random() < 0.06:
-            broken = (text[:-5], f"{text} x", text * 2, f"{text},{text}", f"[{text}]", text.replace('"', "'"))
+            broken = (
+                text[:-5],
+                f"{text} x",
+                text * 2,
+                f"{text},{text}",
+                f"[{text}]",
+                text.replace('"', "'"),
+            )
             text = rng.choice([None, "", "17", "null", '{"a":NaN}', "{}", *broken])
         key = rng.choice([key] * 20 + [None, "", "stray"])
         log.append((topic, rng.randrange(3), offset * 40_000, at(offset // 4 * 240), key, text))
@@ -273,15 +295,21 @@ def stores(rng, size=70):
         }
         for number in range(3, size)
     ]
-    nodes += [{"node_id": f"external::{name}", "is_external": True} for name in ("f0", "len", "unused")]
+    nodes += [
+        {"node_id": f"external::{name}", "is_external": True} for name in ("f0", "len", "unused")
+    ]
     edges = []
     for number in range(size * 4):
-        kind = rng.choice([*schemas.EDGE_TYPES, "AST_CHILD", "CALL", "CALL", "CALL_EXTERNAL", "odd"])
+        kind = rng.choice(
+            [*schemas.EDGE_TYPES, "AST_CHILD", "CALL", "CALL", "CALL_EXTERNAL", "odd"]
+        )
         name, edge = f"f{rng.randrange(25)}", stored(EDGES)
         target = f"external::{name}" if kind == "CALL_EXTERNAL" else node_id(rng.randrange(size))
         ends = node_id(rng.randrange(size)), target
         site = node_id(number) if "CALL" in kind else ""
-        proper = terms.edge_id(edge["repo_id"], edge["file_id"], edge["file_path"], kind, *ends, site)
+        proper = terms.edge_id(
+            edge["repo_id"], edge["file_id"], edge["file_path"], kind, *ends, site
+        )
         edge |= dict(zip(("source_id", "target_id"), ends), edge_type=kind, callee_name=name)
         edge |= {"child_type": rng.choice(["Store", "Load"]), "call_site_id": node_id(number)}
         edges.append(edge | {"edge_id": f"edge_{sha(str(number))}" if number < 15 else proper})
@@ -295,7 +323,9 @@ def stores(rng, size=70):
     documents += [event(METADATA, path=f"quiet_{n}.py", content="x", minute=5) for n in range(20)]
     files = [d | {f"total_{k}_edges": v for k, v in d["total_edges"].items()} for d in documents]
     documents = [document | {"document_id": document["file_id"]} for document in documents[1:]]
-    documents.append(documents[0] | {"document_id": "foreign", "file_path": 'é/"\\u001F\x1f\\\x0b\n'})
+    documents.append(
+        documents[0] | {"document_id": "foreign", "file_path": 'é/"\\u001F\x1f\\\x0b\n'}
+    )
     tables = {
         "graph_nodes": _blank_some(rng, nodes, "node_id"),
         "graph_edges": _blank_some(rng, edges, "edge_id", "source_id", "target_id"),
@@ -309,30 +339,55 @@ def checkpoint_files():
     def plan(offsets):
         return f'v1\n{{"batchWatermarkMs":0}}\n{offsets}'
 
-    positions = '{"cpg.metadata":{"0":0,"1":18000000,"2":99999999999,"7":3},"cpg.nodes":{"0":65536}}'
+    positions = json.dumps({METADATA: {0: 0, 1: 18_000_000, 2: 10**11, 7: 3}, NODES: {0: 2**16}})
     folders = {
-        "healthy": {"offsets/9": plan("{}"), "commits/9": "v1", "offsets/10": plan(positions), "commits/10": ""},
-        "twin": {"offsets/1": plan(positions).replace("\n", "\r\n") + "\r\n \r\n", "commits/1": None},
-        "pending": {"offsets/0": plan('{"logOffset":3}'), "commits/0": "v1", "offsets/1": None, "offsets/2": ""},
-        "mixed": {"offsets/0": plan('{"t":{"0":"5","1":2.5,"2":true,"x":4,"3":-1},"9":[1,[2]]}'), "commits/0": ""},
+        "healthy": {
+            "offsets/9": plan("{}"),
+            "commits/9": "v1",
+            "offsets/10": plan(positions),
+            "commits/10": "",
+        },
+        "twin": {
+            "offsets/1": plan(positions).replace("\n", "\r\n") + "\r\n \r\n", "commits/1": None
+        },
+        "pending": {
+            "offsets/0": plan('{"logOffset":3}'),
+            "commits/0": "v1",
+            "offsets/1": None,
+            "offsets/2": "",
+        },
+        "mixed": {
+            "offsets/0": plan('{"t":{"0":"5","1":2.5,"2":true,"x":4,"3":-1},"9":[1,[2]]}'),
+            "commits/0": "",
+        },
         "missing": {"commits/4": "v1", "offsets/3": plan("{}")},
         "cut": {"offsets/0": plan('{"cpg.metadata":{"0":4'), "commits/0": "v1"},
         "trailing": {"offsets/0": "v1\n{} x\n{}", "commits/0": "v1"},
         "unreadable": {"offsets/0": None, "commits/0": "v1"},
         "bare": {"offsets/0": "v1\n", "commits/0": "v1"},
-        "strays": {"metadata": "{}", "offsets/.0.crc": "x", "offsets/1.tmp": "", "sources/0/0": "v1"},
+        "strays": {
+            "metadata": "{}", "offsets/.0.crc": "x", "offsets/1.tmp": "", "sources/0/0": "v1"
+        },
     }
-    return [(name, path, text, START) for name, files in folders.items() for path, text in files.items()]
+    return [
+        (name, path, text, START) for name, files in folders.items() for path, text in files.items()
+    ]
 
 
 def audit_targets():
     selectors = [
-        *((path, repo, None) for path in ("a.py", "b.py", "quiet_1.py", "gone.py") for repo in (None, REPO)),
+        *(
+            (path, repo, None)
+            for path in ("a.py", "b.py", "quiet_1.py", "gone.py")
+            for repo in (None, REPO)
+        ),
         *(("other.py", None, terms.file_id(REPO, path)) for path in ("a.py", "c.py", "gone.py")),
         ("a.py", None, "foreign"),
     ]
     folders = ["healthy", "pending", "missing", "nowhere", "strays"]
-    return [(number, *selector, folders[number % 5]) for number, selector in enumerate(selectors * 2)]
+    return [
+        (number, *selector, folders[number % 5]) for number, selector in enumerate(selectors * 2)
+    ]
 
 
 def snapshot(phase):
@@ -344,7 +399,9 @@ def snapshot(phase):
     graph = {
         "file_id": document["file_id"],
         "source_file_count": 1,
-        "source_file": document | {f"total_{family}_edges": count for family, count in edges.items()},
+        "source_file": document | {
+            f"total_{family}_edges": count for family, count in edges.items()
+        },
         "edge_types": {"AST_CHILD": size - 1, "CFG_NEXT": 1},
     }
     for kind in ("node", "edge"):
@@ -376,7 +433,9 @@ def snapshot(phase):
 def _other_values(_, value):
     if isinstance(value, list):
         return None, [], value * 2 or [4]
-    return {bool: (None, False), int: (None, 0, 1, 9), dict: (None, {})}.get(type(value), (None, "", "other"))
+    return {
+        bool: (None, False), int: (None, 0, 1, 9), dict: (None, {})
+    }.get(type(value), (None, "", "other"))
 
 
 def replay_snapshots(rng, runs=250):

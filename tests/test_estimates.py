@@ -33,7 +33,9 @@ def workload(spark, tmp_path_factory):
                 total_nodes=rng.choice([nodes] * 50 + [0, -1, None]),
                 total_edges=dict(zip(schemas.EDGE_FAMILIES, edges)),
                 parse_status=rng.choice(["success"] * 20 + ["error"]),
-                parse_duration_ms=rng.choice([0.05 * nodes**0.9 * rng.lognormvariate(0, 0.5)] * 50 + [-1]),
+                parse_duration_ms=rng.choice(
+                    [0.05 * nodes**0.9 * rng.lognormvariate(0, 0.5)] * 50 + [-1]
+                ),
             )
         )
     folder = tmp_path_factory.mktemp("workload")
@@ -70,10 +72,14 @@ def test_hot_keys_miss_none_and_report_no_cold_one(spark, tables):
     reported = group(log.hot_record_keys(spark, tables.folder).collect(), "topic")
     for topic, records in group(keyed(tables), "topic").items():
         counts, total = Counter(record.record_key for record in records), len(records)
-        assert {row.record_key for row in reported[topic]} >= {k for k in counts if counts[k] >= total / 100}
+        assert {row.record_key for row in reported[topic]} >= {
+            k for k in counts if counts[k] >= total / 100
+        }
         for row in reported[topic]:
             assert row.topic_records == total
-            assert abs(row.records - counts[row.record_key]) <= total / 200 <= counts[row.record_key]
+            assert abs(
+                row.records - counts[row.record_key]
+            ) <= total / 200 <= counts[row.record_key]
 
 
 def test_quantiles_stand_at_the_right_ranks(spark, tables):
@@ -89,8 +95,12 @@ def test_quantiles_stand_at_the_right_ranks(spark, tables):
 
 
 def test_predictions_on_held_out_files_match_least_squares(spark, workload):
-    usable = group(successes(workload, f"{SIZES} parse_duration_ms"), lambda e: e.file_id[-1] in "012")
-    inputs = {held: np.array([[1, *map(log1p, e.pick(SIZES))] for e in usable[held]]) for held in usable}
+    usable = group(
+        successes(workload, f"{SIZES} parse_duration_ms"), lambda e: e.file_id[-1] in "012"
+    )
+    inputs = {
+        held: np.array([[1, *map(log1p, e.pick(SIZES))] for e in usable[held]]) for held in usable
+    }
     targets = {held: np.log1p([e.parse_duration_ms for e in usable[held]]) for held in usable}
     baseline = inputs[True] @ np.linalg.lstsq(inputs[False], targets[False])[0] - targets[True]
 
@@ -104,13 +114,17 @@ def test_predictions_on_held_out_files_match_least_squares(spark, workload):
 def test_clusters_are_settled_and_tighter_than_quartiles(spark, workload):
     latest = {e.file_id: e for e in successes(workload, EDGE_TOTALS) if e.total_nodes > 0}
     rows = log.cluster_file_shapes(spark, workload.folder).collect()
-    shapes = {key: tuple(n / e.total_nodes for n in e.pick(EDGE_TOTALS)[1:]) for key, e in latest.items()}
+    shapes = {
+        key: tuple(n / e.total_nodes for n in e.pick(EDGE_TOTALS)[1:]) for key, e in latest.items()
+    }
     assert {row.file_id: row[1:4] for row in rows} == shapes
 
     def scatter(groups):
         return sum(((members - members.mean(0)) ** 2).sum() for members in groups)
 
-    points, labels = np.array([row[1:4] for row in rows]), np.array([row.cluster_id for row in rows])
+    points, labels = (
+        np.array([row[1:4] for row in rows]), np.array([row.cluster_id for row in rows])
+    )
     assert set(labels) == {0, 1, 2, 3}
     clusters = [points[labels == label] for label in range(4)]
     nearest = np.argmin([((points - members.mean(0)) ** 2).sum(1) for members in clusters], 0)
@@ -125,5 +139,9 @@ def test_models_cope_with_few_and_identical_files(spark, tmp_path, files):
     write_table(tmp_path / "topic_log.parquet", samples.records(events), schemas.TOPIC_LOG)
     labels = [row.cluster_id for row in log.cluster_file_shapes(spark, str(tmp_path)).collect()]
     assert labels == labels[:1] * files
-    predictions = [row.predicted_ms for row in log.predict_parse_duration(spark, str(tmp_path)).collect()]
-    assert predictions == pytest.approx([1.5] * sum(event["file_id"][-1] in "012" for event in events))
+    predictions = [
+        row.predicted_ms for row in log.predict_parse_duration(spark, str(tmp_path)).collect()
+    ]
+    assert predictions == pytest.approx(
+        [1.5] * sum(event["file_id"][-1] in "012" for event in events)
+    )

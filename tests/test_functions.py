@@ -31,13 +31,19 @@ def test_searchable_text_drops_only_invalid_bytes(spark):
 
 def test_normal_path_on_every_short_spelling(spark):
     segments = ["", ".", "..", "...", "a", "b\n"]
-    paths = [slash.join(p) for slash in "/\\" for n in range(1, 5) for p in product(segments, repeat=n)]
+    paths = [
+        slash.join(p) for slash in "/\\" for n in range(1, 5) for p in product(segments, repeat=n)
+    ]
     assert_maps(spark, "STRING", normal_path, {path: normal(path) for path in paths} | {None: None})
 
 
 def test_only_complete_real_times_parse(spark):
-    texts = [*ODD_TIMES, "0000-01-01T00:00:00Z", "2025-01-01T24:00:00Z", "2025-01-01T00:00:60Z", None]
-    assert_maps(spark, "STRING", lambda _: parse_time("value"), {text: instant(text) for text in texts})
+    texts = [
+        *ODD_TIMES, "0000-01-01T00:00:00Z", "2025-01-01T24:00:00Z", "2025-01-01T00:00:60Z", None
+    ]
+    assert_maps(
+        spark, "STRING", lambda _: parse_time("value"), {text: instant(text) for text in texts}
+    )
 
 
 def test_times_are_written_in_utc_across_a_clock_change(spark):
@@ -48,12 +54,23 @@ def test_times_are_written_in_utc_across_a_clock_change(spark):
 
 def test_json_must_be_exactly_one_value(spark):
     # The broken texts are made up for the test.
-    broken = ['{"a":1} x', '{"a":1},{"a":1}', '{"a":1}]}', "{'a':1}", '{"a":01}', '{"a":tru,"b":1}', "", None]
+    broken = [
+        '{"a":1} x',
+        '{"a":1},{"a":1}',
+        '{"a":1}]}',
+        "{'a':1}",
+        '{"a":01}',
+        '{"a":tru,"b":1}',
+        "",
+        None,
+    ]
     mistyped = {'{"a":"7","b":7}': (None, "7"), '{"a":2.5,"b":[1, 2]}': (None, "[1,2]")}
     cases = dict.fromkeys(broken) | mistyped | {' {"b":"\\u00e9","a":1} ': (1, "é")}
     rows = frame(spark, [(text,) for text in cases], "text STRING")
     assert_same_rows(with_json(rows, "read", "text", "STRUCT<a INT, b STRING>"), cases.items())
-    assert_maps(spark, "STRING", is_json, {text: text not in broken for text in [*cases, "null", "3"]})
+    assert_maps(
+        spark, "STRING", is_json, {text: text not in broken for text in [*cases, "null", "3"]}
+    )
 
 
 def test_sum_of_integers_ignores_keys_text_fractions_and_booleans(spark):

@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, frame, physical_plan
 def values():
     rng = Random(3)
     keys = ["hot"] * 6 + [None] * 5 + ["a", "z"]
-    return [(rng.choice(keys), step, rng.choice([None, rng.randrange(1000)])) for step in range(600)]
+    return [
+        (rng.choice(keys), step, rng.choice([None, rng.randrange(1000)])) for step in range(600)
+    ]
 
 
 @pytest.fixture
@@ -25,7 +27,9 @@ def rows(spark, values):
 
 def test_running_aggregates_carry_across_slices(rows, values):
     value = F.col("value")
-    measures = {"sum": ordering.total(value), "max": ordering.greatest(value), "min": ordering.least(value)}
+    measures = {
+        "sum": ordering.total(value), "max": ordering.greatest(value), "min": ordering.least(value)
+    }
     expected = []
     for row in values:
         before = [v for key, step, v in values if key == row[0] and step > row[1] and v is not None]

@@ -31,7 +31,9 @@ def test_a_join_between_two_aggregations_on_its_key_is_still_split(as_if_large):
     def above_mean(joined):
         return joined.where("id > mean").groupBy("key").count()
 
-    plain, split = above_mean(rows.join(limits, "key")), above_mean(skewed_join(rows, limits, ["key"]))
+    plain, split = (
+        above_mean(rows.join(limits, "key")), above_mean(skewed_join(rows, limits, ["key"]))
+    )
     assert "skew=true" not in physical_plan(plain)
     assert "skew=true" in physical_plan(split)
     assert_same_rows(split, tuples(plain))

@@ -25,7 +25,9 @@ def sums(spark, path, policy):
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     first = write_version(spark.range(2), str(tmp_path))
     with pytest.raises(Exception, match="interrupted"):
-        write_version(spark.range(9).where("assert_true(id < 8, 'interrupted') IS NULL"), str(tmp_path))
+        write_version(
+            spark.range(9).where("assert_true(id < 8, 'interrupted') IS NULL"), str(tmp_path)
+        )
     assert Commits(spark, str(tmp_path)).numbers() == [1]
     assert_same_rows(write_version(spark.range(5, 6), str(tmp_path)), [(5,)])
     assert_same_rows(first, [(0,), (1,)])
@@ -38,7 +40,9 @@ def test_of_two_simultaneous_writers_the_second_fails(spark, tmp_path):
     assert commits.numbers() == [1]
 
 
-@pytest.mark.parametrize("policy", [NEVER, CompactionPolicy(max_additions=1)], ids=["on read", "compacted"])
+@pytest.mark.parametrize(
+    "policy", [NEVER, CompactionPolicy(max_additions=1)], ids=["on read", "compacted"]
+)
 def test_a_retried_batch_counts_once_but_another_streams_does_count(spark, tmp_path, policy):
     for batch in (Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("b", 0)):
         rows = [(1, 10), (1, 10), (batch.number + 5, 1)]
@@ -83,6 +87,8 @@ def test_a_cluster_must_name_a_shared_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert scratch.shared_root(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert scratch.shared_root(
+        cluster({"spark.checkpoint.dir": "hdfs:///shared"})
+    ) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_root(cluster({}))
