@@ -25,25 +25,41 @@ PARSER_VERSIONS = {"success": "ast-stdlib-3.x", "error": "ast-stdlib"}
 
 DEFINITIONS_PER_TILE = 64
 
+# The syntax columns that each edge family reads.
+CHILD_COLUMNS = ("parent_path", "parent_type")
+CONTROL_FLOW_COLUMNS = (*CHILD_COLUMNS, "field_name", "list_index", "previous_type", "operand_name")
+DATA_FLOW_COLUMNS = ("node_name", "name_context", "line_number")
+FUNCTION_COLUMNS = ("function_path", "function_type")
+CALL_COLUMNS = (*FUNCTION_COLUMNS, "node_name", "operand_name", "depth", *schemas.SPAN)
+EDGE_COLUMNS = (*CONTROL_FLOW_COLUMNS, *DATA_FLOW_COLUMNS, *CALL_COLUMNS)
+
+
+def _source_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name in SOURCE_COLUMNS]
+
 
 def _own_id() -> Column:
     return identity.node_id("structural_path", "node_type")
 
 
+def function_id() -> Column:
+    """Identify the nearest function at or above an occurrence; null without one."""
+    return identity.node_id(*FUNCTION_COLUMNS)
+
+
 def _as_edges(rows: DataFrame, **columns: Column) -> DataFrame:
     """Project an edge's type, ends and properties, and give it its id."""
     edges = rows.withColumns({"call_site_id": F.lit(None).cast("string"), **columns})
-    return edges.select(*SOURCE_COLUMNS, identity.edge_id().alias("edge_id"), *columns)
+    return edges.select(*_source_columns(rows), identity.edge_id().alias("edge_id"), *columns)
 
 
 def nodes(syntax: DataFrame) -> DataFrame:
-    """Give every occurrence its ``node_id``, its ``label`` and its function's id."""
+    """Give every occurrence its ``node_id`` and ``label``."""
     kind = F.col("node_type")
     return occurrences(syntax).withColumns(
         {
             "node_id": _own_id(),
             "label": F.when(kind.isin(*LABELLED_TYPES), kind).otherwise(DEFAULT_LABEL),
-            "function_id": identity.node_id("function_path", "function_type"),
         }
     )
 
@@ -153,7 +169,7 @@ def call_edges(syntax: DataFrame) -> DataFrame:
     return _as_edges(
         calls,
         edge_type=F.expr("IF(callee IS NULL, 'CALL_EXTERNAL', 'CALL')"),
-        source_id=F.coalesce(identity.node_id("function_path", "function_type"), _own_id()),
+        source_id=F.coalesce(function_id(), _own_id()),
         target_id=F.coalesce(
             identity.node_id("callee.structural_path", "callee.node_type"),
             identity.external_id("callee_name"),
@@ -181,10 +197,10 @@ def edges(syntax: DataFrame, by_name: DataFrame | None = None) -> DataFrame:
 
 
 def element_ids(node_rows: DataFrame, edge_rows: DataFrame) -> DataFrame:
-    """List every ``element_id`` with its ``family``, which for a node is ``node``."""
-    return node_rows.select(
-        *SOURCE_COLUMNS, F.lit("node").alias("family"), F.col("node_id").alias("element_id")
-    ).union(edge_rows.select(*SOURCE_COLUMNS, edge_family(), "edge_id"))
+    """List every ``element_id`` with its source and whether it ``is_node``."""
+    carried = _source_columns(node_rows)
+    node_ids = node_rows.selectExpr(*carried, "true AS is_node", "node_id AS element_id")
+    return node_ids.union(edge_rows.selectExpr(*carried, "false", "edge_id"))
 
 
 def outcomes(syntax: DataFrame) -> DataFrame:
@@ -192,7 +208,7 @@ def outcomes(syntax: DataFrame) -> DataFrame:
     failed = F.isnotnull("error_type")
     return (
         syntax.where("outcome IS NOT NULL")
-        .select(*SOURCE_COLUMNS, "outcome.*")
+        .select(*_source_columns(syntax), "outcome.*")
         .withColumns(
             {
                 "parse_status": F.when(failed, "error").otherwise("success"),

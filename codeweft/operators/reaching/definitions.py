@@ -18,8 +18,9 @@ from codeweft.storage.scratch import materialize
 _ON_ENTRY = -1
 _REACHES = pa.schema({"definition": pa.int64(), "read": pa.int64()})
 _VARIABLE = [*REVISION_KEY, "home", "name"]
-_UNUSED_COLUMNS = (
-    "file_hash", "event_time", "scope_name", "function_path", "function_type", "code_snippet",
+_SYNTAX_COLUMNS = (
+    "parent_path", "parent_type", "depth", "enclosures", "field_name", "list_index",
+    "node_name", "name_context", "declared_names", "line_number", "end_lineno", "end_col_offset",
 )
 
 
@@ -31,7 +32,7 @@ def reaching_definitions(sources: DataFrame) -> DataFrame:
     elsewhere may reach too; such pairs are marked ``across_bodies``. Parameters, imports,
     definitions, handlers and patterns all define. ``sources`` comes from ``as_sources``.
     """
-    syntax = materialize(flatten(sources, omit=_UNUSED_COLUMNS))
+    syntax = materialize(flatten(sources, _SYNTAX_COLUMNS))
     mentions = materialize(names.resolve(syntax).withColumn("id", F.monotonically_increasing_id()))
     reached = materialize(_reached(mentions, flow.moves(syntax)))
 

@@ -5,9 +5,11 @@ derived from the table by Spark.
 """
 
 import ast
+import gc
 import time
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import batched, islice
 from operator import attrgetter
 from typing import NamedTuple
@@ -25,6 +27,7 @@ from codeweft.session import task_count
 
 SNIPPET_LENGTH = 120
 _ROWS_PER_BATCH = 10_000
+_ALLOCATIONS_PER_COLLECTION = 200_000
 
 # One parse of one file. No such group outgrows the single row that held the file.
 REVISION_KEY = ("file_id", "revision")
@@ -56,8 +59,10 @@ _OCCURRENCE = {
     **schemas.SPAN,
     "code_snippet": "STRING",
 }
-# The columns that only the analysis of scopes reads.
-SCOPING_COLUMNS = ("enclosures", "declared_names")
+# What node ids are made from; every syntax table has these.
+_IDENTIFYING = (*REVISION_KEY, "repo_id", "file_path", "structural_path", "node_type")
+# All that nodes, edges and events are made from.
+GRAPH_COLUMNS = frozenset({*SOURCE_COLUMNS, *_OCCURRENCE} - {"enclosures", "declared_names"})
 
 _NO_NODE = (None,) * (len(_OCCURRENCE) - 1)
 _NO_PLACE = (None,) * (len(schemas.SPAN) + 1)
@@ -116,35 +121,31 @@ def as_sources(
 
 
 def flatten(
-    sources: DataFrame, omit: Sequence[str] = SCOPING_COLUMNS, roots_only: bool = False
+    sources: DataFrame, columns: Iterable[str] = GRAPH_COLUMNS, roots_only: bool = False
 ) -> DataFrame:
     """Parse the result of ``as_sources`` into one row per occurrence of a syntax node.
 
     Exactly one row of every source has an ``outcome``: the root of its tree or, if it does
     not parse, a row with nothing else in it. With ``roots_only`` just those rows are made.
     No failure of one file affects another. Spark cannot prune the columns of a Python
-    function, so name those that are not needed in ``omit``.
+    function, so it pays to ask only for the ``columns`` that are needed.
 
     Parsing multiplies the data about a hundredfold, so files are spread evenly first, and
     rows leave the worker in small batches however large a file is.
     """
-    carried = sources.drop("content", *omit).schema
-    kept = {name: kind for name, kind in _OCCURRENCE.items() if name not in omit}
+    wanted = {*_IDENTIFYING, *columns}
+    carried = StructType([field for field in sources.schema if field.name in wanted])
+    kept = {name: kind for name, kind in _OCCURRENCE.items() if name in wanted}
     schema = StructType(carried.fields + StructType.fromDDL(schemas.ddl(kept)).fields)
     layout = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = (
-                (index, *row)
-                for index, content in enumerate(batch["content"])
-                for row in islice(_file_rows(content.as_py()), 1 if roots_only else None)
-            )
-            for chunk in batched(rows, _ROWS_PER_BATCH):
-                values = dict(zip(("source", *_OCCURRENCE), zip(*chunk), strict=True))
-                files = batch.select(carried.names).take(pa.array(values["source"]))
-                nodes = [pa.array(values[name], layout.field(name).type) for name in kept]
-                yield pa.record_batch(files.columns + nodes, names=layout.names)
+        with _rare_garbage_collection():
+            for batch in batches:
+                for values in _column_chunks(batch["content"], 1 if roots_only else None):
+                    files = batch.select(carried.names).take(pa.array(values["source"]))
+                    nodes = [pa.array(values[name], layout.field(name).type) for name in kept]
+                    yield pa.record_batch(files.columns + nodes, names=layout.names)
 
     spread = sources.repartition(task_count(sources.sparkSession), *REVISION_KEY)
     return spread.mapInArrow(parse, schema)
@@ -155,6 +156,28 @@ def occurrences(syntax: DataFrame) -> DataFrame:
     return syntax.where("node_type IS NOT NULL")
 
 
+@contextmanager
+def _rare_garbage_collection() -> Iterator[None]:
+    """Spare the worker its constant search for cycles, of which syntax trees have none."""
+    thresholds = gc.get_threshold()
+    gc.set_threshold(_ALLOCATIONS_PER_COLLECTION)
+    try:
+        yield
+    finally:
+        gc.set_threshold(*thresholds)
+
+
+def _column_chunks(contents: pa.Array, rows_per_file: int | None) -> Iterator[dict[str, tuple]]:
+    """Parse files into chunks of columns, of which ``source`` says which file a row is from."""
+    rows = (
+        (index, *row)
+        for index, content in enumerate(contents)
+        for row in islice(_file_rows(content.as_py()), rows_per_file)
+    )
+    for chunk in batched(rows, _ROWS_PER_BATCH):
+        yield dict(zip(("source", *_OCCURRENCE), zip(*chunk), strict=True))
+
+
 def _file_rows(content: bytes | None) -> Iterator[tuple]:
     started = time.perf_counter()
     tree, failure = None, (None, None, None, None)

@@ -17,51 +17,55 @@ def _python_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return python_files(read_table(spark, data_dir, "repo_files"))
 
 
-def _syntax(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten(as_sources(_python_files(spark, data_dir)))
+def _syntax(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return flatten(as_sources(_python_files(spark, data_dir)), columns)
 
 
 def flatten_syntax_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every occurrence of a syntax node with its place in the tree."""
     place = ["structural_path", "parent_path", "field_name", "list_index", "depth"]
-    return occurrences(_syntax(spark, data_dir)).select("file_id", *place, "node_type")
+    syntax = _syntax(spark, data_dir, *place)
+    return occurrences(syntax).select("file_id", *place, "node_type")
 
 
 def extract_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the graph nodes with their ids, labels, names and positions."""
-    return extraction.nodes(_syntax(spark, data_dir)).select(
-        "node_id", "file_id", "node_type", "label", "node_name", *schemas.SPAN
-    )
+    nodes = extraction.nodes(_syntax(spark, data_dir, "node_name", *schemas.SPAN))
+    return nodes.select("node_id", "file_id", "node_type", "label", "node_name", *schemas.SPAN)
 
 
 def node_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each node that has a position the start of its source line."""
-    positioned = extraction.nodes(_syntax(spark, data_dir)).where("line_number IS NOT NULL")
+    nodes = extraction.nodes(_syntax(spark, data_dir, "line_number", "code_snippet"))
+    positioned = nodes.where("line_number IS NOT NULL")
     return positioned.select("node_id", "file_id", "line_number", "code_snippet")
 
 
 def node_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each node its enclosing scope and function."""
-    nodes = extraction.nodes(_syntax(spark, data_dir))
-    return nodes.select("node_id", "file_id", "scope_name", "function_id")
+    nodes = extraction.nodes(_syntax(spark, data_dir, "scope_name", *extraction.FUNCTION_COLUMNS))
+    function = extraction.function_id().alias("function_id")
+    return nodes.select("node_id", "file_id", "scope_name", function)
 
 
 def syntax_child_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the parent-to-child edges of every syntax tree."""
-    edges = extraction.child_edges(_syntax(spark, data_dir))
+    edges = extraction.child_edges(_syntax(spark, data_dir, *extraction.CHILD_COLUMNS))
     return edges.select("edge_id", "file_id", "source_id", "target_id", "child_type")
 
 
 def control_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sequence, branch and exception edges between statements."""
-    return extraction.control_flow_edges(_syntax(spark, data_dir)).select(
+    syntax = _syntax(spark, data_dir, *extraction.CONTROL_FLOW_COLUMNS)
+    return extraction.control_flow_edges(syntax).select(
         "edge_id", "file_id", "edge_type", "source_id", "target_id", "sequence_no", "exception_type"
     )
 
 
 def data_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every assignment of a name to its reads on the same or later lines of the file."""
-    return extraction.data_flow_edges(_syntax(spark, data_dir)).select(
+    syntax = _syntax(spark, data_dir, *extraction.DATA_FLOW_COLUMNS)
+    return extraction.data_flow_edges(syntax).select(
         "edge_id", "file_id", "source_id", "target_id", "variable_name", "def_line", "use_line"
     )
 
@@ -73,7 +77,7 @@ def scope_aware_data_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every call to the function of its file that it names, or to an external symbol."""
-    return extraction.call_edges(_syntax(spark, data_dir)).select(
+    return extraction.call_edges(_syntax(spark, data_dir, *extraction.CALL_COLUMNS)).select(
         "edge_id", "file_id", "edge_type", "source_id", "target_id",
         "callee_name", "call_site_id", "call_site_line", "is_external",
     )

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,21 +61,23 @@ def read_checkpoint_folders(spark: SparkSession, folders: Sequence[str]) -> Data
 
     A folder that exists always yields a row, even without any batch; a missing one yields none.
     """
-    parts = [read_folders(spark, [], schemas.CHECKPOINT_FILES)]
-    for path in folders:
-        folder = Location(spark, path)
-        if not folder.exists():
-            continue
-        name = F.lit(path).alias("checkpoint_dir")
-        parts.append(spark.range(0, 1, 1, 1).select(name, F.lit(".").alias("file_path")))
-        logs = [(folder / log).pattern for log in _LOGS if (folder / log).exists()]
-        if logs:
-            parts.append(
-                spark.read.format("binaryFile").load(logs).select(
-                    name,
-                    F.substring_index("path", "/", -2).alias("file_path"),
-                    F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-                    F.col("modificationTime").alias("modified_at"),
-                )
-            )
-    return union_all(parts)
+    present = (path for path in folders if Location(spark, path).exists())
+    nothing = read_folders(spark, [], schemas.CHECKPOINT_FILES)
+    return union_all([nothing, *(_files_of(spark, path) for path in present)])
+
+
+def _files_of(spark: SparkSession, path: str) -> DataFrame:
+    # Names come from a listing, because Spark's reader passes over empty files.
+    logs = {log: Location(spark, path) / log for log in _LOGS}
+    names = [f"{log}/{name}" for log, folder in logs.items() for name in folder.names()]
+    listed = spark.createDataFrame(pa.table({"file_path": [".", *names]}))
+    listed = listed.withColumn("checkpoint_dir", F.lit(path))
+    if not names:
+        return listed
+    patterns = [folder.pattern for folder in logs.values() if folder.exists()]
+    files = spark.read.format("binaryFile").load(patterns)
+    return listed.join(files, F.expr("file_path = substring_index(path, '/', -2)"), "left").select(
+        *listed.columns,
+        F.expr("try_validate_utf8(coalesce(string(content), '')) AS content"),
+        F.col("modificationTime").alias("modified_at"),
+    )

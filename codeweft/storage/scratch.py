@@ -48,7 +48,11 @@ class ScratchFolder(Location):
 
     def remove(self, name: str = ".") -> None:
         """Delete the folder, or one thing that this run has put into it."""
-        self._file_system.delete((self / name)._hadoop_path, True)
+        if ".." in name.split("/"):
+            raise ValueError(f"{name} is not inside the scratch folder")
+        target = (self / name)._hadoop_path
+        self._file_system.delete(target, True)
+        self._file_system.cancelDeleteOnExit(target)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Persistent tables made of commits: the last full copy, plus whatever was added since."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -156,26 +157,43 @@ def write_json_version(
     return written.read_json(rows.schema)
 
 
-class AppendTable:
-    """A table that only grows, and takes each micro-batch exactly once."""
+class Table:
+    """A table that grows by batches, and takes each micro-batch exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, fields: schemas.Fields):
-        self.spark, self.fields = spark, fields
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        fields: schemas.Fields,
+        policy: CompactionPolicy = CompactionPolicy(size_share=math.inf),
+    ):
+        self.spark, self.fields, self.policy = spark, fields, policy
         self.layers = Layers(spark, path)
 
     def has(self, batch: Batch | None) -> bool:
         return self.layers.commits.has(batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        if not self.has(batch):
-            with self.layers.add(batch) as layer:
-                layer.folder.write_parquet(rows.select(*self.fields))
+        """Add rows, unless they are a micro-batch that the table already has."""
+        if self.has(batch):
+            return
+        with self.layers.add(batch, is_full_copy=self.layers.current().is_empty()) as layer:
+            layer.folder.write_parquet(rows.select(*self.fields))
+        if self.layers.current().needs_compaction(self.policy):
+            self.compact()
 
     def read(self) -> DataFrame:
-        return read_folders(self.spark, self.layers.current().additions, self.fields)
+        """Return the rows as of the last commit; later commits do not affect the result."""
+        stack = self.layers.current()
+        return read_folders(self.spark, stack.full_copy + stack.additions, self.fields)
+
+    def compact(self) -> None:
+        rows = self.read()
+        with self.layers.add(is_full_copy=True) as layer:
+            layer.folder.write_parquet(rows)
 
 
-class KeyedTable:
+class KeyedTable(Table):
     """A table with one row per key, whose upserts cost the size of the batch, not of the table.
 
     ``merge`` reduces rows to one per key and must not care how they were grouped into
@@ -192,18 +210,11 @@ class KeyedTable:
         merge: Callable[[DataFrame], DataFrame],
         policy: CompactionPolicy = CompactionPolicy(),
     ):
-        self.spark, self.fields, self.keys, self.merge = spark, fields, keys, merge
-        self.policy = policy
-        self.layers = Layers(spark, path)
+        super().__init__(spark, path, fields, policy)
+        self.keys, self.merge = keys, merge
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Merge rows in. A micro-batch that is already in the table is passed over."""
-        if self.layers.commits.has(batch):
-            return
-        with self.layers.add(batch, is_full_copy=self.layers.current().is_empty()) as layer:
-            layer.folder.write_parquet(self.merge(rows.select(*self.fields)))
-        if self.layers.current().needs_compaction(self.policy):
-            self.compact()
+        self.append(self.merge(rows.select(*self.fields)), batch)
 
     def read(self) -> DataFrame:
         stack = self.layers.current()
@@ -212,8 +223,3 @@ class KeyedTable:
             return stored
         added = read_folders(self.spark, stack.additions, self.fields)
         return stack.merged(stored, added, self.keys, self.merge)
-
-    def compact(self) -> None:
-        rows = self.read()
-        with self.layers.add(is_full_copy=True) as layer:
-            layer.folder.write_parquet(rows)

@@ -22,7 +22,7 @@ from codeweft.sources.checkpoints import StreamCheckpoint
 from codeweft.sources.topics import TopicSource
 from codeweft.storage.commits import Batch
 from codeweft.storage.scratch import materialize
-from codeweft.storage.tables import AppendTable, KeyedTable
+from codeweft.storage.tables import KeyedTable, Table
 from codeweft.streaming import runner
 
 
@@ -68,7 +68,7 @@ class LateRevisionMonitor(Monitor):
     def __init__(self, spark: SparkSession, state: str):
         super().__init__(spark, state)
         self.files = KeyedTable(spark, f"{state}/files", self._STATE, ["file_id"], self._newest)
-        self.rejected = AppendTable(spark, f"{state}/rejected", self._REJECTED)
+        self.rejected = Table(spark, f"{state}/rejected", self._REJECTED)
 
     @staticmethod
     def _newest(states: DataFrame) -> DataFrame:

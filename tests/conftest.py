@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -7,22 +8,23 @@ from codeweft.session import build_session
 from tests import samples
 from tests.models.terms import Tables
 
+SETTINGS = {
+    "spark.master": "local[3]",
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "3",
+    # A zone with daylight saving, which no result may depend on.
+    "spark.sql.session.timeZone": "America/New_York",
+    # Keep tiny tables in several partitions, as large ones would be.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
-    """A small session in a time zone with daylight saving, which no result may depend on."""
-    session = build_session(
-        "codeweft-tests",
-        {
-            "spark.master": "local[3]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.session.timeZone": "America/New_York",
-            # Keep tiny tables in several partitions, as large ones would be.
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+def spark(tmp_path_factory):
+    """A session started elsewhere, so that its workers, like a cluster's, lack the package."""
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("codeweft-tests", SETTINGS)
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()

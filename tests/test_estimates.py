@@ -48,6 +48,12 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["workload", "provided_tables"])
+def varied(request):
+    """Tables with enough different files to learn from."""
+    return request.getfixturevalue(request.param)
+
+
 def successes(tables, non_negative):
     parsed = (event for event in tables.complete if event.parse_status == "success")
     return [event for event in parsed if min(event.pick(non_negative)) >= 0]
@@ -94,9 +100,9 @@ def test_quantiles_stand_at_the_right_ranks(spark, tables):
             assert min(abs(rank - share * row.records) for rank in ranks) <= 0.005 * row.records + 1
 
 
-def test_predictions_on_held_out_files_match_least_squares(spark, workload):
+def test_predictions_on_held_out_files_match_least_squares(spark, varied):
     usable = group(
-        successes(workload, f"{SIZES} parse_duration_ms"), lambda e: e.file_id[-1] in "012"
+        successes(varied, f"{SIZES} parse_duration_ms"), lambda e: e.file_id[-1] in "012"
     )
     inputs = {
         held: np.array([[1, *map(log1p, e.pick(SIZES))] for e in usable[held]]) for held in usable
@@ -104,16 +110,16 @@ def test_predictions_on_held_out_files_match_least_squares(spark, workload):
     targets = {held: np.log1p([e.parse_duration_ms for e in usable[held]]) for held in usable}
     baseline = inputs[True] @ np.linalg.lstsq(inputs[False], targets[False])[0] - targets[True]
 
-    rows = log.predict_parse_duration(spark, workload.folder).orderBy("record_offset").collect()
+    rows = log.predict_parse_duration(spark, varied.folder).orderBy("record_offset").collect()
     assert [row.record_offset for row in rows] == [event.record_offset for event in usable[True]]
     errors = np.log1p([row.predicted_ms for row in rows]) - targets[True]
     assert np.linalg.norm(errors) == pytest.approx(np.linalg.norm(baseline), rel=1e-3)
     assert all(row.is_slow == (row.actual_ms > 3 * row.predicted_ms) for row in rows)
 
 
-def test_clusters_are_settled_and_tighter_than_quartiles(spark, workload):
-    latest = {e.file_id: e for e in successes(workload, EDGE_TOTALS) if e.total_nodes > 0}
-    rows = log.cluster_file_shapes(spark, workload.folder).collect()
+def test_clusters_are_settled_and_tighter_than_quartiles(spark, varied):
+    latest = {e.file_id: e for e in successes(varied, EDGE_TOTALS) if e.total_nodes > 0}
+    rows = log.cluster_file_shapes(spark, varied.folder).collect()
     shapes = {
         key: tuple(n / e.total_nodes for n in e.pick(EDGE_TOTALS)[1:]) for key, e in latest.items()
     }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from codeweft.storage import scratch
 from codeweft.storage.commits import Batch, Commits
-from codeweft.storage.tables import AppendTable, CompactionPolicy, KeyedTable, write_version
+from codeweft.storage.tables import CompactionPolicy, KeyedTable, Table, write_version
 from tests.support import assert_same_rows, frame, physical_plan
 
 FIELDS = {"key": "BIGINT", "amount": "BIGINT"}
@@ -62,8 +62,8 @@ def test_a_small_upsert_neither_rewrites_nor_shuffles_a_large_table(spark, tmp_p
     assert physical_plan(changed).count("Exchange hashpartitioning") == 1
 
 
-def test_an_append_table_starts_empty_and_takes_a_batch_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "new"), FIELDS)
+def test_a_plain_table_starts_empty_and_takes_a_batch_once(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "new"), FIELDS)
     assert table.read().isEmpty()
     for _ in range(2):
         table.append(frame(spark, [(1, None)], FIELDS), Batch("a", 0))
