@@ -228,7 +228,9 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session()
+    if (spark := SparkSession.getActiveSession()) is None:
+        spark = build_session()
+        spark.sparkContext.setLogLevel("WARN")
     try:
         return int(args.run(spark, args) or Status.PASSED)
     except (CodeweftError, AnalysisException, OSError, ValueError) as error:

@@ -52,7 +52,7 @@ def replay(graph: Graph, events: DataFrame) -> DataFrame:
         "topic", "arrival", "file_id", "file_hash", "event_ts", "parse_status",
         "node_id", "edge_id", "source_id", "target_id", "is_external",
     )
-    judged = judge(materialize(needed), as_earlier_versions(graph.files))
+    judged = judge(materialize(needed), as_earlier_versions(graph.files.distinct()))
     applied = materialize(judged.where("accepted"))
     writes = materialize(_with_expiry(_writes(applied, graph.nodes, graph.edges), applied))
     node_fates = materialize(_node_fates(writes.where("kind = 'node'")))
@@ -87,11 +87,12 @@ def _writes(applied: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame
     defines = "is_placeholder IS NOT TRUE AS defines"
     node_writes = (
         stored_nodes.selectExpr(*moment, "node_id AS element_id", defines)
+        .distinct()
         .union(node_events.selectExpr(*moment, "node_id", "true"))
         .union(edge_events.selectExpr(*moment, ends, "false"))
     )
     edge = [*moment, "edge_id AS element_id", "source_id", "target_id"]
-    edge_writes = stored_edges.selectExpr(*edge).union(edge_events.selectExpr(*edge))
+    edge_writes = stored_edges.selectExpr(*edge).distinct().union(edge_events.selectExpr(*edge))
     return node_writes.withColumn("kind", F.lit("node")).unionByName(
         edge_writes.withColumn("kind", F.lit("edge")), allowMissingColumns=True
     )

@@ -67,7 +67,7 @@ def edge_family_samples(graph: Graph) -> DataFrame:
     lines = graph.nodes.where("code_snippet IS NOT NULL").selectExpr(
         "node_id AS source_id", "code_snippet AS source_snippet"
     )
-    return samples.join(lines, "source_id", "left").select(*shown, "source_snippet").distinct()
+    return samples.join(lines.distinct(), "source_id", "left").select(*shown, "source_snippet")
 
 
 def external_symbol_usage(edges: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def unused_definitions(graph: Graph) -> DataFrame:
     names = graph.nodes.where("node_type = 'Name'").select(
         "node_id", "repo_id", "file_path", "line_number", "node_name", "scope_name", "code_snippet"
     )
-    return names.join(unread, "node_id", "left_semi").distinct()
+    return names.distinct().join(unread, "node_id", "left_semi")
 
 
 def function_metrics(graph: Graph) -> DataFrame:
@@ -149,12 +149,14 @@ def _branches_within(functions: DataFrame, graph: Graph) -> DataFrame:
     They are the file's running count of branches at the function's end, and minus that count
     just before its start. No function is ever paired with a branch.
     """
+    lines = graph.nodes.select("node_id", "file_id", "line_number").dropna().distinct()
     branches = (
         graph.edges.where("edge_type IN ('CFG_BRANCH_TRUE', 'CFG_EXCEPT')")
         .selectExpr("edge_id", "source_id AS node_id")
-        .join(graph.nodes.select("node_id", "file_id", "line_number").dropna(), "node_id")
+        .distinct()
+        .join(lines, "node_id")
         .groupBy("file_id", F.expr("bigint(line_number) AS line"))
-        .agg(F.countDistinct("edge_id").alias("branches"))
+        .agg(F.expr("count(*) AS branches"))
     )
     bounds = functions.where("file_id IS NOT NULL AND line_number <= end_lineno").selectExpr(
         "node_id",

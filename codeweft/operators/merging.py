@@ -125,7 +125,8 @@ def merge_file_states(files: DataFrame, metadata: DataFrame) -> DataFrame:
 def files_with_new_content(files: DataFrame, metadata: DataFrame) -> DataFrame:
     """List the ``file_id`` of each stored file whose hash the metadata events would change."""
     merged = merge_file_states(files, metadata).selectExpr("file_id", "file_hash AS new_hash")
-    return files.join(merged, "file_id").where("file_hash != new_hash").select("file_id")
+    stored = files.select("file_id", "file_hash").distinct()
+    return stored.join(merged, "file_id").where("file_hash != new_hash").select("file_id")
 
 
 def with_staleness(elements: DataFrame, files: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def reaching_definitions(sources: DataFrame) -> DataFrame:
     Within one module, class or function body a definition reaches as far as control flows
     without meeting another. Between bodies the order of calls is unknown, so definitions made
     elsewhere may reach too; such pairs are marked ``across_bodies``. Parameters, imports,
-    definitions, handlers and patterns all define. ``sources`` comes from ``as_sources``.
+    definitions, handlers and patterns all define; star imports and type parameters do not.
+    ``sources`` comes from ``as_sources``.
     """
     syntax = materialize(flatten(sources, _SYNTAX_COLUMNS))
     mentions = materialize(names.resolve(syntax).withColumn("id", F.monotonically_increasing_id()))

@@ -7,8 +7,6 @@ from codeweft.graph import Graph
 from codeweft.operators.traversal import Digraph
 
 INFLUENCE_TYPES = ("DFG_USE", "CFG_BRANCH_TRUE", "CFG_BRANCH_FALSE", "CFG_EXCEPT")
-# A node of a tree reaches few others, so a task can take far more of one than of a call graph.
-_TREE_ARCS_PER_TASK = 200_000
 
 
 def tree_depths(graph: Graph) -> DataFrame:
@@ -19,7 +17,7 @@ def tree_depths(graph: Graph) -> DataFrame:
     children = graph.edges.where("edge_type = 'AST_CHILD'").selectExpr(
         "source_id AS src", "target_id AS dst", "file_id AS home", "'' AS tag", "0 AS weight"
     )
-    forest = Digraph(children, _TREE_ARCS_PER_TASK)
+    forest = Digraph(children.distinct())
     modules = graph.nodes.where("node_type = 'Module'")
     roots = modules.selectExpr("node_id AS vertex", "'' AS label").distinct()
     return (
@@ -33,14 +31,14 @@ def tree_depths(graph: Graph) -> DataFrame:
 
 def forward_slices(graph: Graph) -> DataFrame:
     """Measure, for each source line, the lines it influences through data flow and branching."""
-    lines = graph.nodes.selectExpr(
-        "node_id", "file_id", "line_number", "concat(line_number, ':', file_id) AS line"
-    ).dropna()
+    placed = graph.nodes.select("node_id", "file_id", "line_number").dropna().distinct()
+    lines = placed.withColumn("line", F.concat_ws(":", "line_number", "file_id"))
     sources = lines.selectExpr("node_id AS source_id", "line AS src", "file_id AS home")
     targets = lines.selectExpr("node_id AS target_id", "line AS dst", "line_number AS weight")
     influences = (
         graph.edges.where(F.col("edge_type").isin(*INFLUENCE_TYPES))
         .select("source_id", "target_id")
+        .distinct()
         .join(sources, "source_id")
         .join(targets, "target_id")
         .where("src != dst")

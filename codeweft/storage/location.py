@@ -7,11 +7,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-# Hexadecimal ids halve under the entropy coding of even the fastest Zstandard level.
-# Dictionaries are wasted on columns whose values hardly repeat.
 _PARQUET_OPTIONS = {
+    # Hexadecimal ids halve under the entropy coding of even the fastest Zstandard level.
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    # Records shrink tenfold, so row groups must be small for readers to share the work evenly.
+    "parquet.block.size": str(32 << 20),
+    # Dictionaries are wasted on values that hardly repeat, and statistics on JSON.
     "parquet.column.statistics.enabled#record_value": "false",
     **{
         f"parquet.enable.dictionary#{name}": "false"
