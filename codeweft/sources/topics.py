@@ -120,6 +120,9 @@ class TopicExport:
         subscribed = records.where(_subscription(names, checkpoint, starting_offsets))
         return spread_if_small(subscribed, Location(self.spark, self.path))
 
+    def publish(self, records: Records, batch: Batch | None = None, ordered: bool = False) -> None:
+        raise ValueError(f"{self.path} names an exported log, which cannot be published to")
+
 
 class TopicFolder:
     """Topics kept as Parquet: one commit per publication, split by topic.

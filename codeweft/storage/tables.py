@@ -112,7 +112,8 @@ def read_folders(
     """Read any number of Parquet folders, even none, as one table."""
     if not folders:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in fields.items())
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        # Catalyst prunes a limit of zero from the plan, but not an empty range.
+        return spark.range(1).selectExpr(*nulls).limit(0)
     return spark.read.schema(schemas.ddl(fields)).parquet(*(folder.pattern for folder in folders))
 
 

@@ -6,6 +6,8 @@ import pytest
 
 from codeweft import schemas
 from codeweft.cli import main
+from codeweft.storage.document_store import DocumentStore
+from codeweft.storage.graph_store import GraphStore
 from tests import samples
 from tests.support import lay_out, write_table
 
@@ -42,6 +44,17 @@ def test_named_files_bypass_discovery_and_bad_input_exits_with_2(checkout, tmp_p
     assert "outside_root" in capsys.readouterr().err
 
 
+def test_publisher_and_consumers_also_run_as_separate_commands(spark, checkout, tmp_path, capsys):
+    assert run("publish", checkout, "--topics", tmp_path / "topics") == 0
+    for store in ("graph", "documents"):
+        places = ["--store", tmp_path / store, "--checkpoint", tmp_path / f"{store}-progress"]
+        assert run(f"consume-{store}", "--topics", tmp_path / "topics", *places) == 0
+    assert GraphStore(spark, str(tmp_path / "graph")).read().nodes.count() == 5
+    assert DocumentStore(spark, str(tmp_path / "documents")).read().first().total_nodes == 5
+    assert run("checkpoints", tmp_path / "graph-progress") == 0
+    assert '{"logOffset":0}' in capsys.readouterr().out
+
+
 def test_a_real_replay_passes_all_its_checks(checkout, tmp_path):
     edit = (1, "shop", "app/__init__.py", samples.START, b"price = 2\nprint(price)\n")
     edits, index = (
