@@ -6,7 +6,7 @@ from codeweft import schemas
 from codeweft.graph import Graph
 from codeweft.storage.location import Location
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
+_SMALL_BYTES_PER_CORE = 2 << 20
 
 LAYOUTS = {
     "repo_files": schemas.REPO_FILES,
@@ -54,7 +54,7 @@ def spread_if_small(rows: DataFrame, source: Location) -> DataFrame:
     of any real size is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if source.size() < cores * _SMALLEST_SPLIT_BYTES // 2 else rows
+    return rows.repartition(cores) if source.size() < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> Graph:

@@ -4,6 +4,7 @@ Whichever carries them, consumers see rows in the layout of ``schemas.TOPIC_LOG`
 """
 
 import json
+import math
 import re
 import time
 from collections.abc import Mapping, Sequence
@@ -33,6 +34,8 @@ _FOLDER_FIELDS = {**_RECORD, "commit": "INT", "topic": "STRING"}
 
 # Each topic's rows of ``topic``, ``record_key``, ``record_value`` and ``revision``.
 type Records = Mapping[str, DataFrame]
+# An offset per topic and partition.
+type Offsets = dict[tuple[str, int], int]
 
 
 class TopicSource(Protocol):
@@ -117,7 +120,8 @@ class TopicExport:
         self, names: Sequence[str], checkpoint: StreamCheckpoint, starting_offsets: str = EARLIEST
     ) -> DataFrame:
         records = stream_parquet(self.spark, self.path, schemas.TOPIC_LOG, self.files_per_batch)
-        subscribed = records.where(_subscription(names, checkpoint, starting_offsets))
+        starts = _pinned_offsets(checkpoint, starting_offsets)
+        subscribed = records.where(_subscription(names, starts))
         return spread_if_small(subscribed, Location(self.spark, self.path))
 
     def publish(self, records: Records, batch: Batch | None = None, ordered: bool = False) -> None:
@@ -175,27 +179,34 @@ class TopicFolder:
     def stream(
         self, names: Sequence[str], checkpoint: StreamCheckpoint, starting_offsets: str = EARLIEST
     ) -> DataFrame:
-        self._require_unread_records(names, checkpoint)
+        starts = _pinned_offsets(checkpoint, starting_offsets)
+        for number in self._unread_commits(checkpoint, starts):
+            self._require_intact(number, names)
         self.commits.root.make_folder()
         records = stream_parquet(self.spark, self.commits.root.path, _FOLDER_FIELDS)
-        subscribed = records.where(_subscription(names, checkpoint, starting_offsets))
-        return subscribed.select(*schemas.TOPIC_LOG)
+        return records.where(_subscription(names, starts)).select(*schemas.TOPIC_LOG)
 
     def _read_commits(self) -> DataFrame:
         self.commits.root.make_folder()
         return self.commits.root.read_parquet(schemas.ddl(_FOLDER_FIELDS))
 
-    def _require_unread_records(self, names: Sequence[str], checkpoint: StreamCheckpoint) -> None:
-        """Compare the commits that a consumer has yet to read with their receipts."""
-        last, consumed = self.commits.last_number(), _last_consumed_commit(checkpoint)
-        first = min(self.commits.numbers(), default=last + 1) if consumed is None else consumed + 1
-        for number in range(first, last + 1):
-            written = self.commits.receipt(number)["bytes"]
-            folder = self.commits.folder(number)
-            present = _bytes_per_topic(folder)
-            for name in names:
-                if present.get(name, 0) < written.get(name, 0):
-                    raise DataLossError(f"unread {name} records are gone from {folder}")
+    def _unread_commits(self, checkpoint: StreamCheckpoint, starts: Offsets) -> range:
+        """Number the commits that a consumer counts on and has yet to read."""
+        end = self.commits.last_number() + 1
+        if (consumed := _last_consumed_commit(checkpoint)) is not None:
+            return range(consumed + 1, end)
+        first = min(self.commits.numbers(), default=end)
+        lowest = min((offset for offset in starts.values() if offset >= 0), default=math.inf)
+        while first > 1 and self.commits.receipt(first - 1)["end_offset"] > lowest:
+            first -= 1
+        return range(first, end)
+
+    def _require_intact(self, number: int, names: Sequence[str]) -> None:
+        folder = self.commits.folder(number)
+        written, present = self.commits.receipt(number)["bytes"], _bytes_per_topic(folder)
+        for name in names:
+            if present.get(name, 0) < written.get(name, 0):
+                raise DataLossError(f"unread {name} records are gone from {folder}")
 
 
 def open_topics(spark: SparkSession, address: str) -> KafkaTopics | TopicExport | TopicFolder:
@@ -223,24 +234,27 @@ def _last_consumed_commit(checkpoint: StreamCheckpoint) -> int | None:
     return max((int(re.findall(r"/commit=(\d+)/", path)[-1]) for path in paths), default=None)
 
 
-def _subscription(
-    names: Sequence[str], checkpoint: StreamCheckpoint, starting_offsets: str
-) -> Column:
-    """Select a consumer's records. Its first starting offsets stay with its checkpoint."""
+def _pinned_offsets(checkpoint: StreamCheckpoint, starting_offsets: str) -> Offsets:
+    """Return a consumer's starting offsets: those it first gave, which stay with its checkpoint."""
     pinned = checkpoint.folder / _STARTING_OFFSETS_FILE
-    is_new = not pinned.exists()
-    starts = _parse_offsets(starting_offsets if is_new else pinned.read_text())
-    if is_new:
-        pinned.write_text(starting_offsets)
+    if pinned.exists():
+        return _parse_offsets(pinned.read_text())
+    starts = _parse_offsets(starting_offsets)
+    pinned.write_text(starting_offsets)
+    return starts
 
+
+def _subscription(names: Sequence[str], starts: Offsets) -> Column:
+    """Select some topics' records. A partition without a starting offset is read whole."""
     wanted = F.col("topic").isin(*names)
-    for (topic, partition), offset in starts.items():
-        here = (F.col("topic") == topic) & (F.col("partition_no") == partition)
-        wanted &= ~here | (F.col("record_offset") >= offset)
-    return wanted
+    if not starts:
+        return wanted
+    entries = ",".join(f"{topic}/{number}:{offset}" for (topic, number), offset in starts.items())
+    start = F.str_to_map(F.lit(entries))[F.concat_ws("/", "topic", "partition_no")].cast("bigint")
+    return wanted & F.coalesce(F.col("record_offset") >= start, F.lit(True))
 
 
-def _parse_offsets(text: str) -> dict[tuple[str, int], int]:
+def _parse_offsets(text: str) -> Offsets:
     if text == EARLIEST:
         return {}
     try:
