@@ -5,18 +5,24 @@ the same way as broken syntax. Here a text counts only if it is exactly one JSON
 a mistyped field merely reads as null.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RAW_OBJECT = "MAP<STRING, STRING>"
 STRING_MARK = "~"
+_NUMBER_MARK = "#"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_UP_TO_A_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}"(?=\s*:))*+)'
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flaw",
 }
+# Drawn anew in every process and never written anywhere, so no input can hold it.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def evaluate_once(value: Column) -> Column:
@@ -28,21 +34,31 @@ def evaluate_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _framed(text: Column | str) -> Column:
+    """Make a text the first item of a sealed list whose second item is the seal again.
+
+    Trailing content breaks the syntax, lengthens the list, or ends it before the seal.
+    """
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+
 def with_json(rows: DataFrame, name: str, text: Column | str, kind: str) -> DataFrame:
-    """Add column ``name``: column ``text`` read as the DDL type ``kind``, or null.
+    """Add column ``name``: column ``text`` read as ``kind``, a STRUCT or ``RAW_OBJECT``, or null.
 
-    The text is parsed as the inside of a list that a closing mark follows, so trailing
-    content either breaks the syntax or lengthens the list. A second parse, to tell broken
-    syntax from a mistyped field, is spent only on texts in which the first found a flaw.
+    A second parse, to tell broken syntax from a mistyped field, is spent only on texts in which
+    the first found a flaw.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"items ARRAY<{kind}>, closed BOOLEAN, flaw STRING", _OPTIONS)
-    one_value = F.expr("_frame.closed AND size(_frame.items) = 1")
-    well_formed = F.isnull("_frame.flaw") | F.isnotnull(F.try_parse_json(framed))
-    value = F.when(one_value & well_formed, F.get("_frame.items", 0))
+    items = F.col("_frame")[_SEAL]
+    value = F.get(items, 0)
+    if kind != RAW_OBJECT:
+        kind, value = f"{kind.removesuffix('>')}, {_SEAL} BOOLEAN>", value.dropFields(_SEAL)
+    frame = F.from_json(_framed(text), f"{_SEAL} ARRAY<{kind}>, flaw STRING", _OPTIONS)
+    one_value = (F.size(items) == 2) & F.isnotnull(F.get(items, 1)[_SEAL])
+    syntax_flaw = F.from_json(_framed(text), "flaw STRING", _OPTIONS)["flaw"]
+    well_formed = F.isnull("_frame.flaw") | F.isnull(syntax_flaw)
     return (
         rows.withColumn("_frame", evaluate_once(frame))
-        .withColumn(name, evaluate_once(value))
+        .withColumn(name, evaluate_once(F.when(one_value & well_formed, value)))
         .drop("_frame")
     )
 
@@ -54,16 +70,57 @@ def with_raw_object(rows: DataFrame, name: str, text: str) -> DataFrame:
     value as its JSON text, in which strings are marked too. Reading members as variants would
     tell the types as well, at several times the cost.
     """
-    up_to_a_value = rf'\G((?:[^"]++|"{_STRING_BODY}"(?=\s*:))*+")({_STRING_BODY}")'
-    marked = F.regexp_replace(text, up_to_a_value, f"$1{STRING_MARK}$2")
-    return with_json(rows, name, marked, RAW_OBJECT)
+    return with_json(rows, name, _mark_strings(text), RAW_OBJECT)
+
+
+def _mark_strings(text: Column | str) -> Column:
+    string = f'{_UP_TO_A_STRING_VALUE}"({_STRING_BODY}")'
+    return F.regexp_replace(text, string, f'$1"{STRING_MARK}$2')
+
+
+def mark_scalars(text: Column | str) -> Column:
+    """Turn the strings and numbers of valid JSON into marked strings, which no reader alters."""
+    number = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)([-\d][-+.eE\d]*+)'
+    return F.regexp_replace(_mark_strings(text), number, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unmark_scalars(text: Column) -> Column:
+    """Undo ``mark_scalars``."""
+    scalar = f'(?:("){STRING_MARK}({_STRING_BODY}")|"{_NUMBER_MARK}([^"]*+)")'
+    return F.regexp_replace(text, _UP_TO_A_STRING_VALUE + scalar, "$1$2$3$4")
+
+
+def members_as_sent(text: Column | str) -> Column:
+    """List a valid object's members in order, repeats included, as ``name``, ``type``, ``value``.
+
+    The value is a string itself, null for null, or else compact JSON with its digits unchanged.
+    """
+
+    def describe(member: Column) -> Column:
+        value, first = member["value"], F.substring(member["value"], 1, 1)
+        kind = (
+            F.when(first == STRING_MARK, "string")
+            .when(first == _NUMBER_MARK, "number")
+            .when(first == "[", "array")
+            .when(first == "{", "object")
+            .when(F.isnotnull(value), "boolean")
+        )
+        plain = F.when(first.isin(STRING_MARK, _NUMBER_MARK), F.substr(value, F.lit(2)))
+        shown = plain.otherwise(unmark_scalars(value))
+        return F.struct(member["key"].alias("name"), kind.alias("type"), shown.alias("value"))
+
+    return F.transform(F.map_entries(F.from_json(mark_scalars(text), RAW_OBJECT)), describe)
 
 
 def is_json(text: Column) -> Column:
     """Tell whether a text is exactly one JSON value of any type."""
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"closed"]')))
-    closed = F.try_variant_get(pair, "$[1]", "string").eqNullSafe("closed")
-    return closed & F.isnull(F.try_variant_get(pair, "$[2]", "variant"))
+
+    def is_sealed(frame: Column) -> Column:
+        items = frame[_SEAL]
+        return F.isnull(frame["flaw"]) & (F.size(items) == 2) & F.get(items, 1).contains(_SEAL)
+
+    frame = F.from_json(_framed(text), f"{_SEAL} ARRAY<STRING>, flaw STRING", _OPTIONS)
+    return F.exists(F.array(frame), is_sealed).eqNullSafe(True)
 
 
 def comparable_text(value: Column) -> Column:
@@ -77,14 +134,15 @@ def sum_of_integers(text: Column) -> Column:
     """Add up the integers at any depth of a JSON text; null text gives 0.
 
     Strings are matched as whole tokens so that digits inside keys and text are passed over.
+    The result is null, never a part of the sum, if it exceeds 64 bits or an integer 38 digits.
     """
-    token = F.lit(rf'"{_STRING_BODY}"|-?\d[-+.eE\d]*')
-    zero = F.lit(0).cast("bigint")
+    token, wide = F.lit(rf'"{_STRING_BODY}"|-?\d[-+.eE\d]*'), "decimal(38, 0)"
+    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), token, 0)
     return F.aggregate(
-        F.regexp_extract_all(F.coalesce(text, F.lit("")), token, 0),
-        zero,
-        lambda total, number: F.try_add(total, F.coalesce(number.try_cast("bigint"), zero)),
-    )
+        F.filter(tokens, lambda found: found.rlike(r"\A-?\d+\z")),
+        F.lit(0).cast(wide),
+        lambda total, number: F.try_add(total, number.try_cast(wide)),
+    ).try_cast("bigint")
 
 
 def to_json_with_nulls(value: Column | str) -> Column:

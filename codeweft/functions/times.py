@@ -8,16 +8,23 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
+_CLOCK = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
 
 def parse_time_sql(text: str) -> str:
     """Return ``parse_time`` as SQL, for use inside larger expressions."""
-    return f"IF({text} RLIKE r'{_TIME}', try_cast({text} AS TIMESTAMP), NULL)"
+    # Spark reads no offset beyond 18 hours, so the offset is subtracted as an interval.
+    as_if_utc = f"try_cast(concat(left({text}, length({text}) - 6), 'Z') AS TIMESTAMP)"
+    minutes = f"bigint(try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE))"
+    return rf"""CASE
+        WHEN {text} RLIKE r'\A{_CLOCK}Z\z' THEN try_cast({text} AS TIMESTAMP)
+        WHEN {text} RLIKE r'\A{_CLOCK}{_OFFSET}\z'
+        THEN timestamp_micros(unix_micros({as_if_utc}) - 60000000 * {minutes}) END"""
 
 
 def parse_time(column: str) -> Column:
-    """Read a full date and time with a zone offset; anything else gives null."""
+    """Read a full date and time with a zone offset of under a day; anything else gives null."""
     return F.expr(parse_time_sql(column))
 
 

@@ -265,6 +265,8 @@ def topic_log(rng, size=900):
                 text * 2,
                 f"{text},{text}",
                 f"[{text}]",
+                f'{text}],"x":[1',
+                f'{text}],"closed":true}} junk',
                 text.replace('"', "'"),
             )
             text = rng.choice([None, "", "17", "null", '{"a":NaN}', "{}", *broken])
@@ -449,7 +451,7 @@ def replay_snapshots(rng, runs=250):
                 _damage(rng, value, _other_values)
             text = json.dumps(value, sort_keys=rng.random() < 0.5)
             if run and rng.random() < 0.02:
-                text = rng.choice([None, text[:-1], f"[{text}]"])
+                text = rng.choice([None, text[:-1], f"[{text}]", f'{text}],"x":[1'])
             saved.append((run, phase, text))
     return saved
 

@@ -41,6 +41,8 @@ def test_only_complete_real_times_parse(spark):
     texts = [
         *ODD_TIMES, "0000-01-01T00:00:00Z", "2025-01-01T24:00:00Z", "2025-01-01T00:00:60Z", None
     ]
+    offsets = ("+19:00", "-23:59", "-00:30", "+24:00", "+05:60")
+    texts += [f"2025-02-{day}T00:00:00.25{offset}" for offset in offsets for day in (28, 29)]
     assert_maps(
         spark, "STRING", lambda _: parse_time("value"), {text: instant(text) for text in texts}
     )
@@ -58,6 +60,10 @@ def test_json_must_be_exactly_one_value(spark):
         '{"a":1} x',
         '{"a":1},{"a":1}',
         '{"a":1}]}',
+        '{"a":1}],"x":[1',
+        '{"a":1},{}],"x":[1',
+        '{"a":1}],"closed":true} junk',
+        '{"a":1},"closed"] junk',
         "{'a':1}",
         '{"a":01}',
         '{"a":tru,"b":1}',
@@ -65,6 +71,7 @@ def test_json_must_be_exactly_one_value(spark):
         None,
     ]
     mistyped = {'{"a":"7","b":7}': (None, "7"), '{"a":2.5,"b":[1, 2]}': (None, "[1,2]")}
+    mistyped['{"a":"7","b":1,"b":2}'] = (None, "2")
     cases = dict.fromkeys(broken) | mistyped | {' {"b":"\\u00e9","a":1} ': (1, "é")}
     rows = frame(spark, [(text,) for text in cases], "text STRING")
     assert_same_rows(with_json(rows, "read", "text", "STRUCT<a INT, b STRING>"), cases.items())
@@ -75,4 +82,5 @@ def test_json_must_be_exactly_one_value(spark):
 
 def test_sum_of_integers_ignores_keys_text_fractions_and_booleans(spark):
     cases = {'{"1":{"2":30,"x\\"4":"5"},"y":[-7,2.5,1e3,true]}': 23, "{}": 0, None: 0}
+    cases |= {f"[{2**70}, {5 - 2**70}]": 5, f"[{2**63}, 1]": None, f"[{10**40}, 1]": None}
     assert_maps(spark, "STRING", sum_of_integers, cases)
