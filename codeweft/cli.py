@@ -5,7 +5,7 @@ Exit codes: 0 for success, 1 if a check failed, 2 if the input could not be used
 
 import inspect
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -94,24 +94,24 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _consume_documents(spark: SparkSession, args: Namespace) -> None:
     """Stream file metadata into a document store."""
     settings = (args.store, args.checkpoint, args.topic, args.starting_offsets, args.every)
-    finish(stream_documents(spark, args.topics, *settings))
+    finish(stream_documents(spark, args.topics, *settings, args.batch_size))
 
 
 def _consume_graph(spark: SparkSession, args: Namespace) -> None:
     """Stream nodes, edges and metadata into a graph store."""
-    store = GraphStore(spark, args.store)
-    finish(stream_graph(open_topics(spark, args.topics), store, args.checkpoint, args.every))
+    source, store = open_topics(spark, args.topics, args.batch_size), GraphStore(spark, args.store)
+    finish(stream_graph(source, store, args.checkpoint, args.every))
 
 
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Load a corpus through the topics into both stores of an index."""
-    index = indexing.Index(spark, args.index)
-    _show(indexing.index_repositories(_corpus(spark, args), index), args)
+    index = indexing.Index(spark, args.index, args.batch_size)
+    _show(indexing.index_repositories(_corpus(spark, args), index, args.as_of), args)
 
 
 def _reindex(spark: SparkSession, args: Namespace) -> None:
     """Bring an index up to date with a Parquet file or folder of edits."""
-    index = indexing.Index(spark, args.index)
+    index = indexing.Index(spark, args.index, args.batch_size)
     if args.every:
         finish(*indexing.follow_edits(args.edits, index, args.every))
     else:
@@ -161,6 +161,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _show(rows if args.output is None else write_version(rows, args.output), args)
 
 
+def _positive(text: str) -> int:
+    if (number := int(text)) < 1:
+        raise ArgumentTypeError("must be at least 1")
+    return number
+
+
 def _argument(*names: str, **settings) -> Callable[[ArgumentParser], object]:
     return lambda parser: parser.add_argument(*names, **settings)
 
@@ -174,11 +180,20 @@ _OUTPUT = _argument("--output", required=True, help="a folder that receives a ne
 _INDEX = _argument("--index", required=True, help="the folder of the index")
 _EDITS = _argument("--edits", required=True, help="a Parquet file or folder of edits")
 _EVERY = _argument("--every", help="keep polling at this interval, such as '10 seconds'")
+_BATCH_SIZE = _argument(
+    "--batch-size", type=_positive, help="the most records to apply and commit at a time"
+)
+_AS_OF = _argument(
+    "--as-of",
+    default=indexing.BEFORE_ALL_EDITS,
+    help="when the checkouts were taken, as 2025-01-31T12:00:00Z; by default before every edit",
+)
 _CONSUMER = [
     _argument("--topics", required=True, help=f"{_TOPICS_HELP}, or a log named *.parquet"),
     _argument("--store", required=True),
     _argument("--checkpoint", required=True),
     _EVERY,
+    _BATCH_SIZE,
 ]
 _COMMANDS: dict[Command, list] = {
     _discover: [*_CORPUS, _OUTPUT],
@@ -195,8 +210,8 @@ _COMMANDS: dict[Command, list] = {
         _argument("--starting-offsets", default=EARLIEST),
     ],
     _consume_graph: _CONSUMER,
-    _index: [*_CORPUS, _INDEX],
-    _reindex: [_EDITS, _INDEX, _EVERY],
+    _index: [*_CORPUS, _INDEX, _AS_OF, _BATCH_SIZE],
+    _reindex: [_EDITS, _INDEX, _EVERY, _BATCH_SIZE],
     _verify_graph: [_INDEX],
     _checkpoints: [_argument("folders", nargs="+")],
     _snapshot: [_argument("path"), _argument("--repo-id"), _argument("--file-id"), _INDEX, _OUTPUT],

@@ -1,14 +1,16 @@
-"""Read-only views of Structured Streaming checkpoint folders."""
+"""Views of Structured Streaming checkpoint folders. Spark's own files are only ever read."""
 
 import json
 from collections.abc import Sequence
+from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeweft import schemas
-from codeweft.errors import require_text
+from codeweft.errors import DataLossError, require_text
 from codeweft.operators.joins import union_all
 from codeweft.storage.location import Location
 from codeweft.storage.tables import read_folders
@@ -38,19 +40,43 @@ class StreamCheckpoint:
     def committed_offsets(self) -> dict | None:
         """Return the source's offsets after the last committed batch."""
         batch = self.last_committed_batch()
-        if batch is None:
-            return None
-        return json.loads((self.folder / f"offsets/{batch}").read_text().splitlines()[-1])
-
-    def last_committed_files(self) -> list[str]:
-        """For a folder source, list the files that the last committed batch read."""
-        offsets = self.committed_offsets()
-        if offsets is None:
+        return None if batch is None else self._offsets(batch)
+
+    def pinned(self, name: str) -> Any:
+        """Return a setting that was pinned to this checkpoint, or None."""
+        setting = self.folder / name
+        return json.loads(setting.read_text()) if setting.exists() else None
+
+    def pin[T](self, name: str, value: T) -> T:
+        """Keep the first value ever given for a setting, and return it."""
+        if self.pinned(name) is None:
+            (self.folder / name).write_text(json.dumps(value))
+        return self.pinned(name)
+
+    def files_of(self, batches: range) -> list[str]:
+        """For a folder source, list the files that Spark has logged for consecutive batches."""
+        if not batches:
             return []
-        log = self.folder / f"sources/0/{offsets['logOffset']}"
-        if not log.exists():
-            log = self.folder / f"sources/0/{offsets['logOffset']}.compact"
-        return [json.loads(line)["path"] for line in log.read_text().splitlines()[1:]]
+        last, entries = self._offsets(batches[-1])["logOffset"], []
+        wanted = range(last - len(batches) + 1, last + 1)
+        for number in reversed(wanted):
+            # Every few batches, the log gathers all earlier entries into one file.
+            gathered = self.folder / f"sources/0/{number}.compact"
+            log = gathered if gathered.exists() else self.folder / f"sources/0/{number}"
+            entries += map(json.loads, log.read_text().splitlines()[1:])
+            if log is gathered:
+                break
+        return [unquote(entry["path"]) for entry in entries if entry["batchId"] in wanted]
+
+    def require_planned_files(self) -> None:
+        """Raise if a file of the batch under way is gone, which Spark would merely pass over."""
+        for batch in self.pending_batches():
+            for path in self.files_of(range(batch, batch + 1)):
+                if not Location(self.folder.spark, path).exists():
+                    raise DataLossError(f"unread records are gone with {path}")
+
+    def _offsets(self, batch: int) -> dict:
+        return json.loads((self.folder / f"offsets/{batch}").read_text().splitlines()[-1])
 
     def _batches(self, log: str) -> list[int]:
         return [int(name) for name in (self.folder / log).names() if name.isdecimal()]

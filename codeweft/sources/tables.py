@@ -6,7 +6,9 @@ from codeweft import schemas
 from codeweft.graph import Graph
 from codeweft.storage.location import Location
 
-_SMALL_BYTES_PER_CORE = 2 << 20
+_BATCH_BYTES_PER_CORE = 512 << 20
+# By default Spark passes over a new file that is dated a week before the newest one.
+_FOREVER = "3650000d"
 
 LAYOUTS = {
     "repo_files": schemas.REPO_FILES,
@@ -37,24 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table_at(spark, table_path(data_dir, name), name)
 
 
-def read_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows hold JSON that is about to be decoded."""
-    source = Location(spark, table_path(data_dir, name))
-    return spread_if_small(read_table(spark, data_dir, name), source)
-
-
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_decoding(spark, data_dir, "topic_log")
-
-
-def spread_if_small(rows: DataFrame, source: Location) -> DataFrame:
-    """Put every core to work on a table that is too small for Spark to split that often.
-
-    JSON compresses so well that decoding it costs far more than its file size suggests. A table
-    of any real size is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if source.size() < cores * _SMALL_BYTES_PER_CORE else rows
+    return read_table(spark, data_dir, "topic_log")
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> Graph:
@@ -64,12 +50,17 @@ def read_graph(spark: SparkSession, data_dir: str) -> Graph:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, fields: schemas.Fields, files_per_batch: int | None = None
+    spark: SparkSession, path: str, fields: schemas.Fields, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the files of a Parquet folder as they appear, or a single Parquet file."""
-    reader = spark.readStream.schema(schemas.ddl(fields)).option("ignoreMissingFiles", False)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Stream the files of a Parquet folder as they appear, whatever their dates, or a single file.
+
+    A backlog is worked off in micro-batches of at least one file and otherwise at most
+    ``bytes_per_batch``, by default a few minutes' work for every core.
+    """
+    limit = bytes_per_batch or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    reader = spark.readStream.schema(schemas.ddl(fields)).options(
+        ignoreMissingFiles=False, maxFileAge=_FOREVER, maxBytesPerTrigger=limit
+    )
     location = Location(spark, path)
     if location.is_file():
         # The file source takes only folders and globs, so write a glob that matches one name.

@@ -7,7 +7,10 @@ import json
 import math
 import re
 import time
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
@@ -19,13 +22,14 @@ from codeweft.errors import DataLossError, require_text
 from codeweft.functions.graph import key_partition
 from codeweft.session import concurrently
 from codeweft.sources.checkpoints import StreamCheckpoint
-from codeweft.sources.tables import spread_if_small, stream_parquet
+from codeweft.sources.tables import stream_parquet
 from codeweft.storage.commits import Batch, Commits, Draft
 from codeweft.storage.location import Location
 
 EARLIEST = "earliest"
 _KAFKA_SCHEME = "kafka://"
-_STARTING_OFFSETS_FILE = "starting_offsets"
+# About what a record takes in Parquet, to size micro-batches before their records are counted.
+_STORED_RECORD_BYTES = 64
 _END_OFFSET = "zeroifnull(max(record_offset) + 1)"
 
 _RECORD = {name: kind for name, kind in schemas.TOPIC_LOG.items() if name != "topic"}
@@ -38,10 +42,20 @@ type Records = Mapping[str, DataFrame]
 type Offsets = dict[tuple[str, int], int]
 
 
+@dataclass(frozen=True)
+class Subscription:
+    """One consumer's stream of records, with the check to make before each of its batches."""
+
+    records: DataFrame
+    checkpoint: StreamCheckpoint
+    records_per_batch: int | None = None
+    require_no_loss: Callable[[], None] = lambda: None
+
+
 class TopicSource(Protocol):
     def stream(
         self, names: Sequence[str], checkpoint: StreamCheckpoint, starting_offsets: str = EARLIEST
-    ) -> DataFrame:
+    ) -> Subscription:
         """Stream some topics, failing rather than skipping records that were lost unread.
 
         ``starting_offsets`` is ``earliest`` or JSON such as ``{"cpg.metadata": {"0": 41}}``.
@@ -82,9 +96,10 @@ class KafkaTopics:
 
     def stream(
         self, names: Sequence[str], checkpoint: StreamCheckpoint, starting_offsets: str = EARLIEST
-    ) -> DataFrame:
+    ) -> Subscription:
         options = self.reader_options(names, starting_offsets)
-        return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
+        messages = self.spark.readStream.format("kafka").options(**options).load()
+        return Subscription(from_kafka(messages), checkpoint)
 
     def publish(self, records: Records, batch: Batch | None = None, ordered: bool = False) -> None:
         for rows in records.values():
@@ -111,18 +126,21 @@ def to_kafka(records: DataFrame, ordered: bool) -> DataFrame:
 
 
 class TopicExport:
-    """A topic log exported as a Parquet table. It can be consumed but not published to."""
+    """A topic log exported as a Parquet table. It can be consumed but not published to.
+
+    An export does not say what it should hold, so a lost file is noticed only once it was listed.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
-        self.spark, self.path, self.files_per_batch = spark, path, files_per_batch
+    def __init__(self, spark: SparkSession, path: str, records_per_batch: int | None = None):
+        self.spark, self.path, self.records_per_batch = spark, path, records_per_batch
 
     def stream(
         self, names: Sequence[str], checkpoint: StreamCheckpoint, starting_offsets: str = EARLIEST
-    ) -> DataFrame:
-        records = stream_parquet(self.spark, self.path, schemas.TOPIC_LOG, self.files_per_batch)
-        starts = _pinned_offsets(checkpoint, starting_offsets)
-        subscribed = records.where(_subscription(names, starts))
-        return spread_if_small(subscribed, Location(self.spark, self.path))
+    ) -> Subscription:
+        size = self.records_per_batch
+        records = stream_parquet(self.spark, self.path, schemas.TOPIC_LOG, _bytes_of(size))
+        wanted = records.where(_wanted(names, _pinned_offsets(checkpoint, starting_offsets)))
+        return Subscription(wanted, checkpoint, size, checkpoint.require_planned_files)
 
     def publish(self, records: Records, batch: Batch | None = None, ordered: bool = False) -> None:
         raise ValueError(f"{self.path} names an exported log, which cannot be published to")
@@ -131,12 +149,12 @@ class TopicExport:
 class TopicFolder:
     """Topics kept as Parquet: one commit per publication, split by topic.
 
-    A micro-batch takes whole commits, so consumers see records in arrival order. Offsets rise
-    but have gaps, which spares publishers any shuffle or coordination between tasks.
+    Offsets rise but have gaps, which spares publishers any shuffle or coordination between tasks.
+    Each commit's receipt says what it held, so that consumers notice a loss.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, records_per_batch: int | None = None):
+        self.spark, self.records_per_batch = spark, records_per_batch
         self.commits = Commits(spark, path)
 
     def publish(self, records: Records, batch: Batch | None = None, ordered: bool = False) -> None:
@@ -163,88 +181,132 @@ class TopicFolder:
 
     def append_log(self, records: DataFrame) -> None:
         """Add records that already have their positions, such as a stretch of another log."""
+        with self.appending(records):
+            pass
+
+    @contextmanager
+    def appending(self, records: DataFrame) -> Iterator[Draft]:
+        """Write what ``append_log`` adds, and show it to consumers when the block ends."""
         with self.commits.commit() as draft:
             log = records.select(*schemas.TOPIC_LOG)
             _close(draft, draft.folder.write_measured(log, F.expr(_END_OFFSET), "topic"))
+            yield draft
 
     def read(self) -> DataFrame:
         """Read all records that are still there."""
         return self._read_commits().select(*schemas.TOPIC_LOG)
 
-    def consumed(self, checkpoint: StreamCheckpoint) -> DataFrame:
-        """Read the records up to which a consumer has committed."""
-        last = _last_consumed_commit(checkpoint) or 0
-        return self._read_commits().where(F.col("commit") <= last).select(*schemas.TOPIC_LOG)
+    def consumed(self, checkpoint: StreamCheckpoint, topic: str) -> DataFrame:
+        """Read a topic's records in the commits that a consumer has read in full."""
+        first = checkpoint.pinned("first_commit") or 1
+        unread = _Backlog(self.commits, checkpoint, [topic], first).unread()
+        done = (F.col("commit") >= first) & ~F.col("commit").isin([number for number, _ in unread])
+        records = self._read_commits().where(done & (F.col("topic") == topic))
+        return records.select(*schemas.TOPIC_LOG)
 
     def stream(
         self, names: Sequence[str], checkpoint: StreamCheckpoint, starting_offsets: str = EARLIEST
-    ) -> DataFrame:
-        starts = _pinned_offsets(checkpoint, starting_offsets)
-        for number in self._unread_commits(checkpoint, starts):
-            self._require_intact(number, names)
-        self.commits.root.make_folder()
-        records = stream_parquet(self.spark, self.commits.root.path, _FOLDER_FIELDS)
-        return records.where(_subscription(names, starts)).select(*schemas.TOPIC_LOG)
+    ) -> Subscription:
+        starts, size = _pinned_offsets(checkpoint, starting_offsets), self.records_per_batch
+        first = checkpoint.pin("first_commit", self._first_needed(starts))
+        backlog = _Backlog(self.commits, checkpoint, names, first)
+        backlog.require_intact()
+        root = self.commits.root
+        root.make_folder()
+        records = stream_parquet(self.spark, root.path, _FOLDER_FIELDS, _bytes_of(size))
+        wanted = records.where(_wanted(names, starts)).select(*schemas.TOPIC_LOG)
+        return Subscription(wanted, checkpoint, size, backlog.require_intact)
 
     def _read_commits(self) -> DataFrame:
         self.commits.root.make_folder()
         return self.commits.root.read_parquet(schemas.ddl(_FOLDER_FIELDS))
 
-    def _unread_commits(self, checkpoint: StreamCheckpoint, starts: Offsets) -> range:
-        """Number the commits that a consumer counts on and has yet to read."""
-        end = self.commits.last_number() + 1
-        if (consumed := _last_consumed_commit(checkpoint)) is not None:
-            return range(consumed + 1, end)
-        first = min(self.commits.numbers(), default=end)
+    def _first_needed(self, starts: Offsets) -> int:
+        """Number the commit at which a new consumer begins, even if it has expired."""
+        first = min(self.commits.numbers(), default=self.commits.last_number() + 1)
         lowest = min((offset for offset in starts.values() if offset >= 0), default=math.inf)
         while first > 1 and self.commits.receipt(first - 1)["end_offset"] > lowest:
             first -= 1
-        return range(first, end)
-
-    def _require_intact(self, number: int, names: Sequence[str]) -> None:
-        folder = self.commits.folder(number)
-        written, present = self.commits.receipt(number)["bytes"], _bytes_per_topic(folder)
-        for name in names:
-            if present.get(name, 0) < written.get(name, 0):
-                raise DataLossError(f"unread {name} records are gone from {folder}")
-
-
-def open_topics(spark: SparkSession, address: str) -> KafkaTopics | TopicExport | TopicFolder:
-    """Open ``kafka://HOST:PORT``, an export whose name ends in ``.parquet``, or a folder."""
+        return first
+
+
+class _Backlog:
+    """What a consumer has yet to read: the files that receipts promise, less those committed."""
+
+    def __init__(
+        self, commits: Commits, checkpoint: StreamCheckpoint, names: Sequence[str], first: int
+    ):
+        self._commits, self._checkpoint, self._names = commits, checkpoint, names
+        self._next_commit, self._next_batch = first, 0
+        self._files: Counter[tuple[int, str]] = Counter()
+
+    def unread(self) -> list[tuple[int, str]]:
+        """List the commits and topics with unread files, looking only at what is new."""
+        numbers = range(self._next_commit, self._commits.last_number() + 1)
+        for number in numbers:
+            written = self._commits.receipt(number)["files"]
+            self._files.update({(number, name): written.get(name, 0) for name in self._names})
+        done = self._checkpoint.last_committed_batch()
+        batches = range(self._next_batch, 0 if done is None else done + 1)
+        for path in self._checkpoint.files_of(batches):
+            number, name = re.findall(r"/commit=(\d+)/topic=([^/]+)/", path)[-1]
+            self._files[int(number), name] -= 1
+        self._next_commit += len(numbers)
+        self._next_batch += len(batches)
+        self._files = +self._files
+        return sorted(self._files)
+
+    def require_intact(self) -> None:
+        for number, name in self.unread():
+            folder, written = self._commits.folder(number), self._commits.receipt(number)
+            for measure, present in _contents(folder).items():
+                if present.get(name, 0) < written[measure][name]:
+                    raise DataLossError(f"unread {name} records are gone from {folder}")
+
+
+def open_topics(
+    spark: SparkSession, address: str, records_per_batch: int | None = None
+) -> KafkaTopics | TopicExport | TopicFolder:
+    """Open ``kafka://HOST:PORT``, an export whose name ends in ``.parquet``, or a folder.
+
+    Consumers apply and commit at most ``records_per_batch`` records at a time.
+    """
     require_text(address=address)
+    if records_per_batch is not None and records_per_batch < 1:
+        raise ValueError("records_per_batch must be at least 1")
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopics(spark, address.removeprefix(_KAFKA_SCHEME))
-    if address.rstrip("/").endswith(".parquet"):
-        return TopicExport(spark, address)
-    return TopicFolder(spark, address)
+        return KafkaTopics(spark, address.removeprefix(_KAFKA_SCHEME), records_per_batch)
+    carrier = TopicExport if address.rstrip("/").endswith(".parquet") else TopicFolder
+    return carrier(spark, address, records_per_batch)
 
 
-def _close(draft: Draft, end_offset: int) -> None:
-    draft.receipt["end_offset"] = max(end_offset, draft.receipt.get("end_offset", 0))
-    draft.receipt["bytes"] = _bytes_per_topic(draft.folder)
+def _bytes_of(records: int | None) -> int | None:
+    return records and records * _STORED_RECORD_BYTES
 
 
-def _bytes_per_topic(commit: Location) -> dict[str, int]:
-    names = (name for name in commit.names() if name.startswith("topic="))
-    return {name.removeprefix("topic="): (commit / name).size() for name in names}
+def _close(draft: Draft, end_offset: int) -> None:
+    draft.receipt["end_offset"] = max(end_offset, draft.receipt.get("end_offset", 0))
+    draft.receipt.update(_contents(draft.folder))
 
 
-def _last_consumed_commit(checkpoint: StreamCheckpoint) -> int | None:
-    paths = checkpoint.last_committed_files()
-    return max((int(re.findall(r"/commit=(\d+)/", path)[-1]) for path in paths), default=None)
+def _contents(commit: Location) -> dict[str, dict[str, int]]:
+    """Count the ``files`` and ``bytes`` that a commit holds of each topic."""
+    contents = {"files": {}, "bytes": {}}
+    for entry in commit.names():
+        if entry.startswith("topic="):
+            folder, topic = commit / entry, entry.removeprefix("topic=")
+            contents["files"][topic] = sum(name.startswith("part-") for name in folder.names())
+            contents["bytes"][topic] = folder.size()
+    return contents
 
 
 def _pinned_offsets(checkpoint: StreamCheckpoint, starting_offsets: str) -> Offsets:
     """Return a consumer's starting offsets: those it first gave, which stay with its checkpoint."""
-    pinned = checkpoint.folder / _STARTING_OFFSETS_FILE
-    if pinned.exists():
-        return _parse_offsets(pinned.read_text())
-    starts = _parse_offsets(starting_offsets)
-    pinned.write_text(starting_offsets)
-    return starts
+    _parse_offsets(starting_offsets)
+    return _parse_offsets(checkpoint.pin("starting_offsets", starting_offsets))
 
 
-def _subscription(names: Sequence[str], starts: Offsets) -> Column:
+def _wanted(names: Sequence[str], starts: Offsets) -> Column:
     """Select some topics' records. A partition without a starting offset is read whole."""
     wanted = F.col("topic").isin(*names)
     if not starts:

@@ -25,10 +25,11 @@ _PREFIX = "commit="
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. Numbers restart with each new checkpoint, hence the stream's id."""
+    """A micro-batch or a part of one. Numbers restart with a new checkpoint, hence the id."""
 
     stream_id: str
     number: int
+    part: int = 0
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class Commits:
         """Tell whether a micro-batch is already committed, as it is when Spark retries one."""
         if batch is None:
             return False
-        return batch.number <= self.receipt()["batches"].get(batch.stream_id, -1)
+        return [batch.number, batch.part] <= self.receipt()["batches"].get(batch.stream_id, [])
 
     @contextmanager
     def commit(self, batch: Batch | None = None) -> Iterator[Draft]:
@@ -84,7 +85,7 @@ class Commits:
         receipt = self.receipt()
         receipt["number"] += 1
         if batch is not None:
-            receipt["batches"][batch.stream_id] = batch.number
+            receipt["batches"][batch.stream_id] = [batch.number, batch.part]
         draft = Draft(receipt["number"], self.root / f"_drafts/{uuid.uuid4().hex}", receipt)
         yield draft
         text = json.dumps(receipt)

@@ -21,7 +21,7 @@ from codeweft.operators.ordering import latest_per_key
 from codeweft.sources.checkpoints import StreamCheckpoint
 from codeweft.sources.topics import TopicSource
 from codeweft.storage.commits import Batch
-from codeweft.storage.scratch import materialize
+from codeweft.storage.scratch import materialize, materialize_measured
 from codeweft.storage.tables import KeyedTable, Table
 from codeweft.streaming import runner
 
@@ -35,9 +35,10 @@ class Monitor(ABC):
         self.checkpoint = StreamCheckpoint(spark, f"{state}/checkpoint")
 
     def start(self, source: TopicSource, every: str | None = None) -> StreamingQuery:
-        records = source.stream(self.topic_names, self.checkpoint)
-        events = sound_events(records, *self.topic_names)
-        return runner.start(events, self.checkpoint, self.apply, every)
+        def apply(records: DataFrame, batch: Batch) -> None:
+            self.apply(sound_events(records, *self.topic_names), batch)
+
+        return runner.consume(source.stream(self.topic_names, self.checkpoint), apply, every)
 
     @abstractmethod
     def apply(self, events: DataFrame, batch: Batch) -> None:
@@ -51,11 +52,19 @@ class Monitor(ABC):
 class LateRevisionMonitor(Monitor):
     """Lists the records that arrive after their file has moved on to a newer revision.
 
-    The source must deliver whole stretches of the log in arrival order.
+    Batches need not come in arrival order. The monitor keeps a narrow history, and judges each
+    file again from the earliest arrival that a batch brings for it.
     """
 
     topic_names = topics.GRAPH_TOPICS
-    _STATE = {"file_id": "STRING", "file_hash": "STRING", **schemas.RECENCY}
+    _EVENT = {
+        "topic": "STRING",
+        "file_id": "STRING",
+        "file_hash": "STRING",
+        **schemas.RECENCY,
+        # Parquet skips the old history by a number, which it cannot do by a timestamp.
+        "logged_micros": "BIGINT",
+    }
     _REJECTED = {
         **schemas.RECORD_POSITION,
         "file_id": "STRING",
@@ -64,39 +73,60 @@ class LateRevisionMonitor(Monitor):
         "state_hash": "STRING",
         "state_ts": "TIMESTAMP",
     }
+    _VERDICT = {**_REJECTED, "accepted": "BOOLEAN", "hearing": "BIGINT"}
 
     def __init__(self, spark: SparkSession, state: str):
         super().__init__(spark, state)
-        self.files = KeyedTable(spark, f"{state}/files", self._STATE, ["file_id"], self._newest)
-        self.rejected = Table(spark, f"{state}/rejected", self._REJECTED)
+        self.states = Table(spark, f"{state}/states", self._EVENT)
+        self.elements = Table(spark, f"{state}/elements", self._EVENT)
+        record = list(schemas.RECORD_POSITION)
+        self.verdicts = KeyedTable(spark, f"{state}/verdicts", self._VERDICT, record, self._last)
 
     @staticmethod
-    def _newest(states: DataFrame) -> DataFrame:
-        return latest_per_key(states, ["file_id"], list(schemas.RECENCY))
+    def _last(verdicts: DataFrame) -> DataFrame:
+        return latest_per_key(verdicts, list(schemas.RECORD_POSITION), ["hearing"])
+
+    @classmethod
+    def _narrowed(cls, events: DataFrame) -> DataFrame:
+        logged = F.coalesce(F.unix_micros("arrival.logged_at"), F.lit(-(2**63)))
+        return events.withColumn("logged_micros", logged).select(*cls._EVENT)
 
     def load(self, files: DataFrame) -> None:
         """Start from the file states of an exported graph."""
-        self.files.upsert(as_earlier_versions(files))
+        states = as_earlier_versions(files).withColumn("topic", F.lit(topics.METADATA))
+        self.states.append(self._narrowed(states))
 
     def apply(self, events: DataFrame, batch: Batch) -> None:
-        events = materialize(events.select("topic", *self._STATE))
-        # Rejects are written first, so a retry never judges a batch against its own states.
-        if not self.rejected.has(batch):
-            mentioned = events.select("file_id").distinct()
-            states = self.files.read().join(mentioned, "file_id", "left_semi")
-            late = judge(events, states).where("NOT accepted").selectExpr(
-                "arrival.*",
-                "file_id",
-                "file_hash",
-                "event_ts",
-                "state.file_hash AS state_hash",
-                "state.event_ts AS state_ts",
-            )
-            self.rejected.append(late, batch)
-        self.files.upsert(events.where(F.col("topic") == topics.METADATA), batch)
+        events, earliest = materialize_measured(self._narrowed(events), F.min("logged_micros"))
+        # Verdicts are written first, so a retry never finds its own events in the history.
+        if not self.verdicts.has(batch):
+            self.verdicts.upsert(self._judged(events, earliest), batch)
+        self.states.append(events.where(F.col("topic") == topics.METADATA), batch)
+        self.elements.append(events.where(F.col("topic") != topics.METADATA), batch)
+
+    def _judged(self, events: DataFrame, earliest: int | None) -> DataFrame:
+        """Give the new rejections, and a fresh verdict for each old record after a new one."""
+        recent = self.elements.read().where(F.col("logged_micros") >= F.lit(earliest))
+        starts = events.groupBy("file_id").agg(F.min("arrival").alias("since"))
+        history = materialize(skewed_join(self.states.read().union(recent), starts, ["file_id"]))
+        settled = history.where(f"(arrival >= since) IS NOT TRUE AND topic = '{topics.METADATA}'")
+        judged = judge(
+            history.where("arrival >= since").unionByName(events, allowMissingColumns=True),
+            latest_per_key(settled, ["file_id"], list(schemas.RECENCY)),
+        )
+        return judged.where("NOT accepted OR since IS NOT NULL").selectExpr(
+            "arrival.*",
+            "file_id",
+            "file_hash",
+            "event_ts",
+            "state.file_hash AS state_hash",
+            "state.event_ts AS state_ts",
+            "accepted",
+            f"{self.verdicts.layers.commits.last_number()}L AS hearing",
+        )
 
     def report(self) -> DataFrame:
-        return self.rejected.read()
+        return self.verdicts.read().where("NOT accepted").select(*self._REJECTED)
 
 
 class EndpointMonitor(Monitor):

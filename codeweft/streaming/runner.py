@@ -1,20 +1,30 @@
 """The one way in which this library starts and awaits streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from codeweft import schemas
+from codeweft.errors import CodeweftError
+from codeweft.operators.ordering import with_position
 from codeweft.sources.checkpoints import StreamCheckpoint
+from codeweft.sources.topics import Subscription
 from codeweft.storage.commits import Batch
-from codeweft.storage.scratch import scratch_scope
+from codeweft.storage.scratch import materialize, scratch_scope
+
+type Sink = Callable[[DataFrame, Batch], None]
+
+# Spark reports a sink's error only as text, so the library's own are kept here by stream id.
+_errors: dict[str, CodeweftError] = {}
 
 
 def start(
-    stream: DataFrame,
-    checkpoint: StreamCheckpoint,
-    apply: Callable[[DataFrame, Batch], None],
-    every: str | None = None,
+    stream: DataFrame, checkpoint: StreamCheckpoint, apply: Sink, every: str | None = None
 ) -> StreamingQuery:
     """Hand each micro-batch to ``apply``, along with a mark by which sinks know a retry.
 
@@ -24,22 +34,74 @@ def start(
     spark = stream.sparkSession
 
     def handle(rows: DataFrame, number: int) -> None:
-        with scratch_scope(spark):
-            apply(rows, Batch(checkpoint.stream_id(), number))
+        stream_id = checkpoint.stream_id()
+        try:
+            with scratch_scope(spark):
+                apply(rows, Batch(stream_id, number))
+        except CodeweftError as error:
+            _errors[stream_id] = error
+            raise
 
     writer = stream.writeStream.foreachBatch(handle)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return writer.trigger(**trigger).start(checkpointLocation=checkpoint.folder.path)
 
 
+def consume(subscription: Subscription, apply: Sink, every: str | None = None) -> StreamingQuery:
+    """Like ``start``, but keep to the batch size, and apply nothing while records are lost."""
+
+    def apply_in_parts(records: DataFrame, batch: Batch) -> None:
+        subscription.require_no_loss()
+        for part, rows in enumerate(_parts(records, batch, subscription)):
+            with scratch_scope(records.sparkSession):
+                apply(rows, replace(batch, part=part))
+
+    return start(subscription.records, subscription.checkpoint, apply_in_parts, every)
+
+
+def _parts(records: DataFrame, batch: Batch, subscription: Subscription) -> Iterator[DataFrame]:
+    """Cut a micro-batch by arrival if it is too large, as a single file can be.
+
+    Sinks commit each part, so a retry has to cut alike even if the batch size has changed.
+    """
+    checkpoint, setting = subscription.checkpoint, f"part_sizes/{batch.number}"
+    size = checkpoint.pinned(setting) or subscription.records_per_batch
+    if size is None or (count := records.count()) <= size:
+        yield records
+        return
+    checkpoint.pin(setting, size)
+    numbered = materialize(with_position(records, [], list(schemas.ARRIVAL), "position"))
+    for done in range(0, count, size):
+        yield numbered.where(F.col("position").between(done + 1, done + size)).drop("position")
+
+
+def settle(query: StreamingQuery) -> None:
+    """Wait until a running stream has taken in all that is there now, or raise its error."""
+    with _own_errors(query):
+        # The first wait can end on a listing that was made before the latest records came.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait for streams to end. If one fails, stop the others and raise its error."""
     try:
-        while any(query.isActive for query in queries):
+        with _own_errors(*queries):
+            while any(query.isActive for query in queries):
+                for query in queries:
+                    query.awaitTermination(1)
             for query in queries:
-                query.awaitTermination(1)
-        for query in queries:
-            query.awaitTermination()
+                query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _own_errors(*queries: StreamingQuery) -> Iterator[None]:
+    try:
+        yield
+    except StreamingQueryException:
+        if own := [_errors.pop(query.id) for query in queries if query.id in _errors]:
+            raise own[0] from None
+        raise

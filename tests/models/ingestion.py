@@ -190,6 +190,17 @@ def stream_metadata_restart(t):
         before = after
 
 
+def stream_lost_records(t):
+    records = [event for event in t.events if event.topic == METADATA]
+    start, span = records[0].logged_at, records[-1].logged_at - records[0].logged_at
+    first, two = ([e for e in records if 3 * (e.logged_at - start) <= n * span] for n in (1, 2))
+    for number, phase in enumerate(("healthy", "lost", "restarted", "restored"), 1):
+        failed = phase in ("lost", "restarted") and len(two) > len(first)
+        consumed = first if failed or phase == "healthy" else records
+        nodes = {e.file_id: e.total_nodes for e in consumed if e.is_complete}
+        yield number, phase, failed, len(consumed), len(nodes), sum(nodes.values())
+
+
 def stream_graph_ingest(t):
     files = t.graph_files + t.sound(METADATA)
     parses = group([Row(f, at=_time(f)) for f in files if f.parse_status == "success"], "file_id")

@@ -6,6 +6,7 @@ import pytest
 
 from codeweft import schemas
 from codeweft.cli import main
+from codeweft.jobs.indexing import Index
 from codeweft.storage.document_store import DocumentStore
 from codeweft.storage.graph_store import GraphStore
 from tests import samples
@@ -55,6 +56,19 @@ def test_publisher_and_consumers_also_run_as_separate_commands(spark, checkout,
     assert '{"logOffset":0}' in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "options, nodes", [([], 1), (["--as-of", "2026-01-01T00:00:00Z", "--batch-size", 4], 5)]
+)
+def test_reindex_applies_the_edits_made_since_the_index_is_dated(
+    spark, checkout, tmp_path, options, nodes
+):
+    edit = (1, "shop", "app/__init__.py", samples.START, b"")
+    edits = write_table(tmp_path / "edits.parquet", [edit], schemas.FILE_EDITS)
+    assert run("index", checkout, "--index", tmp_path / "index", *options) == 0
+    assert run("reindex", "--edits", edits, "--index", tmp_path / "index") == 0
+    assert Index(spark, str(tmp_path / "index")).graph.read().nodes.count() == nodes
+
+
 def test_a_real_replay_passes_all_its_checks(checkout, tmp_path):
     edit = (1, "shop", "app/__init__.py", samples.START, b"price = 2\nprint(price)\n")
     edits, index = (
