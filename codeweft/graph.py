@@ -4,8 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from codeweft.schemas import PROVENANCE
-
 
 @dataclass(frozen=True)
 class Graph:
@@ -24,11 +22,12 @@ class Graph:
         return self.nodes.where("is_external IS NOT TRUE")
 
     def elements(self) -> DataFrame:
-        """List nodes and edges as one table, each with its type and where it comes from."""
-        nodes = self.nodes.selectExpr(
-            "'node' AS kind", "node_id AS element_id", "node_type AS element_type", *PROVENANCE
+        """List nodes and edges as one table, by ``kind`` and ``element_id``, with all columns."""
+        nodes, edges = (
+            rows.selectExpr(f"'{kind}' AS kind", "*").withColumnRenamed(f"{kind}_id", "element_id")
+            for kind, rows in (("node", self.nodes), ("edge", self.edges))
         )
-        return nodes.union(self.edges.selectExpr("'edge'", "edge_id", "edge_type", *PROVENANCE))
+        return nodes.unionByName(edges, allowMissingColumns=True)
 
     def inventory(self) -> DataFrame:
         """List every element by ``kind`` and id, with the revision that it comes from.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codeweft import schemas
+from codeweft.functions.graph import flat_edge_totals
 from codeweft.jobs import auditing
 from codeweft.operators import checkpoints, snapshot_checks, snapshots, store_audit
 from codeweft.sources.tables import read_graph, read_table
@@ -71,21 +71,18 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_file_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the stored nodes and edges that the audit targets select, by file id or by path."""
+    """Fetch each audit target's stored nodes and edges, with their ends and properties."""
     graph = read_graph(spark, data_dir)
-    targets = snapshots.resolve_targets(read_table(spark, data_dir, "audit_targets"), graph.files)
-    elements = graph.elements()
-    found = snapshots.look_up(elements, targets)
-    return found.select("selector", "audits", *elements.columns).distinct()
+    targets = read_table(spark, data_dir, "audit_targets")
+    return snapshots.resolve_targets(targets, graph.files).per_target(graph.elements())
 
 
 def lookup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the documents that the audit targets select, even those stored under a foreign id."""
+    """Fetch each audit target's documents, even those stored under a foreign id."""
     files = read_table(spark, data_dir, "graph_files")
-    targets = snapshots.resolve_targets(read_table(spark, data_dir, "audit_targets"), files)
-    found = snapshots.look_up(read_table(spark, data_dir, "metadata_docs"), targets)
-    shown = ["document_id", *schemas.PROVENANCE, "parse_status", "total_nodes"]
-    return found.select("selector", "audits", *shown)
+    selection = snapshots.resolve_targets(read_table(spark, data_dir, "audit_targets"), files)
+    found = selection.per_target(read_table(spark, data_dir, "metadata_docs"))
+    return found.withColumns(flat_edge_totals()).drop("total_edges")
 
 
 def capture_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

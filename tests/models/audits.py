@@ -251,25 +251,24 @@ def _resolved_id(t, target):
 
 
 def _look_up(t, rows, columns):
-    def selector(target):
-        if (file := _resolved_id(t, target)) is not None:
-            return f"id:{file}"
-        repo = target.repo_id
-        return ("path:" if repo is None else f"repo:{len(repo)}:{repo}:") + target.file_path
-
-    for name, (target, *others) in group(t.audit_targets, selector).items():
+    for target in t.audit_targets:
         for row in _matching(rows, target, _resolved_id(t, target)):
-            yield name, 1 + len(others), *row.pick(columns)
+            yield target.audit_id, *row.pick(columns)
 
 
 def lookup_file_graphs(t):
     for kind, rows in (("node", t.nodes), ("edge", t.edges)):
-        columns = f"kind {kind}_id {kind}_type {terms.PROVENANCE}"
+        columns = f"""kind {kind}_id {terms.PROVENANCE} is_placeholder is_external ast_label
+            node_type {terms.SPAN} node_name code_snippet scope_name edge_type source_id target_id
+            child_type sequence_no exception_type variable_name callee_name call_site_id
+            call_site_line"""
         yield from _look_up(t, [Row(row, kind=kind) for row in rows.values()], columns)
 
 
 def lookup_documents(t):
-    return _look_up(t, t.metadata_docs, f"document_id {terms.PROVENANCE} parse_status total_nodes")
+    columns = f"""document_id {terms.ENVELOPE} file_size_bytes total_nodes parser_version
+        parse_duration_ms ast cfg dfg call"""
+    return _look_up(t, [Row(d | (d.total_edges or {})) for d in t.metadata_docs], columns)
 
 
 def capture_snapshots(t):
