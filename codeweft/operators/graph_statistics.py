@@ -7,6 +7,7 @@ from codeweft import schemas
 from codeweft.functions.graph import edge_family, is_function
 from codeweft.graph import Graph
 from codeweft.operators.ordering import first_per_key, total, with_preceding
+from codeweft.storage.scratch import materialize
 
 
 def node_type_histogram(nodes: DataFrame, top: int = 15) -> DataFrame:
@@ -63,16 +64,18 @@ def edge_family_samples(graph: Graph) -> DataFrame:
         "repo_id IS NOT NULL AND family IN ('cfg', 'dfg', 'call')"
     )
     order = [F.asc_nulls_last("file_path"), "edge_id"]
-    samples = first_per_key(candidates.select(*shown), ["repo_id", "family"], order, 1, "rank")
+    firsts = first_per_key(candidates.select(*shown), ["repo_id", "family"], order, 1, "rank")
+    samples = materialize(firsts)
     lines = graph.nodes.where("code_snippet IS NOT NULL").selectExpr(
         "node_id AS source_id", "code_snippet AS source_snippet"
     )
-    return samples.join(lines.distinct(), "source_id", "left").select(*shown, "source_snippet")
+    found = lines.join(samples, "source_id", "left_semi")
+    return samples.join(found.distinct(), "source_id", "left").select(*shown, "source_snippet")
 
 
 def external_symbol_usage(edges: DataFrame) -> DataFrame:
     """Count who calls each external symbol, and rank the symbols by their call sites."""
-    usage = (
+    usage = materialize(
         edges.where("edge_type = 'CALL_EXTERNAL'")
         .select("edge_id", "target_id", "source_id", "file_id", "repo_id")
         .distinct()
