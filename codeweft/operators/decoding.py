@@ -2,11 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeweft import schemas, topics
-from codeweft.functions.strict_json import with_json
+from codeweft.functions.strict_json import (
+    mark_scalars,
+    to_json_with_nulls,
+    unmark_scalars,
+    with_json,
+)
 from codeweft.functions.times import parse_time
 
 _ANY_PROPERTIES = {
@@ -32,6 +37,8 @@ _TABLE_COLUMNS = {
     topics.ERRORS: {},
 }
 _ELEMENT_IDS = {topics.NODES: ["node_id"], topics.EDGES: ["edge_id", "source_id", "target_id"]}
+# A number that reading and writing it again could spell differently, such as 1.50, 1e3 or -0.
+_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
 
 
 def _typed(records: DataFrame, payload: schemas.Fields, columns: Mapping[str, str]) -> DataFrame:
@@ -103,6 +110,36 @@ def complete_metadata(records: DataFrame, topic: str = topics.METADATA) -> DataF
     )
 
 
+def sent_properties() -> Column:
+    """Write a sound event's schema version and all its properties, as sent, as one JSON object.
+
+    The version comes first, so that a property of that name overrides it. Only a record with an
+    unusual version or number takes the slower way that preserves digits.
+    """
+    is_element = F.col("topic").isin(*topics.ELEMENT_TOPICS)
+
+    def combined(text: Column) -> Column:
+        def join(parts: Column) -> Column:
+            version = to_json_with_nulls(F.struct(parts["schema_version"].alias("schema_version")))
+            opening = F.left(version, F.length(version) - 1)
+            both = F.concat(opening, F.lit(","), F.substr(parts["properties"], F.lit(2)))
+            return F.when(is_element & (parts["properties"] != "{}"), both).otherwise(version)
+
+        parsed = F.from_json(text, "schema_version STRING, properties STRING")
+        return F.transform(F.array(parsed), join)[0]
+
+    value = F.col("record_value")
+    is_usual = F.col("schema_version") == schemas.EVENT_SCHEMA_VERSION
+    return F.when(is_usual & ~value.rlike(_RESPELLED_NUMBER), combined(value)).otherwise(
+        unmark_scalars(combined(mark_scalars(value)))
+    )
+
+
+def stored_properties(fields: schemas.Fields) -> Column:
+    """Write a stored row's non-null properties as ``sent_properties`` would, under event names."""
+    return F.to_json(F.struct(*(F.col(schemas.property_column(n)).alias(n) for n in fields)))
+
+
 def as_earlier_versions(stored: DataFrame) -> DataFrame:
     """Rank stored rows against events: by their own time, and as having arrived before all."""
     return stored.withColumns(

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +19,15 @@ _SMALL_ADDITIONS_SHARE = 0.1
 
 @dataclass(frozen=True)
 class CompactionPolicy:
-    """When to fold the added commits into a new full copy.
+    """When to merge the added commits into a new full copy, and when to gather the small ones.
 
     Waiting for a share of the full copy's size means that each ingested byte is rewritten
-    only a constant number of times. The count keeps a trickle of tiny commits in check.
+    only a constant number of times. A trickle of tiny commits is instead gathered into one
+    addition whenever there are ``max_additions``, which leaves the full copy alone.
     """
 
     size_share: float = 0.5
-    max_additions: int = 500
+    max_additions: int = 100
 
 
 @dataclass
@@ -44,14 +45,18 @@ class Stack:
     full_copy: list[Location]
     additions: list[Location]
     full_bytes: int = 0
-    added_bytes: int = 0
+    # The bytes of each addition, by the number of its commit.
+    sizes: Mapping[int, int] = field(default_factory=dict)
+
+    @property
+    def added_bytes(self) -> int:
+        return sum(self.sizes.values())
 
     def is_empty(self) -> bool:
         return not self.full_copy and not self.additions
 
     def needs_compaction(self, policy: CompactionPolicy) -> bool:
-        too_many = len(self.additions) >= policy.max_additions
-        return too_many or self.added_bytes > policy.size_share * self.full_bytes
+        return self.added_bytes > policy.size_share * self.full_bytes
 
     def merged(
         self,
@@ -79,31 +84,52 @@ class Layers:
         self.commits = Commits(spark, path)
 
     @contextmanager
-    def add(self, batch: Batch | None = None, is_full_copy: bool = False) -> Iterator[Layer]:
-        """Commit the layer that the block writes."""
+    def add(
+        self, batch: Batch | None = None, is_full_copy: bool = False, replacing: Sequence[int] = ()
+    ) -> Iterator[Layer]:
+        """Commit the layer that the block writes, which may stand in for some additions."""
         with self.commits.commit(batch) as draft:
             layer = Layer(draft.folder, is_full_copy)
             yield layer
             receipt, size = draft.receipt, draft.folder.size()
             if layer.is_full_copy:
-                receipt.update(full_copy=draft.number, full_bytes=size, added_bytes=0)
+                receipt.update(full_copy=draft.number, full_bytes=size, additions=[])
             else:
-                receipt.update(added_bytes=receipt.get("added_bytes", 0) + size)
+                kept = [old for old in receipt.get("additions", []) if old[0] not in replacing]
+                receipt.update(additions=[*kept, [draft.number, size]])
 
     def current(self) -> Stack:
         receipt = self.commits.receipt()
-        first = receipt.get("full_copy", 0)
+        first, sizes = receipt.get("full_copy"), dict(receipt.get("additions", []))
         return Stack(
             full_copy=[self.commits.folder(first)] if first else [],
-            additions=[self.commits.folder(n + 1) for n in range(first, receipt["number"])],
+            additions=[self.commits.folder(number) for number in sizes],
             full_bytes=receipt.get("full_bytes", 0),
-            added_bytes=receipt.get("added_bytes", 0),
+            sizes=sizes,
         )
 
+    def tidy(
+        self,
+        policy: CompactionPolicy,
+        compact: Callable[[], None],
+        gather: Callable[[list[Location], Location], None],
+    ) -> None:
+        """Apply a policy. ``gather`` writes the rows of several additions into one folder."""
+        stack = self.current()
+        if stack.needs_compaction(policy):
+            compact()
+        elif len(stack.sizes) >= policy.max_additions:
+            # Large additions stay, so that they are not copied again and again.
+            limit = 2 * stack.added_bytes / len(stack.sizes)
+            small = [number for number, size in stack.sizes.items() if size <= limit]
+            with self.add(replacing=small) as layer:
+                gather([self.commits.folder(number) for number in small], layer.folder)
+
     def superseded(self) -> list[Location]:
         """List the commits that new readers no longer need, for a retention job to expire."""
-        first = self.commits.receipt().get("full_copy", 0)
-        return [self.commits.folder(number) for number in self.commits.numbers() if number < first]
+        numbers, receipt = self.commits.numbers(), self.commits.receipt()
+        needed = {receipt.get("full_copy"), *dict(receipt.get("additions", []))}
+        return [self.commits.folder(number) for number in numbers if number not in needed]
 
 
 def read_folders(
@@ -180,8 +206,7 @@ class Table:
             return
         with self.layers.add(batch, is_full_copy=self.layers.current().is_empty()) as layer:
             layer.folder.write_parquet(rows.select(*self.fields))
-        if self.layers.current().needs_compaction(self.policy):
-            self.compact()
+        self.layers.tidy(self.policy, self.compact, self._gather)
 
     def read(self) -> DataFrame:
         """Return the rows as of the last commit; later commits do not affect the result."""
@@ -193,6 +218,9 @@ class Table:
         with self.layers.add(is_full_copy=True) as layer:
             layer.folder.write_parquet(rows)
 
+    def _gather(self, additions: list[Location], target: Location) -> None:
+        target.write_parquet(read_folders(self.spark, additions, self.fields))
+
 
 class KeyedTable(Table):
     """A table with one row per key, whose upserts cost the size of the batch, not of the table.

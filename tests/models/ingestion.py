@@ -1,5 +1,7 @@
 """Models of the merges and streams: each applies the records one at a time."""
 
+import json
+
 from tests.models.terms import (
     EDGE_TOTALS,
     EDGES,
@@ -19,6 +21,15 @@ from tests.models.terms import (
 )
 
 DOCUMENT = f"{ENVELOPE} file_size_bytes total_nodes {EDGE_TOTALS} parser_version parse_duration_ms"
+STORED_PROPERTIES = {
+    "file": "",
+    "node": f"type {SPAN} name code_snippet scope",
+    "edge": """child_type sequence exception_type variable_name callee_name call_site_id
+        call_site_line is_external""",
+}
+STORED_COLUMNS = {
+    "type": "node_type", "name": "node_name", "scope": "scope_name", "sequence": "sequence_no"
+}
 
 
 def _time(row):
@@ -201,9 +212,12 @@ def stream_lost_records(t):
         yield number, phase, failed, len(consumed), len(nodes), sum(nodes.values())
 
 
-def stream_graph_ingest(t):
+def _remaining_versions(t):
+    """List per kind, oldest first, the versions that no parse discards."""
     files = t.graph_files + t.sound(METADATA)
-    parses = group([Row(f, at=_time(f)) for f in files if f.parse_status == "success"], "file_id")
+    good = [f for f in files if f.parse_status == "success" and f.file_hash is not None]
+    last_per_instant = {(f.file_id, _time(f)): Row(f, at=_time(f)) for f in good}
+    parses = group(last_per_instant.values(), "file_id")
 
     def remains(version):
         at = _time(version)
@@ -217,9 +231,50 @@ def stream_graph_ingest(t):
         "node": filter(remains, stored + t.sound(NODES)),
         "edge": filter(remains, t.graph_edges + t.sound(EDGES)),
     }
+    return {kind: sorted(rows, key=_time) for kind, rows in versions.items()}
+
+
+class _Digits(str):
+    """A JSON number as it was spelled."""
+
+
+def _compact(value):
+    if isinstance(value, list):
+        return f"[{','.join(map(_compact, value))}]"
+    if isinstance(value, tuple):
+        return f"{{{','.join(':'.join(map(_compact, member)) for member in value)}}}"
+    return str(value) if isinstance(value, _Digits) else json.dumps(value, ensure_ascii=False)
+
+
+def _named_by(kind, version):
+    if version.record_value is None:
+        names = STORED_PROPERTIES[kind].split()
+        values = {name: version[STORED_COLUMNS.get(name, name)] for name in names}
+        return {name: value for name, value in values.items() if value is not None}
+    as_spelled = {"parse_int": _Digits, "parse_float": _Digits, "object_pairs_hook": tuple}
+    sent = dict(json.loads(version.record_value, **as_spelled))
+    properties = {} if kind == "file" else dict(sent["properties"])
+    return {"schema_version": sent.get("schema_version")} | properties
+
+
+def stream_open_properties(t):
+    types = {str: "string", bool: "boolean", list: "array", tuple: "object"}
+    for kind, versions in _remaining_versions(t).items():
+        latest = {
+            (version[f"{kind}_id"], name): value
+            for version in versions
+            for name, value in _named_by(kind, version).items()
+        }
+        for key, value in latest.items():
+            if value is not None:
+                shown = value if type(value) is str else _compact(value)
+                yield kind, *key, types.get(type(value), "number"), shown
+
+
+def stream_graph_ingest(t):
     winners = {
-        kind: {v[f"{kind}_id"]: v for v in sorted(rows, key=_time)}
-        for kind, rows in versions.items()
+        kind: {version[f"{kind}_id"]: version for version in versions}
+        for kind, versions in _remaining_versions(t).items()
     }
     for kind, rows in winners.items():
         yield from (

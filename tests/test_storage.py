@@ -1,5 +1,6 @@
 """Commits, keyed tables and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -41,7 +42,7 @@ def test_of_two_simultaneous_writers_the_second_fails(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "policy", [NEVER, CompactionPolicy(max_additions=1)], ids=["on read", "compacted"]
+    "policy", [NEVER, CompactionPolicy(size_share=0)], ids=["on read", "compacted"]
 )
 def test_a_retried_batch_counts_once_but_another_streams_does_count(spark, tmp_path, policy):
     for batch in (Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("b", 0)):
@@ -62,6 +63,18 @@ def test_a_small_upsert_neither_rewrites_nor_shuffles_a_large_table(spark, tmp_p
     assert physical_plan(changed).count("Exchange hashpartitioning") == 1
 
 
+def test_a_trickle_of_commits_is_gathered_and_never_rewrites_the_full_copy(spark, tmp_path):
+    table = sums(spark, tmp_path, CompactionPolicy(max_additions=3))
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "0L AS amount"))
+    for _ in range(7):
+        table.upsert(frame(spark, [(7, 1)], FIELDS))
+    stack = table.layers.current()
+    assert stack.full_copy[0].path.endswith("commit=000001") and len(stack.additions) < 3
+    for commit in table.layers.superseded():
+        shutil.rmtree(commit.path)
+    assert_same_rows(table.read().where("amount > 0"), [(7, 7)])
+
+
 def test_a_plain_table_starts_empty_and_takes_a_batch_once(spark, tmp_path):
     table = Table(spark, str(tmp_path / "new"), FIELDS)
     assert table.read().isEmpty()
