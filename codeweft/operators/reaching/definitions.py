@@ -2,6 +2,7 @@
 
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -14,22 +15,23 @@ from codeweft.operators.syntax import REVISION_KEY, flatten
 from codeweft.session import task_count
 from codeweft.storage.scratch import materialize
 
-# Stands for whatever value a variable has when its module, class or function is entered.
+# Stands for whatever value a variable has when its scope is entered.
 _ON_ENTRY = -1
 _REACHES = pa.schema({"definition": pa.int64(), "read": pa.int64()})
 _VARIABLE = [*REVISION_KEY, "home", "name"]
 _SYNTAX_COLUMNS = (
     "parent_path", "parent_type", "depth", "enclosures", "field_name", "list_index",
-    "node_name", "name_context", "declared_names", "line_number", "end_lineno", "end_col_offset",
+    "node_name", "name_context", "declared_names", "line_number",
 )
+_parts_of = itemgetter("id", "action", "variable", "fallback")
 
 
 def reaching_definitions(sources: DataFrame) -> DataFrame:
     """List the pairs of a definition and a read that some execution can connect.
 
-    Within one module, class or function body a definition reaches as far as control flows
-    without meeting another. Between bodies the order of calls is unknown, so definitions made
-    elsewhere may reach too; such pairs are marked ``across_bodies``. Parameters, imports,
+    Within one module or function, its classes included, a definition reaches as far as control
+    flows without meeting another. Between such bodies the order of calls is unknown, so definitions
+    made elsewhere may reach too; those pairs are marked ``across_bodies``. Parameters, imports,
     definitions, handlers and patterns all define; star imports and type parameters do not.
     ``sources`` comes from ``as_sources``.
     """
@@ -38,11 +40,11 @@ def reaching_definitions(sources: DataFrame) -> DataFrame:
     reached = materialize(_reached(mentions, flow.moves(syntax)))
 
     node = "struct(structural_path, node_type, line_number)"
-    definitions = mentions.where("action IN ('bind', 'maybe_bind')").selectExpr(
+    definitions = mentions.where("action = 'bind'").selectExpr(
         *_VARIABLE, "id AS definition", "unit AS defining_unit", f"{node} AS source"
     )
     reads = mentions.where("action = 'read'").selectExpr(
-        *_VARIABLE, "id AS read", "unit", "home_kind", f"{node} AS target"
+        *_VARIABLE, "id AS read", "unit", "home_kind", "is_deferred", f"{node} AS target"
     )
     pair = [*REVISION_KEY, "name", "home_kind", "source", "target"]
     pairs = (
@@ -70,16 +72,38 @@ def reaching_definitions(sources: DataFrame) -> DataFrame:
 
 def _reached(mentions: DataFrame, moves: DataFrame) -> DataFrame:
     """Pair the ``id`` of each ``read`` with that of every ``definition`` that flows to it."""
-    steps = mentions.where("home_kind != 'comprehension'").selectExpr(
+    # Besides its own action, a binding may imply others. A suffix puts those after its moment.
+    implied = """stack(5,
+        action, point, moment,
+        'repeat', point, concat(repeats_from, '1'),
+        'doubt', point, concat(sure_until, '2'),
+        'reset', concat(home, '#entry'), IF(home_kind = 'class', '', NULL),
+        'delete', structural_path || '.finalbody[0]', IF(node_type = 'ExceptHandler', '', NULL)
+    ) AS (step, step_point, step_moment)"""
+    steps = (
+        mentions.where("home_kind != 'comprehension'")
+        .selectExpr("*", implied)
+        .where("step_moment IS NOT NULL")
+        .selectExpr(
+            *REVISION_KEY,
+            "id",
+            "step AS action",
+            "step_moment AS moment",
+            "xxhash64(step_point) AS point",
+            "xxhash64(concat(unit, '#entry')) AS entry",
+            "xxhash64(home, name) AS variable",
+            # A class body falls back on the module for a name that it has not bound yet.
+            "xxhash64(IF(home_kind = 'class', 'root', home), name) AS fallback",
+        )
+    )
+    moves = moves.selectExpr(
         *REVISION_KEY,
-        "id",
-        "action",
-        "moment",
-        "xxhash64(point) AS point",
-        "xxhash64(concat(unit, '#entry')) AS entry",
-        "xxhash64(home, name) AS variable",
+        "xxhash64(src) AS src",
+        "xxhash64(dst) AS dst",
+        "regexp_count(dst, 'finalbody') AS clean_ups",
+        "defers",
+        "resumes",
     )
-    moves = moves.selectExpr(*REVISION_KEY, "xxhash64(src) AS src", "xxhash64(dst) AS dst")
 
     def by_file(rows: DataFrame) -> GroupedData:
         return rows.repartition(task_count(rows.sparkSession), *REVISION_KEY).groupBy(*REVISION_KEY)
@@ -90,19 +114,17 @@ def _reached(mentions: DataFrame, moves: DataFrame) -> DataFrame:
 def _out_of_flow(definitions: DataFrame, reads: DataFrame, reached: DataFrame) -> DataFrame:
     """Pair reads with the definitions that no control flow leads from.
 
-    A read that can see an outer variable's value on entry sees every definition of it, as does
-    the read of a comprehension's variable. Any other read sees only those that other bodies
-    make through ``global`` or ``nonlocal``, since a call may have run them.
+    A read that can see an outer variable's value on entry sees every definition of it, as do a
+    deferred read and that of a comprehension's variable. Any other read sees only those that other
+    bodies make through ``global`` or ``nonlocal``, since a call may have run them.
     """
     entering = reached.where(F.col("definition") == _ON_ENTRY)
-    # A class body falls back on the module for a name that it has not bound yet.
-    homes = "IF(on_entry AND home_kind = 'class', array(home, 'root'), array(home))"
     reads = (
         reads.join(entering.selectExpr("read", "true AS on_entry"), "read", "left")
-        .withColumn("home", F.expr(f"explode({homes})"))
+        .withColumn("home", F.expr("IF(on_entry AND home_kind = 'class', 'root', home)"))
         .withColumn("home_kind", F.expr("IF(home = 'root', 'module', home_kind)"))
     )
-    sees_all = "home_kind = 'comprehension' OR (on_entry AND home != unit)"
+    sees_all = "home_kind = 'comprehension' OR is_deferred OR (on_entry AND home != unit)"
     # Going through the bodies that define a variable avoids pairing its purely local mentions.
     bodies = definitions.select(*_VARIABLE, "defining_unit").distinct()
     seen = reads.join(bodies, _VARIABLE).where(f"{sees_all} OR defining_unit NOT IN (unit, home)")
@@ -112,8 +134,8 @@ def _out_of_flow(definitions: DataFrame, reads: DataFrame, reached: DataFrame) -
 def _solve(steps: pa.Table, moves: pa.Table) -> pa.Table:
     """Carry each body's definitions along one file's moves until nothing changes."""
     following, bodies = defaultdict(list), defaultdict(list)
-    for src, dst in zip(moves["src"].to_numpy().tolist(), moves["dst"].to_numpy().tolist()):
-        following[src].append(dst)
+    for src, *move in zip(*moves.drop_columns(list(REVISION_KEY)).to_pydict().values()):
+        following[src].append(move)
     for step in steps.drop_columns(list(REVISION_KEY)).sort_by("moment").to_pylist():
         bodies[step["entry"]].append(step)
     pairs = [pair for entry, own in bodies.items() for pair in _solve_body(entry, own, following)]
@@ -122,28 +144,33 @@ def _solve(steps: pa.Table, moves: pa.Table) -> pa.Table:
 
 def _solve_body(entry: int, steps: list[dict], following: dict[int, list]) -> Iterator[tuple]:
     """Solve one body, with sets of definitions held as the bits of an integer."""
-    variables = {step["variable"] for step in steps}
-    of_variable = {variable: 1 << bit for bit, variable in enumerate(variables)}
-    ids, at_point = [_ON_ENTRY] * len(variables), defaultdict(list)
+    variables = {step[role] for step in steps for role in ("variable", "fallback")}
+    on_entry = {variable: 1 << bit for bit, variable in enumerate(variables)}
+    of_variable, ids, at_point = dict(on_entry), [_ON_ENTRY] * len(variables), defaultdict(list)
     for step in steps:
-        made = 0
-        if step["action"] in ("bind", "maybe_bind"):
+        made = on_entry[step["variable"]] if step["action"] == "reset" else 0
+        if step["action"] in ("bind", "repeat"):
             made = 1 << len(ids)
             ids.append(step["id"])
         of_variable[step["variable"]] |= made
-        at_point[step["point"]].append((step["id"], step["action"], step["variable"], made))
+        at_point[step["point"]].append((*_parts_of(step), made))
 
-    arriving, seen, queue = {entry: (1 << len(variables)) - 1}, {}, deque([entry])
+    start = (entry, ())
+    arriving, seen, queue = {start: (1 << len(variables)) - 1}, defaultdict(int), deque([start])
     while queue:
-        point = queue.popleft()
-        live = arriving[point]
-        for mention, action, variable, made in at_point[point]:
+        point, deferred = place = queue.popleft()
+        live, replaced = arriving[place], {}
+        for mention, action, variable, fallback, made in at_point[point]:
             if action == "read":
-                seen[mention] = live & of_variable[variable]
-            elif action != "maybe_bind":
+                outer = of_variable[fallback] if live & on_entry[variable] else 0
+                seen[mention] |= live & (of_variable[variable] | outer)
+            elif action == "doubt":
+                live |= replaced[mention]
+            elif action != "repeat":
+                replaced[mention] = live & of_variable[variable]
                 live &= ~of_variable[variable]
             live |= made
-        for target in following[point]:
+        for target in _onward(following[point], deferred):
             if target not in arriving or live & ~arriving[target]:
                 arriving[target] = arriving.get(target, 0) | live
                 queue.append(target)
@@ -152,3 +179,11 @@ def _solve_body(entry: int, steps: list[dict], following: dict[int, list]) -> It
         while bits:
             yield ids[(bits & -bits).bit_length() - 1], read
             bits &= bits - 1
+
+
+def _onward(moves: list, deferred: tuple) -> Iterator[tuple]:
+    """Take the open moves. ``deferred`` has the depth and way on of each ``finally`` entered."""
+    for target, depth, defers, resumes in moves:
+        if resumes is None or deferred[-1][1] == resumes:
+            outer = tuple(one for one in deferred if one[0] <= depth - bool(defers))
+            yield target, (*outer, (depth, defers)) if defers else outer

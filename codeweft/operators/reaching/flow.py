@@ -2,14 +2,18 @@
 
 A point is text. A statement's path is the point just before it, and the path one past a block's
 last statement is the block's end, so an empty block starts where it ends. Further points hang on
-a statement as ``PATH#role``: ``#at`` is where its own expressions run, ``#entry`` where its body
-starts if it is a module, class or function, and ``#bind`` where a loop assigns its target.
+a statement as ``PATH#role``: ``#at`` is where its own expressions run, ``#bind`` where it assigns
+its targets, and ``#entry`` where its body starts if it is a module, class or function.
 
-Every branch is assumed possible, and every statement inside a ``try`` able to raise before it
-takes effect. Context managers are assumed not to swallow exceptions.
+A move into a ``finally`` block says what it ``defers``, and the moves out of it what they
+``resume``, so that the ways through it stay apart. A handler has an empty such block, at which its
+name is deleted.
+
+Every branch whose condition is no constant is assumed possible, every statement that evaluates
+something able to raise, and every context manager able to swallow an exception.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.operators.syntax import REVISION_KEY
@@ -17,39 +21,58 @@ from codeweft.operators.syntax import REVISION_KEY
 BLOCKS = ("body", "orelse", "handlers", "finalbody", "cases")
 
 # The moves within each kind of statement, written "from>to". "next" is the point after it.
-_OWN_BODY = "at>next entry>body"
+_BRANCH_ENDS = "body_end>next orelse_end>next"
 _LOOP = "body_end>again orelse_end>next done>next"
-_FOR = f"at>again again>bind bind>body again>orelse {_LOOP}"
-_WITH = "at>body body_end>next"
-_TRY = (
-    "at>body body_end>orelse raised>handlers orelse_end>done done>finalbody"
-    " finalbody_end>next unwind>finalbody finalbody_end>unwound"
-)
+_TRY = "at>body body_end>orelse raised>handlers orelse_end>done handlers_end>finalbody"
+_CLEAN_UP = "done>finalbody finalbody_end>next"
 _MOVES = {
-    **dict.fromkeys(("Module", "FunctionDef", "AsyncFunctionDef", "ClassDef"), _OWN_BODY),
+    "Module": "entry>body",
+    **dict.fromkeys(("FunctionDef", "AsyncFunctionDef"), "at>bind bind>next entry>body"),
+    "ClassDef": "at>entry entry>body body_end>bind bind>next",
     **dict.fromkeys(("Return", "Raise", "Break", "Continue"), ""),
-    "If": "at>body at>orelse body_end>next orelse_end>next",
+    "If": f"at>body at>orelse {_BRANCH_ENDS}",
+    "If Always": f"at>body {_BRANCH_ENDS}",
+    "If Never": f"at>orelse {_BRANCH_ENDS}",
     "While": f"at>body at>orelse again>before {_LOOP}",
-    "For": _FOR,
-    "AsyncFor": _FOR,
-    "With": _WITH,
-    "AsyncWith": _WITH,
-    "Try": _TRY,
-    "TryStar": f"{_TRY} done>handlers",
-    "ExceptHandler": "before>next at>body body_end>parent_done",
+    "While Always": f"at>body again>before {_LOOP}",
+    "While Never": f"at>orelse {_LOOP}",
+    **dict.fromkeys(("For", "AsyncFor"), f"at>again again>bind bind>body again>orelse {_LOOP}"),
+    **dict.fromkeys(("With", "AsyncWith"), "at>body body_end>raised raised>next"),
+    "Try": f"{_TRY} {_CLEAN_UP}",
+    "TryStar": f"{_TRY} {_CLEAN_UP} done>handlers",
+    "ExceptHandler": "at>next at>bind bind>body body_end>finalbody finalbody_end>parent_done",
     "Match": "at>cases cases_end>next done>next",
     "match_case": "before>next at>next at>body body_end>parent_done",
+    "match_case Unguarded": "before>next at>body body_end>parent_done",
+    "match_case Always": "at>body body_end>parent_done",
+}
+# The ways in which control leaves each kind of statement for an enclosing one, as "from>way".
+_WAYS = ("raise", "return", "break", "continue")
+_RESUMED = " ".join(f"finalbody_end>{way}" for way in _WAYS)
+_MAY_RAISE = "before>raise at>raise"
+_EXITS = {
+    "Pass": "before>nowhere",
+    "Break": "at>break",
+    "Continue": "at>continue",
+    "Return": f"{_MAY_RAISE} at>return",
+    **dict.fromkeys(("For", "AsyncFor"), f"{_MAY_RAISE} again>raise"),
+    **dict.fromkeys(("With", "AsyncWith"), f"{_MAY_RAISE} raised>raise"),
+    **dict.fromkeys(("Try", "TryStar", "ExceptHandler"), _RESUMED),
 }
 _POINTS = {
     "before": "structural_path",
     "next": "concat(parent_path, '.', field_name, '[', list_index + 1, ']')",
     "parent_done": "concat(parent_path, '#done')",
-    # Leaving a "try" early passes through it only if it has a "finally".
-    "unwind": "IF(finalbody > 0, concat(structural_path, '#unwind'), NULL)",
-    "unwound": "IF(finalbody > 0, concat(structural_path, '#unwound'), NULL)",
     **{block: f"concat(structural_path, '.{block}[0]')" for block in BLOCKS},
     **{f"{block}_end": f"concat(structural_path, '.{block}[', {block}, ']')" for block in BLOCKS},
 }
+# Where an enclosure sends a way out of one of its blocks. Nothing leads out of a function.
+_INTERCEPTED = """CASE
+    WHEN kind LIKE '%FunctionDef' THEN '#exit'
+    WHEN rest LIKE '.body%' AND way = 'raise' AND kind RLIKE 'Try|With' THEN '#raised'
+    WHEN rest LIKE '.body%' AND way = 'break' AND kind RLIKE 'For|While' THEN '#done'
+    WHEN rest LIKE '.body%' AND way = 'continue' AND kind RLIKE 'For|While' THEN '#again'
+    WHEN kind RLIKE 'Try|Handler' AND rest NOT LIKE '.finalbody%' THEN '.finalbody[0]' END"""
 
 
 def per_enclosure(rows: DataFrame) -> DataFrame:
@@ -67,17 +90,30 @@ def per_enclosure(rows: DataFrame) -> DataFrame:
 
 
 def moves(syntax: DataFrame) -> DataFrame:
-    """List each file's possible moves from point ``src`` to point ``dst``."""
+    """List each file's moves from point ``src`` to ``dst``, with ``defers`` and ``resumes``."""
     statements = _statements(syntax)
-    cases = " ".join(f"WHEN '{kind}' THEN {_roles(steps)}" for kind, steps in _MOVES.items())
-    roles = f"inline(CASE node_type {cases} ELSE {_roles('at>next')} END) AS (src, dst)"
-    within = statements.selectExpr("*", roles).select(*REVISION_KEY, _point("src"), _point("dst"))
-    return within.union(_jumps(statements)).where("src IS NOT NULL AND dst IS NOT NULL")
+    entered = {kind: f"before>at {steps}" for kind, steps in _MOVES.items()}
+    roles = _by_kind(entered, "before>at at>bind bind>next").alias("src", "dst")
+    within = statements.select("*", roles).select(
+        *REVISION_KEY,
+        F.expr("IF(dst = 'finalbody', IF(src = 'handlers_end', 'raise', 'next'), NULL) AS defers"),
+        F.expr("IF(src = 'finalbody_end', 'next', NULL) AS resumes"),
+        _point("src"),
+        _point("dst"),
+    )
+    return within.unionByName(_jumps(statements)).where("src IS NOT NULL AND dst IS NOT NULL")
 
 
-def _roles(steps: str) -> str:
-    pairs = (tuple(step.split(">")) for step in f"before>at {steps}".split())
-    return f"array({', '.join(f'struct{pair}' for pair in pairs)})"
+def _by_kind(steps: dict[str, str], otherwise: str) -> Column:
+    """Give each statement a row for every "a>b" that is listed for its kind."""
+
+    def pairs(text: str) -> str:
+        structs = (f"struct{tuple(step.split('>'))}" for step in text.split())
+        return f"array({', '.join(structs)})"
+
+    cases = " ".join(f"WHEN '{kind}' THEN {pairs(text)}" for kind, text in steps.items())
+    kind = "concat_ws(' ', node_type, name_context)"
+    return F.inline(F.expr(f"CASE {kind} {cases} ELSE {pairs(otherwise)} END"))
 
 
 def _point(role: str) -> Column:
@@ -98,29 +134,18 @@ def _statements(syntax: DataFrame) -> DataFrame:
 
 
 def _jumps(statements: DataFrame) -> DataFrame:
-    """List the moves that leave enclosing statements: exceptions, ``break`` and ``continue``."""
-    statement = Window.partitionBy(*REVISION_KEY, "structural_path")
-    loop = "IF(kind RLIKE 'For|While' AND rest LIKE '.body%', struct(level, path), NULL)"
-    leaving = statements.where("enclosures LIKE '%Try%' OR node_type IN ('Break', 'Continue')")
-    enclosed = (
-        per_enclosure(leaving)
-        .withColumn("body_level", F.max(F.expr("IF(kind LIKE '%Def', level, 0)")).over(statement))
-        .withColumn("loop", F.max(F.expr(loop)).over(statement))
-        .where("level > body_level")
+    """Lead each way out of a statement to the innermost enclosure that takes it up."""
+    leaving = statements.where(
+        "enclosures RLIKE 'Try|With' OR node_type IN ('Break', 'Continue', 'Try', 'TryStar')"
     )
-    cleans_up = "kind LIKE 'Try%' AND rest NOT LIKE '.finalbody%'"
-    catchers = (
-        "IF(kind LIKE 'Try%' AND rest LIKE '.body%', concat(path, '#raised'), NULL)",
-        f"IF({cleans_up}, concat(path, '#unwind'), NULL)",
+    exits = leaving.select("*", _by_kind(_EXITS, _MAY_RAISE).alias("src", "way")).withColumns(
+        {"resumes": F.expr("IF(src = 'finalbody_end', way, NULL)"), "src": _point("src")}
     )
-    # Iterators and context managers can also raise once their body has run.
-    raisers = ("structural_path", f"IF(node_type RLIKE 'For|With', {_POINTS['body_end']}, NULL)")
-    leapers = (
-        "IF(level = loop.level, structural_path, NULL)",
-        f"IF({cleans_up} AND level > loop.level, concat(path, '#unwound'), NULL)",
+    return (
+        per_enclosure(exits.where(F.col("way").isin(*_WAYS)))
+        .withColumn("dst", F.concat("path", F.expr(_INTERCEPTED)))
+        .where("dst IS NOT NULL")
+        .groupBy(*REVISION_KEY, "src", "way", "resumes")
+        .agg(F.max_by("dst", "level").alias("dst"))
+        .selectExpr("* EXCEPT (way)", "IF(endswith(dst, ']'), way, NULL) AS defers")
     )
-    role = "CASE node_type WHEN 'Break' THEN '#done' WHEN 'Continue' THEN '#again' END"
-    jumps = [f"{raiser}, {catcher}" for raiser in raisers for catcher in catchers]
-    jumps += [f"{leaper}, concat(loop.path, {role})" for leaper in leapers]
-    pairs = f"stack({len(jumps)}, {', '.join(jumps)}) AS (src, dst)"
-    return enclosed.selectExpr(*REVISION_KEY, pairs)

@@ -28,24 +28,36 @@ _ACTIONS = """CASE
     WHEN parent_type = 'AnnAssign' AND has_value IS NULL THEN array('annotate')
     ELSE array('bind') END"""
 
-# Most bindings take effect when their statement has been evaluated. The others do so, as reads
-# do, where they end in the source, though after a read that ends at the same place.
-_MOMENT = f"""CASE
-    WHEN node_type = 'arg' THEN 0
-    WHEN action = 'read' THEN shiftleft(bigint(end_lineno), 32) + 2L * end_col_offset
-    WHEN node_type RLIKE '^(NamedExpr|Match)' OR contains(structural_path, '.optional_vars')
-    THEN shiftleft(bigint(end_lineno), 32) + 2L * end_col_offset + 1
-    ELSE {2**63 - 1} END"""
-
 _STATEMENT = rf"^root(?:\.(?:{'|'.join(BLOCKS)})\[\d+\])*+"
-# A part of a statement that short-circuiting or a conditional may skip.
-_SKIPPABLE = rf"{_STATEMENT}.*\.(?:(?:values|comparators)\[[1-9]|body|orelse|msg)"
+# Fields in the order in which Python evaluates those of one node; all others come in between.
+_EARLY_FIELDS = (
+    "decorator_list", "generators", "iter", "test", "context_expr", "pattern", "func", "left",
+    "key", "value", "lower", "upper", "exc", "target", "defaults",
+)
+_LATE_FIELDS = ("elt", "optional_vars", "returns")
+
+# A text that sorts the nodes of a statement by when their evaluation ends. A dictionary's keys
+# and values alternate, so there the index leads.
+_STEP_ORDER = rf"""CASE
+    WHEN step RLIKE r'^(keys|values)\[' THEN concat('m', {{index}}, {{field}})
+    WHEN {{field}} IN {_EARLY_FIELDS}
+    THEN concat('a', 10 + array_position(array{_EARLY_FIELDS}, {{field}}), {{index}})
+    ELSE concat(IF({{field}} IN {_LATE_FIELDS}, 'z', 'm'), {{field}}, {{index}}) END""".format(
+    field="substring_index(step, '[', 1)",
+    index=r"lpad(regexp_extract(step, r'\d+', 0), 9, '0')",
+)
+
+# The way to the innermost part of a statement that short-circuiting or a conditional may skip.
+# Once an operand is skipped so are all later ones, which makes their whole chain such a part.
+_SKIPPABLE = r"^.*(?:\.(?:body|orelse|msg)\b|(?=\.(?:values|comparators)\[[1-9]))"
+# These bind where they stand. All others do so once their statement has been evaluated.
+_BINDS_AT_ONCE = "node_type RLIKE '^(NamedExpr|Match)' OR contains(way, '.optional_vars')"
 
 _NAME = [*REVISION_KEY, "name"]
 
 
 def _mentions(syntax: DataFrame) -> DataFrame:
-    """List which ``action`` each node takes on a ``name``, at which ``moment`` of its statement."""
+    """List which ``action`` each node takes on a ``name``."""
     valued = syntax.where("parent_type = 'AnnAssign' AND field_name = 'value'").selectExpr(
         *REVISION_KEY, "parent_path", "true AS has_value"
     )
@@ -56,7 +68,7 @@ def _mentions(syntax: DataFrame) -> DataFrame:
         .join(valued, [*REVISION_KEY, "parent_path"], "left")
         .withColumn("name", F.expr(f"explode({names})"))
         .withColumn("action", F.expr(f"explode({_ACTIONS})"))
-        .withColumn("moment", F.expr(_MOMENT))
+        .withColumn("statement", F.regexp_extract("structural_path", _STATEMENT, 0))
     )
 
 
@@ -67,18 +79,23 @@ def _with_homes(mentions: DataFrame) -> DataFrame:
     """
     mention = Window.partitionBy(*_NAME, "structural_path", "action")
     scope = Window.partitionBy(*_NAME, "path")
-    # A comprehension runs as part of the body around it, and ":=" binds in that body.
-    body = F.expr("IF(kind != 'comprehension', struct(level, path, kind), NULL)")
-    own_level = F.expr("IF(node_type = 'NamedExpr', unit.level, innermost)")
+    facts = {
+        # Comprehensions and classes run as part of the body around them.
+        "unit": "IF(kind NOT IN ('comprehension', 'class'), struct(level, path, kind), NULL)",
+        # ":=" binds outside any comprehension.
+        "own_level": "IF(node_type = 'NamedExpr' AND kind = 'comprehension', NULL, level)",
+        "inner_loop": "IF(kind = 'comprehension', path, NULL)",
+        "outer_loop": "IF(kind = 'comprehension', struct(-level, path), NULL)",
+        "is_deferred": r"is_lazy AND path NOT RLIKE r'\.(iter|args\[\d+\])$'",
+    }
     # The greatest action is "nonlocal" or else "global", if a scope has one of them.
     declaration = F.expr("IF(level = own_level AND action != 'read', action, NULL)")
     return (
         per_enclosure(mentions)
-        .withColumn("kind", F.expr(_SCOPE_KIND))
+        .withColumns({"is_lazy": F.expr("kind = 'GeneratorExp'"), "kind": F.expr(_SCOPE_KIND)})
         .where(f"kind IS NOT NULL AND {_IS_INSIDE}")
         .repartition(*_NAME)
-        .withColumns({"unit": F.max(body).over(mention), "innermost": F.max("level").over(mention)})
-        .withColumn("own_level", own_level)
+        .withColumns({name: F.max(F.expr(fact)).over(mention) for name, fact in facts.items()})
         .withColumn("declared", F.max(declaration).over(scope))
         .where("declared != 'nonlocal' AND (kind != 'class' OR level = own_level)")
         .withColumn("home_level", F.max("level").over(mention))
@@ -86,30 +103,44 @@ def _with_homes(mentions: DataFrame) -> DataFrame:
     )
 
 
+def _end_of(way: str) -> str:
+    """Give the moment at which the part of a statement that ``way`` leads to has been evaluated."""
+    return rf"concat(array_join(transform(split({way}, r'\.'), step -> {_STEP_ORDER}), '.'), '/')"
+
+
 def resolve(syntax: DataFrame) -> DataFrame:
     """List the reads, bindings and deletions of variables that the file itself defines.
 
     ``home`` is the path of the scope that owns the variable. ``unit`` is the path of the module,
-    class, function or lambda whose control flow the mention is part of, and ``point`` its place
-    there. A binding that its expression may skip has the action ``maybe_bind``.
+    function or lambda whose control flow the mention is part of, ``point`` its place there, and
+    ``moment`` its turn at that point. A binding that may be skipped holds for sure only up to the
+    moment ``sure_until``, and one in a comprehension may have happened from ``repeats_from`` on.
+    A read ``is_deferred`` if it lies in a generator that is not used up on the spot.
     """
-    skippable = f"innermost > unit.level OR structural_path RLIKE r'{_SKIPPABLE}'"
-    statement_type = r"str_to_map(enclosures)[string(regexp_count(statement, r'\.'))]"
+
+    def within(path: str) -> str:
+        return f"substr({path}, length(statement) + 1)"
+
+    skippable = f"nullif(regexp_extract(way, r'{_SKIPPABLE}', 0), '')"
+    innermost_skippable = f"greatest({skippable}, {within('inner_loop')})"
+    first_iterable = f"concat({within('outer_loop.path')}, '.generators[0].iter')"
     return (
         _with_homes(_mentions(syntax))
         .where("action IN ('read', 'bind', 'delete')")
-        .withColumn("statement", F.regexp_extract("structural_path", _STATEMENT, 0))
+        .withColumn("way", F.expr(within("structural_path")))
         .selectExpr(
             *_NAME,
             "structural_path",
             "node_type",
             "line_number",
-            "moment",
-            f"IF(node_type = 'NamedExpr' AND ({skippable}), 'maybe_bind', action) AS action",
+            "action",
+            "is_deferred",
+            f"IF(node_type = 'arg', '', {_end_of('way')}) AS moment",
+            f"IF(node_type = 'NamedExpr', {_end_of(innermost_skippable)}, NULL) AS sure_until",
+            f"IF(node_type = 'NamedExpr', {_end_of(first_iterable)}, NULL) AS repeats_from",
             f"""CASE WHEN node_type = 'arg' OR unit.kind = 'lambda' THEN concat(unit.path, '#entry')
-                     WHEN startswith(structural_path, concat(statement, '.target'))
-                          AND {statement_type} LIKE '%For' THEN concat(statement, '#bind')
-                     ELSE concat(statement, '#at') END AS point""",
+                     WHEN action != 'bind' OR {_BINDS_AT_ONCE} THEN concat(statement, '#at')
+                     ELSE concat(statement, '#bind') END AS point""",
             "IF(declared = 'global', 'root', path) AS home",
             "IF(declared = 'global', 'module', kind) AS home_kind",
             "unit.path AS unit",

@@ -72,7 +72,10 @@ _span = attrgetter("lineno", "col_offset", "end_lineno", "end_col_offset")
 
 
 class _Names(NamedTuple):
-    """A node's own name and its context, the name it calls or catches, and those it declares."""
+    """A node's own name, its context, the name it calls, catches or imports, and those it declares.
+
+    The context of a name is how it is used. That of a condition or case is what is known of it.
+    """
 
     own: str | None = None
     context: str | None = None
@@ -86,16 +89,29 @@ _NAMES = {
     "Name": lambda n: _Names(n.id, type(n.ctx).__name__),
     "Attribute": lambda n: _Names(n.attr),
     "arg": lambda n: _Names(n.arg),
-    "alias": lambda n: _Names(n.asname or n.name),
+    "alias": lambda n: _Names(n.asname or n.name, operand=n.name),
+    "ImportFrom": lambda n: _Names(operand="." * n.level + (n.module or "")),
     "Call": lambda n: _Names(operand=getattr(n.func, "id", getattr(n.func, "attr", None))),
     "ExceptHandler": lambda n: _Names(None, None, getattr(n.type, "id", None), n.name and [n.name]),
     **dict.fromkeys(("Global", "Nonlocal"), lambda n: _Names(declared=n.names)),
     **dict.fromkeys(("MatchAs", "MatchStar"), lambda n: _Names(declared=n.name and [n.name])),
     "MatchMapping": lambda n: _Names(declared=n.rest and [n.rest]),
     "NamedExpr": lambda n: _Names(declared=[n.target.id]),
+    **dict.fromkeys(("If", "While"), lambda n: _Names(context=_known_truth(n.test))),
+    "match_case": lambda n: _Names(context=None if n.guard else _known_match(n.pattern)),
 }
 
 
+def _known_truth(test: ast.expr) -> str | None:
+    return ("Always" if test.value else "Never") if isinstance(test, ast.Constant) else None
+
+
+def _known_match(pattern: ast.pattern) -> str:
+    while isinstance(pattern, ast.MatchAs | ast.MatchOr):
+        pattern = pattern.patterns[-1] if isinstance(pattern, ast.MatchOr) else pattern.pattern
+    return "Always" if pattern is None else "Unguarded"
+
+
 def python_files(files: DataFrame) -> DataFrame:
     """Keep the rows whose normal ``file_path`` ends in ``.py``."""
     return files.where(F.col("file_path").endswith(".py"))
