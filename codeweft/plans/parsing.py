@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from codeweft import schemas
 from codeweft.functions.graph import flat_edge_totals
 from codeweft.jobs import parsing
-from codeweft.operators import extraction
+from codeweft.operators import extraction, imports
 from codeweft.operators.edits import graph_diffs
 from codeweft.operators.reaching.definitions import reaching_definitions
 from codeweft.operators.syntax import as_sources, flatten, occurrences, python_files
@@ -83,6 +83,11 @@ def call_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def module_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve each import to a file, showing external modules, broken imports and cycles."""
+    return imports.module_dependencies(_python_files(spark, data_dir))
+
+
 def parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every file that cannot be read, decoded or parsed, and where it fails."""
     roots = flatten(as_sources(_python_files(spark, data_dir)), roots_only=True)

@@ -36,6 +36,20 @@ def odd_tables(spark, tmp_path_factory):
     return Tables(samples.write_all(tmp_path_factory.mktemp("odd tables [1]")))
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def provided_tables():
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Tables(data_folder("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def provided_odd_tables():
+    """The provided tables with nulls and repeated rows, where the data folder has them."""
+    if not data_folder("odd").exists():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return Tables(data_folder("odd"))

@@ -93,6 +93,15 @@ SOURCES = {
         b"value = 1\n",
     ),
 }
+IMPORTING = {
+    "top.py": "import a.b as c, top, A, lib, ﬁx\nfrom . import a\nfrom .. import top\nimport pkg",
+    "fix.py": "(",
+    "a.py": "from a import b, missing\nfrom a.b import *",
+    "a/__init__.py": "from .b import name\nfrom ..top import *\nfrom .gone import x",
+    "a/b.py": "def f():\n    from . import *\n    from .. import nothing\n    from ... import a",
+    "src/lib.py": "from .a import missing",
+    "src/a/missing.py": "import lib",
+}
 
 
 def at(minutes):
@@ -101,6 +110,7 @@ def at(minutes):
 
 def repo_files():
     others = [("acme/small", "main.py", b"main()\n"), ("acme/docs", "README.md", b"hello")]
+    others += [("acme/layers", path, text.encode()) for path, text in IMPORTING.items()]
     return [(REPO, path, content) for path, content in SOURCES.items()] + others
 
 
