@@ -36,19 +36,19 @@ def node_id(structural_path: str, node_type: str) -> Column:
     return _identifier("node_", **_OF_FILE, ast_path=structural_path, type=node_type)
 
 
-def edge_id() -> Column:
-    """Identify an edge by its ``edge_type``, ``source_id`` and ``target_id``.
-
-    Call edges add their ``call_site_id``, so that two calls of one function stay apart.
+def edge_id(
+    kind: str = "edge_type",
+    source: str = "source_id",
+    target: str = "target_id",
+    call_site: str = "call_site_id",
+) -> Column:
+    """Identify an edge by its type and ends.
+
+    Call edges add their call site, so that two calls of one function stay apart.
     """
-    return _identifier(
-        "edge_",
-        **_OF_FILE,
-        type="edge_type",
-        source="source_id",
-        target="target_id",
-        occurrence="IF(edge_type IN ('CALL', 'CALL_EXTERNAL'), call_site_id, '')",
-    )
+    site = f"IF({kind} IN ('CALL', 'CALL_EXTERNAL'), {call_site}, '')"
+    parts = {"type": kind, "source": source, "target": target, "occurrence": site}
+    return _identifier("edge_", **_OF_FILE, **parts)
 
 
 def external_id(name: str) -> Column:

@@ -11,7 +11,7 @@ from codeweft import schemas
 from codeweft.functions import identity
 from codeweft.functions.graph import edge_family, is_function
 from codeweft.operators.syntax import REVISION_KEY, SOURCE_COLUMNS, occurrences
-from codeweft.session import task_count
+from codeweft.session import tasks_by_size
 
 # Node types that are labelled with their own name.
 LABELLED_TYPES = (
@@ -24,6 +24,8 @@ DEFAULT_LABEL = "AST_Node"
 PARSER_VERSIONS = {"success": "ast-stdlib-3.x", "error": "ast-stdlib"}
 
 DEFINITIONS_PER_TILE = 64
+_STORED_BYTES_PER_TASK = 128 << 20
+_IS_STATEMENT = "field_name IN ('body', 'orelse', 'handlers', 'finalbody') AND list_index >= 0"
 
 # The syntax columns that each edge family reads.
 CHILD_COLUMNS = ("parent_path", "parent_type")
@@ -32,14 +34,33 @@ DATA_FLOW_COLUMNS = ("node_name", "name_context", "line_number")
 FUNCTION_COLUMNS = ("function_path", "function_type")
 CALL_COLUMNS = (*FUNCTION_COLUMNS, "node_name", "operand_name", "depth", *schemas.SPAN)
 EDGE_COLUMNS = (*CONTROL_FLOW_COLUMNS, *DATA_FLOW_COLUMNS, *CALL_COLUMNS)
+# What no family reads any more once the table has its ids.
+PATH_COLUMNS = ("structural_path", "parent_path", "previous_type", *FUNCTION_COLUMNS)
 
 
 def _source_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name in SOURCE_COLUMNS]
 
 
-def _own_id() -> Column:
-    return identity.node_id("structural_path", "node_type")
+def with_ids(syntax: DataFrame) -> DataFrame:
+    """Add the ids of each occurrence and its neighbours, as far as the table has their paths.
+
+    Spark computes only the ids that are read. Store the result to hash each of them just once.
+    """
+    present = set(syntax.columns)
+    if "node_id" in present:
+        return syntax
+    ids = {"node_id": identity.node_id("structural_path", "node_type")}
+    if "previous_type" in present:
+        path = "concat(parent_path, '.', field_name, '[', list_index - 1, ']')"
+        ids["previous_id"] = F.when(F.expr(_IS_STATEMENT), identity.node_id(path, "previous_type"))
+    if "function_type" in present:
+        ids["caller_id"] = F.when(F.col("node_type") == "Call", function_id())
+    if "parent_type" not in present:
+        return syntax.withColumns(ids)
+    linked = syntax.withColumns(ids | {"parent_id": identity.node_id(*CHILD_COLUMNS)})
+    link = identity.edge_id("'AST_CHILD'", "parent_id", "node_id", "''")
+    return linked.withColumn("child_edge_id", link)
 
 
 def function_id() -> Column:
@@ -56,22 +77,19 @@ def _as_edges(rows: DataFrame, **columns: Column) -> DataFrame:
 def nodes(syntax: DataFrame) -> DataFrame:
     """Give every occurrence its ``node_id`` and ``label``."""
     kind = F.col("node_type")
-    return occurrences(syntax).withColumns(
-        {
-            "node_id": _own_id(),
-            "label": F.when(kind.isin(*LABELLED_TYPES), kind).otherwise(DEFAULT_LABEL),
-        }
-    )
+    label = F.when(kind.isin(*LABELLED_TYPES), kind).otherwise(DEFAULT_LABEL)
+    return with_ids(occurrences(syntax)).withColumn("label", label)
 
 
 def child_edges(syntax: DataFrame) -> DataFrame:
     """Link every node to each of its children."""
-    return _as_edges(
-        syntax.where("parent_path IS NOT NULL"),
-        edge_type=F.lit("AST_CHILD"),
-        source_id=identity.node_id("parent_path", "parent_type"),
-        target_id=_own_id(),
-        child_type=F.col("node_type"),
+    return with_ids(syntax.where("parent_type IS NOT NULL")).selectExpr(
+        *_source_columns(syntax),
+        "child_edge_id AS edge_id",
+        "'AST_CHILD' AS edge_type",
+        "parent_id AS source_id",
+        "node_id AS target_id",
+        "node_type AS child_type",
     )
 
 
@@ -80,28 +98,23 @@ def control_flow_edges(syntax: DataFrame) -> DataFrame:
 
     A statement is thus entered from the statement before it, from its parent, or both.
     """
-    statements = syntax.where(
-        "field_name IN ('body', 'orelse', 'handlers', 'finalbody') AND list_index IS NOT NULL"
-    )
+    statements = with_ids(syntax.where(_IS_STATEMENT))
     from_neighbour = F.expr(
-        """struct(
-            IF(list_index > 0, 'CFG_NEXT', NULL) AS edge_type,
-            concat(parent_path, '.', field_name, '[', list_index - 1, ']') AS source_path,
-            previous_type AS source_type)"""
+        "struct(IF(list_index > 0, 'CFG_NEXT', NULL) AS edge_type, previous_id AS source_id)"
     )
     from_parent = F.expr(
         """struct(
             CASE WHEN parent_type = 'Try' AND field_name = 'handlers' THEN 'CFG_EXCEPT'
                  WHEN parent_type IN ('If', 'For', 'AsyncFor', 'While') AND list_index = 0
                  THEN IF(field_name = 'body', 'CFG_BRANCH_TRUE', 'CFG_BRANCH_FALSE')
-            END AS edge_type, parent_path AS source_path, parent_type AS source_type)"""
+            END AS edge_type, parent_id AS source_id)"""
     )
     entries = statements.select("*", F.inline(F.array(from_neighbour, from_parent)))
     return _as_edges(
         entries.where("edge_type IS NOT NULL"),
         edge_type=F.col("edge_type"),
-        source_id=identity.node_id("source_path", "source_type"),
-        target_id=_own_id(),
+        source_id=F.col("source_id"),
+        target_id=F.col("node_id"),
         sequence_no=F.expr("IF(edge_type = 'CFG_NEXT', list_index - 1, NULL)"),
         exception_type=F.expr(
             "IF(edge_type = 'CFG_EXCEPT', coalesce(operand_name, 'Exception'), NULL)"
@@ -118,10 +131,10 @@ def data_flow_edges(syntax: DataFrame, tile_size: int = DEFINITIONS_PER_TILE) ->
     """
     in_line_order = (
         Window.partitionBy(*REVISION_KEY, "node_name")
-        .orderBy("line_number", F.desc("name_context"), "structural_path")
+        .orderBy("line_number", F.desc("name_context"), "node_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    names = syntax.where("name_context IN ('Store', 'Load')").withColumn(
+    names = with_ids(syntax.where("name_context IN ('Store', 'Load')")).withColumn(
         "last_definition", F.expr("count_if(name_context = 'Store')").over(in_line_order) - 1
     )
     last_tile = f"last_definition DIV {tile_size}"
@@ -133,9 +146,8 @@ def data_flow_edges(syntax: DataFrame, tile_size: int = DEFINITIONS_PER_TILE) ->
     )
     pairs = (
         names.where("last_definition >= 0")
-        .withColumn("node_id", _own_id())
         .withColumn("tile", F.expr(f"explode({tiles})"))
-        .repartition(task_count(syntax.sparkSession), *tile)
+        .repartition(tasks_by_size(syntax, _STORED_BYTES_PER_TASK), *tile)
         .withColumn("definitions", definitions.over(Window.partitionBy(*tile)))
         .where("name_context = 'Load'")
         .select("*", F.inline("definitions"))
@@ -158,10 +170,10 @@ def call_edges(syntax: DataFrame) -> DataFrame:
     starts at the enclosing function, or at the call itself at module level.
     """
     is_named_call = F.expr("node_type = 'Call' AND operand_name IS NOT NULL")
-    candidate = F.struct("depth", "line_number", "col_offset", "structural_path", "node_type")
+    candidate = F.struct("depth", "line_number", "col_offset", "node_id")
     same_name = Window.partitionBy(*REVISION_KEY, "callee_name")
     calls = (
-        syntax.where(is_function() | is_named_call)
+        with_ids(syntax.where(is_function() | is_named_call))
         .withColumn("callee_name", F.coalesce("operand_name", "node_name"))
         .withColumn("callee", F.max(F.when(is_function(), candidate)).over(same_name))
         .where(is_named_call)
@@ -169,13 +181,10 @@ def call_edges(syntax: DataFrame) -> DataFrame:
     return _as_edges(
         calls,
         edge_type=F.expr("IF(callee IS NULL, 'CALL_EXTERNAL', 'CALL')"),
-        source_id=F.coalesce(function_id(), _own_id()),
-        target_id=F.coalesce(
-            identity.node_id("callee.structural_path", "callee.node_type"),
-            identity.external_id("callee_name"),
-        ),
+        source_id=F.coalesce("caller_id", "node_id"),
+        target_id=F.coalesce("callee.node_id", identity.external_id("callee_name")),
         callee_name=F.col("callee_name"),
-        call_site_id=_own_id(),
+        call_site_id=F.col("node_id"),
         call_site_line=F.col("line_number"),
         is_external=F.isnull("callee"),
     )

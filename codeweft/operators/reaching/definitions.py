@@ -12,11 +12,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from codeweft.functions import identity
 from codeweft.operators.reaching import flow, names
 from codeweft.operators.syntax import REVISION_KEY, flatten
-from codeweft.session import task_count
+from codeweft.session import tasks_by_size
 from codeweft.storage.scratch import materialize
 
 # Stands for whatever value a variable has when its scope is entered.
 _ON_ENTRY = -1
+_STORED_BYTES_PER_TASK = 16 << 20
 _REACHES = pa.schema({"definition": pa.int64(), "read": pa.int64()})
 _VARIABLE = [*REVISION_KEY, "home", "name"]
 _SYNTAX_COLUMNS = (
@@ -105,8 +106,10 @@ def _reached(mentions: DataFrame, moves: DataFrame) -> DataFrame:
         "resumes",
     )
 
+    tasks = tasks_by_size(mentions, _STORED_BYTES_PER_TASK)
+
     def by_file(rows: DataFrame) -> GroupedData:
-        return rows.repartition(task_count(rows.sparkSession), *REVISION_KEY).groupBy(*REVISION_KEY)
+        return rows.repartition(tasks, *REVISION_KEY).groupBy(*REVISION_KEY)
 
     return by_file(steps).cogroup(by_file(moves)).applyInArrow(_solve, from_arrow_schema(_REACHES))
 

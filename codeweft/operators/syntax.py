@@ -26,6 +26,7 @@ from codeweft.functions.times import current_time
 from codeweft.session import task_count
 
 SNIPPET_LENGTH = 120
+SOURCE_BYTES_PER_TASK = 16 << 20
 _ROWS_PER_BATCH = 10_000
 _ALLOCATIONS_PER_COLLECTION = 200_000
 
@@ -146,8 +147,8 @@ def flatten(
     No failure of one file affects another. Spark cannot prune the columns of a Python
     function, so it pays to ask only for the ``columns`` that are needed.
 
-    Parsing multiplies the data about a hundredfold, so files are spread evenly first, and
-    rows leave the worker in small batches however large a file is.
+    Parsing multiplies the data about a hundredfold, so files are first spread over as many tasks
+    as their bytes call for, and rows leave the worker in small batches however large a file is.
     """
     wanted = {*_IDENTIFYING, *columns}
     carried = StructType([field for field in sources.schema if field.name in wanted])
@@ -163,8 +164,9 @@ def flatten(
                     nodes = [pa.array(values[name], layout.field(name).type) for name in kept]
                     yield pa.record_batch(files.columns + nodes, names=layout.names)
 
-    spread = sources.repartition(task_count(sources.sparkSession), *REVISION_KEY)
-    return spread.mapInArrow(parse, schema)
+    size = sources.agg(F.zeroifnull(F.sum("file_size_bytes"))).first()[0]
+    tasks = task_count(sources.sparkSession, size, SOURCE_BYTES_PER_TASK)
+    return sources.repartition(tasks, *REVISION_KEY).mapInArrow(parse, schema)
 
 
 def occurrences(syntax: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_DEFAULT_SHUFFLE_PARTITIONS = 200
+# Beyond this, keeping track of the tasks costs more than larger tasks do.
+_MAX_TASKS = 500_000
+_UNKNOWN_SIZE = 2**63 - 1
 
 # Tuning only: every job gives the same result under any session settings.
 RECOMMENDED_SETTINGS = {
@@ -27,16 +29,21 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession, work: int = 0, per_task: int = 1) -> int:
     """Return how many tasks to use for a stage whose work far exceeds its input bytes.
 
-    Adaptive execution sizes tasks by their input, which would pack too much parsing into
-    each. Such stages use every core, or ``spark.sql.shuffle.partitions`` tasks where a
-    deployment has raised that setting to match its data.
+    Adaptive execution sizes tasks by their input, which would pack too much parsing into each.
+    Such stages get a task for every ``per_task`` units of their ``work``, and at least one a core.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    raised = configured if configured > _DEFAULT_SHUFFLE_PARTITIONS else 0
-    return max(spark.sparkContext.defaultParallelism, raised)
+    return max(spark.sparkContext.defaultParallelism, min(-(-work // per_task), _MAX_TASKS))
+
+
+def tasks_by_size(rows: DataFrame, stored_bytes_per_task: int) -> int:
+    """Return the ``task_count`` for the files that ``rows`` are read from, without reading them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    largest = max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
+    return task_count(rows.sparkSession, largest, stored_bytes_per_task)
 
 
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -9,6 +9,7 @@ checkout does not hold up the rest.
 import os
 import posixpath
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ _PLACE = ["repo_id", "root", "file_path"]
 _ENTRY = pa.schema(dict.fromkeys([*_PLACE, "kind"], pa.string()))
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 64
+_PATHS_PER_TASK = 5000
 _ROOT_ERRORS = {"missing": FileNotFoundError, "not a folder": NotADirectoryError}
 
 
@@ -56,26 +58,27 @@ def read_checkouts(
     Links to folders are not followed. A file that vanishes or cannot be read has null content.
     A root that is missing or no folder raises, since it must not pass for an empty checkout.
     """
-    tasks = task_count(roots.sparkSession)
+    tasks = partial(task_count, roots.sparkSession, per_task=_PATHS_PER_TASK)
     kind, path = F.col("kind"), F.col("file_path")
     wanted = F.when(kind == "folder", enter(path)).when(kind == "file", keep(path)).otherwise(True)
     progress = F.struct(
         F.count_if(kind == "folder").alias("folders"),
+        F.count_if(kind == "file").alias("files"),
         F.min(F.when(kind.isin(*_ROOT_ERRORS), F.struct("root", "kind"))).alias("bad_root"),
     )
 
     folders = roots.select("repo_id", "root", F.lit("").alias("file_path"))
     files, layout = folders.limit(0), ", ".join(f"{name} STRING" for name in _ENTRY.names)
-    while True:
-        listing = folders.repartition(tasks, *_PLACE).mapInArrow(_list_folders, layout)
+    to_list, to_read = roots.count(), 0
+    while to_list:
+        listing = folders.repartition(tasks(to_list), *_PLACE).mapInArrow(_list_folders, layout)
         entries, found = materialize_measured(listing.where(wanted), progress)
         if bad := found["bad_root"]:
             raise _ROOT_ERRORS[bad["kind"]](f"checkout root is {bad['kind']}: {bad['root']}")
         files = files.union(entries.where(kind == "file").select(*_PLACE))
         folders = entries.where(kind == "folder").select(*_PLACE)
-        if not found["folders"]:
-            break
-    return files.repartition(tasks, *_PLACE).mapInArrow(
+        to_list, to_read = found["folders"], to_read + found["files"]
+    return files.repartition(tasks(to_read), *_PLACE).mapInArrow(
         _read_files, "repo_id STRING, file_path STRING, absolute_path STRING, content BINARY"
     )
 
