@@ -6,7 +6,7 @@ that deletes anything, and it deletes only inside folders that it has just named
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -83,6 +83,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table.read_parquet(rows.schema)
 
 
+def keep_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove all that it materialized on the way."""
+    table = new_table(spark)
+    with scratch_scope(spark):
+        rows = compute()
+        table.write_parquet(rows)
+    return table.read_parquet(rows.schema)
+
+
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Materialize rows and evaluate one aggregate over them in the same pass."""
     table = new_table(rows.sparkSession)

@@ -95,6 +95,18 @@ def test_a_scratch_scope_removes_what_it_made_and_nothing_else(spark):
     assert not any(path.exists() for path in dropped)
 
 
+def test_only_the_result_of_a_computation_is_kept(spark):
+    steps = []
+
+    def compute():
+        step = scratch.materialize(spark.range(3))
+        steps.extend(step.inputFiles())
+        return step.where("id > 1")
+
+    assert_same_rows(scratch.keep_only(spark, compute), [(2,)])
+    assert steps and not any(Path.from_uri(uri).exists() for uri in steps)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
