@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from codeweft.llm.mixing import mix_sources
 from codeweft.llm.quality_rules import apply_quality_rules
 from codeweft.llm.queries import pack_documents, read_corpus_table
 from codeweft.llm.simhash import drop_near_duplicates
-from codeweft.storage.scratch import materialize
+from codeweft.storage.scratch import keep_only
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to the shared checkpoint folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = keep_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
