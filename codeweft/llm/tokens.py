@@ -2,8 +2,8 @@
 
 import os
 import zlib
-from collections.abc import Iterator
-from itertools import batched, chain
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 from codeweft.llm.words import places_in_runs, portions, split_words, starts_of
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_IDS = pa.list_(pa.int32())
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[A-Za-z]+[{_MARKS}]?$"
 _REMEMBERED_WORDS = 3_000_000
 _REMEMBERED_BYTES = 96 << 20
 _PORTION_BYTES = 8 << 20
@@ -46,14 +47,15 @@ def token_pieces(
     alone, and a repeated row gives its pieces again.
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, which only the submitting
-    machine needs. Set ``by_word`` for a vocabulary that drops white space: each worker then
-    encodes a word once and remembers it, which gives the same ids several times faster.
+    machine needs. Set ``by_word`` for a vocabulary that drops white space, ignores case and
+    splits off punctuation: each worker then encodes a word once and remembers it, which gives the
+    same ids several times faster.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if by_word and not _drops_white_space(_load(definition)):
-        raise ValueError("by_word needs a vocabulary that drops white space")
+    if by_word and not _works_by_word(_load(definition)):
+        raise ValueError("by_word needs a vocabulary that drops white space and ignores case")
     # A worker keeps a broadcast value between tasks, and with it the encoder that is stored there.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
@@ -80,8 +82,8 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    probe = pa.array([" It's 42,\tor  so.\r\nNext line "])
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    probe = pa.array([" It's 42,\tor  so.\r\nNext: Unheardofword, LINE; why? No! "])
     whole, by_word = TextEncoder(tokenizer).encode(probe), WordEncoder(tokenizer).encode(probe)
     return np.array_equal(whole[0], by_word[0])
 
@@ -128,7 +130,7 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self.known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
+        self.known = _entries(pa.array([], pa.string()), [0], [])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
@@ -140,20 +142,36 @@ class WordEncoder(TextEncoder):
         wanted_at = pc.index_in(self.known["word"], distinct).fill_null(-1).to_numpy()
         rows = np.full(len(distinct), -1)
         rows[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = distinct.filter(rows < 0)
-        rows[rows < 0] = len(self.known) + np.arange(len(new))
+        new = np.flatnonzero(rows < 0)
+        is_plain = np.asarray(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD))
+        plain, others = new[is_plain], new[~is_plain]
+        rows[np.concatenate([plain, others])] = len(self.known) + np.arange(len(new))
 
-        learnt = pa.record_batch({"word": new, "ids": self._encode_words(new)})
-        known = pa.concat_batches([self.known, learnt])
+        learnt = self._encode_plain(distinct.take(plain)), self._encode_any(distinct.take(others))
+        known = pa.concat_batches([self.known, *learnt])
         if len(known) <= _REMEMBERED_WORDS and known.nbytes <= _REMEMBERED_BYTES:
             self.known = known
         return known["ids"].take(rows)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def _encode_plain(self, words: pa.Array) -> pa.RecordBatch:
+        """Hand words straight to the model, as normalising and splitting them is trivial."""
+        tokenize, ids, bounds = self.tokenizer.model.tokenize, [], [0]
+        marks = {mark: tokenize(mark) for mark in _MARKS}
+        for word in pc.ascii_lower(words).to_numpy(zero_copy_only=False):
+            tokens = tokenize(word[:-1]) + marks[word[-1]] if word[-1] in marks else tokenize(word)
+            ids += [token.id for token in tokens]
+            bounds.append(len(ids))
+        return _entries(words, bounds, ids)
+
+    def _encode_any(self, words: pa.Array) -> pa.RecordBatch:
         ids, counts = [], [[0]]
         for some in batched(words.to_numpy(zero_copy_only=False), 256):
             encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
+            ids += encoding.ids
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        bounds = np.cumsum(np.concatenate(counts), dtype=np.int32)
-        return pa.ListArray.from_arrays(bounds, np.fromiter(chain.from_iterable(ids), np.int32))
+        return _entries(words, np.cumsum(np.concatenate(counts)), ids)
+
+
+def _entries(words: pa.Array, bounds: Sequence[int], ids: list[int]) -> pa.RecordBatch:
+    lists = pa.ListArray.from_arrays(np.array(bounds, np.int32), np.array(ids, np.int32))
+    return pa.record_batch({"word": words, "ids": lists})
