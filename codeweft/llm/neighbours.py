@@ -2,8 +2,9 @@
 
 The tree is fitted on a bounded sample and every vector is filed under one leaf. A query walks the
 tree best bin first. How many leaves it visits is calibrated: some queries are answered exactly,
-and the visits are widened until those queries reach the wanted recall. Queries meet the leaves'
-vectors in blocks of bounded size, joined by leaf, so a crowded leaf is shared by many tasks.
+and the visits are widened until those queries reach the wanted recall. The leaves are laid end to
+end and cut into blocks of equal size, so small leaves share a block and a crowded one is spread
+over many. A query travels once to each block that holds a leaf it visits.
 """
 
 import math
@@ -18,13 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.llm.kmeans_tree import KMeansTree
-from codeweft.llm.words import places_in_runs
+from codeweft.llm.words import places_in_runs, starts_of
 from codeweft.operators.joins import skewed_join
+from codeweft.session import tasks_by_size
 from codeweft.storage.scratch import materialize, materialize_counted
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _HITS = "query_id long, hits array<struct<distance:double,vec_id:long,leaf:int>>"
+_ROUTED = "block long, query_id array<long>, queries array<double>, visits array<array<int>>"
 _QUERIES_PER_BLOCK = 512
+_QUERY_BYTES_PER_TASK = 1 << 20
 _PRODUCTS_AT_ONCE = 1 << 20
 _SAMPLES_PER_LEAF = 16
 _STANDARD_ERRORS = 2
@@ -34,10 +38,10 @@ _STANDARD_ERRORS = 2
 class IndexSettings:
     """The sample holds at most ``sample_rows`` vectors and ``sample_values`` components."""
 
-    sample_rows: int = 65_536
-    sample_values: int = 4 << 20
+    sample_rows: int = 32_768
+    sample_values: int = 2 << 20
     branching: int = 16
-    block_rows: int = 2048
+    block_rows: int = 4096
     seed: int = 0
 
 
@@ -138,23 +142,26 @@ class VectorIndex:
 
         The result has the columns of ``NEIGHBOURS`` and each neighbour's ``leaf``.
         """
-        blocks = -(-self.sizes // self.settings.block_rows)
-        table = F.from_json(F.lit(str(blocks.tolist())), "array<long>")
-        blocks_of_leaf = F.get(table, F.col("leaf"))
-        block = F.pmod(F.xxhash64("vec_id"), blocks_of_leaf).alias("block")
-        filed = (
-            self.entries.groupBy("leaf", block)
-            .agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
-            .select("leaf", "block", "rows.vec_id", F.flatten("rows.vector").alias("vectors"))
+        block_rows, length = self.settings.block_rows, self.length
+
+        def of_leaf(values: np.ndarray) -> Column:
+            return F.get(F.from_json(F.lit(str(values.tolist())), "array<long>"), F.col("leaf"))
+
+        place = of_leaf(starts_of(self.sizes)) + F.pmod(F.xxhash64("vec_id"), of_leaf(self.sizes))
+        blocks = (
+            self.entries.groupBy(F.floor(place / block_rows).alias("block"))
+            .agg(F.collect_list(F.struct("vec_id", "vector", "leaf")).alias("rows"))
+            .select("block", "rows.vec_id", F.flatten("rows.vector").alias("vectors"), "rows.leaf")
         )
-        route = partial(_route, tree=self.tree, sizes=self.sizes.tolist(), visits=visits, k=k)
-        routed = queries.mapInArrow(route, "leaf int, query_id array<long>, queries array<double>")
-        visitors = routed.withColumn("block", F.explode(F.sequence(F.lit(0), blocks_of_leaf - 1)))
-        meetings = skewed_join(visitors, filed, ["leaf", "block"])
-        hits = meetings.mapInArrow(partial(_scan, k=k), _HITS)
+        route = partial(_route, self.tree, self.sizes, block_rows, visits, k)
+        spread = queries.repartition(tasks_by_size(queries, _QUERY_BYTES_PER_TASK), "vec_id")
+        # Spark cannot know how far routing multiplies the queries, and must not broadcast them.
+        routed = spread.mapInArrow(route, _ROUTED).hint("merge")
+        hits = skewed_join(routed, blocks, ["block"]).mapInArrow(partial(_scan, length, k), _HITS)
 
         # Merging in two steps bounds the lists that meet in one row by the root of the blocks.
-        lane = F.pmod(F.xxhash64("hits"), F.lit(math.isqrt(int(blocks.sum())))).alias("lane")
+        lanes = math.isqrt(int(self.sizes.sum()) // block_rows + 1)
+        lane = F.pmod(F.xxhash64("hits"), F.lit(lanes)).alias("lane")
         best = hits.groupBy("query_id", lane).agg(_merged(k)).groupBy("query_id").agg(_merged(k))
         return best.select("query_id", F.posexplode("hits").alias("place", "hit")).select(
             "query_id",
@@ -180,64 +187,87 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
 
 
 def _route(
-    batches: Iterator[pa.RecordBatch], tree: KMeansTree, sizes: list[int], visits: int, k: int
+    tree: KMeansTree,
+    sizes: np.ndarray,
+    block_rows: int,
+    visits: int,
+    k: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Walk the tree for each query, and emit the queries in blocks by the leaves they visit."""
+    """Send each block its visitors, with the leaves that each of them visits there."""
+    first, last = starts_of(sizes) // block_rows, (np.cumsum(sizes) - 1) // block_rows
+    names = ["block", "query_id", "queries", "visits"]
     for batch in batches:
-        ids, queries = batch["vec_id"].to_numpy(), _matrix(batch["vector"], tree.centres.shape[1])
-        visited = np.zeros((len(sizes), len(ids)), bool)
-        for row, query in enumerate(queries):
-            leaves, candidates = [], 0
-            for leaf in filter(sizes.__getitem__, tree.best_bins(query)):
-                leaves.append(leaf)
-                candidates += sizes[leaf]
-                if len(leaves) >= visits and candidates > k:
-                    break
-            visited[leaves, row] = True
-        for leaf, rows in enumerate(map(np.flatnonzero, visited)):
-            for done in range(0, len(rows), _QUERIES_PER_BLOCK):
-                block = rows[done : done + _QUERIES_PER_BLOCK]
-                columns = [pa.array([leaf], pa.int32()), [ids[block]], [queries[block].ravel()]]
-                yield pa.record_batch(columns, names=["leaf", "query_id", "queries"])
-
-
-def _scan(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Multiply each pair of blocks, and keep each query's best ``k`` hits of a whole batch."""
+        for done in range(0, len(batch), _QUERIES_PER_BLOCK):
+            some = batch.slice(done, _QUERIES_PER_BLOCK)
+            ids, queries = some["vec_id"].to_numpy(), _matrix(some["vector"], tree.centres.shape[1])
+            visited = _visited(tree, sizes.tolist(), queries, visits, k)
+            for block in range(last[-1] + 1):
+                low, high = np.searchsorted(last, block), np.searchsorted(first, block, "right")
+                visitors, leaves = np.nonzero(visited[:, low:high])
+                rows, lists = _grouped(visitors, pa.array(leaves + low, pa.int32()))
+                if len(rows):
+                    fields = (pa.array(ids[rows]), pa.array(queries[rows].ravel()), lists)
+                    row = [pa.ListArray.from_arrays([0, len(field)], field) for field in fields]
+                    yield pa.record_batch([[block], *row], names=names)
+
+
+def _visited(
+    tree: KMeansTree, sizes: list[int], queries: np.ndarray, visits: int, k: int
+) -> np.ndarray:
+    visited = np.zeros((len(queries), len(sizes)), bool)
+    for row, query in enumerate(queries):
+        leaves, candidates = [], 0
+        for leaf in filter(sizes.__getitem__, tree.best_bins(query)):
+            leaves.append(leaf)
+            candidates += sizes[leaf]
+            if len(leaves) >= visits and candidates > k:
+                break
+        visited[row, leaves] = True
+    return visited
+
+
+def _grouped(keys: np.ndarray, values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Return the distinct ones of some sorted keys, and the list of values of each."""
+    distinct, starts = np.unique(keys, return_index=True)
+    return distinct, pa.ListArray.from_arrays(np.append(starts, len(keys)).astype(np.int32), values)
+
+
+def _scan(length: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Score each block's visitors, and keep each query's best ``k`` hits of a whole batch."""
     for batch in filter(len, batches):
-        found = []
-        for row, leaf in enumerate(batch["leaf"].to_pylist()):
-            names = ("query_id", "queries", "vec_id", "vectors")
-            hits = _block_hits(*(batch[name][row].values.to_numpy() for name in names), k)
-            found.append((*hits, np.full(len(hits[0]), leaf, np.int32)))
+        meetings = (batch.slice(row, 1) for row in range(len(batch)))
+        found = [_block_hits(meeting, length, k) for meeting in meetings]
         askers, *fields = _best(k, *map(np.concatenate, zip(*found)))
-        query_ids, starts = np.unique(askers, return_index=True)
         hits = pa.StructArray.from_arrays(fields, names=["distance", "vec_id", "leaf"])
-        lists = pa.ListArray.from_arrays(np.append(starts, len(askers)).astype(np.int32), hits)
-        yield pa.record_batch({"query_id": query_ids, "hits": lists})
+        yield pa.record_batch(list(_grouped(askers, hits)), names=["query_id", "hits"])
 
 
-def _block_hits(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> list[np.ndarray]:
-    queries, vectors = queries.reshape(len(query_ids), -1), vectors.reshape(len(ids), -1)
+def _block_hits(meeting: pa.RecordBatch, length: int, k: int) -> list[np.ndarray]:
+    queries, vectors = (_matrix(meeting[name], length) for name in ("queries", "vectors"))
+    askers, ids, leaves = (meeting[n].flatten().to_numpy() for n in ("query_id", "vec_id", "leaf"))
     # Of equal vectors only the smallest ids can rank: k of them, and one that may be the query's.
     _, twins = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
-    *_, ids, vectors = _best(k + 1, twins, twins, ids, vectors)
+    _, leaves, ids, vectors = _best(k + 1, twins << 32 | leaves, leaves, ids, vectors)
 
     # A matrix product rounds differently from place to place, so it only draws up a shortlist.
-    rough = queries @ vectors.T
-    others = query_ids[:, None] != ids
-    rough[~others] = -np.inf
+    visits = meeting["visits"].flatten()
+    visitors, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
+    rough = np.full((len(askers), len(ids)), -np.inf)
+    for leaf in np.unique(visited):
+        rows, columns = visitors[visited == leaf], np.flatnonzero(leaves == leaf)
+        rough[np.ix_(rows, columns)] = queries[rows] @ vectors[columns].T
+    rough[askers[:, None] == ids] = -np.inf
     place = max(len(ids) - k, 0)
     slack = 1e-11 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
     bar = np.partition(rough, place, axis=1)[:, place] - slack
-    rows, columns = np.nonzero(others & (rough >= bar[:, None]))
+    rows, columns = np.nonzero(rough >= np.maximum(bar, -np.finfo(float).max)[:, None])
 
-    scores, step = np.empty(len(rows)), max(1, _PRODUCTS_AT_ONCE // vectors.shape[1])
+    scores, step = np.empty(len(rows)), max(1, _PRODUCTS_AT_ONCE // length)
     for done in range(0, len(rows), step):
         some = slice(done, done + step)
         scores[some] = (queries[rows[some]] * vectors[columns[some]]).sum(axis=1)
-    return _best(k, query_ids[rows], -scores, ids[columns])
+    return _best(k, askers[rows], -scores, ids[columns], leaves[columns])
 
 
 def _best(
