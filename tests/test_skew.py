@@ -1,28 +1,8 @@
 """A hot join key is split over tasks even where nothing can be broadcast."""
 
-import pytest
-
 from codeweft.operators.joins import skewed_join
 from tests.support import assert_same_rows, physical_plan, tuples
 
-# Make kilobytes count as large, and leave Spark its default reluctance to split.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-}
-
-
-@pytest.fixture
-def as_if_large(spark):
-    before = {name: spark.conf.get(name) for name in AS_IF_LARGE}
-    for name, value in AS_IF_LARGE.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
 
 def test_a_join_between_two_aggregations_on_its_key_is_still_split(as_if_large):
     rows = as_if_large.range(60_000).selectExpr("IF(id % 10 = 0, id % 300, -1) AS key", "id")
