@@ -90,6 +90,13 @@ def unmark_scalars(text: Column) -> Column:
     return F.regexp_replace(text, _UP_TO_A_STRING_VALUE + scalar, "$1$2$3$4")
 
 
+def marked_member_as_json(member: Column) -> Column:
+    """Spell as JSON again a member of ``mark_scalars`` text that was read as a string."""
+    quoted = F.btrim(F.to_json(F.array(member)), F.lit("[]"))
+    is_scalar = F.isnull(member) | F.substring(member, 1, 1).isin(STRING_MARK, _NUMBER_MARK)
+    return F.when(is_scalar, quoted).otherwise(member)
+
+
 def members_as_sent(text: Column | str) -> Column:
     """List a valid object's members in order, repeats included, as ``name``, ``type``, ``value``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from codeweft import schemas, topics
 from codeweft.functions.strict_json import (
     mark_scalars,
+    marked_member_as_json,
     to_json_with_nulls,
     unmark_scalars,
     with_json,
@@ -37,8 +38,8 @@ _TABLE_COLUMNS = {
     topics.ERRORS: {},
 }
 _ELEMENT_IDS = {topics.NODES: ["node_id"], topics.EDGES: ["edge_id", "source_id", "target_id"]}
-# A number that reading and writing it again could spell differently, such as 1.50, 1e3 or -0.
-_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+_USUAL_OPENING = f'{{"schema_version":"{schemas.EVENT_SCHEMA_VERSION}"'
+_USUAL_PROPERTIES = ',"properties":{'
 
 
 def _typed(records: DataFrame, payload: schemas.Fields, columns: Mapping[str, str]) -> DataFrame:
@@ -110,33 +111,38 @@ def complete_metadata(records: DataFrame, topic: str = topics.METADATA) -> DataF
     )
 
 
-def sent_properties() -> Column:
-    """Write a sound event's schema version and all its properties, as sent, as one JSON object.
+def with_sent_properties(events: DataFrame) -> DataFrame:
+    """Add ``sent`` to the sound rows of ``decode``: the schema version and all the properties.
 
-    The version comes first, so that a property of that name overrides it. Only a record with an
-    unusual version or number takes the slower way that preserves digits.
+    It is one JSON object with every value as it was sent. The version comes first, so that a
+    property of that name overrides it. A record laid out as the publisher does it, with the version
+    first and flat properties last, is only cut. Any other is parsed a second time.
     """
-    is_element = F.col("topic").isin(*topics.ELEMENT_TOPICS)
-
-    def combined(text: Column) -> Column:
-        def join(parts: Column) -> Column:
-            version = to_json_with_nulls(F.struct(parts["schema_version"].alias("schema_version")))
-            opening = F.left(version, F.length(version) - 1)
-            both = F.concat(opening, F.lit(","), F.substr(parts["properties"], F.lit(2)))
-            return F.when(is_element & (parts["properties"] != "{}"), both).otherwise(version)
-
-        parsed = F.from_json(text, "schema_version STRING, properties STRING")
-        return F.transform(F.array(parsed), join)[0]
-
-    value = F.col("record_value")
-    is_usual = F.col("schema_version") == schemas.EVENT_SCHEMA_VERSION
-    return F.when(is_usual & ~value.rlike(_RESPELLED_NUMBER), combined(value)).otherwise(
-        unmark_scalars(combined(mark_scalars(value)))
+    value, is_element = F.col("record_value"), F.col("topic").isin(*topics.ELEMENT_TOPICS)
+    tail = F.substring_index(value, _USUAL_PROPERTIES, -1)
+    ends_flat = tail.endswith("}}") & (F.instr(tail, "}") == F.length(tail) - 1)
+    is_usual = value.startswith(_USUAL_OPENING) & (~is_element | tail.startswith('"') & ends_flat)
+    cut = F.when(is_element, F.concat(F.lit(","), F.rtrim(tail, F.lit("}"))))
+    usual = F.when(is_usual, F.concat_ws("", F.lit(_USUAL_OPENING), cut, F.lit("}")))
+
+    needs_parse = F.isnull("reason") & F.isnull("_usual")
+    parsed = F.from_json(mark_scalars(value), "schema_version STRING, properties STRING")
+    members = F.when(
+        is_element & (F.col("_parsed.properties") != "{}"),
+        F.concat(F.lit(","), F.substr(F.col("_parsed.properties"), F.lit(2))),
+    ).otherwise("}")
+    version = marked_member_as_json(F.col("_parsed.schema_version"))
+    rebuilt = F.concat(F.lit('{"schema_version":'), version, members)
+    return (
+        events.withColumn("_usual", usual)
+        .withColumn("_parsed", F.when(needs_parse, parsed))
+        .withColumn("sent", F.when(needs_parse, unmark_scalars(rebuilt)).otherwise(F.col("_usual")))
+        .drop("_usual", "_parsed")
     )
 
 
 def stored_properties(fields: schemas.Fields) -> Column:
-    """Write a stored row's non-null properties as ``sent_properties`` would, under event names."""
+    """Write a stored row's non-null properties as JSON, under the names they have in events."""
     return F.to_json(F.struct(*(F.col(schemas.property_column(n)).alias(n) for n in fields)))
 
 

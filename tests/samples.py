@@ -267,7 +267,8 @@ def topic_log(rng, size=900):
         key = value.get("node_id") or value.get("edge_id") or value["file_id"]
         if rng.random() < 0.35:
             _damage(rng, value, lambda name, _: ODD_TIMES if name == "event_time" else ODD_VALUES)
-        text = json.dumps(value, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
+        layout = rng.choice([{"separators": (",", ":")}, {"indent": 1}])
+        text = json.dumps(value, **layout, ensure_ascii=rng.random() < 0.5)
         if rng.random() < 0.06:
             broken = (
                 text[:-5],
