@@ -134,7 +134,8 @@ def _snapshot(spark: SparkSession, args: Namespace) -> Status:
     """Snapshot one file across an index's stores and checkpoint, and validate the snapshot."""
     repo_id, file_id = (F.lit(value).cast("string") for value in (args.repo_id, args.file_id))
     target = _one_row(spark, audit_id=0, file_path=args.path, repo_id=repo_id, file_id=file_id)
-    audit = indexing.Index(spark, args.index).capture(target, args.output)
+    named = F.col("file_path") == args.path if args.file_id is None else F.col("file_id") == file_id
+    audit = indexing.Index(spark, args.index).capture(target, args.output, of_files=named)
     _show(audit.rows.select("target.*", "status", "validation.failures"), args)
     return audit.status()
 

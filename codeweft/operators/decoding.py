@@ -9,7 +9,6 @@ from codeweft import schemas, topics
 from codeweft.functions.strict_json import (
     mark_scalars,
     marked_member_as_json,
-    to_json_with_nulls,
     unmark_scalars,
     with_json,
 )
