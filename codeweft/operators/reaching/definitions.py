@@ -75,7 +75,7 @@ def _reached(mentions: DataFrame, moves: DataFrame) -> DataFrame:
     """Pair the ``id`` of each ``read`` with that of every ``definition`` that flows to it."""
     # Besides its own action, a binding may imply others. A suffix puts those after its moment.
     implied = """stack(5,
-        action, point, moment,
+        IF(action = 'delete' AND home_kind = 'class', 'reset', action), point, moment,
         'repeat', point, concat(repeats_from, '1'),
         'doubt', point, concat(sure_until, '2'),
         'reset', concat(home, '#entry'), IF(home_kind = 'class', '', NULL),

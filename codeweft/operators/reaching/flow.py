@@ -10,7 +10,7 @@ A move into a ``finally`` block says what it ``defers``, and the moves out of it
 name is deleted.
 
 Every branch whose condition is no constant is assumed possible, every statement that evaluates
-something able to raise, and every context manager able to swallow an exception.
+something able to raise, and every context manager but ``open`` able to swallow an exception.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +38,7 @@ _MOVES = {
     "While Never": f"at>orelse {_LOOP}",
     **dict.fromkeys(("For", "AsyncFor"), f"at>again again>bind bind>body again>orelse {_LOOP}"),
     **dict.fromkeys(("With", "AsyncWith"), "at>body body_end>raised raised>next"),
+    "With Files": "at>body body_end>next",
     "Try": f"{_TRY} {_CLEAN_UP}",
     "TryStar": f"{_TRY} {_CLEAN_UP} done>handlers",
     "ExceptHandler": "at>next at>bind bind>body body_end>finalbody finalbody_end>parent_done",
@@ -56,7 +57,7 @@ _EXITS = {
     "Continue": "at>continue",
     "Return": f"{_MAY_RAISE} at>return",
     **dict.fromkeys(("For", "AsyncFor"), f"{_MAY_RAISE} again>raise"),
-    **dict.fromkeys(("With", "AsyncWith"), f"{_MAY_RAISE} raised>raise"),
+    **dict.fromkeys(("With", "With Files", "AsyncWith"), f"{_MAY_RAISE} body_end>raise raised>raise"),
     **dict.fromkeys(("Try", "TryStar", "ExceptHandler"), _RESUMED),
 }
 _POINTS = {

@@ -50,6 +50,8 @@ _STEP_ORDER = rf"""CASE
 # The way to the innermost part of a statement that short-circuiting or a conditional may skip.
 # Once an operand is skipped so are all later ones, which makes their whole chain such a part.
 _SKIPPABLE = r"^.*(?:\.(?:body|orelse|msg)\b|(?=\.(?:values|comparators)\[[1-9]))"
+# Targets are evaluated last, from left to right, except that "x += y" reads x first.
+_UPDATED_NAME = "(parent_type = 'AugAssign' AND way = '.target' AND action = 'read')"
 # These bind where they stand. All others do so once their statement has been evaluated.
 _BINDS_AT_ONCE = "node_type RLIKE '^(NamedExpr|Match)' OR contains(way, '.optional_vars')"
 
@@ -135,10 +137,11 @@ def resolve(syntax: DataFrame) -> DataFrame:
             "line_number",
             "action",
             "is_deferred",
-            f"IF(node_type = 'arg', '', {_end_of('way')}) AS moment",
+            f"IF(node_type = 'arg' OR {_UPDATED_NAME}, '', {_end_of('way')}) AS moment",
             f"IF(node_type = 'NamedExpr', {_end_of(innermost_skippable)}, NULL) AS sure_until",
             f"IF(node_type = 'NamedExpr', {_end_of(first_iterable)}, NULL) AS repeats_from",
             f"""CASE WHEN node_type = 'arg' OR unit.kind = 'lambda' THEN concat(unit.path, '#entry')
+                     WHEN way LIKE '.target%' AND NOT {_UPDATED_NAME} THEN statement || '#bind'
                      WHEN action != 'bind' OR {_BINDS_AT_ONCE} THEN concat(statement, '#at')
                      ELSE concat(statement, '#bind') END AS point""",
             "IF(declared = 'global', 'root', path) AS home",

@@ -75,7 +75,7 @@ _span = attrgetter("lineno", "col_offset", "end_lineno", "end_col_offset")
 class _Names(NamedTuple):
     """A node's own name, its context, the name it calls, catches or imports, and those it declares.
 
-    The context of a name is how it is used. That of a condition or case is what is known of it.
+    The context of a name is how it is used. That of a statement is what is known of its course.
     """
 
     own: str | None = None
@@ -100,9 +100,15 @@ _NAMES = {
     "NamedExpr": lambda n: _Names(declared=[n.target.id]),
     **dict.fromkeys(("If", "While"), lambda n: _Names(context=_known_truth(n.test))),
     "match_case": lambda n: _Names(context=None if n.guard else _known_match(n.pattern)),
+    "With": lambda n: _Names(context="Files" if all(map(_opens_file, n.items)) else None),
 }
 
 
+def _opens_file(item: ast.withitem) -> bool:
+    manager = item.context_expr
+    return isinstance(manager, ast.Call) and getattr(manager.func, "id", None) == "open"
+
+
 def _known_truth(test: ast.expr) -> str | None:
     return ("Always" if test.value else "Never") if isinstance(test, ast.Constant) else None
 
