@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codeweft.functions.strict_json import evaluate_once
 from codeweft.llm import binomial
 from codeweft.llm.columns import group_key, unwrapped, wrapped
 from codeweft.llm.signals import COUNTS, text_counts
@@ -25,6 +26,7 @@ from codeweft.storage.scratch import materialize, materialize_counted
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 STEPS = 16
+_BROADCAST_LABELS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,6 @@ def apply_quality_rules(
     confidence: float = 0.95,
     stratum: str = "lang",
     rules: Sequence[Rule] = RULES,
-    keep_text: bool = True,
 ) -> DataFrame:
     """Judge every row, adding its ``COUNTS``, the verdict and the reasons for it.
 
@@ -78,25 +79,15 @@ def apply_quality_rules(
     like any other.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null and contradictory
-    labels are ignored, and copies of a text count once. Turn off ``keep_text`` if only verdicts
-    are needed; it spares writing the texts.
+    labels are ignored, and copies of a text count once. Calibration measures all labelled texts;
+    the verdicts then take one pass over the corpus.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("max_false_rejection and confidence must lie between 0 and 1")
-    measured = wrapped(
-        docs,
-        stratum=group_key(stratum),
-        text_hash=F.xxhash64("text"),
-        counts=text_counts(F.col("text")),
-    )
-    if not keep_text:
-        measured = measured.withColumn("row", F.col("row").dropFields("text"))
-    measured = materialize(measured)
-
-    chosen = calibrate(_holdout(measured, labels), rules, max_false_rejection, confidence)
-    failures = (
-        F.when(rule.rejects(F.col("cutoffs")[rule.name]), rule.name) for rule in rules
-    )
+    chosen = calibrate(_holdout(docs, labels, stratum), rules, max_false_rejection, confidence)
+    counts = evaluate_once(text_counts(F.col("text")))
+    measured = wrapped(docs, stratum=group_key(stratum), counts=counts)
+    failures = (F.when(rule.rejects(F.col("cutoffs")[rule.name]), rule.name) for rule in rules)
     failed_rules = F.array_compact(F.array(*failures))
     return unwrapped(
         skewed_join(measured, chosen, ["stratum"], "left"),
@@ -113,12 +104,19 @@ def _base_failed() -> Column:
     return (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
 
 
-def _holdout(measured: DataFrame, labels: DataFrame) -> DataFrame:
+def _holdout(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
     """Return each labelled text that passes the base once, since the bounds need fresh draws."""
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    passing = measured.where(~_base_failed()).select("row.doc_id", "stratum", "text_hash", "counts")
+    known, count = materialize_counted(
+        labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
+    )
+    if count <= _BROADCAST_LABELS:
+        known = F.broadcast(known)
+    texts = docs.select("doc_id", "text", group_key(stratum).alias("stratum"))
     return (
-        skewed_join(passing, known, ["doc_id"])
+        skewed_join(texts, known, ["doc_id"])
+        .withColumn("text_hash", F.xxhash64("text"))
+        .withColumn("counts", evaluate_once(text_counts(F.col("text"))))
+        .where(~_base_failed())
         .groupBy("stratum", "text_hash", "counts")
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("best"))
         .where("quality = best")

@@ -99,7 +99,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     labels = read_corpus_table(spark, data_dir, "labels")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return apply_quality_rules(docs, labels, keep_text=False).select(
+    return apply_quality_rules(docs, labels).select(
         "doc_id", *counts, "base_failed", "kept", "failed_rules", "lang", "risk_bound"
     )
 

@@ -9,7 +9,7 @@ from codeweft.llm import binomial, queries
 from codeweft.llm.quality_rules import RULES, apply_quality_rules, calibrate
 from tests.llm import corpus
 from tests.llm.corpus import document, documents
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 BASE = ("doc_id", *COUNTS, "base_failed")
@@ -56,7 +56,9 @@ def test_counts_of_odd_rows_and_of_windows_at_the_edges_of_texts(spark):
     assert verdicts.where("kept = base_failed OR risk_bound IS NOT NULL").isEmpty()
 
 
-def test_each_stratum_gets_the_rules_that_its_labels_can_prove(spark):
+@pytest.mark.parametrize("broadcast", [0, 10_000])
+def test_each_stratum_gets_the_rules_that_its_labels_can_prove(as_if_large, monkeypatch, broadcast):
+    monkeypatch.setattr("codeweft.llm.quality_rules._BROADCAST_LABELS", broadcast)
     rng = random.Random(2)
     styles = {"plain": str, "shouting": str.upper, "symbols": lambda text: text.replace(" ", "<> ")}
     good_styles = {"en": "plain", None: "plain", "code": "symbols", "rare": "plain"}
@@ -65,7 +67,8 @@ def test_each_stratum_gets_the_rules_that_its_labels_can_prove(spark):
         for style in [good] * (20 if lang == "rare" else 200) + list(styles) * 5:
             labels.append((len(rows), int(style in (good, "plain"))))
             rows.append(document(len(rows), styles[style](corpus.prose(rng, 70)), lang, style))
-    verdicts = judge(spark, rows, labels)
+    verdicts = judge(as_if_large, rows, labels)
+    assert physical_plan(verdicts.where("kept")).count("ArrowEvalPython") == 1
     assert set(tuples(verdicts.where("NOT kept").select("lang", "source", "failed_rules"))) == {
         ("en", "shouting", ("capitals",)),
         ("en", "symbols", ("symbols",)),
