@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codeweft.functions.strict_json import evaluate_once
 from codeweft.llm.columns import document_key, trimmed, unwrapped, wrapped
 from codeweft.operators.joins import skewed_join
 from codeweft.storage.scratch import materialize
@@ -69,13 +70,16 @@ def remove_boilerplate(
         .agg(F.collect_set("line_no").alias("removed"))
     )
 
-    marked = skewed_join(wrapped(docs, document=document_key()), removals, ["document"], "left")
+    # Hashing the removals, which are far smaller than their texts, spares sorting the texts.
+    keyed = wrapped(docs, document=document_key())
+    marked = skewed_join(keyed, removals.hint("shuffle_hash"), ["document"], "left")
     lines, removed = F.col("lines"), F.col("removed")
     split = marked.withColumn("lines", F.when(removed.isNotNull(), F.split("row.text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     rest = F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
+    cleaned = evaluate_once(F.when(removed.isNull(), F.col("row.text")).otherwise(rest))
     return unwrapped(
-        split,
-        text=F.when(removed.isNull(), F.col("row.text")).otherwise(rest),
+        split.withColumn("cleaned", cleaned),
+        text=F.col("cleaned"),
         n_removed_lines=F.zeroifnull(F.array_size(removed)).cast("long"),
     )
