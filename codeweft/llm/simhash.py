@@ -97,11 +97,12 @@ def drop_near_duplicates(
     keepers = (
         _grouped(docs, shingle_words, max_distance)
         .groupBy("root")
-        .agg(F.min_by("document", precedence).alias("document"))
+        .agg(F.to_json(F.min_by("document", precedence)).alias("document"))
     )
-    # Repeated rows shrink to one before the shuffle, and the join reuses that shuffle.
+    # Repeated rows shrink to one before the shuffle. The join reuses that shuffle if the key is
+    # text, which it does not for a struct.
     distinct = (
-        wrapped(docs, document=document_key())
+        wrapped(docs, document=F.to_json(document_key()))
         .groupBy("document")
         .agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
     )

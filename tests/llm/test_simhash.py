@@ -13,7 +13,7 @@ from codeweft.llm.simhash import drop_near_duplicates
 from codeweft.storage.scratch import materialize
 from tests.llm import corpus
 from tests.llm.corpus import document, documents
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, physical_plan
 
 
 def plain_fingerprint(text):
@@ -100,14 +100,15 @@ def test_a_long_chain_becomes_one_component(spark):
     assert_same_rows(component_roots(links), expected + [(n, 6000) for n in range(6001, 6201)])
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(as_if_large):
     rng = random.Random(3)
     text, other, third = (corpus.prose(rng, 3000) for _ in range(3))
     stay = [document(2, text, "de"), document(2, other), document(None, third), document(7, None)]
     go = [stay[1], stay[2], document(2, text), document(None, text), document(3, f"{text} more")]
-    docs = corpus.with_clashing_columns(documents(spark, [*go, *stay, document(8, " ")]))
+    docs = corpus.with_clashing_columns(documents(as_if_large, [*go, *stay, document(8, " ")]))
     result = drop_near_duplicates(docs)
     assert result.columns == docs.columns
+    assert physical_plan(result).count("Exchange hashpartitioning(document") <= 2
     assert_same_rows(result, [row + corpus.CLASHING_NAMES for row in stay])
 
 
