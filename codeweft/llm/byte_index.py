@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from codeweft.llm.components import stars
 from codeweft.llm.words import places_in_runs
 from codeweft.operators.joins import skewed_join
+from codeweft.session import task_count
 from codeweft.storage.scratch import materialize, materialize_counted
 
 BYTES = 8
 _LINKS_AT_ONCE = 1 << 20
+_POSTINGS_PER_TASK = 1 << 24
 
 
 def near_links(
@@ -46,8 +48,10 @@ def near_links(
     while key_bytes < BYTES - max_distance and count / 256**key_bytes > list_length:
         key_bytes += 1
 
-    masks = F.array(*(F.lit(mask).cast("long") for mask in _key_masks(key_bytes, max_distance)))
-    postings = distinct.select("fingerprint", F.explode(masks).alias("mask")).select(
+    masks = [F.lit(mask).cast("long") for mask in _key_masks(key_bytes, max_distance)]
+    tasks = task_count(prints.sparkSession, count * len(masks), _POSTINGS_PER_TASK)
+    keyed = distinct.repartition(tasks).withColumn("mask", F.explode(F.array(*masks)))
+    postings = keyed.select(
         "fingerprint",
         F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("list"),
     )
