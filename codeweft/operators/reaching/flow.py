@@ -57,7 +57,8 @@ _EXITS = {
     "Continue": "at>continue",
     "Return": f"{_MAY_RAISE} at>return",
     **dict.fromkeys(("For", "AsyncFor"), f"{_MAY_RAISE} again>raise"),
-    **dict.fromkeys(("With", "With Files", "AsyncWith"), f"{_MAY_RAISE} body_end>raise raised>raise"),
+    **dict.fromkeys(("With", "AsyncWith"), f"{_MAY_RAISE} raised>raise"),
+    "With Files": f"{_MAY_RAISE} body_end>raise",
     **dict.fromkeys(("Try", "TryStar", "ExceptHandler"), _RESUMED),
 }
 _POINTS = {
