@@ -15,6 +15,7 @@ _PARQUET_OPTIONS = {
     "parquet.block.size": str(32 << 20),
     # Dictionaries are wasted on values that hardly repeat, and statistics on JSON.
     "parquet.column.statistics.enabled#record_value": "false",
+    "parquet.column.statistics.enabled#sent": "false",
     **{
         f"parquet.enable.dictionary#{name}": "false"
         for name in ("record_key", "record_value", "node_id", "edge_id", "source_id", "target_id")
