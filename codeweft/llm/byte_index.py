@@ -7,11 +7,14 @@ distance of the others is verified. Two things keep this exact search from being
 
 * One byte gives only 256 lists per position. As the corpus grows, lists are intersected with those
   of further positions, up to the guaranteed minimum, so that the average list stays short.
-* Near copies crowd the same lists whatever the key. Such a list is cut into blocks, and each pair
-  of blocks is a unit of work. A task emits no pairs, only enough links to connect them.
+* Near copies crowd the same lists whatever the key. Such a list is first searched block by block,
+  which connects nearly all of them into its *core*. Two members of a core need no comparing, so
+  only the few *strays* outside it then meet the whole list, again in blocks.
+
+A task emits no pairs, only enough links to connect them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import combinations
 
@@ -21,13 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeweft.llm.components import stars
+from codeweft.llm.components import component_roots, stars
 from codeweft.llm.words import places_in_runs
 from codeweft.operators.joins import skewed_join
 from codeweft.session import task_count
 from codeweft.storage.scratch import materialize, materialize_counted
 
 BYTES = 8
+_LINKS = "node long, parent long"
 _LINKS_AT_ONCE = 1 << 20
 _POSTINGS_PER_TASK = 1 << 24
 
@@ -55,8 +59,16 @@ def near_links(
         "fingerprint",
         F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("list"),
     )
-    search = partial(_link_members, max_distance=max_distance)
-    return _work_units(postings, block_size).mapInArrow(search, "node long, parent long")
+    sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowded, crowded_lists = materialize_counted(sizes.where("blocks > 2"))
+    sized = skewed_join(postings, crowded, ["list"], "left")
+    links = _blocks(sized).mapInArrow(partial(_connect, _pairs_within, max_distance), _LINKS)
+    if not crowded_lists:
+        return links
+
+    roots = component_roots(materialize(links))
+    meetings = stray_meetings(sized.where("blocks IS NOT NULL"), roots, block_size)
+    return roots.union(meetings.mapInArrow(partial(_connect, _pairs_between, max_distance), _LINKS))
 
 
 def _key_masks(key_bytes: int, max_distance: int) -> list[int]:
@@ -66,30 +78,61 @@ def _key_masks(key_bytes: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _work_units(postings: DataFrame, block_size: int) -> DataFrame:
-    """Gather as ``members`` each list of up to two blocks, and each two blocks of a longer one."""
-    sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = skewed_join(postings, materialize(sizes.where("blocks > 2")), ["list"], "left")
+def _blocks(postings: DataFrame) -> DataFrame:
+    """Gather as ``members`` each short list, and each of the ``blocks`` of a crowded one."""
+    # Every list deals its blocks differently, so a fingerprint meets other copies in each.
+    block = F.pmod(F.xxhash64("list", "fingerprint"), F.col("blocks"))
+    gathered = postings.groupBy("list", block).agg(F.collect_list("fingerprint").alias("members"))
+    return gathered.where(F.size("members") > 1).select("members")
 
-    blocks = F.col("blocks")
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
-    units = F.transform(
-        F.array_remove(F.sequence(F.lit(0), blocks - 1), own),
-        lambda other: F.least(own, other) * blocks + F.greatest(own, other),
+
+def stray_meetings(postings: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
+    """Pair each block of a list's ``strays`` with each block of its ``members``, once.
+
+    ``roots`` holds the components known so far. The largest within a list is its core, and all
+    other members are strays. A block is an array of ``fingerprint`` and ``root``.
+    """
+    rooted = skewed_join(postings, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
+    root = F.coalesce("root", "fingerprint").alias("root")
+    members = materialize(rooted.select("list", "fingerprint", root))
+    layouts = materialize(
+        members.groupBy("list", "root")
+        .count()
+        .groupBy("list")
+        .agg(
+            F.max_by("root", F.struct("count", "root")).alias("core"),
+            F.ceil(F.max("count") / block_size).alias("core_blocks"),
+            F.ceil((F.sum("count") - F.max("count")) / block_size).alias("stray_blocks"),
+        )
+        .where("stray_blocks > 0")
     )
-    return (
-        sized.select("list", "fingerprint", F.explode_outer(units).alias("unit"))
-        .groupBy("list", "unit")
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .where(F.size("members") > 1)
-        .select("members")
+
+    # The blocks of strays are numbered first.
+    block = """IF(root = core, stray_blocks + pmod(xxhash64(fingerprint), core_blocks),
+                  pmod(xxhash64(fingerprint), stray_blocks)) AS block"""
+    blocks = materialize(
+        skewed_join(members, layouts, ["list"])
+        .groupBy("list", "stray_blocks", "core_blocks", F.expr(block))
+        .agg(F.collect_list(F.struct("fingerprint", "root")).alias("members"))
+    )
+    later = "explode(sequence(block, stray_blocks + core_blocks - 1)) AS other"
+    earlier = "explode(sequence(0, least(block, stray_blocks - 1))) AS one"
+    visitors = blocks.where("block < stray_blocks").selectExpr(
+        "list", "block AS one", later, "members AS strays"
     )
+    # Spark cannot know how far the blocks are multiplied, and must not broadcast them.
+    hosts = blocks.selectExpr("list", earlier, "block AS other", "members").hint("merge")
+    return visitors.join(hosts, ["list", "one", "other"]).select("strays", "members")
 
 
-def _link_members(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _connect(
+    find_pairs: Callable[[pa.RecordBatch, int], Iterator[np.ndarray]],
+    max_distance: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found, waiting = [np.empty((2, 0), np.int64)], 0
-        for pairs in _close_pairs(batch["members"], max_distance):
+        for pairs in find_pairs(batch, max_distance):
             found.append(pairs)
             waiting += pairs.shape[1]
             if waiting > _LINKS_AT_ONCE:
@@ -97,16 +140,32 @@ def _link_members(batches: Iterator[pa.RecordBatch], max_distance: int) -> Itera
         yield pa.record_batch(list(stars(*np.hstack(found))), names=["node", "parent"])
 
 
-def _close_pairs(lists: pa.Array, max_distance: int) -> Iterator[np.ndarray]:
-    """Compare every member of every list with the next one, then the one after it, and so on."""
-    members = lists.flatten().to_numpy()
-    lengths = pc.list_value_length(lists).to_numpy()
+def _pairs_within(blocks: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
+    """Compare every member of every block with the next one, then the one after it, and so on."""
+    members = blocks["members"].flatten().to_numpy()
+    lengths = pc.list_value_length(blocks["members"]).to_numpy()
     followers = np.repeat(lengths, lengths) - places_in_runs(lengths) - 1
     places = np.arange(len(members))
     for step in range(1, lengths.max(initial=0)):
         places = places[followers[places] >= step]
-        differing = (members[places] ^ members[places + step]).view(np.uint64)
-        shared_bytes = np.bitwise_count((differing.view(np.uint8) == 0).view(np.uint64))
-        candidates = np.flatnonzero(shared_bytes >= BYTES - max_distance)
-        close = places[candidates[np.bitwise_count(differing[candidates]) <= max_distance]]
+        close = places[_verified(members[places] ^ members[places + step], max_distance)]
         yield np.stack([members[close], members[close + step]])
+
+
+def _pairs_between(meetings: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
+    """Yield the roots of each stray and member that are close but not yet connected."""
+    for meeting in zip(meetings["strays"], meetings["members"]):
+        (strays, stray_roots), (members, roots) = (
+            map(np.asarray, block.values.flatten()) for block in meeting
+        )
+        close = _verified((strays[:, None] ^ members).ravel(), max_distance)
+        pairs = np.stack([stray_roots[close // len(members)], roots[close % len(members)]])
+        yield pairs[:, pairs[0] != pairs[1]]
+
+
+def _verified(differences: np.ndarray, max_distance: int) -> np.ndarray:
+    """Locate the pairs, given as their XOR, that share enough bytes and then also enough bits."""
+    differing = differences.view(np.uint64)
+    shared_bytes = np.bitwise_count((differing.view(np.uint8) == 0).view(np.uint64))
+    candidates = np.flatnonzero(shared_bytes >= BYTES - max_distance)
+    return candidates[np.bitwise_count(differing[candidates]) <= max_distance]
