@@ -27,6 +27,11 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def first_document() -> Column:
+    """Aggregate a column ``document`` of such keys to that of the smallest id, null coming last."""
+    return F.min_by("document", F.struct(F.isnull("document.doc_id"), "document"))
+
+
 def group_key(name: str) -> Column:
     """Wrap a column so that joins treat null as one more group."""
     return F.struct(F.col(name).cast("string").alias("name"))

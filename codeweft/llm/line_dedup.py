@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.functions.strict_json import evaluate_once
-from codeweft.llm.columns import document_key, trimmed, unwrapped, wrapped
+from codeweft.llm.columns import document_key, first_document, trimmed, unwrapped, wrapped
 from codeweft.operators.joins import skewed_join
 from codeweft.storage.scratch import materialize
 
@@ -52,13 +52,21 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, precision: int = 12
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 5, site: str = "source", precision: int = 12
+    docs: DataFrame,
+    min_sites: int = 5,
+    site: str = "source",
+    precision: int = 12,
+    keep_one_copy: bool = False,
 ) -> DataFrame:
     """Delete from ``text`` every occurrence of the lines found on ``min_sites`` sites or more.
 
     Returns every row, repeated ones too, with the count ``n_removed_lines``. All other lines stay
     as they were, blank ones included. A null text stays null, and a text that loses all its lines
     becomes empty. Rows without a site count as one site together.
+
+    An article that many sites carry consists of widespread lines only, and would vanish from the
+    corpus. With ``keep_one_copy``, each text that would lose all its lines stays whole under its
+    smallest id, null coming last.
     """
     if min_sites < 2:
         raise ValueError("min_sites must be at least 2")
@@ -69,6 +77,9 @@ def remove_boilerplate(
         .groupBy("document")
         .agg(F.collect_set("line_no").alias("removed"))
     )
+    if keep_one_copy:
+        spared = _first_copies_of_emptied(removals, occurrences, boilerplate)
+        removals = materialize(removals.join(spared, "document", "left_anti"))
 
     # Hashing the removals, which are far smaller than their texts, spares sorting the texts.
     keyed = wrapped(docs, document=document_key())
@@ -83,3 +94,12 @@ def remove_boilerplate(
         text=F.col("cleaned"),
         n_removed_lines=F.zeroifnull(F.array_size(removed)).cast("long"),
     )
+
+
+def _first_copies_of_emptied(
+    removals: DataFrame, occurrences: DataFrame, boilerplate: DataFrame
+) -> DataFrame:
+    remaining = skewed_join(occurrences, boilerplate, ["line_hash"], "left_anti")
+    emptied = removals.join(remaining.select("document").distinct(), "document", "left_anti")
+    first = emptied.groupBy("document.text_hash").agg(first_document().alias("document"))
+    return first.select("document")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.llm.byte_index import near_links
-from codeweft.llm.columns import document_key, unwrapped, wrapped
+from codeweft.llm.columns import document_key, first_document, unwrapped, wrapped
 from codeweft.llm.components import component_roots
 from codeweft.llm.words import places_in_runs, portions, split_words, starts_of
 from codeweft.operators.joins import skewed_join
@@ -93,11 +93,10 @@ def drop_near_duplicates(
     It is the row with the smallest id, null ids coming last. Remaining ties go by the hash of the
     text, and then by the JSON form of the other columns.
     """
-    precedence = F.struct(F.isnull("document.doc_id"), "document")
     keepers = (
         _grouped(docs, shingle_words, max_distance)
         .groupBy("root")
-        .agg(F.to_json(F.min_by("document", precedence)).alias("document"))
+        .agg(F.to_json(first_document()).alias("document"))
     )
     # Repeated rows shrink to one before the shuffle. The join reuses that shuffle if the key is
     # text, which it does not for a struct.

@@ -27,10 +27,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete lines that many sources share, and drop the documents that held nothing else.
 
+    Of a text that consists of such lines alone, such as a syndicated article, one copy stays.
     ``n_chars`` is counted anew where a text changed. Other rows pass as they are, null texts too.
     """
     untouched = F.col("n_removed_lines") == 0
-    cleaned = remove_boilerplate(_shielded(docs, "source"))
+    cleaned = remove_boilerplate(_shielded(docs, "source"), keep_one_copy=True)
     kept = cleaned.where(untouched | (trimmed(F.col("text")) != ""))
     n_chars = F.when(untouched, F.col("given.n_chars")).otherwise(F.length("text"))
     return _restored(kept.withColumn("given", F.col("given").withField("n_chars", n_chars)), docs)
