@@ -84,6 +84,12 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
 
+GNU_HEADER = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, either {version} of the License, or (at your
+option) any later version.
+"""
+
 FULL_TEXTS = {
     "0BSD": _ISC.format(condition=""),
     "Apache-2.0": APACHE_HEADER,
@@ -119,6 +125,7 @@ NAMES = {
 _SUBJECTS = ("", "This file is", "This project is", "This software is", "This work is")
 _VERBS = ("available", "distributed", "licensed", "released")
 _LINKS = ("under", "under a", "under the", "under the terms of the")
+_WORKS = ("file", "library", "program")
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -133,4 +140,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
         entries.append((licence, f"SPDX-License-Identifier: {licence}"))
         notices = product(_SUBJECTS, _VERBS, _LINKS, (name, licence))
         entries += [(licence, " ".join(parts)) for parts in notices]
+        if name.startswith("GNU"):
+            cited = dict(zip(("name", "version"), name.split(", ")))
+            entries += [(licence, GNU_HEADER.format(work=work, **cited)) for work in _WORKS]
     return spark.createDataFrame(pa.table([*map(list, zip(*entries))], names=["licence", "text"]))

@@ -1,20 +1,24 @@
 """Recognise licences by the digest of their canonical form.
 
 A text matches only as a whole, so a licence with one changed clause is not taken for the original.
-Since licences are often pasted into longer documents, each paragraph and each line is looked up
-as a text of its own too. All steps are Spark expressions.
+Since licences are often pasted into longer documents, each line, each paragraph and each passage
+of several whole paragraphs is looked up as a text of its own too. All steps are Spark expressions.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeweft.llm.columns import document_key, text_or_empty
+from codeweft.llm.columns import document_key, let, text_or_empty
 from codeweft.llm.licence_catalogue import known_licences
 from codeweft.operators.joins import skewed_join
 from codeweft.storage.scratch import materialize_measured
 
-SCOPES = ("document", "paragraph", "line")
+SCOPES = ("document", "passage", "paragraph", "line")
 _BROADCAST_DIGESTS = 200_000
+_OPENING_LETTERS = 16
+_OPENING_CODES = 1 << 18
 
 # Spellings that licences use interchangeably, as stems without spaces or punctuation.
 EQUIVALENT_SPELLINGS = {
@@ -43,6 +47,16 @@ _COPYRIGHT_LINE = (
 )
 
 
+@dataclass(frozen=True)
+class _Known:
+    """Each ``digest`` with its ``licence``, and what rules a text out before it is hashed."""
+
+    digests: DataFrame
+    most_bytes: int
+    most_paragraphs: int
+    openings: list[int]
+
+
 def canonical_lines(text: Column) -> Column:
     """Reduce a text to lower-case letters, digits and line feeds, with copyright lines emptied."""
     unix = F.replace(F.replace(F.lower(text), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
@@ -50,12 +64,27 @@ def canonical_lines(text: Column) -> Column:
     return F.regexp_replace(anonymous, r"[^a-z\p{L}\p{N}&\n]+", "")
 
 
+def _respelled(letters: Column) -> Column:
+    for variant, standard in EQUIVALENT_SPELLINGS.items():
+        letters = F.replace(letters, F.lit(variant), F.lit(standard))
+    return letters
+
+
+def _paragraphs(lines: Column) -> Column:
+    return F.split(F.btrim(lines, F.lit("\n")), "\n\n+")
+
+
+def _opening(paragraph: Column) -> Column:
+    """Reduce the first letters of a canonical paragraph to one of a bounded number of codes."""
+    letters = F.substring(F.replace(paragraph, F.lit("\n")), 1, 4 * _OPENING_LETTERS)
+    opening = F.substring(_respelled(letters), 1, _OPENING_LETTERS)
+    return F.pmod(F.hash(opening), F.lit(_OPENING_CODES))
+
+
 def _digest(lines: Column, longest: int | None = None) -> Column:
     """Hash canonical lines. A text too long to equal one of ``longest`` bytes gives null."""
-    letters = spelled = F.replace(lines, F.lit("\n"))
-    for variant, standard in EQUIVALENT_SPELLINGS.items():
-        spelled = F.replace(spelled, F.lit(variant), F.lit(standard))
-    digest = F.sha2(spelled, 256)
+    letters = F.replace(lines, F.lit("\n"))
+    digest = F.sha2(_respelled(letters), 256)
     # No spelling is more than three times as long as its equivalent.
     return digest if longest is None else F.when(F.octet_length(letters) <= 3 * longest, digest)
 
@@ -64,18 +93,20 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """Return per document its ``doc_id``, its sorted ``licences`` and the ``findings`` behind them.
 
     A finding names a ``licence`` and the widest ``scope`` in which it matched: ``document``,
-    ``paragraph`` or ``line``. ``catalogue`` has ``licence`` and ``text``, and defaults to
+    ``passage``, ``paragraph`` or ``line``. A passage is a run of paragraphs, at most as many as
+    some text of the catalogue has. ``catalogue`` has ``licence`` and ``text``, and defaults to
     ``known_licences``. Null and empty texts match nothing. Rows with the same id and text are one
     document, whose rows are counted in ``copies``.
     """
     if catalogue is None:
         catalogue = known_licences(docs.sparkSession)
-    digests, longest = _known_digests(catalogue)
-    units = _units(docs).withColumn("digest", _digest(F.col("unit"), longest)).drop("unit")
+    known = _known(catalogue)
+    digest = _digest(F.col("unit"), known.most_bytes)
+    units = _units(docs, known).withColumn("digest", digest).drop("unit")
     is_whole, is_known = F.col("scope") == 0, F.isnotnull("licence")
     findings = F.sort_array(F.collect_set(F.when(is_known, F.struct("licence", "scope"))))
     per_document = (
-        skewed_join(units, digests, ["digest"], "left")
+        skewed_join(units, known.digests, ["digest"], "left")
         .where(is_whole | is_known)
         .groupBy("document")
         .agg(findings.alias("all"), F.count_if(is_whole).alias("copies"))
@@ -95,30 +126,50 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
-def _known_digests(catalogue: DataFrame) -> tuple[DataFrame, int]:
-    """Return each ``digest`` with its ``licence``, and the bytes of the longest entry."""
+def _known(catalogue: DataFrame) -> _Known:
     lines = F.col("lines")
     entries = catalogue.select("licence", canonical_lines(F.col("text")).alias("lines"))
-    digests, (count, longest) = materialize_measured(
+    digests, (count, *limits) = materialize_measured(
         entries.where(lines.rlike(r"[^\n]") & F.isnotnull("licence"))
         .groupBy(_digest(lines).alias("digest"))
-        .agg(F.min("licence").alias("licence"), F.max(F.octet_length(lines)).alias("size")),
-        F.struct(F.count("digest"), F.zeroifnull(F.max("size"))),
+        .agg(
+            F.min("licence").alias("licence"),
+            F.max(F.octet_length(lines)).alias("size"),
+            F.max(F.size(_paragraphs(lines))).alias("paragraphs"),
+            F.collect_set(_opening(_paragraphs(lines)[0])).alias("openings"),
+        ),
+        F.struct(F.count("digest"), F.zeroifnull(F.max("size")), F.zeroifnull(F.max("paragraphs"))),
     )
-    return F.broadcast(digests) if count <= _BROADCAST_DIGESTS else digests, longest
+    openings = digests.select(F.explode("openings")).distinct().collect()
+    lookup = F.broadcast(digests) if count <= _BROADCAST_DIGESTS else digests
+    return _Known(lookup, *limits, [code for (code,) in openings])
+
 
+def _passages(paragraphs: Column, known: _Known) -> Column:
+    """Join the runs of two or more paragraphs that open as some known text does."""
 
-def _units(docs: DataFrame) -> DataFrame:
-    """List each document, then its paragraphs, then its lines, as ``unit`` of scope 0, 1 and 2."""
+    def starting_at(first: Column, place: Column) -> Column:
+        most = F.least(F.size(paragraphs) - place, F.lit(known.most_paragraphs))
+        runs = F.transform(
+            F.sequence(F.lit(2), most),
+            lambda count: F.array_join(F.slice(paragraphs, place + 1, count), ""),
+        )
+        return F.when((most > 1) & _opening(first).isin(known.openings), runs)
+
+    return F.flatten(F.array_compact(F.transform(paragraphs, starting_at)))
+
+
+def _units(docs: DataFrame, known: _Known) -> DataFrame:
+    """List each ``unit`` of each document, with its ``scope`` as a place in ``SCOPES``."""
     lines = F.col("lines")
     canonical = docs.select(
         document_key().alias("document"), canonical_lines(text_or_empty()).alias("lines")
     )
 
-    def parts(separator: str) -> Column:
-        return F.when(lines.contains(separator), F.array_remove(F.split(lines, separator), ""))
-
-    by_scope = F.posexplode(F.array(F.array(lines), parts("\n\n"), parts("\n")))
+    paragraphs = F.when(lines.contains("\n\n"), _paragraphs(lines))
+    passages = let(paragraphs, lambda bound: _passages(bound, known))
+    single_lines = F.when(lines.contains("\n"), F.array_remove(F.split(lines, "\n"), ""))
+    by_scope = F.posexplode(F.array(F.array(lines), passages, paragraphs, single_lines))
     return canonical.select("document", by_scope.alias("scope", "units")).select(
         "document", "scope", F.explode("units").alias("unit")
     )

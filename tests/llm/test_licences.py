@@ -49,11 +49,30 @@ def test_paragraphs_and_lines_of_longer_documents_match_as_wholes(spark):
     assert findings_of(spark, [text]) == [(("MIT", "line"), ("MPL-2.0", "paragraph"))]
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_document(spark):
+    def pasted(text):
+        header = textwrap.indent(f"Copyright 2020 Example\n{text}", "# ", lambda line: True)
+        return f"#!/bin/sh\n{header}\n\n\necho one\n\necho two"
+
+    texts = [*FULL_TEXTS.values(), MIT.replace("without", "with"), f"{MIT} But not on Sundays."]
+    expected = [((name, "paragraph" if name == "MPL-2.0" else "passage"),) for name in FULL_TEXTS]
+    assert findings_of(spark, map(pasted, texts)) == [*expected, (), ()]
+
+
+def test_the_usual_header_of_a_gnu_licence_names_its_kind_and_version(spark):
+    header = """/* This library is free software; you can redistribute it and/or
+        modify it under the terms of the GNU Lesser General Public
+        License as published by the Free Software Foundation; either
+        version 2.1 of the License, or (at your option) any later version. */"""
+    assert findings_of(spark, [f"{header}\n\nint x;"]) == [(("LGPL-2.1", "paragraph"),)]
+
+
 def test_a_catalogue_of_ones_own(spark):
     entries = [("Own", "Use it as you like."), ("Blank", " "), ("None", None), (None, "Unnamed")]
     catalogue = frame(spark, entries, "licence string, text string")
     found = findings_of(spark, ["USE IT, as you like", MIT, "", "Unnamed"], catalogue)
     assert found == [(("Own", "document"),), (), (), ()]
+    assert findings_of(spark, [MIT], catalogue.limit(0)) == [()]
 
 
 def test_odd_rows_and_empty_tables(spark):
