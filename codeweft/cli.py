@@ -105,13 +105,13 @@ def _consume_graph(spark: SparkSession, args: Namespace) -> None:
 
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Load a corpus through the topics into both stores of an index."""
-    index = indexing.Index(spark, args.index, args.batch_size)
+    index = indexing.Index(spark, args.index, args.batch_size, args.documents)
     _show(indexing.index_repositories(_corpus(spark, args), index, args.as_of), args)
 
 
 def _reindex(spark: SparkSession, args: Namespace) -> None:
     """Bring an index up to date with a Parquet file or folder of edits."""
-    index = indexing.Index(spark, args.index, args.batch_size)
+    index = indexing.Index(spark, args.index, args.batch_size, args.documents)
     if args.every:
         finish(*indexing.follow_edits(args.edits, index, args.every))
     else:
@@ -135,7 +135,8 @@ def _snapshot(spark: SparkSession, args: Namespace) -> Status:
     repo_id, file_id = (F.lit(value).cast("string") for value in (args.repo_id, args.file_id))
     target = _one_row(spark, audit_id=0, file_path=args.path, repo_id=repo_id, file_id=file_id)
     named = F.col("file_path") == args.path if args.file_id is None else F.col("file_id") == file_id
-    audit = indexing.Index(spark, args.index).capture(target, args.output, of_files=named)
+    index = indexing.Index(spark, args.index, documents=args.documents)
+    audit = index.capture(target, args.output, of_files=named)
     _show(audit.rows.select("target.*", "status", "validation.failures"), args)
     return audit.status()
 
@@ -179,6 +180,10 @@ _CORPUS = [
 _PATHS = _argument("paths", nargs="*", help="files relative to the root; they bypass discovery")
 _OUTPUT = _argument("--output", required=True, help="a folder that receives a new version")
 _INDEX = _argument("--index", required=True, help="the folder of the index")
+_DOCUMENTS = _argument(
+    "--documents",
+    help="the document store, if outside the index: a folder or mongodb://HOST/DATABASE.COLLECTION",
+)
 _EDITS = _argument("--edits", required=True, help="a Parquet file or folder of edits")
 _EVERY = _argument("--every", help="keep polling at this interval, such as '10 seconds'")
 _BATCH_SIZE = _argument(
@@ -211,11 +216,11 @@ _COMMANDS: dict[Command, list] = {
         _argument("--starting-offsets", default=EARLIEST),
     ],
     _consume_graph: _CONSUMER,
-    _index: [*_CORPUS, _INDEX, _AS_OF, _BATCH_SIZE],
-    _reindex: [_EDITS, _INDEX, _EVERY, _BATCH_SIZE],
+    _index: [*_CORPUS, _INDEX, _DOCUMENTS, _AS_OF, _BATCH_SIZE],
+    _reindex: [_EDITS, _INDEX, _DOCUMENTS, _EVERY, _BATCH_SIZE],
     _verify_graph: [_INDEX],
     _checkpoints: [_argument("folders", nargs="+")],
-    _snapshot: [_argument("path"), _argument("--repo-id"), _argument("--file-id"), _INDEX, _OUTPUT],
+    _snapshot: [*map(_argument, ("path", "--repo-id", "--file-id")), _INDEX, _DOCUMENTS, _OUTPUT],
     _verify_replay: [
         *(_argument(f"--{p.replace('_', '-')}", required=p != OPTIONAL_PHASE) for p in PHASES),
         _OUTPUT,

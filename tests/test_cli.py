@@ -7,6 +7,7 @@ import pytest
 from codeweft import schemas
 from codeweft.cli import main
 from codeweft.jobs.indexing import Index
+from codeweft.storage import document_store
 from codeweft.storage.document_store import DocumentStore
 from codeweft.storage.graph_store import GraphStore
 from tests import samples
@@ -72,6 +73,25 @@ def test_reindex_applies_the_edits_made_since_the_index_is_dated(
     assert json_lines(tmp_path / "audit/snapshots")[0]["graph"]["nodes"] == nodes
 
 
+def test_an_index_may_keep_and_audit_its_documents_in_a_collection(checkout, tmp_path, monkeypatch):
+    class JsonCollection(document_store.MongoDocuments):
+        """A folder of JSON documents stands in for the server, whose address is made up."""
+
+        format = "json"
+
+        def __init__(self, spark, uri):
+            super().__init__(spark, uri)
+            self.options["path"] = str(tmp_path / "collection")
+
+    monkeypatch.setattr(document_store, "MongoDocuments", JsonCollection)
+    index = ["--index", tmp_path / "index", "--documents", "mongodb://example.invalid/code.files"]
+    assert run("index", checkout, *index) == 0
+    assert not (tmp_path / "index/documents").exists()
+    assert run("snapshot", "app/__init__.py", *index, "--output", tmp_path / "audit") == 0
+    (stored,) = json_lines(tmp_path / "audit/snapshots")[0]["docs"]["documents"]
+    assert (stored["_id"], stored["total_nodes"]) == (stored["file_id"], 5)
+
+
 def test_a_real_replay_passes_all_its_checks(checkout, tmp_path):
     edit = (1, "shop", "app/__init__.py", samples.START, b"price = 2\nprint(price)\n")
     edits, index = (
