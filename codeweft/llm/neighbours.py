@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample and every vector is filed under one leaf.
 tree best bin first. How many leaves it visits is calibrated: some queries are answered exactly,
 and the visits are widened until those queries reach the wanted recall. The leaves are laid end to
 end and cut into blocks of equal size, so small leaves share a block and a crowded one is spread
-over many. A query travels once to each block that holds a leaf it visits.
+over many. A query travels once to each block that holds a leaf it visits, in a party of queries
+from its own part of the tree, so that a block is unpacked for few parties.
 """
 
 import math
@@ -107,14 +108,8 @@ class VectorIndex:
         sample = _matrix(self._sample(vectors, count, bound).toArrow()["vector"], length)
         leaves = max(1, min(math.isqrt(count), len(sample) // _SAMPLES_PER_LEAF))
         self.tree = KMeansTree.fit(sample, leaves, settings.branching, settings.seed)
-        tree = self.tree
-
-        @F.arrow_udf("int")
-        def leaf_of(batch: pa.Array) -> pa.Array:
-            return pa.array(tree.leaves_of(_matrix(batch, length)))
-
-        self.entries = materialize(vectors.withColumn("leaf", leaf_of("vector")))
-        self.sizes = np.zeros(len(tree.children), np.int64)
+        self.entries = self._filed(vectors)
+        self.sizes = np.zeros(len(self.tree.children), np.int64)
         for leaf, size in self.entries.groupBy("leaf").count().collect():
             self.sizes[leaf] = size
 
@@ -153,10 +148,8 @@ class VectorIndex:
             .agg(F.collect_list(F.struct("vec_id", "vector", "leaf")).alias("rows"))
             .select("block", "rows.vec_id", F.flatten("rows.vector").alias("vectors"), "rows.leaf")
         )
-        route = partial(_route, self.tree, self.sizes, block_rows, visits, k)
-        spread = queries.repartition(tasks_by_size(queries, _QUERY_BYTES_PER_TASK), "vec_id")
         # Spark cannot know how far routing multiplies the queries, and must not broadcast them.
-        routed = spread.mapInArrow(route, _ROUTED).hint("merge")
+        routed = self.route(queries, k, visits).hint("merge")
         hits = skewed_join(routed, blocks, ["block"]).mapInArrow(partial(_scan, length, k), _HITS)
 
         # Merging in two steps bounds the lists that meet in one row by the root of the blocks.
@@ -171,6 +164,22 @@ class VectorIndex:
             "hit.leaf",
         )
 
+    def route(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
+        """Return a row for each party of queries and each ``block`` that some of them visit."""
+        tasks = tasks_by_size(queries, _QUERY_BYTES_PER_TASK)
+        spread = self._filed(queries).repartitionByRange(tasks, "leaf", "vec_id")
+        send = partial(_route, self.tree, self.sizes, self.settings.block_rows, visits, k)
+        return spread.sortWithinPartitions("leaf", "vec_id").mapInArrow(send, _ROUTED)
+
+    def _filed(self, vectors: DataFrame) -> DataFrame:
+        tree, length = self.tree, self.length
+
+        @F.arrow_udf("int")
+        def leaf_of(batch: pa.Array) -> pa.Array:
+            return pa.array(tree.leaves_of(_matrix(batch, length)))
+
+        return materialize(vectors.withColumn("leaf", leaf_of("vector")))
+
     def _sample(self, rows: DataFrame, count: int, bound: int) -> DataFrame:
         """Take the ``bound`` rows of least hash, after thinning to about twice as many."""
         draw = F.xxhash64(F.lit(self.settings.seed), "vec_id")
