@@ -2,10 +2,12 @@
 
 A text matches only as a whole, so a licence with one changed clause is not taken for the original.
 Since licences are often pasted into longer documents, each line, each paragraph and each passage
-of several whole paragraphs is looked up as a text of its own too. All steps are Spark expressions.
+of several whole paragraphs is looked up as a text of its own too. Only those that open as some known
+text does can match, so no other is respelled or hashed. All steps are Spark expressions.
 """
 
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +19,10 @@ from codeweft.storage.scratch import materialize_measured
 
 SCOPES = ("document", "passage", "paragraph", "line")
 _BROADCAST_DIGESTS = 200_000
-_OPENING_LETTERS = 16
 _OPENING_CODES = 1 << 18
 
 # Spellings that licences use interchangeably, as stems without spaces or punctuation.
 EQUIVALENT_SPELLINGS = {
-    "&": "and",
     "acknowledgement": "acknowledgment",
     "analogue": "analog",
     "authoris": "authoriz",
@@ -36,6 +36,8 @@ EQUIVALENT_SPELLINGS = {
     "recognis": "recogniz",
     "whilst": "while",
 }
+# No respelling changes a text within this many letters of its start.
+_OPENING_LETTERS = min(len(commonprefix(pair)) for pair in EQUIVALENT_SPELLINGS.items())
 
 # A copyright line starts with a copyright mark that a second mark, a year or a blank for the year
 # follows. A clause that merely wraps before the word "copyright", or is numbered "(c)", does not.
@@ -56,37 +58,36 @@ class _Known:
     most_paragraphs: int
     openings: list[int]
 
+    def opens_like(self, lines: Column) -> Column:
+        return _opening(lines).isin(self.openings)
+
 
 def canonical_lines(text: Column) -> Column:
     """Reduce a text to lower-case letters, digits and line feeds, with copyright lines emptied."""
     unix = F.replace(F.replace(F.lower(text), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     anonymous = F.regexp_replace(unix, _COPYRIGHT_LINE, "")
-    return F.regexp_replace(anonymous, r"[^a-z\p{L}\p{N}&\n]+", "")
+    spelled_out = F.replace(anonymous, F.lit("&"), F.lit("and"))
+    return F.regexp_replace(spelled_out, r"[^a-z\p{L}\p{N}\n]+", "")
 
 
-def _respelled(letters: Column) -> Column:
-    for variant, standard in EQUIVALENT_SPELLINGS.items():
-        letters = F.replace(letters, F.lit(variant), F.lit(standard))
-    return letters
+def _letters(lines: Column) -> Column:
+    return F.replace(lines, F.lit("\n"))
 
 
 def _paragraphs(lines: Column) -> Column:
     return F.split(F.btrim(lines, F.lit("\n")), "\n\n+")
 
 
-def _opening(paragraph: Column) -> Column:
-    """Reduce the first letters of a canonical paragraph to one of a bounded number of codes."""
-    letters = F.substring(F.replace(paragraph, F.lit("\n")), 1, 4 * _OPENING_LETTERS)
-    opening = F.substring(_respelled(letters), 1, _OPENING_LETTERS)
-    return F.pmod(F.hash(opening), F.lit(_OPENING_CODES))
+def _opening(lines: Column) -> Column:
+    """Reduce the first letters of canonical lines to one of a bounded number of codes."""
+    return F.pmod(F.hash(F.substring(_letters(lines), 1, _OPENING_LETTERS)), F.lit(_OPENING_CODES))
 
 
-def _digest(lines: Column, longest: int | None = None) -> Column:
-    """Hash canonical lines. A text too long to equal one of ``longest`` bytes gives null."""
-    letters = F.replace(lines, F.lit("\n"))
-    digest = F.sha2(_respelled(letters), 256)
-    # No spelling is more than three times as long as its equivalent.
-    return digest if longest is None else F.when(F.octet_length(letters) <= 3 * longest, digest)
+def _digest(lines: Column) -> Column:
+    letters = _letters(lines)
+    for variant, standard in EQUIVALENT_SPELLINGS.items():
+        letters = F.replace(letters, F.lit(variant), F.lit(standard))
+    return F.sha2(letters, 256)
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -101,9 +102,14 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     if catalogue is None:
         catalogue = known_licences(docs.sparkSession)
     known = _known(catalogue)
-    digest = _digest(F.col("unit"), known.most_bytes)
-    units = _units(docs, known).withColumn("digest", digest).drop("unit")
-    is_whole, is_known = F.col("scope") == 0, F.isnotnull("licence")
+    unit, is_whole, is_known = F.col("unit"), F.col("scope") == 0, F.isnotnull("licence")
+    # No spelling is more than twice as long as its equivalent.
+    may_match = known.opens_like(unit) & (F.octet_length(_letters(unit)) <= 2 * known.most_bytes)
+    units = (
+        _units(docs, known)
+        .where(is_whole | may_match)
+        .select("document", "scope", F.when(may_match, _digest(unit)).alias("digest"))
+    )
     findings = F.sort_array(F.collect_set(F.when(is_known, F.struct("licence", "scope"))))
     per_document = (
         skewed_join(units, known.digests, ["digest"], "left")
@@ -129,6 +135,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 def _known(catalogue: DataFrame) -> _Known:
     lines = F.col("lines")
     entries = catalogue.select("licence", canonical_lines(F.col("text")).alias("lines"))
+    # The two differ if the first paragraph is shorter than an opening.
+    openings = F.array(_opening(lines), _opening(_paragraphs(lines)[0]))
     digests, (count, *limits) = materialize_measured(
         entries.where(lines.rlike(r"[^\n]") & F.isnotnull("licence"))
         .groupBy(_digest(lines).alias("digest"))
@@ -136,13 +144,13 @@ def _known(catalogue: DataFrame) -> _Known:
             F.min("licence").alias("licence"),
             F.max(F.octet_length(lines)).alias("size"),
             F.max(F.size(_paragraphs(lines))).alias("paragraphs"),
-            F.collect_set(_opening(_paragraphs(lines)[0])).alias("openings"),
+            F.flatten(F.collect_set(openings)).alias("openings"),
         ),
         F.struct(F.count("digest"), F.zeroifnull(F.max("size")), F.zeroifnull(F.max("paragraphs"))),
     )
-    openings = digests.select(F.explode("openings")).distinct().collect()
+    codes = digests.select(F.explode("openings")).distinct().collect()
     lookup = F.broadcast(digests) if count <= _BROADCAST_DIGESTS else digests
-    return _Known(lookup, *limits, [code for (code,) in openings])
+    return _Known(lookup, *limits, [code for (code,) in codes])
 
 
 def _passages(paragraphs: Column, known: _Known) -> Column:
@@ -154,7 +162,7 @@ def _passages(paragraphs: Column, known: _Known) -> Column:
             F.sequence(F.lit(2), most),
             lambda count: F.array_join(F.slice(paragraphs, place + 1, count), ""),
         )
-        return F.when((most > 1) & _opening(first).isin(known.openings), runs)
+        return F.when((most > 1) & known.opens_like(first), runs)
 
     return F.flatten(F.array_compact(F.transform(paragraphs, starting_at)))
 

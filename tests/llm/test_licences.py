@@ -2,7 +2,7 @@ import textwrap
 
 from codeweft.llm import queries
 from codeweft.llm.licence_catalogue import FULL_TEXTS, MIT, MOZILLA_HEADER, RESERVED
-from codeweft.llm.licences import scan_licences
+from codeweft.llm.licences import EQUIVALENT_SPELLINGS, scan_licences
 from tests.llm import corpus
 from tests.llm.corpus import document, documents
 from tests.support import assert_same_rows, frame, tuples
@@ -75,6 +75,16 @@ def test_a_catalogue_of_ones_own(spark):
     assert findings_of(spark, [MIT], catalogue.limit(0)) == [()]
 
 
+def test_no_spelling_or_line_break_at_the_very_start_hides_a_match(spark):
+    spellings = [("&", "and"), *EQUIVALENT_SPELLINGS.items()]
+    entries = [(standard, f"{standard} as you like") for _, standard in spellings]
+    catalogue = frame(spark, [*entries, ("Short", "A\n\nfree gift")], "licence string, text string")
+    texts = [f"{variant[0]}\n{variant[1:]} as you like" for variant, _ in spellings]
+    found = findings_of(spark, [*texts, "A free gift", "Intro\n\nA\n\nfree gift"], catalogue)
+    expected = [((standard, "document"),) for _, standard in spellings]
+    assert found == [*expected, (("Short", "document"),), (("Short", "passage"),)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = corpus.odd_documents()
     rows.append(document(1, f"{rows[10][1]}\nAll rights reserved."))
