@@ -4,6 +4,7 @@ Short licences are given in full, and longer ones by the notices that apply them
 full texts, pass a table of them to ``scan_licences``.
 """
 
+import re
 from itertools import product
 
 import pyarrow as pa
@@ -135,7 +136,9 @@ def known_licences(spark: SparkSession) -> DataFrame:
     entries = [(RESERVED, "All rights reserved.")]
     for licence, text in FULL_TEXTS.items():
         titles = ("", NAMES[licence], f"The {NAMES[licence]}", f"The {NAMES[licence]} ({licence})")
-        entries += [(licence, f"{title}\n{text}") for title in titles]
+        # Clauses come with bullets as often as with numbers.
+        bodies = dict.fromkeys([text, re.sub(r"(?m)^\d\.", "*", text)])
+        entries += [(licence, "\n".join(parts)) for parts in product(titles, bodies)]
     for licence, name in NAMES.items():
         entries.append((licence, f"SPDX-License-Identifier: {licence}"))
         notices = product(_SUBJECTS, _VERBS, _LINKS, (name, licence))

@@ -1,3 +1,4 @@
+import re
 import textwrap
 
 from codeweft.llm import queries
@@ -32,6 +33,12 @@ def test_every_full_text_is_told_from_its_relatives(spark):
     assert findings_of(spark, FULL_TEXTS.values()) == expected
 
 
+def test_clauses_may_have_bullets_in_place_of_numbers(spark):
+    names = ("BSD-2-Clause", "BSD-3-Clause")
+    texts = [re.sub(r"\n[123]\.", "\n  -", FULL_TEXTS[name]) for name in names]
+    assert findings_of(spark, texts) == [((name, "document"),) for name in names]
+
+
 def test_a_changed_or_merely_mentioned_licence_does_not_match(spark):
     texts = [
         MIT.replace("without restriction", "with restriction"),
