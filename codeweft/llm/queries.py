@@ -1,7 +1,8 @@
 """The corpus operators with production settings, each a function of a session and a data folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality)
-and ``embeddings`` (vec_id, embedding), each as ``NAME.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), each as
+``NAME.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from codeweft.llm.classifier import train_classifier
 from codeweft.llm.columns import text_or_empty
+from codeweft.llm.filter_audit import audit_filters, document_signals
 from codeweft.llm.licences import scan_licences
 from codeweft.llm.line_dedup import remove_boilerplate
 from codeweft.llm.mixing import mix_sources
@@ -19,8 +21,11 @@ from codeweft.llm.quality_rules import apply_quality_rules
 from codeweft.llm.sharding import ShardTree, assign_shards, with_slots
 from codeweft.llm.simhash import near_duplicate_groups
 from codeweft.llm.tokens import token_pieces, tokenizer_file
+from codeweft.llm.warc import read_archives, resolve_revisits, write_archives
+from codeweft.llm.whitening import whiten_embeddings
 from codeweft.sources.tables import table_path
 from codeweft.storage.location import Location
+from codeweft.storage.scratch import ScratchFolder
 
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
@@ -143,3 +148,25 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         span_list(F.col("findings")).alias("spans"),
         F.col("findings.score").alias("scores"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it reads back from web archives, in which repeated payloads are revisits."""
+    archives, quarantine = map(ScratchFolder(spark).path_for, ("archives", "quarantine"))
+    write_archives(read_corpus_table(spark, data_dir, "pages"), archives)
+    found = read_archives(spark, archives, with_payloads=False, quarantine=quarantine)
+    return resolve_revisits(found.records).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "is_salvaged"
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, at every step of every order."""
+    signals = document_signals(read_corpus_table(spark, data_dir, "documents"))
+    return audit_filters(signals, read_corpus_table(spark, data_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinates on the 16 leading components, in steps of 1/64."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return whiten_embeddings(embeddings, components=16, scale=64, offset=1_000_000)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.support import frame, physical_plan, write_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-LABELS = "doc_id long, quality int"
+LABELS = "doc_id long, quality int, toxic int"
 EMBEDDINGS = "vec_id long, embedding array<float>"
-LAYOUTS = {"documents": DOCUMENTS, "labels": LABELS, "embeddings": EMBEDDINGS}
+PAGES = "page_id long, url string, html string"
+LAYOUTS = {"documents": DOCUMENTS, "labels": LABELS, "embeddings": EMBEDDINGS, "pages": PAGES}
 
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING_NAMES = (
