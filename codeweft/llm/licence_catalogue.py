@@ -1,11 +1,11 @@
 """The licences that are recognised by default, under their SPDX identifiers.
 
-Short licences are given in full, and longer ones by the notices that apply them. To recognise more
-full texts, pass a table of them to ``scan_licences``.
+Short licences are given in full, and longer ones by their digests and by the notices that apply
+them. To recognise other texts, pass a table of them to ``scan_licences``.
 """
 
 import re
-from itertools import product
+from itertools import batched, product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -130,6 +130,30 @@ _WORKS = ("file", "library", "program")
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# What ``catalogue_digests`` makes of the official long texts: length, opening, closing and digest.
+# A second entry is the text without its appendix on how to apply it.
+_LONG_TEXTS = """
+Apache-2.0         8281 apac icense 6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6
+Apache-2.0         7436 apac itions b09e48379efb3bf53c5c950d904ebea346e7e8f0320a4d6db6406eebdc0fe1e9
+Artistic-1.0-Perl  4851 thea theend 0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2
+CC0-1.0            5605 crea hework a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336
+GFDL-1.2          16270 gnuf ftware e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de
+GFDL-1.3          18289 gnuf ftware af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723
+GPL-1.0            9699 gnug istoit 7322acc694eca8d3f7afe8d8217075356a4a367594faa308e0173f8548438a49
+GPL-1.0            7775 gnug itions 84ce413d19d34006463204be3fa00ed908ee82c70b815f9739e1e016462807d1
+GPL-2.0           14143 gnug icense 6b0593b5fafa9ab7a6f7dbaabdb9ef339a4011dafc15d1a157cd626b5adac273
+GPL-2.0           11980 gnug itions 7a0458ed51d60e724cfadc3200b020e3bd9c6637fba52c6a82c59865262eab38
+GPL-3.0           27726 gnug plhtml 2fe58acda8859c9d9cf46f53ea713acce089c9fab234ea62bec59dbef9594004
+GPL-3.0           25728 gnug itions 6cb36c69867724c4fbfe3314d04fae28caef34f601a4ec822ab1aab1637f447d
+LGPL-2.0          19931 gnul istoit f62dd3f57d2677b01d5d16a02285206a89d25a40d1f8b41f48f3a27ff355ba62
+LGPL-2.0          18413 gnul itions 4644167a2d957416bb15900d695d3797b4df4f8f93d2849e937cfd165c201f93
+LGPL-2.1          20817 gnul istoit ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb
+LGPL-2.1          19301 gnul itions 2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40
+LGPL-3.0           5874 gnul ibrary 9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d
+MPL-1.1           18680 mozi ations 94ff42a0ae3e7e9c907d3cfdddf16d991c10dc22cc8214498902fd03bdc34847
+MPL-2.0           11916 mozi nsev20 38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61
+"""
+
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """Return each ``licence`` with every ``text`` that states it: in full, or as a notice."""
@@ -140,10 +164,21 @@ def known_licences(spark: SparkSession) -> DataFrame:
         bodies = dict.fromkeys([text, re.sub(r"(?m)^\d\.", "*", text)])
         entries += [(licence, "\n".join(parts)) for parts in product(titles, bodies)]
     for licence, name in NAMES.items():
-        entries.append((licence, f"SPDX-License-Identifier: {licence}"))
-        notices = product(_SUBJECTS, _VERBS, _LINKS, (name, licence))
-        entries += [(licence, " ".join(parts)) for parts in notices]
+        grants = ("", "-only", "-or-later") if name.startswith("GNU") else ("",)
+        identifiers = [licence + grant for grant in grants]
+        entries += [(own, f"SPDX-License-Identifier: {own}") for own in identifiers]
+        for own, cited in [(licence, name), *zip(identifiers, identifiers)]:
+            notices = product(_SUBJECTS, _VERBS, _LINKS, [cited])
+            entries += [(own, " ".join(parts)) for parts in notices]
         if name.startswith("GNU"):
             cited = dict(zip(("name", "version"), name.split(", ")))
             entries += [(licence, GNU_HEADER.format(work=work, **cited)) for work in _WORKS]
     return spark.createDataFrame(pa.table([*map(list, zip(*entries))], names=["licence", "text"]))
+
+
+def long_texts(spark: SparkSession) -> DataFrame:
+    """Return each long ``licence`` by its ``length``, ``opening``, ``closing`` and ``digest``."""
+    names = ["licence", "length", "opening", "closing", "digest"]
+    columns = zip(*batched(_LONG_TEXTS.split(), len(names)))
+    entries = spark.createDataFrame(pa.table([*map(list, columns)], names=names))
+    return entries.withColumn("length", entries["length"].cast("int"))

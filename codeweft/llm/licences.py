@@ -2,24 +2,26 @@
 
 A text matches only as a whole, so a licence with one changed clause is not taken for the original.
 Since licences are often pasted into longer documents, each line, each paragraph and each passage
-of several whole paragraphs is looked up as a text of its own too. Only those that open as some known
-text does can match, so no other is respelled or hashed. All steps are Spark expressions.
+of several whole paragraphs is looked up as a text of its own too. Only those that open and close as
+known texts do, and are not too long for one, can match, so no other is hashed. All steps are Spark
+expressions.
 """
 
+import json
 from dataclasses import dataclass
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeweft.llm.columns import document_key, let, text_or_empty
-from codeweft.llm.licence_catalogue import known_licences
+from codeweft.llm.columns import document_key, let, running_sums, text_or_empty
+from codeweft.llm.licence_catalogue import known_licences, long_texts
 from codeweft.operators.joins import skewed_join
-from codeweft.storage.scratch import materialize_measured
+from codeweft.storage.scratch import materialize_counted
 
 SCOPES = ("document", "passage", "paragraph", "line")
 _BROADCAST_DIGESTS = 200_000
-_OPENING_CODES = 1 << 18
+_CODES = 1 << 18
 
 # Spellings that licences use interchangeably, as stems without spaces or punctuation.
 EQUIVALENT_SPELLINGS = {
@@ -38,13 +40,31 @@ EQUIVALENT_SPELLINGS = {
 }
 # No respelling changes a text within this many letters of its start.
 _OPENING_LETTERS = min(len(commonprefix(pair)) for pair in EQUIVALENT_SPELLINGS.items())
+# The last letters of a respelled text depend on no more than a short tail of the original.
+_CLOSING_LETTERS = 6
+_TAIL_LETTERS = 48
+
+# The words between which a licence names its holder, without spaces or punctuation.
+HOLDER_SLOTS = (
+    ("neitherthenameof", "northenamesof"),
+    ("isprovidedby", "asisand"),
+    ("asisand", "disclaimsall"),
+    ("innoeventshall", "beliable"),
+)
+HOLDER_LETTERS = 120
+# The words with which a licence may go on after a copyright notice on the same line.
+OPENING_WORDS = (
+    "available", "distributed", "everyone", "licenced", "licensed", "permission", "redistribution",
+    "released", "spdx", "this",
+)
 
 # A copyright line starts with a copyright mark that a second mark, a year or a blank for the year
 # follows. A clause that merely wraps before the word "copyright", or is numbered "(c)", does not.
 _MARK = r"(?:copyright|copr\.|\(c\)|©)"
 _MARGIN = r"[^\p{L}\p{N}\n(©]*+"
+_NOTICE = rf"(?:[^\n.]++|\.(?![ \t]++(?:{'|'.join(OPENING_WORDS)})\b))*+"
 _COPYRIGHT_LINE = (
-    rf"(?dm)^{_MARGIN}(?:©|{_MARK}[ \t:]*+(?:{_MARK}|[0-9]{{4}}|[<\[{{]y))[^\n]*+"
+    rf"(?dm)^{_MARGIN}(?:©|{_MARK}[ \t:]*+(?:{_MARK}|[0-9]{{4}}|[<\[{{]y)){_NOTICE}"
     rf"(?:\n{_MARGIN}all rights reserved{_MARGIN}$)?"
 )
 
@@ -54,12 +74,20 @@ class _Known:
     """Each ``digest`` with its ``licence``, and what rules a text out before it is hashed."""
 
     digests: DataFrame
-    most_bytes: int
-    most_paragraphs: int
-    openings: list[int]
+    # The letters of the longest known text, by the code of its opening.
+    longest: dict[int, int]
+    closings: list[int]
 
-    def opens_like(self, lines: Column) -> Column:
-        return _opening(lines).isin(self.openings)
+    def most_letters(self, letters: Column) -> Column:
+        """Bound the length of a match that opens with these letters, or give null for none."""
+        code = _code(F.substring(letters, 1, _OPENING_LETTERS))
+        longest = F.from_json(F.lit(json.dumps(self.longest)), "map<string, long>")
+        # No spelling is more than twice as long as its equivalent.
+        bound = 2 * longest[code.cast("string")] + len(HOLDER_SLOTS) * HOLDER_LETTERS
+        return F.when(code.isin(list(self.longest)), bound)
+
+    def closes_like(self, letters: Column) -> Column:
+        return _code(_closing(letters)).isin(self.closings)
 
 
 def canonical_lines(text: Column) -> Column:
@@ -75,36 +103,62 @@ def _letters(lines: Column) -> Column:
 
 
 def _paragraphs(lines: Column) -> Column:
-    return F.split(F.btrim(lines, F.lit("\n")), "\n\n+")
+    return F.transform(F.split(F.btrim(lines, F.lit("\n")), "\n\n+"), _letters)
 
 
-def _opening(lines: Column) -> Column:
-    """Reduce the first letters of canonical lines to one of a bounded number of codes."""
-    return F.pmod(F.hash(F.substring(_letters(lines), 1, _OPENING_LETTERS)), F.lit(_OPENING_CODES))
+def _code(letters: Column) -> Column:
+    """Reduce an opening or a closing to one of a bounded number of codes."""
+    return F.pmod(F.hash(letters), F.lit(_CODES))
 
 
-def _digest(lines: Column) -> Column:
-    letters = _letters(lines)
+def _respelled(letters: Column) -> Column:
     for variant, standard in EQUIVALENT_SPELLINGS.items():
         letters = F.replace(letters, F.lit(variant), F.lit(standard))
+    return letters
+
+
+def _closing(letters: Column) -> Column:
+    tail = _respelled(F.substring(letters, -_TAIL_LETTERS, _TAIL_LETTERS))
+    return F.substring(tail, -_CLOSING_LETTERS, _CLOSING_LETTERS)
+
+
+def _digest(letters: Column) -> Column:
+    letters = _respelled(letters)
+    for before, after in HOLDER_SLOTS:
+        slot = f"{before}.{{1,{HOLDER_LETTERS}}}?{after}"
+        letters = F.regexp_replace(letters, slot, before + after)
     return F.sha2(letters, 256)
 
 
+def catalogue_digests(texts: DataFrame) -> DataFrame:
+    """Reduce each ``licence`` and ``text`` to all that a scan needs, as in ``long_texts``."""
+    letters = F.col("letters")
+    entries = texts.select("licence", _letters(canonical_lines(F.col("text"))).alias("letters"))
+    return entries.where((letters != "") & F.isnotnull("licence")).select(
+        "licence",
+        F.length(letters).alias("length"),
+        F.substring(letters, 1, _OPENING_LETTERS).alias("opening"),
+        _closing(letters).alias("closing"),
+        _digest(letters).alias("digest"),
+    )
+
+
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Return per document its ``doc_id``, its sorted ``licences`` and the ``findings`` behind them.
 
     A finding names a ``licence`` and the widest ``scope`` in which it matched: ``document``,
-    ``passage``, ``paragraph`` or ``line``. A passage is a run of paragraphs, at most as many as
-    some text of the catalogue has. ``catalogue`` has ``licence`` and ``text``, and defaults to
-    ``known_licences``. Null and empty texts match nothing. Rows with the same id and text are one
-    document, whose rows are counted in ``copies``.
+    ``passage``, ``paragraph`` or ``line``. A passage is a run of any number of paragraphs.
+    ``catalogue`` has ``licence`` and ``text``, and defaults to ``known_licences`` together with the
+    ``long_texts``. Null and empty texts match nothing, and an empty table gives no rows. Rows with
+    the same id and text are one document, whose rows are counted in ``copies``.
     """
+    spark = docs.sparkSession
     if catalogue is None:
-        catalogue = known_licences(docs.sparkSession)
-    known = _known(catalogue)
+        known = _known(catalogue_digests(known_licences(spark)).unionByName(long_texts(spark)))
+    else:
+        known = _known(catalogue_digests(catalogue))
     unit, is_whole, is_known = F.col("unit"), F.col("scope") == 0, F.isnotnull("licence")
-    # No spelling is more than twice as long as its equivalent.
-    may_match = known.opens_like(unit) & (F.octet_length(_letters(unit)) <= 2 * known.most_bytes)
+    may_match = known.most_letters(unit) >= F.length(unit)
     units = (
         _units(docs, known)
         .where(is_whole | may_match)
@@ -132,43 +186,57 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
-def _known(catalogue: DataFrame) -> _Known:
-    lines = F.col("lines")
-    entries = catalogue.select("licence", canonical_lines(F.col("text")).alias("lines"))
-    # The two differ if the first paragraph is shorter than an opening.
-    openings = F.array(_opening(lines), _opening(_paragraphs(lines)[0]))
-    digests, (count, *limits) = materialize_measured(
-        entries.where(lines.rlike(r"[^\n]") & F.isnotnull("licence"))
-        .groupBy(_digest(lines).alias("digest"))
-        .agg(
-            F.min("licence").alias("licence"),
-            F.max(F.octet_length(lines)).alias("size"),
-            F.max(F.size(_paragraphs(lines))).alias("paragraphs"),
-            F.flatten(F.collect_set(openings)).alias("openings"),
-        ),
-        F.struct(F.count("digest"), F.zeroifnull(F.max("size")), F.zeroifnull(F.max("paragraphs"))),
+def _known(entries: DataFrame) -> _Known:
+    digests, count = materialize_counted(
+        entries.groupBy("digest", "opening", "closing").agg(
+            F.min("licence").alias("licence"), F.max("length").alias("length")
+        )
     )
-    codes = digests.select(F.explode("openings")).distinct().collect()
+    longest = digests.groupBy(_code(F.col("opening"))).max("length").collect()
+    closings = digests.select(_code(F.col("closing"))).distinct().collect()
     lookup = F.broadcast(digests) if count <= _BROADCAST_DIGESTS else digests
-    return _Known(lookup, *limits, [code for (code,) in codes])
+    return _Known(lookup, dict(longest), [code for (code,) in closings])
 
 
 def _passages(paragraphs: Column, known: _Known) -> Column:
-    """Join the runs of two or more paragraphs that open as some known text does."""
-
-    def starting_at(first: Column, place: Column) -> Column:
-        most = F.least(F.size(paragraphs) - place, F.lit(known.most_paragraphs))
-        runs = F.transform(
-            F.sequence(F.lit(2), most),
-            lambda count: F.array_join(F.slice(paragraphs, place + 1, count), ""),
+    """Join the runs of two or more paragraphs that no opening, closing or length rules out."""
+
+    def joined(first: Column, last: Column) -> Column:
+        return F.array_join(F.slice(paragraphs, first + 1, last - first + 1), "")
+
+    def as_start(own: Column, place: Column) -> Column:
+        onward = joined(place, place + _OPENING_LETTERS)
+        head = F.when(F.substring(own, _OPENING_LETTERS, 1) != "", own).otherwise(onward)
+        return F.struct(place.alias("place"), known.most_letters(head).alias("room"))
+
+    def as_end(reach: Column, place: Column) -> Column:
+        own, backward = paragraphs[place], joined(F.greatest(place - _TAIL_LETTERS, F.lit(0)), place)
+        closes = known.closes_like(F.when(F.length(own) >= _TAIL_LETTERS, own).otherwise(backward))
+        return F.struct(place.alias("place"), reach.alias("reach"), closes.alias("closes"))
+
+    def runs(start: Column, ends: Column) -> Column:
+        def fits(end: Column) -> Column:
+            size = end["reach"] - F.zeroifnull(F.get(ends, start["place"] - 1)["reach"])
+            return (size <= start["room"]) & (end["closes"] | (size < _TAIL_LETTERS))
+
+        # Every paragraph has a letter, so the room also bounds their number.
+        near = F.slice(ends, start["place"] + 2, F.least(start["room"], F.size(ends)).cast("int"))
+        return F.transform(F.filter(near, fits), lambda end: joined(start["place"], end["place"]))
+
+    def from_starts(starts: Column) -> Column:
+        reaches = let(F.transform(paragraphs, lambda own: F.length(own)), running_sums)
+        found = let(
+            F.transform(reaches, as_end),
+            lambda ends: F.flatten(F.transform(starts, lambda start: runs(start, ends))),
         )
-        return F.when((most > 1) & known.opens_like(first), runs)
+        return F.when(F.size(starts) > 0, found)
 
-    return F.flatten(F.array_compact(F.transform(paragraphs, starting_at)))
+    starts = F.filter(F.transform(paragraphs, as_start), lambda start: start["room"].isNotNull())
+    return let(starts, from_starts)
 
 
 def _units(docs: DataFrame, known: _Known) -> DataFrame:
-    """List each ``unit`` of each document, with its ``scope`` as a place in ``SCOPES``."""
+    """List the letters of each ``unit`` of each document, with its ``scope`` in ``SCOPES``."""
     lines = F.col("lines")
     canonical = docs.select(
         document_key().alias("document"), canonical_lines(text_or_empty()).alias("lines")
@@ -177,7 +245,7 @@ def _units(docs: DataFrame, known: _Known) -> DataFrame:
     paragraphs = F.when(lines.contains("\n\n"), _paragraphs(lines))
     passages = let(paragraphs, lambda bound: _passages(bound, known))
     single_lines = F.when(lines.contains("\n"), F.array_remove(F.split(lines, "\n"), ""))
-    by_scope = F.posexplode(F.array(F.array(lines), passages, paragraphs, single_lines))
+    by_scope = F.posexplode(F.array(F.array(_letters(lines)), passages, paragraphs, single_lines))
     return canonical.select("document", by_scope.alias("scope", "units")).select(
         "document", "scope", F.explode("units").alias("unit")
     )
