@@ -24,6 +24,27 @@ _CARD_WORDS = ("amex", "card", "carte", "credit", "debit", "karte", "mastercard"
 _PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone")
 _ADDRESS_WORDS = ("address", "client", "host", "ip", "ipv4", "ipv6", "server")
 _BANK_WORDS = ("account", "bank", "compte", "cuenta", "iban", "konto", "transfer")
+# The countries whose international bank account numbers have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 @dataclass(frozen=True)
@@ -106,6 +127,14 @@ def _is_routing_number(match: Column) -> Column:
 _ALONE = r"(?<![\w+])(?<![0-9)][ .-]){}(?![ .-]?[0-9]|\w)"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _DIGIT_RUN = "[0-9](?:[ -]?[0-9])++"
+# Only its country's length tells an account's last group from a word that follows it.
+_IBAN_FORMS = (
+    *(
+        f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ),
+    "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
+)
 
 DETECTORS = (
     Detector(
@@ -146,8 +175,7 @@ DETECTORS = (
     ),
     Detector(
         "iban",
-        r"(?<!\w)[A-Z]{2}[0-9]{2}"
-        r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)",
+        rf"(?=[A-Z]{{2}}[0-9])(?<!\w)(?:{'|'.join(_IBAN_FORMS)})(?!\w)",
         clue="[0-9]",
         confirm=_is_iban,
         prior=0.85,
