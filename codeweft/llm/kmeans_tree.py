@@ -2,7 +2,7 @@
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +39,18 @@ class KMeansTree:
             children.append(range(first, len(members)))
         return cls(np.array(centres), children, _reach(np.array(centres), children))
 
+    def grafted(self, subtrees: Mapping[int, "KMeansTree"]) -> "KMeansTree":
+        """Let some leaves branch as the roots of other trees do. All nodes keep their numbers."""
+        centres, children = [self.centres], list(self.children)
+        for leaf, subtree in sorted(subtrees.items()):
+            shift = len(children) - 1
+            moved = [range(below.start + shift, below.stop + shift) for below in subtree.children]
+            children[leaf] = moved[0]
+            children += moved[1:]
+            centres.append(subtree.centres[1:])
+        joined = np.concatenate(centres)
+        return KMeansTree(joined, children, _reach(joined, children))
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """Send each vector down to a leaf, always to the closest child."""
         leaves = np.zeros(len(vectors), np.int32)

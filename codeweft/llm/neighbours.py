@@ -1,14 +1,17 @@
 """Approximate nearest neighbours by inner product, over a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and every vector is filed under one leaf. A query walks the
-tree best bin first. How many leaves it visits is calibrated: some queries are answered exactly,
-and the visits are widened until those queries reach the wanted recall. The leaves are laid end to
-end and cut into blocks of equal size, so small leaves share a block and a crowded one is spread
-over many. A query travels once to each block that holds a leaf it visits, in a party of queries
-from its own part of the tree, so that a block is unpacked for few parties.
+The tree is fitted on a bounded sample and every vector is filed under one leaf. Crowded leaves are
+then split on the executors, each from a sample of its own, so the tree grows with the data.
+
+A query walks the tree best bin first. How many leaves it visits is calibrated: some queries are
+answered exactly, and the visits are widened until those queries reach the wanted recall. The leaves
+are laid end to end and cut into blocks of equal size, so small leaves share a block and a crowded
+one is spread over many. A query travels once to each block that holds a leaf it visits, in a party
+of queries from its own part of the tree, so that a block is unpacked for few parties.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from codeweft.llm.kmeans_tree import KMeansTree
 from codeweft.llm.words import places_in_runs, starts_of
-from codeweft.operators.joins import skewed_join
+from codeweft.operators.joins import skewed_join, union_all
 from codeweft.session import tasks_by_size
 from codeweft.storage.scratch import materialize, materialize_counted
 
@@ -32,15 +35,22 @@ _QUERIES_PER_BLOCK = 512
 _QUERY_BYTES_PER_TASK = 1 << 20
 _PRODUCTS_AT_ONCE = 1 << 20
 _SAMPLES_PER_LEAF = 16
+_MOST_LEAVES = 1 << 15
 _STANDARD_ERRORS = 2
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The sample holds at most ``sample_rows`` vectors and ``sample_values`` components."""
+    """A sample holds at most ``sample_rows`` vectors and ``sample_values`` components.
+
+    A leaf of over ``leaf_rows`` vectors is split, unless they are all alike. Since every task needs
+    the tree, that limit rises once the centres would hold about ``tree_values`` components.
+    """
 
     sample_rows: int = 32_768
     sample_values: int = 2 << 20
+    leaf_rows: int = 1024
+    tree_values: int = 16 << 20
     branching: int = 16
     block_rows: int = 4096
     seed: int = 0
@@ -68,27 +78,28 @@ def nearest_neighbours(
     and the measured ``calibrated_recall``. Ranks count from 1, ties go to the smaller id, and the
     score is the exact product in double precision. With fewer than ``k`` candidates all are given.
 
-    A row takes no part if its id or vector is null, or the vector is zero, has a null or
-    non-finite component, or lacks the most common length. Of rows that share an id, only the least
-    vector takes part. Without usable vectors or queries the result is empty.
+    A row takes no part if its id or vector is null, or the vector is zero or has a null or
+    non-finite component. Of rows that share an id, only the least vector takes part. A product needs
+    equal lengths, so each length is indexed and searched apart. Without usable vectors or queries
+    the result is empty.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
-    lengths = _sound(vectors).groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return vectors.sparkSession.createDataFrame([], f"{NEIGHBOURS}, calibrated_recall double")
-    index = VectorIndex(usable_vectors(vectors, commonest.length), commonest.length, settings)
-    asked = materialize(usable_vectors(queries, commonest.length))
-    calibration = index.calibrate(asked, k, recall, calibration_queries)
-    found = index.search(asked, k, calibration.visits).drop("leaf")
-    return found.withColumn("calibrated_recall", F.lit(calibration.recall))
+    vectors, queries = (materialize(usable_vectors(rows)) for rows in (vectors, queries))
+    results = [vectors.sparkSession.createDataFrame([], f"{NEIGHBOURS}, calibrated_recall double")]
+    for (length,) in queries.select("length").intersect(vectors.select("length")).collect():
+        own, asked = (rows.where(f"length = {length}").drop("length") for rows in (vectors, queries))
+        index = VectorIndex(own, length, settings)
+        calibration = index.calibrate(asked, k, recall, calibration_queries)
+        found = index.search(asked, k, calibration.visits).drop("leaf")
+        results.append(found.withColumn("calibrated_recall", F.lit(calibration.recall)))
+    return union_all(results[1:] or results)
 
 
-def usable_vectors(rows: DataFrame, length: int) -> DataFrame:
-    """Return one sound ``vector`` of the given length per ``vec_id``, as ``VectorIndex`` needs."""
-    fitting = _sound(rows).where(F.size("vector") == length)
-    return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+def usable_vectors(rows: DataFrame) -> DataFrame:
+    """Return one sound ``vector`` per ``vec_id``, with its ``length``."""
+    least = _sound(rows).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return least.withColumn("length", F.size("vector"))
 
 
 def _sound(rows: DataFrame) -> DataFrame:
@@ -99,20 +110,47 @@ def _sound(rows: DataFrame) -> DataFrame:
 
 
 class VectorIndex:
-    """All rows of a non-empty result of ``usable_vectors``, stored by leaf."""
+    """Some ``usable_vectors`` of one length, at least one, stored by leaf."""
 
     def __init__(self, vectors: DataFrame, length: int, settings: IndexSettings = IndexSettings()):
-        self.length, self.settings = length, settings
-        vectors, count = materialize_counted(vectors)
+        self.length, self.settings, count = length, settings, vectors.count()
         bound = max(1, min(settings.sample_rows, settings.sample_values // length))
         sample = _matrix(self._sample(vectors, count, bound).toArrow()["vector"], length)
         leaves = max(1, min(math.isqrt(count), len(sample) // _SAMPLES_PER_LEAF))
-        self.tree = KMeansTree.fit(sample, leaves, settings.branching, settings.seed)
+        self._file(vectors, KMeansTree.fit(sample, leaves, settings.branching, settings.seed))
+
+        # A split leaves its parts about a quarter full.
+        most_leaves = max(1, min(_MOST_LEAVES, settings.tree_values // length))
+        limit, tried = max(settings.leaf_rows, 4 * count // most_leaves), set()
+        while crowded := set(np.flatnonzero(self.sizes > limit).tolist()) - tried:
+            tried |= crowded
+            if subtrees := self._subtrees(crowded, limit, bound):
+                self._file(vectors, self.tree.grafted(subtrees))
+
+    def _file(self, vectors: DataFrame, tree: KMeansTree) -> None:
+        self.tree = tree
         self.entries = self._filed(vectors)
-        self.sizes = np.zeros(len(self.tree.children), np.int64)
+        self.sizes = np.zeros(len(tree.children), np.int64)
         for leaf, size in self.entries.groupBy("leaf").count().collect():
             self.sizes[leaf] = size
 
+    def _subtrees(self, crowded: set[int], limit: int, bound: int) -> dict[int, KMeansTree]:
+        """Fit a tree to about ``bound`` vectors of each crowded leaf, and keep those that branch."""
+        length, settings, wanted = self.length, self.settings, -(-2 * self.sizes // limit)
+
+        def fit(members: pa.Table) -> pa.Table:
+            leaf, sample = members["leaf"][0].as_py(), members.sort_by("draw")["vector"][:bound]
+            leaves = max(2, min(wanted[leaf], len(sample) // _SAMPLES_PER_LEAF))
+            tree = KMeansTree.fit(_matrix(sample, length), leaves, settings.branching, settings.seed)
+            return pa.table({"leaf": [leaf], "tree": [pickle.dumps(vars(tree))]})
+
+        draw = F.xxhash64(F.lit(settings.seed), "leaf", "vec_id")
+        is_drawn = F.pmod(draw, _of_leaf(self.sizes // bound + 1)) == 0
+        drawn = self.entries.where(F.col("leaf").isin(crowded) & is_drawn).withColumn("draw", draw)
+        fitted = drawn.groupBy("leaf").applyInArrow(fit, "leaf long, tree binary").collect()
+        trees = {leaf: KMeansTree(**pickle.loads(tree)) for leaf, tree in fitted}
+        return {leaf: tree for leaf, tree in trees.items() if tree.children[0]}
+
     def calibrate(self, queries: DataFrame, k: int, recall: float, count: int) -> Calibration:
         """Widen the visits until ``count`` of the queries reach ``recall`` with room to spare."""
         leaves = int(np.count_nonzero(self.sizes))
@@ -138,11 +176,7 @@ class VectorIndex:
         The result has the columns of ``NEIGHBOURS`` and each neighbour's ``leaf``.
         """
         block_rows, length = self.settings.block_rows, self.length
-
-        def of_leaf(values: np.ndarray) -> Column:
-            return F.get(F.from_json(F.lit(str(values.tolist())), "array<long>"), F.col("leaf"))
-
-        place = of_leaf(starts_of(self.sizes)) + F.pmod(F.xxhash64("vec_id"), of_leaf(self.sizes))
+        place = _of_leaf(starts_of(self.sizes)) + F.pmod(F.xxhash64("vec_id"), _of_leaf(self.sizes))
         blocks = (
             self.entries.groupBy(F.floor(place / block_rows).alias("block"))
             .agg(F.collect_list(F.struct("vec_id", "vector", "leaf")).alias("rows"))
@@ -187,6 +221,10 @@ class VectorIndex:
         return thinned.orderBy(draw).limit(bound)
 
 
+def _of_leaf(values: np.ndarray) -> Column:
+    return F.get(F.from_json(F.lit(str(values.tolist())), "array<long>"), F.col("leaf"))
+
+
 def _merged(k: int) -> Column:
     return F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
 
@@ -210,30 +248,32 @@ def _route(
         for done in range(0, len(batch), _QUERIES_PER_BLOCK):
             some = batch.slice(done, _QUERIES_PER_BLOCK)
             ids, queries = some["vec_id"].to_numpy(), _matrix(some["vector"], tree.centres.shape[1])
-            visited = _visited(tree, sizes.tolist(), queries, visits, k)
-            for block in range(last[-1] + 1):
-                low, high = np.searchsorted(last, block), np.searchsorted(first, block, "right")
-                visitors, leaves = np.nonzero(visited[:, low:high])
-                rows, lists = _grouped(visitors, pa.array(leaves + low, pa.int32()))
-                if len(rows):
-                    fields = (pa.array(ids[rows]), pa.array(queries[rows].ravel()), lists)
-                    row = [pa.ListArray.from_arrays([0, len(field)], field) for field in fields]
-                    yield pa.record_batch([[block], *row], names=names)
+            visitors, leaves = _visited(tree, sizes.tolist(), queries, visits, k)
+            spans = (last - first + 1)[leaves]
+            visitors, leaves = np.repeat(visitors, spans), np.repeat(leaves, spans)
+            blocks = first[leaves] + places_in_runs(spans)
+            order = np.argsort(blocks, kind="stable")
+            for own in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
+                rows, lists = _grouped(visitors[own], pa.array(leaves[own], pa.int32()))
+                fields = (pa.array(ids[rows]), pa.array(queries[rows].ravel()), lists)
+                row = [pa.ListArray.from_arrays([0, len(field)], field) for field in fields]
+                yield pa.record_batch([blocks[own[:1]], *row], names=names)
 
 
 def _visited(
     tree: KMeansTree, sizes: list[int], queries: np.ndarray, visits: int, k: int
-) -> np.ndarray:
-    visited = np.zeros((len(queries), len(sizes)), bool)
-    for row, query in enumerate(queries):
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pair the row of each query with every leaf that it visits."""
+    walks = []
+    for query in queries:
         leaves, candidates = [], 0
         for leaf in filter(sizes.__getitem__, tree.best_bins(query)):
             leaves.append(leaf)
             candidates += sizes[leaf]
             if len(leaves) >= visits and candidates > k:
                 break
-        visited[row, leaves] = True
-    return visited
+        walks.append(np.array(leaves))
+    return np.repeat(np.arange(len(walks)), list(map(len, walks))), np.concatenate(walks)
 
 
 def _grouped(keys: np.ndarray, values: pa.Array) -> tuple[np.ndarray, pa.Array]:

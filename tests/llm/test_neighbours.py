@@ -55,7 +55,7 @@ def test_clustered_vectors_of_uneven_length_need_few_leaves(spark):
     points = random.normal(size=(40, 16))[random.integers(40, size=6000)]
     points = (points + 0.2 * random.normal(size=points.shape)) * random.uniform(0.5, 2, (6000, 1))
     vectors = dict(enumerate(points.tolist()))
-    usable = usable_vectors(embeddings(spark, vectors.items()), 16)
+    usable = usable_vectors(embeddings(spark, vectors.items()))
     index = VectorIndex(usable, 16, IndexSettings(sample_rows=1500))
     asked = usable.where("vec_id % 20 = 0")
     visits = index.calibrate(asked, 20, 0.95, count=60).visits
@@ -68,7 +68,7 @@ def test_queries_travel_with_their_neighbours_so_that_few_parties_visit_a_block(
     random = np.random.default_rng(4)
     points = random.normal(size=(30, 24))[random.integers(30, size=6000)]
     points += 0.05 * random.normal(size=points.shape)
-    usable = usable_vectors(embeddings(spark, list(enumerate(points.tolist()))), 24)
+    usable = usable_vectors(embeddings(spark, list(enumerate(points.tolist()))))
     index = VectorIndex(usable, 24, IndexSettings(block_rows=100))
     parties = index.route(usable, 20, visits=2).groupBy("block").count()
     # Twelve parties of arbitrary queries would all visit every block.
@@ -92,6 +92,25 @@ def test_odd_rows_take_no_part(spark):
     assert search(table) == brute_force(sound)
 
 
+def test_every_length_is_searched_among_its_own(spark):
+    pairs = {0: [1.0, 0.0], 1: [0.5, 0.5], 2: [-1.0, 0.0]}
+    triples = {20: [1.0, 1.0, 1.0], 21: [0.0, 1.0, 2.0]}
+    table = embeddings(spark, (pairs | triples).items())
+    assert search(table) == brute_force(pairs) | brute_force(triples)
+
+
+def test_leaves_stay_bounded_when_the_rows_far_outgrow_the_sample(spark):
+    random = np.random.default_rng(5)
+    points = random.normal(size=(60, 12))[random.integers(60, size=5000)]
+    vectors = dict(enumerate((points + 0.2 * random.normal(size=points.shape)).tolist()))
+    usable = usable_vectors(embeddings(spark, vectors.items()))
+    index = VectorIndex(usable, 12, IndexSettings(sample_rows=100, leaf_rows=120))
+    assert index.sizes.sum() == 5000 and index.sizes.max() <= 120
+    asked = usable.where("vec_id % 20 = 0")
+    found = index.search(asked, 20, index.calibrate(asked, 20, 0.95, count=60).visits)
+    assert recall_of(by_query(found), brute_force(vectors)) >= 0.9
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
 def test_no_candidates_or_no_queries_give_no_rows(spark, rows):
     assert search(embeddings(spark, rows)) == {}
