@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from codeweft.llm.columns import unwrapped, wrapped
 from codeweft.operators.joins import skewed_join, union_all
-from codeweft.operators.ordering import total, with_preceding
+from codeweft.operators.ordering import total, with_position, with_preceding
 from codeweft.storage.scratch import materialize, materialize_measured
 
 # Longest first, a gap before the pieces of its length, and the fullest sequence's gap last.
@@ -76,6 +76,25 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return unwrapped(laid_out, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
+def pack_shuffled(pieces: DataFrame, capacity: int = 2048, seed: int = 0) -> DataFrame:
+    """Like ``pack_pieces``, but for a training mix that is read in the order of ``sequence_id``.
+
+    Equal rows are numbered from 0 as ``copy``, which scatters them among all pieces of their
+    length. Sequences are numbered in an order drawn from ``seed``, and not by their pieces' lengths.
+    """
+    rows = materialize(wrapped(pieces, serial=F.monotonically_increasing_id()))
+    keyed = rows.withColumn("kind", F.xxhash64(F.to_json("row")))
+    counted = with_position(keyed, ["kind"], ["serial"], "copy")
+    packed = materialize(pack_pieces(unwrapped(counted, copy=F.col("copy") - 1), capacity))
+
+    placed = wrapped(packed, sequence=F.col("sequence_id"))
+    sequences = packed.where("offset = 0").select(
+        F.col("sequence_id").alias("sequence"), F.xxhash64(F.lit(seed), "sequence_id").alias("draw")
+    )
+    places = with_position(sequences, [], ["draw", "sequence"], "place")
+    return unwrapped(placed.join(places, "sequence"), sequence_id=F.col("place") - 1)
+
+
 def _sweep(events: DataFrame) -> DataFrame:
     """Give each piece the sequence whose gap it takes, ``gap_of``, or else its ``rank``.
 
