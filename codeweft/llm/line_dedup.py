@@ -62,7 +62,8 @@ def remove_boilerplate(
 
     Returns every row, repeated ones too, with the count ``n_removed_lines``. All other lines stay
     as they were, blank ones included. A null text stays null, and a text that loses all its lines
-    becomes empty. Rows without a site count as one site together.
+    becomes empty. Rows without a site count as one site together. A column ``n_chars`` is counted
+    anew where the text changed.
 
     An article that many sites carry consists of widespread lines only, and would vanish from the
     corpus. With ``keep_one_copy``, each text that would lose all its lines stays whole under its
@@ -89,11 +90,14 @@ def remove_boilerplate(
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     rest = F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
     cleaned = evaluate_once(F.when(removed.isNull(), F.col("row.text")).otherwise(rest))
-    return unwrapped(
-        split.withColumn("cleaned", cleaned),
-        text=F.col("cleaned"),
-        n_removed_lines=F.zeroifnull(F.array_size(removed)).cast("long"),
-    )
+    results = {
+        "text": F.col("cleaned"),
+        "n_removed_lines": F.zeroifnull(F.array_size(removed)).cast("long"),
+    }
+    if "n_chars" in docs.columns:
+        recounted = F.length("cleaned").cast(docs.schema["n_chars"].dataType)
+        results["n_chars"] = F.when(removed.isNull(), F.col("row.n_chars")).otherwise(recounted)
+    return unwrapped(split.withColumn("cleaned", cleaned), **results)
 
 
 def _first_copies_of_emptied(

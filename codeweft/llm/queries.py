@@ -15,7 +15,7 @@ from codeweft.llm.licences import scan_licences
 from codeweft.llm.line_dedup import remove_boilerplate
 from codeweft.llm.mixing import mix_sources
 from codeweft.llm.neighbours import nearest_neighbours
-from codeweft.llm.packing import pack_pieces
+from codeweft.llm.packing import pack_pieces, pack_shuffled
 from codeweft.llm.pii import DETECTORS, find_personal_data, span_list
 from codeweft.llm.quality_rules import apply_quality_rules
 from codeweft.llm.sharding import ShardTree, assign_shards, with_slots
@@ -49,12 +49,17 @@ WITH lines AS (
     )
 ), cleaned AS (
     SELECT text, count_if(removed) AS n_removed_lines,
+           bool_and(removed OR trim(line, E' \t\f\r' || chr(11)) = '') AS is_emptied,
            coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '') AS rest
-    FROM marked GROUP BY text
+    FROM marked GROUP BY text HAVING bool_or(removed)
+), judged AS (
+    SELECT *, rest IS NULL OR is_emptied AND doc_id = min(doc_id) OVER (PARTITION BY text) AS stays
+    FROM documents LEFT JOIN cleaned USING (text)
 )
-SELECT doc_id, rest AS text, lang, source, n_chars,
-       coalesce(n_removed_lines, 0)::BIGINT AS n_removed_lines
-FROM documents LEFT JOIN cleaned USING (text)
+SELECT doc_id, if(stays, text, rest) AS text, lang, source,
+       if(stays, n_chars, length(rest)) AS n_chars,
+       if(stays, 0, n_removed_lines)::BIGINT AS n_removed_lines
+FROM judged
 """
 
 
@@ -63,8 +68,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that five or more sources share."""
-    return remove_boilerplate(read_corpus_table(spark, data_dir, "documents"))
+    """Every document without the lines that five or more sources share.
+
+    Of a text that has no other lines, one copy stays whole.
+    """
+    return remove_boilerplate(read_corpus_table(spark, data_dir, "documents"), keep_one_copy=True)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +91,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def pack_documents(docs: DataFrame, shuffled: bool = False) -> DataFrame:
     """Tokenize documents with the production vocabulary and place their pieces in sequences."""
     pieces = token_pieces(docs, tokenizer_file(VOCABULARY), SEQUENCE_TOKENS, by_word=True)
-    return pack_pieces(pieces, SEQUENCE_TOKENS)
+    return (pack_shuffled if shuffled else pack_pieces)(pieces, SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
