@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever their names. Every stage reads whole
+texts, of which one must fit in a worker's memory, and turns an empty table into an empty table.
 """
 
 from functools import partial
@@ -19,7 +20,11 @@ from codeweft.storage.scratch import keep_only
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts among it."""
+    """Drop what the quality rules reject, null and empty texts among it.
+
+    A very long text is measured whole. Repeated rows share their verdict, a null id or language
+    is no fault, further columns pass through, and an empty table stays empty.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels")
     return _restored(apply_quality_rules(_shielded(docs, "lang"), labels).where("kept"), docs)
 
@@ -27,29 +32,43 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete lines that many sources share, and drop the documents that held nothing else.
 
-    Of a text that consists of such lines alone, such as a syndicated article, one copy stays.
-    ``n_chars`` is counted anew where a text changed. Other rows pass as they are, null texts too.
+    Of a text that consists of such lines alone, such as a syndicated article, one copy stays. Any
+    ``n_chars`` is counted anew where a text changed. Other rows pass as they are, whether their
+    text is null, empty or very long. Repeated rows are treated alike, further columns pass through,
+    and an empty table stays empty.
     """
-    untouched = F.col("n_removed_lines") == 0
-    cleaned = remove_boilerplate(_shielded(docs, "source"), keep_one_copy=True)
-    kept = cleaned.where(untouched | (trimmed(F.col("text")) != ""))
-    n_chars = F.when(untouched, F.col("given.n_chars")).otherwise(F.length("text"))
-    return _restored(kept.withColumn("given", F.col("given").withField("n_chars", n_chars)), docs)
+    counts = [name for name in docs.columns if name == "n_chars"]
+    cleaned = remove_boilerplate(_shielded(docs, "source", *counts), keep_one_copy=True)
+    kept = cleaned.where((F.col("n_removed_lines") == 0) | (trimmed(F.col("text")) != ""))
+    return _restored(kept, docs, *counts)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Texts without words form one group."""
+    """Keep the smallest id of each group of near copies, a null id coming last.
+
+    Null and empty texts form one group, and a very long text is fingerprinted whole. Repeated rows
+    shrink to one, further columns pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or omit documents to even out the sources, and shuffle. Copies keep their id."""
+    """Repeat or omit documents to even out the sources, and shuffle. Copies keep their id.
+
+    A document weighs its bytes plus one, however empty or long, and null is a source like any
+    other. Repeated rows share one draw, further columns pass through, and an empty table stays empty.
+    """
     return _restored(mix_sources(_shielded(docs, "source")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, copies and null texts included, in training sequences."""
-    return pack_documents(docs)
+    """Place the pieces of every row in training sequences, which are numbered in shuffled order.
+
+    Repeated rows are told apart by ``copy`` and scattered. A null or empty text is one end token,
+    and a very long one is cut into pieces. Further columns are ignored, and an empty table gives no
+    sequences.
+    """
+    return pack_documents(docs, shuffled=True)
 
 
 STAGES = [
@@ -69,11 +88,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _shielded(docs: DataFrame, group: str) -> DataFrame:
+def _shielded(docs: DataFrame, *read: str) -> DataFrame:
     """Show an operator only what it reads, so that its results replace no column of the corpus."""
-    return docs.select("doc_id", "text", group, F.struct("*").dropFields("text").alias("given"))
+    return docs.select("doc_id", "text", *read, F.struct("*").dropFields("text").alias("given"))
 
 
-def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
-    given = F.col("given").withField("text", F.col("text"))
+def _restored(result: DataFrame, docs: DataFrame, *changed: str) -> DataFrame:
+    given = F.col("given")
+    for name in ("text", *changed):
+        given = given.withField(name, F.col(name))
     return result.select(*(given[name].alias(name) for name in docs.columns))
