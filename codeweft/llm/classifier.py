@@ -43,7 +43,8 @@ class TextClassifier:
     def score(self, docs: DataFrame, label: int = 1) -> DataFrame:
         """Add to every row the ``score``: how likely ``label`` is, given the whole text alone.
 
-        Equal texts score alike. A text without words, null included, is scored by the bias.
+        Equal texts score alike. A text without words, null included, is scored by the bias. One
+        text must fit in a Python worker.
         """
         # Averaging commutes with the output layer, so tasks need one number per bucket and class.
         logits = np.ascontiguousarray((self.embeddings @ self.output).T)

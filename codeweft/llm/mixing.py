@@ -44,7 +44,8 @@ def mix_sources(
     Each copy gets its number ``copy`` (from 0), its source's ``rate`` and a ``shuffle_key`` by
     which the whole result is sorted. A document counts as its bytes plus one, so null and empty
     texts are mixed too. Null is a source like any other. Rows with the same id and text share
-    one draw. An empty input, or one without a weighted source, gives no rows.
+    one draw and their shuffle keys, so they travel side by side as one document; drop duplicates
+    first to avoid that. An empty input, or one without a weighted source, gives no rows.
     """
     amounts = [epochs, *(weights or {}).values()]
     if temperature <= 0 or not all(0 <= amount < math.inf for amount in amounts):

@@ -76,7 +76,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits. ``component_id`` is
     the smallest id that links lead to, and null only if all those ids are null. Texts without
-    words have the fingerprint zero and are linked like any other.
+    words have the fingerprint zero and are linked like any other. One text must fit in a Python
+    worker.
     """
     grouped = _grouped(docs, shingle_words, max_distance).select(
         "document.doc_id", "fingerprint", "root"

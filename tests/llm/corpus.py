@@ -2,8 +2,10 @@
 
 import random
 import re
+import struct
 
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.support import frame, physical_plan, write_table
@@ -27,6 +29,18 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def plain_hash(*parts):
+    """Chain XXH64 over texts and packed numbers as Spark does, and return the result packed."""
+    state = 42
+    for part in parts:
+        state = xxhash.xxh64_intdigest(part, state)
+    return struct.pack("<Q", state)
+
+
+def plain_uniform(*parts):
+    return ((int.from_bytes(plain_hash(*parts), "little") >> 12) + 0.5) / 2**52
+
+
 def prose(rng, words):
     """Invent sentences of about twelve words, one on each line."""
     made = ["".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) for _ in range(words)]

@@ -67,6 +67,17 @@ def test_odd_rows_are_scored_by_their_whole_text(spark):
     assert scores[500] == scores[1] > 0.5 > scores[501]
 
 
+def test_a_score_is_the_softmax_over_the_mean_of_the_texts_embeddings(spark):
+    rows, labels = labelled_corpus(30)
+    docs, training = documents(spark, rows), Training(epochs=1)
+    model = train_classifier(docs, frame(spark, labels, corpus.LABELS), training=training)
+    for text, score in tuples(model.score(docs).select("text", "score")):
+        buckets = [one for own, _ in model.subwords.features(pa.array([text])) for one in own]
+        mean = sum(model.embeddings[bucket].astype(float) for bucket in buckets) / len(buckets)
+        odds = np.exp(mean @ model.output + model.bias)
+        assert np.isclose(score, odds[1] / odds.sum(), atol=1e-5)
+
+
 def test_the_sample_keeps_both_bounds_and_whole_texts(spark):
     rows, labels = labelled_corpus(60)
     docs = documents(spark, [document(n % 5, text) for n, text, *_ in rows])

@@ -1,4 +1,5 @@
 import math
+import struct
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from codeweft.llm import queries
 from codeweft.llm.mixing import mix_sources
 from tests.llm import corpus
 from tests.llm.corpus import document, documents
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 
 def uneven_sources():
@@ -44,6 +45,17 @@ def test_copies_follow_the_poisson_distribution(spark):
         assert abs(seen[count] - expected) < 4 * math.sqrt(expected)
 
 
+def test_every_count_is_the_inverse_of_the_distribution_at_its_own_draw(spark):
+    rows, rates, expected = uneven_sources(), {"large": 11 / 15, "small": 2.2, None: 2.2}, Counter()
+    for doc_id, text, _, source, _ in rows:
+        draw = corpus.plain_hash(bytes(4), struct.pack("<q", doc_id), corpus.plain_hash(text))
+        level, mass = corpus.plain_uniform(draw), math.exp(-rates[source])
+        while (level := level - mass) > 0:
+            expected[doc_id] += 1
+            mass *= rates[source] / expected[doc_id]
+    assert_same_rows(mix_sources(documents(spark, rows)).groupBy("doc_id").count(), expected.items())
+
+
 def test_a_huge_rate_neither_underflows_nor_skips_a_copy(spark):
     docs = documents(spark, [document(n, "text") for n in range(10)])
     rows = tuples(mix_sources(docs, epochs=3000).select("doc_id", "copy"))
