@@ -20,7 +20,7 @@ _ON_ENTRY = -1
 _STORED_BYTES_PER_TASK = 16 << 20
 _REACHES = pa.schema({"definition": pa.int64(), "read": pa.int64()})
 _VARIABLE = [*REVISION_KEY, "home", "name"]
-_SYNTAX_COLUMNS = (
+SYNTAX_COLUMNS = (
     "parent_path", "parent_type", "depth", "enclosures", "field_name", "list_index",
     "node_name", "name_context", "declared_names", "line_number",
 )
@@ -36,7 +36,29 @@ def reaching_definitions(sources: DataFrame) -> DataFrame:
     definitions, handlers and patterns all define; star imports and type parameters do not.
     ``sources`` comes from ``as_sources``.
     """
-    syntax = materialize(flatten(sources, _SYNTAX_COLUMNS))
+    syntax = materialize(flatten(sources, SYNTAX_COLUMNS))
+    pairs = links(syntax).distinct()
+    files = syntax.where("depth = 0").select(*REVISION_KEY, "repo_id", "file_path")
+    return pairs.join(files, list(REVISION_KEY)).select(
+        "repo_id",
+        "file_path",
+        "file_id",
+        identity.node_id("source.structural_path", "source.node_type").alias("source_id"),
+        identity.node_id("target.structural_path", "target.node_type").alias("target_id"),
+        F.col("name").alias("variable_name"),
+        F.col("source.line_number").alias("def_line"),
+        F.col("target.line_number").alias("use_line"),
+        F.col("source.node_type").alias("definition_type"),
+        F.col("home_kind").alias("variable_scope"),
+        "across_bodies",
+    )
+
+
+def links(syntax: DataFrame) -> DataFrame:
+    """Pair, maybe repeatedly, each definition as ``source`` with the reads that it reaches.
+
+    ``syntax`` is a stored syntax table with ``SYNTAX_COLUMNS``.
+    """
     mentions = materialize(names.resolve(syntax).withColumn("id", F.monotonically_increasing_id()))
     reached = materialize(_reached(mentions, flow.moves(syntax)))
 
@@ -48,26 +70,11 @@ def reaching_definitions(sources: DataFrame) -> DataFrame:
         *_VARIABLE, "id AS read", "unit", "home_kind", "is_deferred", f"{node} AS target"
     )
     pair = [*REVISION_KEY, "name", "home_kind", "source", "target"]
-    pairs = (
+    return (
         reached.join(definitions.select("definition", "source"), "definition")
         .join(reads, "read")
         .selectExpr(*pair, "false AS across_bodies")
         .union(_out_of_flow(definitions, reads, reached).selectExpr(*pair, "unit != defining_unit"))
-        .distinct()
-    )
-    files = syntax.where("depth = 0").select(*REVISION_KEY, "repo_id", "file_path")
-    return pairs.join(files, list(REVISION_KEY)).select(
-        "repo_id",
-        "file_path",
-        "file_id",
-        identity.node_id("source.structural_path", "source.node_type").alias("source_id"),
-        identity.node_id("target.structural_path", "target.node_type").alias("target_id"),
-        F.col("name").alias("variable_name"),
-        F.col("source.line_number").alias("def_line"),
-        F.col("target.line_number").alias("use_line"),
-        F.col("source.node_type").alias("definition_type"),
-        F.col("home_kind").alias("variable_scope"),
-        "across_bodies",
     )
 
 

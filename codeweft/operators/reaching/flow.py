@@ -16,9 +16,7 @@ something able to raise, and every context manager but ``open`` able to swallow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeweft.operators.syntax import REVISION_KEY
-
-BLOCKS = ("body", "orelse", "handlers", "finalbody", "cases")
+from codeweft.operators.syntax import BLOCKS, REVISION_KEY, is_statement
 
 # The moves within each kind of statement, written "from>to". "next" is the point after it.
 _BRANCH_ENDS = "body_end>next orelse_end>next"
@@ -61,9 +59,11 @@ _EXITS = {
     "With Files": f"{_MAY_RAISE} body_end>raise",
     **dict.fromkeys(("Try", "TryStar", "ExceptHandler"), _RESUMED),
 }
+_KIND = "concat_ws(' ', node_type, name_context)"
 _POINTS = {
     "before": "structural_path",
     "next": "concat(parent_path, '.', field_name, '[', list_index + 1, ']')",
+    "parent": "parent_path",
     "parent_done": "concat(parent_path, '#done')",
     **{block: f"concat(structural_path, '.{block}[0]')" for block in BLOCKS},
     **{f"{block}_end": f"concat(structural_path, '.{block}[', {block}, ']')" for block in BLOCKS},
@@ -93,20 +93,20 @@ def per_enclosure(rows: DataFrame) -> DataFrame:
 
 def moves(syntax: DataFrame) -> DataFrame:
     """List each file's moves from point ``src`` to ``dst``, with ``defers`` and ``resumes``."""
-    statements = _statements(syntax)
+    statements = with_block_lengths(syntax)
     entered = {kind: f"before>at {steps}" for kind, steps in _MOVES.items()}
-    roles = _by_kind(entered, "before>at at>bind bind>next").alias("src", "dst")
+    roles = by_kind(entered, "before>at at>bind bind>next").alias("src", "dst")
     within = statements.select("*", roles).select(
         *REVISION_KEY,
         F.expr("IF(dst = 'finalbody', IF(src = 'handlers_end', 'raise', 'next'), NULL) AS defers"),
         F.expr("IF(src = 'finalbody_end', 'next', NULL) AS resumes"),
-        _point("src"),
-        _point("dst"),
+        point("src"),
+        point("dst"),
     )
     return within.unionByName(_jumps(statements)).where("src IS NOT NULL AND dst IS NOT NULL")
 
 
-def _by_kind(steps: dict[str, str], otherwise: str) -> Column:
+def by_kind(steps: dict[str, str], otherwise: str, kind: str = _KIND) -> Column:
     """Give each statement a row for every "a>b" that is listed for its kind."""
 
     def pairs(text: str) -> str:
@@ -114,24 +114,23 @@ def _by_kind(steps: dict[str, str], otherwise: str) -> Column:
         return f"array({', '.join(structs)})"
 
     cases = " ".join(f"WHEN '{kind}' THEN {pairs(text)}" for kind, text in steps.items())
-    kind = "concat_ws(' ', node_type, name_context)"
     return F.inline(F.expr(f"CASE {kind} {cases} ELSE {pairs(otherwise)} END"))
 
 
-def _point(role: str) -> Column:
+def point(role: str) -> Column:
+    """Turn the column ``role``, which names a role in a statement, into that point."""
     named = " ".join(f"WHEN '{name}' THEN {point}" for name, point in _POINTS.items())
     return F.expr(f"CASE {role} {named} ELSE concat(structural_path, '#', {role}) END AS {role}")
 
 
-def _statements(syntax: DataFrame) -> DataFrame:
+def with_block_lengths(syntax: DataFrame) -> DataFrame:
     """List modules and statements, with the length of each of their blocks."""
-    in_block = F.col("field_name").isin(*BLOCKS) & F.isnotnull("list_index")
     lengths = (
-        syntax.where(in_block)
+        syntax.where(is_statement())
         .groupBy(*REVISION_KEY, F.col("parent_path").alias("structural_path"))
         .agg(*(F.expr(f"count_if(field_name = '{block}') AS {block}") for block in BLOCKS))
     )
-    statements = syntax.where(in_block | (F.col("depth") == 0))
+    statements = syntax.where(is_statement() | (F.col("depth") == 0))
     return statements.join(lengths, [*REVISION_KEY, "structural_path"], "left")
 
 
@@ -140,8 +139,8 @@ def _jumps(statements: DataFrame) -> DataFrame:
     leaving = statements.where(
         "enclosures RLIKE 'Try|With' OR node_type IN ('Break', 'Continue', 'Try', 'TryStar')"
     )
-    exits = leaving.select("*", _by_kind(_EXITS, _MAY_RAISE).alias("src", "way")).withColumns(
-        {"resumes": F.expr("IF(src = 'finalbody_end', way, NULL)"), "src": _point("src")}
+    exits = leaving.select("*", by_kind(_EXITS, _MAY_RAISE).alias("src", "way")).withColumns(
+        {"resumes": F.expr("IF(src = 'finalbody_end', way, NULL)"), "src": point("src")}
     )
     return (
         per_enclosure(exits.where(F.col("way").isin(*_WAYS)))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeweft.operators.reaching.flow import BLOCKS, per_enclosure
-from codeweft.operators.syntax import REVISION_KEY
+from codeweft.operators.reaching.flow import per_enclosure
+from codeweft.operators.syntax import BLOCKS, REVISION_KEY
 
 _SCOPE_KIND = """CASE kind
     WHEN 'Module' THEN 'module' WHEN 'ClassDef' THEN 'class' WHEN 'Lambda' THEN 'lambda'

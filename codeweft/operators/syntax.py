@@ -6,6 +6,7 @@ derived from the table by Spark.
 
 import ast
 import gc
+import hashlib
 import time
 import warnings
 from collections.abc import Iterable, Iterator
@@ -23,22 +24,28 @@ from pyspark.sql.types import StructType
 from codeweft import schemas
 from codeweft.functions import identity
 from codeweft.functions.times import current_time
-from codeweft.session import task_count
+from codeweft.session import scanned_bytes, task_count
 
 SNIPPET_LENGTH = 120
 SOURCE_BYTES_PER_TASK = 16 << 20
+# About how many times smaller sources are in Parquet.
+_COMPRESSION = 4
 _ROWS_PER_BATCH = 10_000
 _ALLOCATIONS_PER_COLLECTION = 200_000
 
 # One parse of one file. No such group outgrows the single row that held the file.
 REVISION_KEY = ("file_id", "revision")
 SOURCE_COLUMNS = ("revision", *schemas.PROVENANCE, "file_size_bytes")
+# The fields that list statements, handlers or match cases, in source order.
+BLOCKS = ("body", "handlers", "orelse", "finalbody", "cases")
 
 _OUTCOME = {"parse_duration_ms": "DOUBLE", **schemas.ERROR_PAYLOAD}
 _OCCURRENCE = {
     "outcome": schemas.struct(_OUTCOME),
     "structural_path": "STRING",
     "node_type": "STRING",
+    # Equal for two subtrees exactly if they agree in everything but their positions.
+    "subtree_hash": "BINARY",
     "parent_path": "STRING",
     "parent_type": "STRING",
     "depth": "INT",
@@ -63,7 +70,9 @@ _OCCURRENCE = {
 # What node ids are made from; every syntax table has these.
 _IDENTIFYING = (*REVISION_KEY, "repo_id", "file_path", "structural_path", "node_type")
 # All that nodes, edges and events are made from.
-GRAPH_COLUMNS = frozenset({*SOURCE_COLUMNS, *_OCCURRENCE} - {"enclosures", "declared_names"})
+GRAPH_COLUMNS = frozenset(
+    {*SOURCE_COLUMNS, *_OCCURRENCE} - {"subtree_hash", "enclosures", "declared_names"}
+)
 
 _NO_NODE = (None,) * (len(_OCCURRENCE) - 1)
 _NO_PLACE = (None,) * (len(schemas.SPAN) + 1)
@@ -75,7 +84,8 @@ _span = attrgetter("lineno", "col_offset", "end_lineno", "end_col_offset")
 class _Names(NamedTuple):
     """A node's own name, its context, the name it calls, catches or imports, and those it declares.
 
-    The context of a name is how it is used. That of a statement is what is known of its course.
+    The context of a name is how it is used, that of a call its form, and that of a statement what
+    is known of its course.
     """
 
     own: str | None = None
@@ -92,7 +102,8 @@ _NAMES = {
     "arg": lambda n: _Names(n.arg),
     "alias": lambda n: _Names(n.asname or n.name, operand=n.name),
     "ImportFrom": lambda n: _Names(operand="." * n.level + (n.module or "")),
-    "Call": lambda n: _Names(operand=getattr(n.func, "id", getattr(n.func, "attr", None))),
+    "Call": lambda n: _Names(None, _form(n), getattr(n.func, "id", getattr(n.func, "attr", None))),
+    "keyword": lambda n: _Names(operand=n.arg),
     "ExceptHandler": lambda n: _Names(None, None, getattr(n.type, "id", None), n.name and [n.name]),
     **dict.fromkeys(("Global", "Nonlocal"), lambda n: _Names(declared=n.names)),
     **dict.fromkeys(("MatchAs", "MatchStar"), lambda n: _Names(declared=n.name and [n.name])),
@@ -104,6 +115,18 @@ _NAMES = {
 }
 
 
+def _form(call: ast.Call) -> str | None:
+    """Tell ``self.f()``, ``super().f()`` and a plain ``f()`` that unpacks nothing from the rest."""
+    match call.func:
+        case ast.Attribute(value=ast.Name(id="self")):
+            return "OnSelf"
+        case ast.Attribute(value=ast.Call(func=ast.Name(id="super"), args=[], keywords=[])):
+            return "OnSuper"
+        case ast.Name() if all(keyword.arg for keyword in call.keywords):
+            return None if ast.Starred in map(type, call.args) else "Plain"
+    return None
+
+
 def _opens_file(item: ast.withitem) -> bool:
     manager = item.context_expr
     return isinstance(manager, ast.Call) and getattr(manager.func, "id", None) == "open"
@@ -165,12 +188,13 @@ def flatten(
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with _rare_garbage_collection():
             for batch in batches:
-                for values in _column_chunks(batch["content"], 1 if roots_only else None):
+                for values in _column_chunks(batch["content"], roots_only, "subtree_hash" in kept):
                     files = batch.select(carried.names).take(pa.array(values["source"]))
                     nodes = [pa.array(values[name], layout.field(name).type) for name in kept]
                     yield pa.record_batch(files.columns + nodes, names=layout.names)
 
-    size = sources.agg(F.zeroifnull(F.sum("file_size_bytes"))).first()[0]
+    size = _COMPRESSION * scanned_bytes(sources, "content")
+    size = size or sources.agg(F.zeroifnull(F.sum("file_size_bytes"))).first()[0]
     tasks = task_count(sources.sparkSession, size, SOURCE_BYTES_PER_TASK)
     return sources.repartition(tasks, *REVISION_KEY).mapInArrow(parse, schema)
 
@@ -180,6 +204,11 @@ def occurrences(syntax: DataFrame) -> DataFrame:
     return syntax.where("node_type IS NOT NULL")
 
 
+def is_statement() -> Column:
+    """Tell by ``field_name`` and ``list_index`` whether a node is a statement, handler or case."""
+    return F.col("field_name").isin(*BLOCKS) & F.isnotnull("list_index")
+
+
 @contextmanager
 def _rare_garbage_collection() -> Iterator[None]:
     """Spare the worker its constant search for cycles, of which syntax trees have none."""
@@ -191,18 +220,18 @@ def _rare_garbage_collection() -> Iterator[None]:
         gc.set_threshold(*thresholds)
 
 
-def _column_chunks(contents: pa.Array, rows_per_file: int | None) -> Iterator[dict[str, tuple]]:
+def _column_chunks(contents: pa.Array, roots_only: bool, hashed: bool) -> Iterator[dict]:
     """Parse files into chunks of columns, of which ``source`` says which file a row is from."""
     rows = (
         (index, *row)
         for index, content in enumerate(contents)
-        for row in islice(_file_rows(content.as_py()), rows_per_file)
+        for row in islice(_file_rows(content.as_py(), hashed), 1 if roots_only else None)
     )
     for chunk in batched(rows, _ROWS_PER_BATCH):
         yield dict(zip(("source", *_OCCURRENCE), zip(*chunk), strict=True))
 
 
-def _file_rows(content: bytes | None) -> Iterator[tuple]:
+def _file_rows(content: bytes | None, hashed: bool) -> Iterator[tuple]:
     started = time.perf_counter()
     tree, failure = None, (None, None, None, None)
     try:
@@ -220,10 +249,28 @@ def _file_rows(content: bytes | None) -> Iterator[tuple]:
     if tree is None:
         return iter([(outcome, *_NO_NODE)])
     snippets = {n: line.strip()[:SNIPPET_LENGTH] for n, line in enumerate(text.splitlines(), 1)}
-    return _tree_rows(tree, snippets, outcome)
+    return _tree_rows(tree, snippets, _subtree_hashes(tree) if hashed else {}, outcome)
+
+
+def _subtree_hashes(tree: ast.Module) -> dict[ast.AST, bytes]:
+    """Hash each node from its type, its values and its children's hashes, deepest nodes first."""
+    hashes = {}
+
+    def spelled(value: object) -> object:
+        if isinstance(value, list):
+            return [*map(spelled, value)]
+        # Python refuses to write very long integers in decimal.
+        return (hex(value),) if type(value) is int else hashes.get(value, value)
+
+    for node in reversed(list(ast.walk(tree))):
+        parts = [type(node).__name__, *(spelled(getattr(node, name)) for name in node._fields)]
+        hashes[node] = hashlib.blake2b(ascii(parts).encode(), digest_size=16).digest()
+    return hashes
 
 
-def _tree_rows(tree: ast.Module, snippets: dict[int, str], outcome: tuple) -> Iterator[tuple]:
+def _tree_rows(
+    tree: ast.Module, snippets: dict[int, str], hashes: dict[ast.AST, bytes], outcome: tuple
+) -> Iterator[tuple]:
     """Walk a tree with an explicit stack, since sources can nest deeper than Python calls.
 
     ``inherited`` holds the columns from ``parent_path`` to ``function_type``, and ``slot`` the
@@ -237,7 +284,7 @@ def _tree_rows(tree: ast.Module, snippets: dict[int, str], outcome: tuple) -> It
         place = (*_span(node), snippets.get(node.lineno)) if node._attributes else _NO_PLACE
         if kind in _FUNCTIONS:
             inherited = (*inherited[:-2], path, kind)
-        yield outcome, path, kind, *inherited, *slot, *names, *place
+        yield outcome, path, kind, hashes.get(node), *inherited, *slot, *names, *place
         outcome = None
         if not node._fields:
             continue

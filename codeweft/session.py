@@ -1,8 +1,10 @@
 """Session defaults, and how the jobs spread their work over the cluster."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +40,39 @@ def task_count(spark: SparkSession, work: int = 0, per_task: int = 1) -> int:
     return max(spark.sparkContext.defaultParallelism, min(-(-work // per_task), _MAX_TASKS))
 
 
+def _tables_behind(rows: DataFrame) -> list[tuple[Any, int]]:
+    """Pair each table that ``rows`` are read from with its bytes, which are 0 if unknown."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = [leaves.apply(number) for number in range(leaves.size())]
+    sizes = (int(str(table.stats().sizeInBytes())) for table in tables)
+    return [(table, size if size < _UNKNOWN_SIZE else 0) for table, size in zip(tables, sizes)]
+
+
+def scanned_bytes(rows: DataFrame, column: str) -> int:
+    """Return the stored size of the only table behind ``rows`` if it has ``column``, or else 0."""
+    (table, size), *others = _tables_behind(rows)
+    return size if not others and column in table.schema().fieldNames() else 0
+
+
 def tasks_by_size(rows: DataFrame, stored_bytes_per_task: int) -> int:
     """Return the ``task_count`` for the files that ``rows`` are read from, without reading them."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
-    largest = max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
+    largest = max(size for _, size in _tables_behind(rows))
     return task_count(rows.sparkSession, largest, stored_bytes_per_task)
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle.
 
