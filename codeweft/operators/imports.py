@@ -11,7 +11,8 @@ from codeweft.storage.scratch import materialize
 
 # The folders that an absolute import searches, in order.
 SEARCH_ROOTS = ((), ("src",))
-_MENTION = ["node_id", "file_id", "repo_id", "module_name", "member_name"]
+SYNTAX_COLUMNS = ("parent_path", "operand_name")
+_MENTION = ["node_id", "file_id", "module_name", "member_name"]
 
 
 def module_dependencies(files: DataFrame) -> DataFrame:
@@ -21,10 +22,8 @@ def module_dependencies(files: DataFrame) -> DataFrame:
     relative import and ``external`` for any other. It is ``in_cycle`` if its target leads back to
     the importing file. Files that do not parse import nothing but can be imported.
     """
-    places = files.select("repo_id", "file_path", identity.file_id().alias("found"))
-    tried = skewed_join(_candidates(_imports(files)), places, ["repo_id", "file_path"], "left")
-    first_hit = F.expr("min_by(found, preference) FILTER (WHERE found IS NOT NULL)")
-    resolved = materialize(tried.groupBy(*_MENTION).agg(first_hit.alias("target_file_id")))
+    imports = imported_names(flatten(as_sources(files), SYNTAX_COLUMNS))
+    resolved = materialize(with_targets(imports.select(*_MENTION, "repo_id", "file_path"), files))
 
     arcs = resolved.selectExpr("file_id AS src", "target_file_id AS dst", "repo_id AS home")
     cycles = materialize(Digraph(arcs.dropna().distinct()).cycles())
@@ -42,9 +41,8 @@ def module_dependencies(files: DataFrame) -> DataFrame:
     )
 
 
-def _imports(files: DataFrame) -> DataFrame:
-    """List each imported name with its module, leading dots included."""
-    syntax = flatten(as_sources(files), ["parent_path", "operand_name"])
+def imported_names(syntax: DataFrame) -> DataFrame:
+    """Give each alias its ``module_name``, leading dots included, and any ``member_name``."""
     statement = "PARTITION BY file_id, IF(node_type = 'alias', parent_path, structural_path)"
     source = f"max(IF(node_type = 'ImportFrom', operand_name, NULL)) OVER ({statement})"
     return (
@@ -61,6 +59,21 @@ def _imports(files: DataFrame) -> DataFrame:
     )
 
 
+def with_targets(imports: DataFrame, files: DataFrame) -> DataFrame:
+    """Replace the ``file_path`` of some ``imported_names`` by the ``target_file_id`` they lead to.
+
+    An import ``names_module`` if what it binds is that file itself, and not something in it.
+    """
+    places = files.select("repo_id", "file_path", identity.file_id().alias("target_file_id"))
+    tried = skewed_join(_candidates(imports), places, ["repo_id", "file_path"], "left")
+    # In each folder, a member's own two paths come before the one or two of its module.
+    is_member = "member_name != '*' AND preference % IF(module_name RLIKE '[^.]', 4, 3) < 2"
+    hit = f"struct(target_file_id, member_name IS NULL OR {is_member} AS names_module)"
+    first = F.expr(f"min_by({hit}, preference) FILTER (WHERE target_file_id IS NOT NULL) AS hit")
+    kept = imports.drop("file_path").columns
+    return tried.groupBy(*kept).agg(first).select(*kept, "hit.*")
+
+
 def _candidates(imports: DataFrame) -> DataFrame:
     """Repeat each import for every ``file_path`` that it may mean, by ``preference``."""
     name = F.regexp_replace("module_name", r"^\.+", "")
@@ -68,8 +81,9 @@ def _candidates(imports: DataFrame) -> DataFrame:
     module = F.array_remove(F.split(name, r"\."), "")
     submodule = F.concat(module, F.array("member_name"))
     roots = F.array(*(F.lit(list(root)).cast("array<string>") for root in SEARCH_ROOTS))
+    kept = imports.drop("file_path").columns
     described = imports.select(
-        *_MENTION,
+        *kept,
         F.when(dots == 0, roots)
         .when(dots <= F.size(parts), F.array(F.slice(parts, 1, F.size(parts) - dots)))
         .alias("folders"),
@@ -81,4 +95,4 @@ def _candidates(imports: DataFrame) -> DataFrame:
         concat_ws('/', folder, module, '__init__.py'),
         IF(size(module) > 0, concat(concat_ws('/', folder, module), '.py'), NULL))))))"""
     numbered = F.posexplode_outer(F.array_compact(F.expr(paths)))
-    return described.select(*_MENTION, numbered.alias("preference", "file_path"))
+    return described.select(*kept, numbered.alias("preference", "file_path"))
