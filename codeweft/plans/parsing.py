@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from codeweft import schemas
 from codeweft.functions.graph import flat_edge_totals
 from codeweft.jobs import parsing
-from codeweft.operators import extraction, imports
+from codeweft.operators import call_flow, dominance, extraction, imports, inheritance, tree_diff
 from codeweft.operators.edits import graph_diffs
 from codeweft.operators.reaching.definitions import reaching_definitions
 from codeweft.operators.syntax import as_sources, flatten, occurrences, python_files
@@ -75,6 +75,21 @@ def scope_aware_data_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return reaching_definitions(as_sources(_python_files(spark, data_dir)))
 
 
+def control_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what always runs before and after each statement, and which branches decide on it."""
+    return dominance.control_dependence(as_sources(_python_files(spark, data_dir)))
+
+
+def cross_call_data_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say whether each parameter shapes its function's result, and how many others it reaches."""
+    return call_flow.parameter_flow(as_sources(_python_files(spark, data_dir))).summary()
+
+
+def resolve_method_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead each call on ``self`` or ``super()`` to the method that inheritance selects."""
+    return inheritance.ClassHierarchy(_python_files(spark, data_dir)).method_calls()
+
+
 def call_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every call to the function of its file that it names, or to an external symbol."""
     return extraction.call_edges(_syntax(spark, data_dir, *extraction.CALL_COLUMNS)).select(
@@ -123,3 +138,9 @@ def revision_graph_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nodes and edges that each edit adds, removes and keeps."""
     files = read_table(spark, data_dir, "repo_files")
     return graph_diffs(files, read_table(spark, data_dir, "file_edits"))
+
+
+def revision_tree_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each edit as inserted, deleted, updated and moved statements."""
+    files = read_table(spark, data_dir, "repo_files")
+    return tree_diff.tree_changes(files, read_table(spark, data_dir, "file_edits"))
