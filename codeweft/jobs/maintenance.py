@@ -4,15 +4,21 @@ Every job writes a new version at its output. A repeated or interrupted run ther
 damages the version before it.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeweft import schemas, topics
 from codeweft.graph import Graph
 from codeweft.operators import log_maintenance, merging
 from codeweft.operators.decoding import decode, sound_events
+from codeweft.session import concurrently, tasks_by_size
+from codeweft.storage.buckets import Buckets, bucket_count
 from codeweft.storage.scratch import materialize
-from codeweft.storage.tables import write_version, write_versions
+from codeweft.storage.tables import CompactionPolicy, Layers, write_version, write_versions
+
+_GRAPH = {"nodes": schemas.GRAPH_NODES, "edges": schemas.GRAPH_EDGES, "files": schemas.GRAPH_FILES}
 
 
 def quarantine(records: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -77,3 +83,25 @@ def purge_stale_revisions(graph: Graph, output: str) -> tuple[Graph, DataFrame]:
     edges = graph.edges.join(stale_edges, F.expr("edge_id = element_id"), "left_anti")
     purged = write_versions({"nodes": nodes, "edges": edges}, output)
     return Graph(**purged, files=graph.files), stale_nodes.union(stale_edges)
+
+
+def bucket_graph(graph: Graph, output: str, buckets: int | None = None) -> Graph:
+    """Write a graph's rows unchanged into like buckets by file, and return it as written.
+
+    That one shuffle spares every later lookup its scan and every per-file audit its own shuffle.
+    """
+    count = bucket_count(buckets or tasks_by_size(graph.edges, CompactionPolicy.bucket_bytes))
+    spark, write = graph.nodes.sparkSession, Buckets(["file_id"], count).write
+    with Layers(spark, output).add(is_full_copy=True) as layer:
+        layer.buckets = count
+        concurrently(spark, *(partial(write, layer.folder / n, getattr(graph, n)) for n in _GRAPH))
+    return read_bucketed_graph(spark, output)
+
+
+def read_bucketed_graph(spark: SparkSession, path: str) -> Graph:
+    """Open, in any session, the last version that ``bucket_graph`` wrote."""
+    stack = Layers(spark, path).current()
+    if not stack.full_copy:
+        raise FileNotFoundError(f"there is no graph at {path}")
+    read = Buckets(["file_id"], stack.buckets).read
+    return Graph(**{name: read(stack.full_copy[0] / name, _GRAPH[name]) for name in _GRAPH})

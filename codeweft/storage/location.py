@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-_PARQUET_OPTIONS = {
+PARQUET_OPTIONS = {
     # Hexadecimal ids halve under the entropy coding of even the fastest Zstandard level.
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -46,6 +46,10 @@ class Location:
         """The path as Spark's readers need it, which treat brackets and the like as globs."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
 
+    def qualified(self) -> "Location":
+        """Return the same place by its absolute path and the scheme of its file system."""
+        return Location(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -94,7 +98,7 @@ class Location:
 
     def write_parquet(self, rows: DataFrame, *partition_by: str) -> None:
         """Write a table to a folder that must not exist yet."""
-        writer = rows.write.options(**_PARQUET_OPTIONS)
+        writer = rows.write.options(**PARQUET_OPTIONS)
         writer.parquet(self.path, partitionBy=list(partition_by) or None)
 
     def write_measured(self, rows: DataFrame, measure: Column, *partition_by: str) -> Any:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codeweft import schemas
 from codeweft.session import concurrently
+from codeweft.storage.buckets import Buckets, bucket_count
 from codeweft.storage.commits import Batch, Commits
 from codeweft.storage.location import Location
 
-_SMALL_ADDITIONS_BYTES = 32 << 20
 _SMALL_ADDITIONS_SHARE = 0.1
 
 
@@ -22,12 +22,19 @@ class CompactionPolicy:
     """When to merge the added commits into a new full copy, and when to gather the small ones.
 
     Waiting for a share of the full copy's size means that each ingested byte is rewritten
-    only a constant number of times. A trickle of tiny commits is instead gathered into one
-    addition whenever there are ``max_additions``, which leaves the full copy alone.
+    only a constant number of times. A copy below ``floor_bytes`` counts as that large, since
+    merging so little on read costs less than rewriting it. A trickle of tiny commits is instead
+    gathered into one addition whenever there are ``max_additions``, which leaves the full copy
+    alone. A full copy is bucketed by its keys as soon as it outgrows ``bucket_bytes``.
     """
 
     size_share: float = 0.5
     max_additions: int = 100
+    floor_bytes: int = 64 << 20
+    bucket_bytes: int = 256 << 20
+
+    def buckets_for(self, size: int) -> int:
+        return bucket_count(math.ceil(size / self.bucket_bytes))
 
 
 @dataclass
@@ -36,6 +43,7 @@ class Layer:
 
     folder: Location
     is_full_copy: bool
+    buckets: int = 1
 
 
 @dataclass(frozen=True)
@@ -47,6 +55,7 @@ class Stack:
     full_bytes: int = 0
     # The bytes of each addition, by the number of its commit.
     sizes: Mapping[int, int] = field(default_factory=dict)
+    buckets: int = 1
 
     @property
     def added_bytes(self) -> int:
@@ -55,25 +64,31 @@ class Stack:
     def is_empty(self) -> bool:
         return not self.full_copy and not self.additions
 
+    @property
+    def has_small_additions(self) -> bool:
+        return self.added_bytes <= _SMALL_ADDITIONS_SHARE * self.full_bytes
+
     def needs_compaction(self, policy: CompactionPolicy) -> bool:
-        return self.added_bytes > policy.size_share * self.full_bytes
+        limit = policy.size_share * max(self.full_bytes, policy.floor_bytes)
+        return self.added_bytes > limit or self.buckets == 1 < policy.buckets_for(self.full_bytes)
 
     def merged(
         self,
         stored: DataFrame,
         added: DataFrame,
-        keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
+        touched_keys: Callable[[], DataFrame],
     ) -> DataFrame:
-        """Merge rows of the additions into rows of the full copy. Keys must not be null.
+        """Merge added rows into those of the full copy, at a cost that follows the former.
 
-        While the additions are small enough for Spark to broadcast their keys, only the
-        stored rows of those keys take part, and the rest of the table is not shuffled.
+        Unless the additions are a sizeable share of the table, only the stored rows with
+        ``touched_keys`` take part. Those are the keys of the buckets, so finding the rows does not
+        shuffle the table, however many keys there are.
         """
-        if self.added_bytes > min(_SMALL_ADDITIONS_BYTES, _SMALL_ADDITIONS_SHARE * self.full_bytes):
+        if not self.has_small_additions:
             return merge(stored.unionByName(added))
-        touched = stored.join(added.select(*keys), list(keys), "left_semi")
-        untouched = stored.join(added.select(*keys), list(keys), "left_anti")
+        keys = touched_keys()
+        touched, untouched = (stored.join(keys, keys.columns, how) for how in ("semi", "anti"))
         return merge(added.unionByName(touched)).unionByName(untouched)
 
 
@@ -94,6 +109,7 @@ class Layers:
             receipt, size = draft.receipt, draft.folder.size()
             if layer.is_full_copy:
                 receipt.update(full_copy=draft.number, full_bytes=size, additions=[])
+                receipt.update(buckets=layer.buckets)
             else:
                 kept = [old for old in receipt.get("additions", []) if old[0] not in replacing]
                 receipt.update(additions=[*kept, [draft.number, size]])
@@ -106,6 +122,7 @@ class Layers:
             additions=[self.commits.folder(number) for number in sizes],
             full_bytes=receipt.get("full_bytes", 0),
             sizes=sizes,
+            buckets=receipt.get("buckets", 1),
         )
 
     def tidy(
@@ -192,7 +209,7 @@ class Table:
         spark: SparkSession,
         path: str,
         fields: schemas.Fields,
-        policy: CompactionPolicy = CompactionPolicy(size_share=math.inf),
+        policy: CompactionPolicy = CompactionPolicy(size_share=math.inf, bucket_bytes=math.inf),
     ):
         self.spark, self.fields, self.policy = spark, fields, policy
         self.layers = Layers(spark, path)
@@ -246,9 +263,19 @@ class KeyedTable(Table):
         self.append(self.merge(rows.select(*self.fields)), batch)
 
     def read(self) -> DataFrame:
+        return self._merged(self.layers.current())
+
+    def compact(self) -> None:
         stack = self.layers.current()
-        stored = read_folders(self.spark, stack.full_copy, self.fields)
+        with self.layers.add(is_full_copy=True) as layer:
+            layer.buckets = self.policy.buckets_for(stack.full_bytes + stack.added_bytes)
+            Buckets(self.keys, layer.buckets).write(layer.folder, self._merged(stack))
+
+    def _merged(self, stack: Stack) -> DataFrame:
+        added = read_folders(self.spark, stack.additions, self.fields)
+        if not stack.full_copy:
+            return added
+        stored = Buckets(self.keys, stack.buckets).read(*stack.full_copy, self.fields)
         if not stack.additions:
             return stored
-        added = read_folders(self.spark, stack.additions, self.fields)
-        return stack.merged(stored, added, self.keys, self.merge)
+        return stack.merged(stored, added, self.merge, partial(added.select, *self.keys))

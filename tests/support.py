@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import re
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -11,11 +12,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from codeweft import schemas
-from tests.models import analytics, audits, ingestion, log, sources
+from tests.models import analytics, audits, ingestion, log, programs, sources
 
 MODELS = {
     name: function
-    for module in (sources, log, ingestion, audits, analytics)
+    for module in (sources, programs, log, ingestion, audits, analytics)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
 }
@@ -24,6 +25,7 @@ OPEN_COLUMNS = {
     "parse_errors": ["error_message"],
     "route_topic_records": ["record_value"],
     "partition_by_key": ["new_partition"],
+    "stream_ingest_progress": ["batches"],
 }
 
 
@@ -94,3 +96,15 @@ def physical_plan(result):
     """Run a query and return its final plan as text."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_scans(result):
+    """Run a query and list the scans whose rows reach a shuffle without a join narrowing them."""
+    scans, above = [], []
+    for line in physical_plan(result).splitlines():
+        depth = len(re.match(r"[ :+|-]*", line)[0])
+        above = [entry for entry in above if entry[0] < depth] + [(depth, line)]
+        steps = re.findall("Exchange hash|LeftSemi", " ".join(text for _, text in above))
+        if "FileScan" in line and steps[-1:] == ["Exchange hash"]:
+            scans.append(line)
+    return scans
