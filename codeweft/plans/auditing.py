@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codeweft.functions.graph import flat_edge_totals
 from codeweft.jobs import auditing
+from codeweft.jobs.maintenance import bucket_graph
 from codeweft.operators import checkpoints, snapshot_checks, snapshots, store_audit
 from codeweft.sources.tables import read_graph, read_table
 from codeweft.storage.scratch import ScratchFolder
@@ -24,6 +25,18 @@ def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_audit.reconcile(read_graph(spark, data_dir), documents)
 
 
+def reconcile_bucketed_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket the exported graph by file, then reconcile every file without shuffling it again."""
+    graph = bucket_graph(read_graph(spark, data_dir), ScratchFolder(spark).path)
+    return store_audit.reconcile(graph, read_table(spark, data_dir, "metadata_docs"))
+
+
+def store_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the file records on which the two stores differ, by exchanging small summaries."""
+    files, documents = (read_table(spark, data_dir, n) for n in ("graph_files", "metadata_docs"))
+    return store_audit.differing_records(files, documents)
+
+
 def file_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each file's stored nodes and edges."""
     return store_audit.file_summaries(read_graph(spark, data_dir))

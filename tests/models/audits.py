@@ -11,6 +11,7 @@ from tests.models.terms import (
     FAMILIES,
     Row,
     differ,
+    first_true,
     group,
     instant,
     integers_in,
@@ -408,3 +409,20 @@ def run_invariants(t):
                 and _same(edges, minus(b.state_edges, a.state_edges)),
                 minus(phases.restart.latest_committed_batch, -1),
             )
+
+
+def reconcile_bucketed_stores(t):
+    return reconcile_stores(t)
+
+
+def store_differences(t):
+    documents = {
+        d.document_id: Row(d | {f"total_{k}_edges": v for k, v in (d.total_edges or {}).items()})
+        for d in t.metadata_docs
+    }
+    for record in t.files.keys() | documents.keys():
+        state, document = (side.get(record, Row()) for side in (t.files, documents))
+        changed = sorted(name for name in state if document and state[name] != document.get(name))
+        cases = {"only_state": not document, "only_document": not state, "changed": changed}
+        if difference := first_true(cases, None):
+            yield record, difference, changed, state.file_hash, document.file_hash
