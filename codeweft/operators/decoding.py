@@ -39,6 +39,7 @@ _TABLE_COLUMNS = {
 _ELEMENT_IDS = {topics.NODES: ["node_id"], topics.EDGES: ["edge_id", "source_id", "target_id"]}
 _USUAL_OPENING = f'{{"schema_version":"{schemas.EVENT_SCHEMA_VERSION}"'
 _USUAL_PROPERTIES = ',"properties":{'
+_LETTER = r"\\u00[5-7]"
 
 
 def _typed(records: DataFrame, payload: schemas.Fields, columns: Mapping[str, str]) -> DataFrame:
@@ -120,7 +121,11 @@ def with_sent_properties(events: DataFrame) -> DataFrame:
     value, is_element = F.col("record_value"), F.col("topic").isin(*topics.ELEMENT_TOPICS)
     tail = F.substring_index(value, _USUAL_PROPERTIES, -1)
     ends_flat = tail.endswith("}}") & (F.instr(tail, "}") == F.length(tail) - 1)
-    is_usual = value.startswith(_USUAL_OPENING) & (~is_element | tail.startswith('"') & ends_flat)
+    # A later member of the same name would count instead, and may hide behind an escape.
+    rest = F.substr(value, F.lit(len(_USUAL_OPENING)))
+    may_repeat = rest.contains('"schema_version"') | rest.contains("\\u00") & rest.rlike(_LETTER)
+    has_version = value.startswith(_USUAL_OPENING) & ~may_repeat
+    is_usual = has_version & (~is_element | tail.startswith('"') & ends_flat)
     cut = F.when(is_element, F.concat(F.lit(","), F.rtrim(tail, F.lit("}"))))
     usual = F.when(is_usual, F.concat_ws("", F.lit(_USUAL_OPENING), cut, F.lit("}")))
 
