@@ -57,8 +57,9 @@ class StreamCheckpoint:
         """For a folder source, list the files that Spark has logged for consecutive batches."""
         if not batches:
             return []
-        last, entries = self._offsets(batches[-1])["logOffset"], []
-        wanted = range(last - len(batches) + 1, last + 1)
+        # A batch that only fires timers reads nothing, and has the offset of the one before it.
+        before = self._offsets(batches[0] - 1)["logOffset"] if batches[0] else -1
+        wanted, entries = range(before + 1, self._offsets(batches[-1])["logOffset"] + 1), []
         for number in reversed(wanted):
             # Every few batches, the log gathers all earlier entries into one file.
             gathered = self.folder / f"sources/0/{number}.compact"

@@ -15,7 +15,7 @@ from codeweft.operators.ordering import with_position
 from codeweft.sources.checkpoints import StreamCheckpoint
 from codeweft.sources.topics import Subscription
 from codeweft.storage.commits import Batch
-from codeweft.storage.scratch import materialize, scratch_scope
+from codeweft.storage.scratch import materialize, materialize_counted, new_table, scratch_scope
 
 type Sink = Callable[[DataFrame, Batch], None]
 
@@ -47,11 +47,17 @@ def start(
     return writer.trigger(**trigger).start(checkpointLocation=checkpoint.folder.path)
 
 
-def consume(subscription: Subscription, apply: Sink, every: str | None = None) -> StreamingQuery:
-    """Like ``start``, but keep to the batch size, and apply nothing while records are lost."""
+def consume(
+    subscription: Subscription, apply: Sink, every: str | None = None, read_once: bool = False
+) -> StreamingQuery:
+    """Like ``start``, but keep to the batch size, and apply nothing while records are lost.
+
+    With ``read_once`` each micro-batch is stored first, so ``apply`` may use it many times.
+    """
 
     def apply_in_parts(records: DataFrame, batch: Batch) -> None:
         subscription.require_no_loss()
+        records = materialize(records) if read_once else records
         for part, rows in enumerate(_parts(records, batch, subscription)):
             with scratch_scope(records.sparkSession):
                 apply(rows, replace(batch, part=part))
@@ -62,17 +68,24 @@ def consume(subscription: Subscription, apply: Sink, every: str | None = None) -
 def _parts(records: DataFrame, batch: Batch, subscription: Subscription) -> Iterator[DataFrame]:
     """Cut a micro-batch by arrival if it is too large, as a single file can be.
 
+    Only positions are sorted to find the cuts. The records are then written once, apart by part.
     Sinks commit each part, so a retry has to cut alike even if the batch size has changed.
     """
     checkpoint, setting = subscription.checkpoint, f"part_sizes/{batch.number}"
     size = checkpoint.pinned(setting) or subscription.records_per_batch
-    if size is None or (count := records.count()) <= size:
+    if size is not None:
+        arrivals, count = materialize_counted(records.select(*schemas.ARRIVAL))
+    if size is None or count <= size:
         yield records
         return
     checkpoint.pin(setting, size)
-    numbered = materialize(with_position(records, [], list(schemas.ARRIVAL), "position"))
-    for done in range(0, count, size):
-        yield numbered.where(F.col("position").between(done + 1, done + size)).drop("position")
+    arrival, table = F.struct(*schemas.ARRIVAL), new_table(records.sparkSession)
+    ends = with_position(arrivals, [], arrivals.columns, "place").where(f"place % {size} = 0")
+    cuts = ends.select(F.collect_list(arrival)).scalar()
+    part = F.size(F.filter("cuts", lambda cut: cut < arrival)).alias("part")
+    table.write_parquet(records.withColumn("cuts", cuts).select(*records.columns, part), "part")
+    for number in sorted(int(name[5:]) for name in table.names() if name.startswith("part=")):
+        yield (table / f"part={number}").read_parquet(records.schema)
 
 
 def settle(query: StreamingQuery) -> None:
