@@ -120,6 +120,7 @@ TOPIC_LOG = {
     "record_key": "STRING",
     "record_value": "STRING",
 }
+HEADERS = {"headers": "ARRAY<STRUCT<key: STRING, value: BINARY>>"}
 DEAD_LETTERS = {**TOPIC_LOG, "reason": "STRING"}
 
 # Records arrive in the order of these columns.

@@ -36,7 +36,7 @@ _RECORD = {name: kind for name, kind in schemas.TOPIC_LOG.items() if name != "to
 # Folder names supply the last two columns.
 _FOLDER_FIELDS = {**_RECORD, "commit": "INT", "topic": "STRING"}
 
-# Each topic's rows of ``topic``, ``record_key``, ``record_value`` and ``revision``.
+# Per topic, rows of ``topic``, ``record_key``, ``record_value``, ``revision`` and any ``headers``.
 type Records = Mapping[str, DataFrame]
 # An offset per topic and partition.
 type Offsets = dict[tuple[str, int], int]
@@ -81,6 +81,7 @@ class KafkaTopics:
             "subscribe": ",".join(names),
             "startingOffsets": starting_offsets,
             "failOnDataLoss": "true",
+            "includeHeaders": "true",
         }
         if self.records_per_batch is not None:
             options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
@@ -99,7 +100,12 @@ class KafkaTopics:
     ) -> Subscription:
         options = self.reader_options(names, starting_offsets)
         messages = self.spark.readStream.format("kafka").options(**options).load()
-        return Subscription(from_kafka(messages), checkpoint)
+        return Subscription(from_kafka(messages).select(*schemas.TOPIC_LOG), checkpoint)
+
+    def read_topic(self, name: str) -> DataFrame:
+        """Read all that a topic still holds, with the ``headers``."""
+        options = self.reader_options([name], EARLIEST)
+        return from_kafka(self.spark.read.format("kafka").options(**options).load())
 
     def publish(self, records: Records, batch: Batch | None = None, ordered: bool = False) -> None:
         for rows in records.values():
@@ -115,6 +121,7 @@ def from_kafka(messages: DataFrame) -> DataFrame:
         "`timestamp` AS logged_at",
         "string(`key`) AS record_key",
         "string(`value`) AS record_value",
+        *_headers_of(messages),
     )
 
 
@@ -122,7 +129,12 @@ def to_kafka(records: DataFrame, ordered: bool) -> DataFrame:
     """Shape records for Spark's Kafka sink, which keeps order only within one task."""
     if ordered:
         records = records.repartition("record_key").sortWithinPartitions("revision")
-    return records.selectExpr("topic", "record_key AS `key`", "record_value AS `value`")
+    message = ("topic", "record_key AS `key`", "record_value AS `value`")
+    return records.selectExpr(*message, *_headers_of(records))
+
+
+def _headers_of(records: DataFrame) -> list[str]:
+    return [name for name in schemas.HEADERS if name in records.columns]
 
 
 class TopicExport:
@@ -173,7 +185,7 @@ class TopicFolder:
             def write(topic: str, rows: DataFrame) -> int:
                 if ordered:
                     rows = rows.orderBy("revision", "record_key")
-                placed = rows.withColumns(position).select(*_RECORD)
+                placed = rows.withColumns(position).select(*_RECORD, *_headers_of(rows))
                 return (draft.folder / f"topic={topic}").write_measured(placed, F.expr(_END_OFFSET))
 
             ends = concurrently(self.spark, *(partial(write, *topic) for topic in records.items()))
@@ -196,6 +208,11 @@ class TopicFolder:
         """Read all records that are still there."""
         return self._read_commits().select(*schemas.TOPIC_LOG)
 
+    def read_topic(self, name: str) -> DataFrame:
+        """Read all that a topic still holds, with the ``headers``."""
+        records = self._read_commits().where(F.col("topic") == name)
+        return records.select(*schemas.TOPIC_LOG, *schemas.HEADERS)
+
     def consumed(self, checkpoint: StreamCheckpoint, topic: str) -> DataFrame:
         """Read a topic's records in the commits that a consumer has read in full."""
         first = checkpoint.pinned("first_commit") or 1
@@ -219,7 +236,7 @@ class TopicFolder:
 
     def _read_commits(self) -> DataFrame:
         self.commits.root.make_folder()
-        return self.commits.root.read_parquet(schemas.ddl(_FOLDER_FIELDS))
+        return self.commits.root.read_parquet(schemas.ddl(schemas.HEADERS | _FOLDER_FIELDS))
 
     def _first_needed(self, starts: Offsets) -> int:
         """Number the commit at which a new consumer begins, even if it has expired."""

@@ -1,6 +1,7 @@
 """Models of the merges and streams: each applies the records one at a time."""
 
 import json
+from datetime import timedelta
 
 from tests.models.terms import (
     EDGE_TOTALS,
@@ -18,6 +19,7 @@ from tests.models.terms import (
     first_true,
     group,
     instant,
+    strict_sum,
 )
 
 DOCUMENT = f"{ENVELOPE} file_size_bytes total_nodes {EDGE_TOTALS} parser_version parse_duration_ms"
@@ -309,3 +311,36 @@ def stream_error_monitor(t):
             len({e.pick(names) for e in events}) for names in ("file_id event_ts", "file_id")
         )
         yield *day, len(events), *distinct, max(event.event_ts for event in events)
+
+
+def stream_publication_status(t):
+    events = [e for e in t.sound(NODES, EDGES, METADATA) if e.file_hash is not None]
+    used = [e for e in events if e.topic != METADATA or e.parse_status == "success"]
+    for key, rows in group(used, lambda e: e.pick("file_id file_hash")).items():
+        expected, completed, seen = (None, None), None, {NODES: set(), EDGES: set()}
+        for e in rows:
+            edges = strict_sum(e.pick(EDGE_TOTALS))
+            if e.topic != METADATA:
+                seen[e.topic].add(e.node_id if e.topic == NODES else e.edge_id)
+            elif None in expected and None not in (e.total_nodes, edges) and abs(edges) < 2**63:
+                expected = e.total_nodes, edges
+            if None not in expected and all(len(s) >= n for s, n in zip(seen.values(), expected)):
+                completed = completed or e.logged_at
+        deadline = rows[0].logged_at + timedelta(seconds=60)
+        cases = {
+            "complete": completed and completed <= deadline,
+            "late": completed,
+            "overdue": used[-1].logged_at > deadline,
+        }
+        yield *key, rows[0].logged_at, *expected, completed, first_true(cases, "waiting")
+
+
+def stream_ingest_progress(t):
+    events = [e for e in t.events if e.topic in (NODES, EDGES, METADATA)]
+    first, last = events[0].logged_at, events[-1].logged_at
+    for place, rows in group(events, lambda e: e.pick("topic partition_no")).items():
+        early = [e for e in rows if e.logged_at - first <= last - e.logged_at]
+        for run_no, own, so_far in ((1, early, early), (2, rows[len(early) :], rows)):
+            rejected, letters = (sum(bool(e.reason) for e in some) for some in (own, so_far))
+            next_offset = max((e.record_offset + 1 for e in so_far), default=0)
+            yield run_no, *place, len(own), len(own) - rejected, rejected, next_offset, letters
