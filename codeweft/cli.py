@@ -4,9 +4,11 @@ Exit codes: 0 for success, 1 if a check failed, 2 if the input could not be used
 """
 
 import inspect
+import json
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from codeweft import topics
 from codeweft.errors import CodeweftError
-from codeweft.jobs import auditing, discovery, drills, indexing, parsing, publishing
+from codeweft.jobs import auditing, discovery, drills, indexing, parsing, publishing, syncing
 from codeweft.jobs.auditing import Status
 from codeweft.operators import requests, store_audit
 from codeweft.operators.checkpoints import checkpoint_states
@@ -28,8 +30,11 @@ from codeweft.sources.snapshots import read_saved_snapshots
 from codeweft.sources.tables import read_table_at
 from codeweft.sources.topics import EARLIEST, open_topics
 from codeweft.storage.graph_store import GraphStore
+from codeweft.storage.scratch import materialize
 from codeweft.storage.tables import write_version
 from codeweft.streaming.consumers import stream_documents, stream_graph
+from codeweft.streaming.progress import IngestMonitor, ProgressListener
+from codeweft.streaming.publications import PublicationTracker
 from codeweft.streaming.runner import finish
 
 type Command = Callable[[SparkSession, Namespace], Status | None]
@@ -51,10 +56,13 @@ def _corpus(spark: SparkSession, args: Namespace, discovered_only: bool = True)
     if args.corpus.rstrip("/").endswith(".parquet"):
         files = read_table_at(spark, args.corpus, "repo_files")
         return files if args.repo_id is None else files.where(F.col("repo_id") == args.repo_id)
-    roots = checkout_roots(spark, {args.repo_id or default_repo_id(args.corpus): args.corpus})
     if discovered_only:
-        return discovery.checkout_corpus(roots)
-    return read_checkouts(roots, keep=lambda path: path.endswith(".py"))
+        return discovery.checkout_corpus(_roots(spark, args))
+    return read_checkouts(_roots(spark, args), keep=lambda path: path.endswith(".py"))
+
+
+def _roots(spark: SparkSession, args: Namespace) -> DataFrame:
+    return checkout_roots(spark, {args.repo_id or default_repo_id(args.corpus): args.corpus})
 
 
 def _named_files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -103,6 +111,28 @@ def _consume_graph(spark: SparkSession, args: Namespace) -> None:
     finish(stream_graph(source, store, args.checkpoint, args.every))
 
 
+def _monitor_graph(spark: SparkSession, args: Namespace) -> None:
+    """Stream into a graph store, logging each batch and publishing rejects as dead letters."""
+    rejects = open_topics(spark, args.rejects)
+    monitor = IngestMonitor(spark, args.progress, args.checkpoint, rejects)
+    source, store = open_topics(spark, args.topics, args.batch_size), GraphStore(spark, args.store)
+    listener = ProgressListener(lambda notice: print(json.dumps(notice), flush=True))
+    spark.streams.addListener(listener)
+    try:
+        finish(monitor.start(source, store.ingest, args.every))
+        _show(monitor.progress.read().where(F.col("run_id") == monitor.run_id), args)
+    finally:
+        spark.streams.removeListener(listener)
+
+
+def _track_publications(spark: SparkSession, args: Namespace) -> None:
+    """Report each publication once all its nodes and edges have arrived, or it is overdue."""
+    timeout = timedelta(seconds=args.timeout)
+    tracker = PublicationTracker(spark, args.output, args.checkpoint, timeout)
+    finish(tracker.start(open_topics(spark, args.topics), args.every))
+    _show(tracker.status().groupBy("status").count(), args)
+
+
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Load a corpus through the topics into both stores of an index."""
     index = indexing.Index(spark, args.index, args.batch_size, args.documents)
@@ -118,6 +148,22 @@ def _reindex(spark: SparkSession, args: Namespace) -> None:
         _show(indexing.reindex_edits(args.edits, index), args)
 
 
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Rescan a checkout folder: index new and changed sources, and retire those that are gone."""
+    index = indexing.Index(spark, args.index, args.batch_size, args.documents)
+    files = syncing.synchronise(_roots(spark, args), index, folder=args.folder)
+    _show(files.where("change != 'unchanged'"), args)
+
+
+def _compare_stores(spark: SparkSession, args: Namespace) -> Status:
+    """List the files on whose state and document an index's two stores differ."""
+    index = indexing.Index(spark, args.index, documents=args.documents)
+    files = index.graph.read(with_stubs=False).files
+    differences = materialize(store_audit.differing_records(files, index.documents.read()))
+    _show(differences, args)
+    return Status.PASSED if differences.isEmpty() else Status.FAILED
+
+
 def _verify_graph(spark: SparkSession, args: Namespace) -> Status:
     """Check an index's graph for repeated ids and open placeholders."""
     verdict = store_audit.verify_graph(indexing.Index(spark, args.index).graph.read()).first()
@@ -194,13 +240,12 @@ _AS_OF = _argument(
     default=indexing.BEFORE_ALL_EDITS,
     help="when the checkouts were taken, as 2025-01-31T12:00:00Z; by default before every edit",
 )
-_CONSUMER = [
+_STREAM = [
     _argument("--topics", required=True, help=f"{_TOPICS_HELP}, or a log named *.parquet"),
-    _argument("--store", required=True),
     _argument("--checkpoint", required=True),
     _EVERY,
-    _BATCH_SIZE,
 ]
+_CONSUMER = [*_STREAM, _argument("--store", required=True), _BATCH_SIZE]
 _COMMANDS: dict[Command, list] = {
     _discover: [*_CORPUS, _OUTPUT],
     _parse: [*_CORPUS, _PATHS, _OUTPUT],
@@ -216,8 +261,27 @@ _COMMANDS: dict[Command, list] = {
         _argument("--starting-offsets", default=EARLIEST),
     ],
     _consume_graph: _CONSUMER,
+    _monitor_graph: [
+        *_CONSUMER,
+        _argument("--progress", required=True, help="the folder of the progress table"),
+        _argument("--rejects", required=True, help=f"the dead letters' topics: {_TOPICS_HELP}"),
+    ],
+    _track_publications: [
+        *_STREAM,
+        _argument("--output", required=True, help="the folder of the reports"),
+        _argument("--timeout", type=float, default=60, help="seconds, by the log's own time"),
+    ],
     _index: [*_CORPUS, _INDEX, _DOCUMENTS, _AS_OF, _BATCH_SIZE],
     _reindex: [_EDITS, _INDEX, _DOCUMENTS, _EVERY, _BATCH_SIZE],
+    _sync: [
+        _argument("corpus", help="a checkout folder"),
+        _CORPUS[1],
+        _argument("--folder", default="", help="rescan only this folder of the checkout"),
+        _INDEX,
+        _DOCUMENTS,
+        _BATCH_SIZE,
+    ],
+    _compare_stores: [_INDEX, _DOCUMENTS],
     _verify_graph: [_INDEX],
     _checkpoints: [_argument("folders", nargs="+")],
     _snapshot: [*map(_argument, ("path", "--repo-id", "--file-id")), _INDEX, _DOCUMENTS, _OUTPUT],

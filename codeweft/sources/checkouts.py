@@ -8,8 +8,7 @@ checkout does not hold up the rest.
 
 import os
 import posixpath
-from collections.abc import Callable, Iterator, Mapping
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import batched
 
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from codeweft.session import task_count
 from codeweft.storage.scratch import materialize_measured
 
+FILES = "repo_id STRING, file_path STRING, absolute_path STRING, content BINARY"
 _PLACE = ["repo_id", "root", "file_path"]
 _ENTRY = pa.schema(dict.fromkeys([*_PLACE, "kind"], pa.string()))
 _ENTRIES_PER_BATCH = 10_000
@@ -58,7 +58,6 @@ def read_checkouts(
     Links to folders are not followed. A file that vanishes or cannot be read has null content.
     A root that is missing or no folder raises, since it must not pass for an empty checkout.
     """
-    tasks = partial(task_count, roots.sparkSession, per_task=_PATHS_PER_TASK)
     kind, path = F.col("kind"), F.col("file_path")
     wanted = F.when(kind == "folder", enter(path)).when(kind == "file", keep(path)).otherwise(True)
     progress = F.struct(
@@ -71,42 +70,80 @@ def read_checkouts(
     files, layout = folders.limit(0), ", ".join(f"{name} STRING" for name in _ENTRY.names)
     to_list, to_read = roots.count(), 0
     while to_list:
-        listing = folders.repartition(tasks(to_list), *_PLACE).mapInArrow(_list_folders, layout)
+        listing = _spread(folders, to_list).mapInArrow(_list_folders, layout)
         entries, found = materialize_measured(listing.where(wanted), progress)
         if bad := found["bad_root"]:
-            raise _ROOT_ERRORS[bad["kind"]](f"checkout root is {bad['kind']}: {bad['root']}")
+            raise _root_error(*bad)
         files = files.union(entries.where(kind == "file").select(*_PLACE))
         folders = entries.where(kind == "folder").select(*_PLACE)
         to_list, to_read = found["folders"], to_read + found["files"]
-    return files.repartition(tasks(to_read), *_PLACE).mapInArrow(
-        _read_files, "repo_id STRING, file_path STRING, absolute_path STRING, content BINARY"
-    )
+    return read_files(files, to_read)
+
+
+def read_files(places: DataFrame, count: int) -> DataFrame:
+    """Read the ``count`` files that rows of ``repo_id``, ``root`` and ``file_path`` name."""
+    return _spread(places, count).mapInArrow(lambda batches: read_places(_rows(batches)), FILES)
+
+
+def require_root(root: str) -> None:
+    """Raise if a checkout's root is missing or no folder."""
+    if fault := _root_fault(*open_file_system(root)):
+        raise _root_error(root, fault)
+
+
+def list_folder(root: str, folder: str) -> list[tuple[str, str]]:
+    """Name each ``file`` and ``folder`` in a folder of a checkout, which may have vanished."""
+    if not folder:
+        require_root(root)
+    system, base = open_file_system(root)
+    try:
+        return _children(system, posixpath.normpath(posixpath.join(base, folder)))
+    except (FileNotFoundError, NotADirectoryError):
+        require_root(root)
+        return []
+
+
+def _spread(places: DataFrame, count: int) -> DataFrame:
+    tasks = task_count(places.sparkSession, count, _PATHS_PER_TASK)
+    return places.select(*_PLACE).repartition(tasks, *_PLACE)
 
 
 def _is_uri(root: str) -> bool:
     return ":/" in root and not root.startswith("/")
 
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, fs.FileSystem, str]]:
+def _root_fault(system: fs.FileSystem, folder: str) -> str | None:
+    faults = {fs.FileType.Directory: None, fs.FileType.NotFound: "missing"}
+    return faults.get(system.get_file_info(folder).type, "not a folder")
+
+
+def _root_error(root: str, fault: str) -> OSError:
+    return _ROOT_ERRORS[fault](f"checkout root is {fault}: {root}")
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _located(places: Iterable[dict]) -> Iterator[tuple[dict, fs.FileSystem, str]]:
     opened = {}
-    for batch in batches:
-        for place in batch.to_pylist():
-            if place["root"] not in opened:
-                opened[place["root"]] = open_file_system(place["root"])
-            system, base = opened[place["root"]]
-            yield place, system, posixpath.normpath(posixpath.join(base, place["file_path"]))
+    for place in places:
+        if place["root"] not in opened:
+            opened[place["root"]] = open_file_system(place["root"])
+        system, base = opened[place["root"]]
+        yield place, system, posixpath.normpath(posixpath.join(base, place["file_path"]))
 
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries = (entry for folder in _places(batches) for entry in _entries(*folder))
+    entries = (entry for folder in _located(_rows(batches)) for entry in _entries(*folder))
     for chunk in batched(entries, _ENTRIES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(chunk, _ENTRY)
 
 
 def _entries(place: dict, system: fs.FileSystem, folder: str) -> Iterator[dict]:
     is_root = not place["file_path"]
-    if is_root and (kind := system.get_file_info(folder).type) != fs.FileType.Directory:
-        yield {**place, "kind": "missing" if kind == fs.FileType.NotFound else "not a folder"}
+    if is_root and (fault := _root_fault(system, folder)):
+        yield {**place, "kind": fault}
         return
     try:
         children = _children(system, folder)
@@ -131,8 +168,9 @@ def _children(system: fs.FileSystem, folder: str) -> list[tuple[str, str]]:
         ]
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(_places(batches), _FILES_PER_BATCH):
+def read_places(wanted: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    """Within a task, read the files at some places into batches laid out as ``FILES``."""
+    for chunk in batched(_located(wanted), _FILES_PER_BATCH):
         places, systems, paths = zip(*chunk)
         yield pa.record_batch(
             {

@@ -56,7 +56,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Repeat or omit documents to even out the sources, and shuffle. Copies keep their id.
 
     A document weighs its bytes plus one, however empty or long, and null is a source like any
-    other. Repeated rows share one draw, further columns pass through, and an empty table stays empty.
+    other. Repeated rows share one draw, further columns pass through, and an empty table stays
+    empty.
     """
     return _restored(mix_sources(_shielded(docs, "source")), docs)
 

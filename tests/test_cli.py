@@ -92,6 +92,28 @@ def test_an_index_may_keep_and_audit_its_documents_in_a_collection(checkout, tmp
     assert (stored["_id"], stored["total_nodes"]) == (stored["file_id"], 5)
 
 
+def test_sync_retires_a_deleted_file_and_the_stores_then_agree(checkout, tmp_path, capsys):
+    assert run("sync", checkout, "--index", tmp_path / "index") == 0
+    assert "added" in capsys.readouterr().out
+    assert run("compare-stores", "--index", tmp_path / "index", "--documents", tmp_path / "no") == 1
+    (checkout / "app/__init__.py").unlink()
+    assert run("sync", checkout, "--folder", "app", "--index", tmp_path / "index") == 0
+    assert "removed" in capsys.readouterr().out
+    assert run("compare-stores", "--index", tmp_path / "index") == 0
+
+
+def test_a_publication_can_be_monitored_and_tracked(checkout, tmp_path, capsys):
+    topics = ["--topics", tmp_path / "topics"]
+    assert run("publish", checkout, *topics) == 0
+    names = ("store", "checkpoint", "progress", "rejects")
+    places = [f"--{name}={tmp_path / name}" for name in names]
+    assert run("monitor-graph", *topics, *places) == 0
+    assert "cpg.edges" in capsys.readouterr().out
+    places = ["--output", tmp_path / "reports", "--checkpoint", tmp_path / "tracked"]
+    assert run("track-publications", *topics, *places) == 0
+    assert "|complete|1 " in capsys.readouterr().out
+
+
 def test_a_real_replay_passes_all_its_checks(checkout, tmp_path):
     edit = (1, "shop", "app/__init__.py", samples.START, b"price = 2\nprint(price)\n")
     edits, index = (
