@@ -84,13 +84,13 @@ def audit_filters(
     bits = {letter: 1 << place for place, letter in enumerate(filters)}
     pattern = sum(F.when(fails, bits[letter]).otherwise(0) for letter, fails in filters.items())
     marks = labels.groupBy("doc_id").agg(
-        F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic")
+        F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic")
     )
     judged = signals.select("doc_id", "part", pattern.alias("fails"))
     tallies = (
         skewed_join(judged, marks, ["doc_id"], "left")
         .groupBy("part", "fails")
-        .agg(*map(F.expr, ("count(*) AS docs", "count_if(is_good) good", "count_if(is_toxic) toxic")))
+        .agg(F.count("*").alias("docs"), *(F.count_if(m).alias(m) for m in ("good", "toxic")))
         .groupBy("part")
         .agg(F.collect_list(F.struct("fails", "docs", "good", "toxic")).alias("patterns"))
     )
@@ -117,7 +117,7 @@ def audit_filters(
 
 
 def _steps(bits: Mapping[str, int]) -> Column:
-    """List every step of every order with its ``own`` filter's bit and those of ``earlier`` ones."""
+    """List the steps of all orders, with the bits of their ``own`` and ``earlier`` filters."""
     steps = [
         {
             "filter_order": "".join(order),

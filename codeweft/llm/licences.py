@@ -210,7 +210,8 @@ def _passages(paragraphs: Column, known: _Known) -> Column:
         return F.struct(place.alias("place"), known.most_letters(head).alias("room"))
 
     def as_end(reach: Column, place: Column) -> Column:
-        own, backward = paragraphs[place], joined(F.greatest(place - _TAIL_LETTERS, F.lit(0)), place)
+        own = paragraphs[place]
+        backward = joined(F.greatest(place - _TAIL_LETTERS, F.lit(0)), place)
         closes = known.closes_like(F.when(F.length(own) >= _TAIL_LETTERS, own).otherwise(backward))
         return F.struct(place.alias("place"), reach.alias("reach"), closes.alias("closes"))
 

@@ -26,7 +26,7 @@ from codeweft.llm.kmeans_tree import KMeansTree
 from codeweft.llm.words import places_in_runs, starts_of
 from codeweft.operators.joins import skewed_join, union_all
 from codeweft.session import tasks_by_size
-from codeweft.storage.scratch import materialize, materialize_counted
+from codeweft.storage.scratch import materialize
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _HITS = "query_id long, hits array<struct<distance:double,vec_id:long,leaf:int>>"
@@ -79,16 +79,17 @@ def nearest_neighbours(
     score is the exact product in double precision. With fewer than ``k`` candidates all are given.
 
     A row takes no part if its id or vector is null, or the vector is zero or has a null or
-    non-finite component. Of rows that share an id, only the least vector takes part. A product needs
-    equal lengths, so each length is indexed and searched apart. Without usable vectors or queries
-    the result is empty.
+    non-finite component. Of rows that share an id, only the least vector takes part. A product
+    needs equal lengths, so each length is indexed and searched apart. Without usable vectors or
+    queries the result is empty.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
     vectors, queries = (materialize(usable_vectors(rows)) for rows in (vectors, queries))
     results = [vectors.sparkSession.createDataFrame([], f"{NEIGHBOURS}, calibrated_recall double")]
     for (length,) in queries.select("length").intersect(vectors.select("length")).collect():
-        own, asked = (rows.where(f"length = {length}").drop("length") for rows in (vectors, queries))
+        fits = F.col("length") == length
+        own, asked = (rows.where(fits).drop("length") for rows in (vectors, queries))
         index = VectorIndex(own, length, settings)
         calibration = index.calibrate(asked, k, recall, calibration_queries)
         found = index.search(asked, k, calibration.visits).drop("leaf")
@@ -135,13 +136,14 @@ class VectorIndex:
             self.sizes[leaf] = size
 
     def _subtrees(self, crowded: set[int], limit: int, bound: int) -> dict[int, KMeansTree]:
-        """Fit a tree to about ``bound`` vectors of each crowded leaf, and keep those that branch."""
+        """Fit a tree to about ``bound`` vectors of each crowded leaf; keep those that branch."""
         length, settings, wanted = self.length, self.settings, -(-2 * self.sizes // limit)
 
         def fit(members: pa.Table) -> pa.Table:
-            leaf, sample = members["leaf"][0].as_py(), members.sort_by("draw")["vector"][:bound]
+            leaf = members["leaf"][0].as_py()
+            sample = _matrix(members.sort_by("draw")["vector"][:bound], length)
             leaves = max(2, min(wanted[leaf], len(sample) // _SAMPLES_PER_LEAF))
-            tree = KMeansTree.fit(_matrix(sample, length), leaves, settings.branching, settings.seed)
+            tree = KMeansTree.fit(sample, leaves, settings.branching, settings.seed)
             return pa.table({"leaf": [leaf], "tree": [pickle.dumps(vars(tree))]})
 
         draw = F.xxhash64(F.lit(settings.seed), "leaf", "vec_id")

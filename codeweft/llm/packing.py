@@ -80,7 +80,7 @@ def pack_shuffled(pieces: DataFrame, capacity: int = 2048, seed: int = 0) -> Dat
     """Like ``pack_pieces``, but for a training mix that is read in the order of ``sequence_id``.
 
     Equal rows are numbered from 0 as ``copy``, which scatters them among all pieces of their
-    length. Sequences are numbered in an order drawn from ``seed``, and not by their pieces' lengths.
+    length. Sequences are numbered in an order drawn from ``seed``, whatever they hold.
     """
     rows = materialize(wrapped(pieces, serial=F.monotonically_increasing_id()))
     keyed = rows.withColumn("kind", F.xxhash64(F.to_json("row")))

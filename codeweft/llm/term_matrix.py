@@ -93,10 +93,9 @@ def term_matrix(docs: DataFrame, row: Column, batch_bytes: int = _BATCH_BYTES) -
         )
     )
     shard = StructType.fromDDL("indptr array<int>, indices array<long>, data array<int>")
+    shard.add("rows", ArrayType(encoded.schema["row"].dataType))
     return TermMatrix(
-        shards=cells.cogroup(numbers).applyInArrow(
-            partial(_shards, first_ids), shard.add("rows", ArrayType(encoded.schema["row"].dataType))
-        ),
+        shards=cells.cogroup(numbers).applyInArrow(partial(_shards, first_ids), shard),
         dictionary=lexicon.select("range", "words").mapInArrow(
             partial(_entries, first_ids), "term_id long, word string"
         ),
@@ -194,10 +193,11 @@ def _shards(first_ids: np.ndarray, cells: pa.Table, numbers: pa.Table) -> pa.Tab
     bounds = np.append(0, np.cumsum(lengths)).astype(np.int32)
     _, firsts = np.unique(bounds[:-1] // _SHARD_CELLS, return_index=True)
     cuts = np.append(firsts, len(cells)).astype(np.int32)
+    indices = term_ids[_unpacked(cells["columns"])]
     return pa.table(
         {
             "indptr": [bounds[first : last + 1] - bounds[first] for first, last in pairwise(cuts)],
-            "indices": pa.ListArray.from_arrays(bounds[cuts], term_ids[_unpacked(cells["columns"])]),
+            "indices": pa.ListArray.from_arrays(bounds[cuts], indices),
             "data": pa.ListArray.from_arrays(bounds[cuts], _unpacked(cells["counts"])),
             "rows": pa.ListArray.from_arrays(cuts, cells["row"].combine_chunks()),
         }

@@ -29,7 +29,9 @@ from codeweft.storage.tables import write_json_version
 # The standard's name for a revisit that stands for a payload with the same digest.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:blank"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _PARCEL_BYTES = 1 << 20
 

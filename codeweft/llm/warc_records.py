@@ -1,4 +1,4 @@
-"""The bytes of one web archive (ISO 28500): spelling records out, and salvaging them from damage."""
+"""The bytes of one web archive (ISO 28500): spelling records out, and salvaging them."""
 
 import gzip
 import hashlib

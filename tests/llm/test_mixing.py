@@ -53,7 +53,8 @@ def test_every_count_is_the_inverse_of_the_distribution_at_its_own_draw(spark):
         while (level := level - mass) > 0:
             expected[doc_id] += 1
             mass *= rates[source] / expected[doc_id]
-    assert_same_rows(mix_sources(documents(spark, rows)).groupBy("doc_id").count(), expected.items())
+    mixed = mix_sources(documents(spark, rows))
+    assert_same_rows(mixed.groupBy("doc_id").count(), expected.items())
 
 
 def test_a_huge_rate_neither_underflows_nor_skips_a_copy(spark):

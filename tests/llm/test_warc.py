@@ -46,7 +46,8 @@ def test_query_reads_back_what_the_pages_hold(spark, provided_tables):
 @pytest.mark.parametrize(("compress", "from_bytes"), [(True, 0), (False, 5)])
 def test_odd_pages_make_an_exact_round_trip(spark, tmp_path, compress, from_bytes):
     nested = record(0, b"inner").decode()
-    htmls = [None, "", "same text", "same text", "tiny", "tiny", nested, "é😀\0\r\n\r\n", "x" * 2**24]
+    htmls = [None, "", "same text", "same text", "tiny", "tiny", nested, "é😀\0\r\n\r\n"]
+    htmls.append("x" * 2**24)
     rows = [(n, f"https://example.org/{n}", html) for n, html in enumerate(htmls)]
     rows += [rows[2], rows[3], (None, None, "same text"), (None, "a\r\nWARC-Type: é", "own")]
     pages = corpus.with_clashing_columns(frame(spark, rows, corpus.PAGES).repartition(3))

@@ -70,7 +70,8 @@ def test_odd_rows_copies_and_a_huge_offset(spark):
     sound = list(enumerate((random.normal(size=(40, 3)) * [3, 1, 0.2]).tolist()))
     sound += [(100 + n, sound[0][1]) for n in range(30)] + [sound[1], (None, [-0.001, 0.0, 9.0])]
     shorter = [(200 + n, pair) for n, pair in enumerate(random.normal(size=(9, 2)).tolist())]
-    odd = [None, [], [1.0, None, 1.0], [math.nan, 1.0, 1.0], [1.0, 1.0, -math.inf], [1e30, 0.0, 0.0]]
+    odd = [None, [], [1.0, None, 1.0], [math.nan, 1.0, 1.0], [1.0, 1.0, -math.inf]]
+    odd.append([1e30, 0.0, 0.0])
     table = embeddings(spark, sound + shorter + [(-1, vector) for vector in odd])
     table = corpus.with_clashing_columns(table).withColumn("x", table.vec_id)
     result = tuples(whiten_embeddings(table, offset=2**62))
