@@ -239,18 +239,17 @@ def resolve_method_calls(t):
                     yield call.node_id, call.file_id, node.node_id, name, hit, status
 
 
-def synchronised(before, after):
-    """Model an index that held one table of files and is then brought in line with another."""
-    old, new = (
-        {_place(file): _parsed(file) for file in sources._discovered(Row(repo_files=files))}
-        for files in (before, after)
-    )
+def synchronised(*history):
+    """Model the last of several runs that each bring an index in line with a table of files."""
+    new, graphs = {}, {}
+    for files in history:
+        found = sources._discovered(Row(repo_files=files))
+        old, new = new, {_place(file): _parsed(file) for file in found}
+        graphs = {at: graphs.get(at, file) if file.failed else file for at, file in new.items()}
     for place, file in (old | new).items():
         if place not in new:
             yield *place, file.file_id, "removed", None, None, None, 0, 0
             continue
-        was = old.get(place)
-        change = "added" if not was else "unchanged" if was == file else "modified"
-        graph = was if was and file.failed else file
-        held = file.pick("file_hash parse_status file_hash")
+        change = "added" if place not in old else "unchanged" if old[place] == file else "modified"
+        held, graph = file.pick("file_hash parse_status file_hash"), graphs[place]
         yield *place, file.file_id, change, *held, len(graph.nodes), len(graph.edges)

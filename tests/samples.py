@@ -101,6 +101,8 @@ IMPORTING = {
     "a/b.py": "def f():\n    from . import *\n    from .. import nothing\n    from ... import a",
     "src/lib.py": "from .a import missing",
     "src/a/missing.py": "import lib",
+    "base.py": "class Base:\n    def run(self): self.step()",
+    "child.py": "import base\nclass Child(base.Base):\n    def run(self): super().run()",
 }
 
 

@@ -98,8 +98,8 @@ def test_an_index_follows_its_checkout_wholly_or_by_folder(spark, tmp_path):
     after = before | {f"app/{name}.py": content for name, content in edits.items()}
     outside = {"application/x.py": b"x = 1\n"}
 
-    def check(old, new, **scope):
-        rows = ([Row(repo_id="r", file_path=p, content=own[p]) for p in own] for own in (old, new))
+    def check(*history, **scope):
+        rows = ([Row(repo_id="r", file_path=p, content=own[p]) for p in own] for own in history)
         assert_same_rows(synchronise(roots, index, "r", **scope), synchronised(*rows))
 
     def commits():
@@ -118,11 +118,11 @@ def test_an_index_follows_its_checkout_wholly_or_by_folder(spark, tmp_path):
 
     check(before, after, folder="app")
     settled = commits()
-    check(after, after, folder="app")
+    check(before, after, after, folder="app")
     assert commits() == settled
 
     index.graph.compact()
     index.documents.compact()
     returned = after | {"app/go.py": before["app/go.py"], "app/mark.py": b"("}
     lay_out(root, returned)
-    check(after | outside, returned)
+    check(before, after | outside, returned)
