@@ -20,7 +20,7 @@ _MARKS = ".,;:!?"
 _PLAIN_WORD = f"^[A-Za-z]+[{_MARKS}]?$"
 _REMEMBERED_WORDS = 3_000_000
 _REMEMBERED_BYTES = 96 << 20
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 4 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,7 +44,7 @@ def token_pieces(
     Only a document's last piece may be shorter. A piece has the columns of ``PIECES``: its number
     from 0, the count of ids before it, its length, and the CRC-32 of its ids as little-endian
     32-bit numbers. ``with_ids`` adds the ``ids`` themselves. A null or empty text is ``end_id``
-    alone, and a repeated row gives its pieces again.
+    alone, and a repeated row gives its pieces again. One text must fit in a Python worker.
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, which only the submitting
     machine needs. Set ``by_word`` for a vocabulary that drops white space, ignores case and
@@ -70,6 +70,8 @@ def token_pieces(
                 ended = np.insert(ids, np.cumsum(counts), end_id)
                 pieces = _pieces(batch["doc_id"][portion], ended, counts + 1, capacity)
                 yield pieces if with_ids else pieces.drop_columns("ids")
+        # An idle worker would otherwise hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, PIECES + (", ids array<int>" if with_ids else ""))
@@ -130,7 +132,7 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self.known = _entries(pa.array([], pa.string()), [0], [])
+        self.known = pa.table(_entries(pa.array([], pa.string()), [0], []))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
@@ -139,19 +141,24 @@ class WordEncoder(TextEncoder):
         return ids.flatten().to_numpy(), words.totals(pc.list_value_length(ids).to_numpy())
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        wanted_at = pc.index_in(self.known["word"], distinct).fill_null(-1).to_numpy()
-        rows = np.full(len(distinct), -1)
-        rows[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = np.flatnonzero(rows < 0)
+        """Copy out only the wanted entries. The memory grows by appending and is never copied."""
+        wanted_at = pc.index_in(self.known["word"], distinct)
+        recalled, old = self.known["ids"].filter(wanted_at.is_valid()), wanted_at.drop_null()
+        is_new = np.ones(len(distinct), bool)
+        is_new[old.to_numpy()] = False
+        new = np.flatnonzero(is_new)
         is_plain = np.asarray(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD))
         plain, others = new[is_plain], new[~is_plain]
-        rows[np.concatenate([plain, others])] = len(self.known) + np.arange(len(new))
-
-        learnt = self._encode_plain(distinct.take(plain)), self._encode_any(distinct.take(others))
-        known = pa.concat_batches([self.known, *learnt])
-        if len(known) <= _REMEMBERED_WORDS and known.nbytes <= _REMEMBERED_BYTES:
+        rows = np.empty(len(distinct), np.int64)
+        rows[np.concatenate([old.to_numpy(), plain, others])] = np.arange(len(distinct))
+
+        learnt = pa.Table.from_batches(
+            [self._encode_plain(distinct.take(plain)), self._encode_any(distinct.take(others))]
+        )
+        known = pa.concat_tables([self.known, learnt])
+        if len(new) and len(known) <= _REMEMBERED_WORDS and known.nbytes <= _REMEMBERED_BYTES:
             self.known = known
-        return known["ids"].take(rows)
+        return pa.concat_arrays([*recalled.chunks, *learnt["ids"].chunks]).take(rows)
 
     def _encode_plain(self, words: pa.Array) -> pa.RecordBatch:
         """Hand words straight to the model, as normalising and splitting them is trivial."""
