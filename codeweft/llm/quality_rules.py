@@ -26,7 +26,6 @@ from codeweft.storage.scratch import materialize, materialize_counted
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 STEPS = 16
-_BROADCAST_LABELS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -79,8 +78,8 @@ def apply_quality_rules(
     like any other.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null and contradictory
-    labels are ignored, and copies of a text count once. Calibration measures all labelled texts;
-    the verdicts then take one pass over the corpus.
+    labels are ignored, and copies of a text count once. Calibration and verdicts take one pass over
+    the corpus each, and neither shuffles the texts. One text must fit in a Python worker.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("max_false_rejection and confidence must lie between 0 and 1")
@@ -106,17 +105,16 @@ def _base_failed() -> Column:
 
 def _holdout(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
     """Return each labelled text that passes the base once, since the bounds need fresh draws."""
-    known, count = materialize_counted(
-        labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
+    # Measuring before the join keeps the texts out of its shuffle, however many labels there are.
+    measured = docs.select(
+        "doc_id",
+        group_key(stratum).alias("stratum"),
+        F.xxhash64("text").alias("text_hash"),
+        evaluate_once(text_counts(F.col("text"))).alias("counts"),
     )
-    if count <= _BROADCAST_LABELS:
-        known = F.broadcast(known)
-    texts = docs.select("doc_id", "text", group_key(stratum).alias("stratum"))
     return (
-        skewed_join(texts, known, ["doc_id"])
-        .withColumn("text_hash", F.xxhash64("text"))
-        .withColumn("counts", evaluate_once(text_counts(F.col("text"))))
-        .where(~_base_failed())
+        skewed_join(measured.where(~_base_failed()), known, ["doc_id"])
         .groupBy("stratum", "text_hash", "counts")
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("best"))
         .where("quality = best")
