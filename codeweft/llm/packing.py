@@ -87,12 +87,13 @@ def pack_shuffled(pieces: DataFrame, capacity: int = 2048, seed: int = 0) -> Dat
     counted = with_position(keyed, ["kind"], ["serial"], "copy")
     packed = materialize(pack_pieces(unwrapped(counted, copy=F.col("copy") - 1), capacity))
 
-    placed = wrapped(packed, sequence=F.col("sequence_id"))
+    placed = wrapped(packed, sequence=F.col("sequence_id"), copy=F.col("copy"))
     sequences = packed.where("offset = 0").select(
         F.col("sequence_id").alias("sequence"), F.xxhash64(F.lit(seed), "sequence_id").alias("draw")
     )
     places = with_position(sequences, [], ["draw", "sequence"], "place")
-    return unwrapped(placed.join(places, "sequence"), sequence_id=F.col("place") - 1)
+    moved = placed.join(places, "sequence").withColumn("row", F.col("row").dropFields("copy"))
+    return unwrapped(moved, sequence_id=F.col("place") - 1, copy=F.col("copy"))
 
 
 def _sweep(events: DataFrame) -> DataFrame:

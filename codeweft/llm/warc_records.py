@@ -16,6 +16,7 @@ _VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
 _ANY_START = re.compile(_VERSION_LINE.pattern + b"|" + _MEMBER_START)
 _LONGEST_START = 11
 _FIELD = re.compile(r"([!-9;-~]+):([^\r\n]*)")
+_FIELDS_SO_FAR = re.compile(rb"(?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n)*+[^\r\n]*+\r?")
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _GZIP_FRAME = 16 + zlib.MAX_WBITS
@@ -173,7 +174,7 @@ def _header(window: _Window, start: int) -> tuple[dict[str, str], int]:
     while (end := head.find(RECORD_END)) < 0:
         if start + len(head) == window.size:
             raise _Damage("truncated")
-        if len(head) >= _TRUSTED_BYTES:
+        if len(head) >= _TRUSTED_BYTES or not _FIELDS_SO_FAR.fullmatch(head, version.end()):
             raise _Damage("bad_header")
         head = window.read(start, 4 * len(head))
 

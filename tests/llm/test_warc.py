@@ -153,6 +153,11 @@ def test_records_that_share_a_member_are_salvaged_one_by_one(monkeypatch, truste
     assert spans[1].inner == (len(first), len(first) + 4)
 
 
+def test_a_long_header_is_read_and_countless_false_starts_are_passed_over():
+    spans = spans_of(b"WARC/1.0\r\n" * 50_000 + record(1, b"a", Note="x" * 100_000))
+    assert [(span.start, span.payload) for span in spans] == [(0, None), (500_000, b"a")]
+
+
 def test_records_of_other_writers_are_understood():
     digest = hashlib.sha256(b"body").hexdigest().encode()
     foreign = (
