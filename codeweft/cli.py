@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from codeweft import topics
 from codeweft.errors import CodeweftError
+from codeweft.functions import identity
 from codeweft.jobs import auditing, discovery, drills, indexing, parsing, publishing, syncing
 from codeweft.jobs.auditing import Status
 from codeweft.operators import requests, store_audit
@@ -180,7 +181,9 @@ def _snapshot(spark: SparkSession, args: Namespace) -> Status:
     """Snapshot one file across an index's stores and checkpoint, and validate the snapshot."""
     repo_id, file_id = (F.lit(value).cast("string") for value in (args.repo_id, args.file_id))
     target = _one_row(spark, audit_id=0, file_path=args.path, repo_id=repo_id, file_id=file_id)
-    named = F.col("file_path") == args.path if args.file_id is None else F.col("file_id") == file_id
+    # An id confines the read to one bucket, and follows from the path once the repository is known.
+    known_id = target.select(F.coalesce("file_id", identity.file_id())).first()[0]
+    named = F.col("file_id") == known_id if known_id else F.col("file_path") == args.path
     index = indexing.Index(spark, args.index, documents=args.documents)
     audit = index.capture(target, args.output, of_files=named)
     _show(audit.rows.select("target.*", "status", "validation.failures"), args)

@@ -69,7 +69,7 @@ def test_reindex_applies_the_edits_made_since_the_index_is_dated(
     assert run("reindex", "--edits", edits, "--index", tmp_path / "index") == 0
     assert Index(spark, str(tmp_path / "index")).graph.read().nodes.count() == nodes
     places = ["--index", tmp_path / "index", "--output", tmp_path / "audit"]
-    assert run("snapshot", "app/__init__.py", *places) == bool(options)
+    assert run("snapshot", "app/__init__.py", "--repo-id", "shop", *places) == bool(options)
     assert json_lines(tmp_path / "audit/snapshots")[0]["graph"]["nodes"] == nodes
 
 
