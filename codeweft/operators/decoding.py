@@ -122,8 +122,8 @@ def with_sent_properties(events: DataFrame) -> DataFrame:
     tail = F.substring_index(value, _USUAL_PROPERTIES, -1)
     ends_flat = tail.endswith("}}") & (F.instr(tail, "}") == F.length(tail) - 1)
     # A later member of the same name would count instead, and may hide behind an escape.
-    rest = F.substr(value, F.lit(len(_USUAL_OPENING)))
-    may_repeat = rest.contains('"schema_version"') | rest.contains("\\u00") & rest.rlike(_LETTER)
+    rest = F.substr(value.cast("binary"), F.lit(len(_USUAL_OPENING))).cast("string")
+    may_repeat = rest.contains("schema_version") | rest.contains("\\u00") & rest.rlike(_LETTER)
     has_version = value.startswith(_USUAL_OPENING) & ~may_repeat
     is_usual = has_version & (~is_element | tail.startswith('"') & ends_flat)
     cut = F.when(is_element, F.concat(F.lit(","), F.rtrim(tail, F.lit("}"))))

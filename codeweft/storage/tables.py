@@ -66,30 +66,23 @@ class Stack:
 
     @property
     def has_small_additions(self) -> bool:
-        return self.added_bytes <= _SMALL_ADDITIONS_SHARE * self.full_bytes
+        """Tell whether merging everything would cost far more than the additions warrant."""
+        return self.added_bytes < _SMALL_ADDITIONS_SHARE * self.full_bytes
 
     def needs_compaction(self, policy: CompactionPolicy) -> bool:
         limit = policy.size_share * max(self.full_bytes, policy.floor_bytes)
         return self.added_bytes > limit or self.buckets == 1 < policy.buckets_for(self.full_bytes)
 
-    def merged(
-        self,
-        stored: DataFrame,
-        added: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        touched_keys: Callable[[], DataFrame],
-    ) -> DataFrame:
-        """Merge added rows into those of the full copy, at a cost that follows the former.
 
-        Unless the additions are a sizeable share of the table, only the stored rows with
-        ``touched_keys`` take part. Those are the keys of the buckets, so finding the rows does not
-        shuffle the table, however many keys there are.
-        """
-        if not self.has_small_additions:
-            return merge(stored.unionByName(added))
-        keys = touched_keys()
-        touched, untouched = (stored.join(keys, keys.columns, how) for how in ("semi", "anti"))
-        return merge(added.unionByName(touched)).unionByName(untouched)
+def merge_touched(
+    stored: DataFrame, added: DataFrame, keys: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge added rows with the stored rows of some ``keys``, and pass all others through.
+
+    If those are the keys of its buckets, the table is not shuffled, however many there are.
+    """
+    touched, untouched = (stored.join(keys, keys.columns, how) for how in ("semi", "anti"))
+    return merge(added.unionByName(touched)).unionByName(untouched)
 
 
 class Layers:
@@ -278,4 +271,6 @@ class KeyedTable(Table):
         stored = Buckets(self.keys, stack.buckets).read(*stack.full_copy, self.fields)
         if not stack.additions:
             return stored
-        return stack.merged(stored, added, self.merge, partial(added.select, *self.keys))
+        if stack.has_small_additions:
+            return merge_touched(stored, added, added.select(*self.keys), self.merge)
+        return self.merge(stored.unionByName(added))
