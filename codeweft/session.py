@@ -49,9 +49,10 @@ def _tables_behind(rows: DataFrame) -> list[tuple[Any, int]]:
 
 
 def scanned_bytes(rows: DataFrame, column: str) -> int:
-    """Return the stored size of the only table behind ``rows`` if it has ``column``, or else 0."""
+    """Size the files behind ``rows`` if they are one table with ``column``, or give 0."""
     (table, size), *others = _tables_behind(rows)
-    return size if not others and column in table.schema().fieldNames() else 0
+    is_stored = table.nodeName() == "LogicalRelation" and column in table.schema().fieldNames()
+    return size if is_stored and not others else 0
 
 
 def tasks_by_size(rows: DataFrame, stored_bytes_per_task: int) -> int:
