@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.functions.strict_json import evaluate_once
+from codeweft.llm.bloom import screen
 from codeweft.llm.columns import document_key, first_document, trimmed, unwrapped, wrapped
 from codeweft.operators.joins import skewed_join
 from codeweft.storage.scratch import materialize
@@ -82,9 +83,10 @@ def remove_boilerplate(
         spared = _first_copies_of_emptied(removals, occurrences, boilerplate)
         removals = materialize(removals.join(spared, "document", "left_anti"))
 
+    suspects, untouched = screen(wrapped(docs, document=document_key()), removals, "document")
     # Hashing the removals, which are far smaller than their texts, spares sorting the texts.
-    keyed = wrapped(docs, document=document_key())
-    marked = skewed_join(keyed, removals.hint("shuffle_hash"), ["document"], "left")
+    marked = skewed_join(suspects, removals.hint("shuffle_hash"), ["document"], "left")
+    marked = marked.unionByName(untouched, allowMissingColumns=True)
     lines, removed = F.col("lines"), F.col("removed")
     split = marked.withColumn("lines", F.when(removed.isNotNull(), F.split("row.text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
