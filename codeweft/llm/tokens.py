@@ -56,7 +56,7 @@ def token_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if by_word and not _works_by_word(_load(definition)):
         raise ValueError("by_word needs a vocabulary that drops white space and ignores case")
-    # A worker keeps a broadcast value between tasks, and with it the encoder that is stored there.
+    # A worker keeps a broadcast value, and the encoder stored in it, until a task does not need it.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
