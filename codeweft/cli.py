@@ -128,8 +128,8 @@ def _monitor_graph(spark: SparkSession, args: Namespace) -> None:
 
 def _track_publications(spark: SparkSession, args: Namespace) -> None:
     """Report each publication once all its nodes and edges have arrived, or it is overdue."""
-    timeout = timedelta(seconds=args.timeout)
-    tracker = PublicationTracker(spark, args.output, args.checkpoint, timeout)
+    spans = timedelta(seconds=args.timeout), timedelta(days=args.forget_after)
+    tracker = PublicationTracker(spark, args.output, args.checkpoint, *spans)
     finish(tracker.start(open_topics(spark, args.topics), args.every))
     _show(tracker.status().groupBy("status").count(), args)
 
@@ -273,6 +273,12 @@ _COMMANDS: dict[Command, list] = {
         *_STREAM,
         _argument("--output", required=True, help="the folder of the reports"),
         _argument("--timeout", type=float, default=60, help="seconds, by the log's own time"),
+        _argument(
+            "--forget-after",
+            type=float,
+            default=topics.POLICIES[topics.METADATA].retention_days,
+            help="days for which a completed publication's ids are kept",
+        ),
     ],
     _index: [*_CORPUS, _INDEX, _DOCUMENTS, _AS_OF, _BATCH_SIZE],
     _reindex: [_EDITS, _INDEX, _DOCUMENTS, _EVERY, _BATCH_SIZE],

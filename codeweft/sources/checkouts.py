@@ -9,6 +9,7 @@ checkout does not hold up the rest.
 import os
 import posixpath
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from codeweft.session import task_count
 from codeweft.storage.scratch import materialize_measured
 
+Errors = tuple[type[OSError], ...]
+
+VANISHED = (FileNotFoundError, NotADirectoryError)
 FILES = "repo_id STRING, file_path STRING, absolute_path STRING, content BINARY"
 _PLACE = ["repo_id", "root", "file_path"]
 _ENTRY = pa.schema(dict.fromkeys([*_PLACE, "kind"], pa.string()))
@@ -51,11 +55,13 @@ def read_checkouts(
     roots: DataFrame,
     keep: Callable[[Column], Column],
     enter: Callable[[Column], Column] = lambda path: F.lit(True),
+    skipping: Errors = (OSError,),
 ) -> DataFrame:
     """Read ``repo_id``, ``file_path``, ``absolute_path`` and ``content`` below each ``root``.
 
     ``keep`` and ``enter`` judge the relative paths of files and folders before any is opened.
-    Links to folders are not followed. A file that vanishes or cannot be read has null content.
+    Links to folders are not followed. A file that vanishes or cannot be read has null content, and
+    a folder is passed over if listing it fails with one of the errors in ``skipping``.
     A root that is missing or no folder raises, since it must not pass for an empty checkout.
     """
     kind, path = F.col("kind"), F.col("file_path")
@@ -70,7 +76,7 @@ def read_checkouts(
     files, layout = folders.limit(0), ", ".join(f"{name} STRING" for name in _ENTRY.names)
     to_list, to_read = roots.count(), 0
     while to_list:
-        listing = _spread(folders, to_list).mapInArrow(_list_folders, layout)
+        listing = _spread(folders, to_list).mapInArrow(partial(_list_folders, skipping), layout)
         entries, found = materialize_measured(listing.where(wanted), progress)
         if bad := found["bad_root"]:
             raise _root_error(*bad)
@@ -98,7 +104,7 @@ def list_folder(root: str, folder: str) -> list[tuple[str, str]]:
     system, base = open_file_system(root)
     try:
         return _children(system, posixpath.normpath(posixpath.join(base, folder)))
-    except (FileNotFoundError, NotADirectoryError):
+    except VANISHED:
         require_root(root)
         return []
 
@@ -134,20 +140,20 @@ def _located(places: Iterable[dict]) -> Iterator[tuple[dict, fs.FileSystem, str]
         yield place, system, posixpath.normpath(posixpath.join(base, place["file_path"]))
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries = (entry for folder in _located(_rows(batches)) for entry in _entries(*folder))
+def _list_folders(skipping: Errors, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (one for folder in _located(_rows(batches)) for one in _entries(*folder, skipping))
     for chunk in batched(entries, _ENTRIES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(chunk, _ENTRY)
 
 
-def _entries(place: dict, system: fs.FileSystem, folder: str) -> Iterator[dict]:
+def _entries(place: dict, system: fs.FileSystem, folder: str, skipping: Errors) -> Iterator[dict]:
     is_root = not place["file_path"]
     if is_root and (fault := _root_fault(system, folder)):
         yield {**place, "kind": fault}
         return
     try:
         children = _children(system, folder)
-    except OSError:
+    except skipping:
         if is_root:
             raise
         return

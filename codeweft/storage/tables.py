@@ -65,9 +65,9 @@ class Stack:
         return not self.full_copy and not self.additions
 
     @property
-    def has_small_additions(self) -> bool:
-        """Tell whether merging everything would cost far more than the additions warrant."""
-        return self.added_bytes < _SMALL_ADDITIONS_SHARE * self.full_bytes
+    def spares_untouched(self) -> bool:
+        """Tell whether a merge leaves out untouched rows, as that of any large table does."""
+        return self.buckets > 1 or self.added_bytes < _SMALL_ADDITIONS_SHARE * self.full_bytes
 
     def needs_compaction(self, policy: CompactionPolicy) -> bool:
         limit = policy.size_share * max(self.full_bytes, policy.floor_bytes)
@@ -271,6 +271,6 @@ class KeyedTable(Table):
         stored = Buckets(self.keys, stack.buckets).read(*stack.full_copy, self.fields)
         if not stack.additions:
             return stored
-        if stack.has_small_additions:
+        if stack.spares_untouched:
             return merge_touched(stored, added, added.select(*self.keys), self.merge)
         return self.merge(stored.unionByName(added))

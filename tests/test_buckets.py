@@ -59,10 +59,7 @@ def test_a_keyed_table_merges_unbroadcast_additions_without_shuffling_itself(as_
 
 
 @pytest.mark.parametrize("whole_revisions", [True, False])
-def test_a_graph_store_merges_only_the_files_that_changed(
-    as_if_large, tmp_path, monkeypatch, whole_revisions
-):
-    monkeypatch.setattr("codeweft.storage.tables._SMALL_ADDITIONS_SHARE", 1e9)
+def test_a_graph_store_merges_only_the_files_that_changed(as_if_large, tmp_path, whole_revisions):
     policy = CompactionPolicy(size_share=1e9, bucket_bytes=100_000)
     store = GraphStore(as_if_large, str(tmp_path), whole_revisions, policy)
 

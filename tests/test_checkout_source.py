@@ -86,6 +86,9 @@ def test_the_cluster_lists_many_checkouts_with_the_same_result(spark, tmp_path,
     monkeypatch.setattr(discovery, "_PLANNED_ROOTS", 0)
     assert len(planned) == 4
     assert_same_rows(discovery.scan_checkouts(roots, "pkg"), planned)
+    make_unlistable(tmp_path / "pkg/deep")
+    with pytest.raises(Exception, match="too long"):
+        discovery.scan_checkouts(roots, "pkg")
     with pytest.raises(ValueError, match="not inside"):
         discovery.scan_checkouts(roots, "pkg/../..")
 
