@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from codeweft import schemas
 from codeweft.operators.call_flow import STEPS_PER_PART, parameter_flow
 from codeweft.operators.reaching.definitions import reaching_definitions
 from codeweft.operators.syntax import as_sources
@@ -13,7 +14,7 @@ from tests.models.analytics import distances
 from tests.models.programs import FUNCTIONS, trees_of
 from tests.models.terms import group
 from tests.programs import block, checkout, indented
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 BY_HAND = {
     "helpers.py": "def first(kept, dropped): return kept\n"
@@ -61,7 +62,7 @@ def bound(call, function):
 
 
 def modelled(tables, links):
-    """Grow the set of nodes that carry each parameter until nothing changes."""
+    """Grow the set of nodes that carry each parameter of one repository until nothing changes."""
     trees, defined = trees_of(tables).values(), group(links, 1)
     outermost = (node for tree in trees for node in tree.body if isinstance(node, FUNCTIONS))
     top = group(outermost, lambda function: function.name)
@@ -104,7 +105,9 @@ def modelled(tables, links):
 
 
 def test_callers_never_mix_and_recursion_ends(spark):
-    rows = tuples(parameter_flow(as_sources(checkout(spark, BY_HAND)[0])).summary())
+    namesake = frame(spark, [("another/repository", "a.py", b"def first(): 1")], schemas.REPO_FILES)
+    files = checkout(spark, BY_HAND)[0].union(namesake)
+    rows = tuples(parameter_flow(as_sources(files)).summary())
     assert {row[2]: row[3:] for row in rows} == EXPECTED
 
 
