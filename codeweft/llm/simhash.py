@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codeweft.llm.bloom import screen
 from codeweft.llm.byte_index import near_links
 from codeweft.llm.columns import document_key, first_document, unwrapped, wrapped
 from codeweft.llm.components import component_roots
@@ -92,21 +93,22 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
     It is the row with the smallest id, null ids coming last. Remaining ties go by the hash of the
-    text, and then by the JSON form of the other columns.
+    text, and then by the JSON form of the other columns. Most rows without a near copy are never
+    shuffled.
     """
-    keepers = (
-        _grouped(docs, shingle_words, max_distance)
-        .groupBy("root")
-        .agg(F.to_json(first_document()).alias("document"))
+    grouped = _grouped(docs, shingle_words, max_distance)
+    groups = grouped.groupBy("root").agg(first_document().alias("keeper"), F.expr("count(*) AS n"))
+    contested = materialize(
+        skewed_join(grouped, groups.where("n > 1"), ["root"])
+        .selectExpr("to_json(document) AS name", "document != keeper AS goes")
+        .distinct()
     )
+    suspects, alone = screen(wrapped(docs, name=F.to_json(document_key())), contested, "name")
     # Repeated rows shrink to one before the shuffle. The join reuses that shuffle if the key is
     # text, which it does not for a struct.
-    distinct = (
-        wrapped(docs, document=F.to_json(document_key()))
-        .groupBy("document")
-        .agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
-    )
-    return unwrapped(distinct.join(keepers, "document", "left_semi"))
+    least = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+    kept = suspects.groupBy("name").agg(least).join(contested.where("goes"), "name", "left_anti")
+    return unwrapped(kept.unionByName(alone))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
