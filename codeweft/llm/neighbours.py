@@ -104,7 +104,9 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _sound(rows: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision widens exactly, so such vectors travel as they are until a task uses them.
+    is_single = dict(rows.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     sound = F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0)
     return rows.where(sound).select(F.col("vec_id").cast("long"), vector.alias("vector"))
@@ -232,7 +234,7 @@ def _merged(k: int) -> Column:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(-1, length)
+    return pc.list_flatten(vectors).to_numpy().astype(float, copy=False).reshape(-1, length)
 
 
 def _route(
