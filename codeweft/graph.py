@@ -1,6 +1,8 @@
 """The three tables that make up a code graph."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +23,10 @@ class Graph:
         """All nodes but the external symbols."""
         return self.nodes.where("is_external IS NOT TRUE")
 
+    def per_file(self, summarise: Callable[["Graph"], DataFrame]) -> DataFrame:
+        """Apply a summary in which no file depends on another, as suits the graph's layout."""
+        return summarise(self)
+
     def elements(self) -> DataFrame:
         """List nodes and edges as one table, by ``kind`` and ``element_id``, with all columns."""
         nodes, edges = (
@@ -43,3 +49,18 @@ class Graph:
         )
         edges = self.edges.selectExpr("'edge'", "edge_id", *revision)
         return nodes.union(edges).union(self.files.selectExpr("'file'", "file_id", *revision))
+
+
+@dataclass(frozen=True)
+class SplitGraph(Graph):
+    """A graph in ``parts`` that share no file, each of which gets the plan that suits it."""
+
+    parts: tuple[Graph, ...]
+
+    @classmethod
+    def of(cls, *parts: Graph) -> "SplitGraph":
+        tables = zip(*((part.nodes, part.edges, part.files) for part in parts))
+        return cls(*(reduce(DataFrame.unionByName, pieces) for pieces in tables), parts)
+
+    def per_file(self, summarise: Callable[[Graph], DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, map(summarise, self.parts))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeweft import schemas, topics
-from codeweft.graph import Graph
+from codeweft.graph import Graph, SplitGraph
 from codeweft.operators import log_maintenance, merging
 from codeweft.operators.decoding import decode, sound_events
 from codeweft.session import concurrently, tasks_by_size
@@ -98,10 +98,19 @@ def bucket_graph(graph: Graph, output: str, buckets: int | None = None) -> Graph
     return read_bucketed_graph(spark, output)
 
 
-def read_bucketed_graph(spark: SparkSession, path: str) -> Graph:
-    """Open, in any session, the last version that ``bucket_graph`` wrote."""
+def read_bucketed_graph(
+    spark: SparkSession, path: str, crowded_from_bytes: int = CompactionPolicy.bucket_bytes
+) -> Graph:
+    """Open, in any session, the last version that ``bucket_graph`` wrote.
+
+    A per-file audit shuffles only the buckets that a huge file has crowded beyond
+    ``crowded_from_bytes``, so that all tasks share that file's rows.
+    """
     stack = Layers(spark, path).current()
     if not stack.full_copy:
         raise FileNotFoundError(f"there is no graph at {path}")
-    read = Buckets(["file_id"], stack.buckets).read
-    return Graph(**{name: read(stack.full_copy[0] / name, _GRAPH[name]) for name in _GRAPH})
+    folder, layout = stack.full_copy[0], Buckets(["file_id"], stack.buckets)
+    if not (crowded := layout.crowded(folder, crowded_from_bytes)):
+        return Graph(*(layout.read(folder / name, fields) for name, fields in _GRAPH.items()))
+    tables = (layout.read_apart(folder / name, fields, crowded) for name, fields in _GRAPH.items())
+    return SplitGraph.of(*map(Graph, *tables))

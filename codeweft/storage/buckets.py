@@ -3,6 +3,9 @@
 Spark reads only the buckets that a filter on the keys can match, and joins and aggregates on the
 keys without shuffling the table. It learns of buckets through its catalog, so a folder is entered
 there as an external table for just as long as it takes to write it or to plan its scan.
+
+Such work has one task per bucket. A bucket that a hot key has crowded is therefore better read
+apart, as plain files that any number of tasks can share.
 """
 
 import uuid
@@ -10,13 +13,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from codeweft import schemas
 from codeweft.storage.location import PARQUET_OPTIONS, Location
 
 # The largest power of two that Spark accepts by default.
 _MAX_BUCKETS = 1 << 16
+_CROWDED_SHARES = 2
 
 
 def bucket_count(wanted: int) -> int:
@@ -50,6 +55,29 @@ class Buckets:
         with self._registered(folder, fields) as name:
             return folder.spark.table(name)
 
+    def crowded(self, folder: Location, floor_bytes: int) -> list[int]:
+        """List the buckets with over twice their share of the like tables below a folder.
+
+        Only the sizes of files are looked at. No bucket within ``floor_bytes`` is crowded.
+        """
+        if self.is_plain or (total := folder.size()) <= floor_bytes:
+            return []
+        files = folder.spark.read.load(folder.pattern, "binaryFile", recursiveFileLookup=True)
+        sizes = files.groupBy(_bucket_no()).agg(F.sum("length").alias("bytes"))
+        limit = max(floor_bytes, _CROWDED_SHARES * total // self.count)
+        return sorted(number for number, _ in sizes.where(F.col("bytes") > limit).collect())
+
+    def read_apart(
+        self, folder: Location, fields: schemas.Fields, crowded: Sequence[int]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Return the other buckets as buckets, and the ``crowded`` ones as a plain table.
+
+        Neither scan opens a file of the other.
+        """
+        is_crowded = _bucket_no().isin(*crowded)
+        plain = folder.read_parquet(schemas.ddl(fields))
+        return self.read(folder, fields).where(~is_crowded), plain.where(is_crowded)
+
     @contextmanager
     def _registered(self, folder: Location, fields: schemas.Fields) -> Iterator[str]:
         """Lend a folder the name of an external table. Dropping one leaves its files alone."""
@@ -66,5 +94,9 @@ class Buckets:
             folder.spark.sql(f"DROP TABLE {name}")
 
 
+def _bucket_no() -> Column:
+    return F.regexp_extract("_metadata.file_name", r"_(\d+)\.[^_]*$", 1).try_cast("int")
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
