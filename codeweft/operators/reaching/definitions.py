@@ -1,4 +1,8 @@
-"""Link each read of a variable to the definitions that can reach it."""
+"""Link each read of a variable to the definitions that can reach it.
+
+A variable with thousands of definitions and reads has millions of links. No task lists them all:
+definitions are cut into tiles, which are spread over the cluster before they meet the reads.
+"""
 
 from collections import defaultdict, deque
 from collections.abc import Iterator
@@ -18,7 +22,9 @@ from codeweft.storage.scratch import materialize
 # Stands for whatever value a variable has when its scope is entered.
 _ON_ENTRY = -1
 _STORED_BYTES_PER_TASK = 16 << 20
-_REACHES = pa.schema({"definition": pa.int64(), "read": pa.int64()})
+# As many definitions as a long has bits without its sign.
+_TILE_SIZE = 63
+_TILES = pa.schema(dict.fromkeys(("definitions", "reads", "masks"), pa.list_(pa.int64())))
 _VARIABLE = [*REVISION_KEY, "home", "name"]
 SYNTAX_COLUMNS = (
     "parent_path", "parent_type", "depth", "enclosures", "field_name", "list_index",
@@ -60,7 +66,8 @@ def links(syntax: DataFrame) -> DataFrame:
     ``syntax`` is a stored syntax table with ``SYNTAX_COLUMNS``.
     """
     mentions = materialize(names.resolve(syntax).withColumn("id", F.monotonically_increasing_id()))
-    reached = materialize(_reached(mentions, flow.moves(syntax)))
+    tasks = tasks_by_size(mentions, _STORED_BYTES_PER_TASK)
+    reached = materialize(_reached(mentions, flow.moves(syntax), tasks))
 
     node = "struct(structural_path, node_type, line_number)"
     definitions = mentions.where("action = 'bind'").selectExpr(
@@ -70,15 +77,16 @@ def links(syntax: DataFrame) -> DataFrame:
         *_VARIABLE, "id AS read", "unit", "home_kind", "is_deferred", f"{node} AS target"
     )
     pair = [*REVISION_KEY, "name", "home_kind", "source", "target"]
+    distant = _out_of_flow(definitions, reads, reached, tasks)
     return (
         reached.join(definitions.select("definition", "source"), "definition")
         .join(reads, "read")
         .selectExpr(*pair, "false AS across_bodies")
-        .union(_out_of_flow(definitions, reads, reached).selectExpr(*pair, "unit != defining_unit"))
+        .union(distant.selectExpr(*pair, "unit != defining_unit"))
     )
 
 
-def _reached(mentions: DataFrame, moves: DataFrame) -> DataFrame:
+def _reached(mentions: DataFrame, moves: DataFrame, tasks: int) -> DataFrame:
     """Pair the ``id`` of each ``read`` with that of every ``definition`` that flows to it."""
     # Besides its own action, a binding may imply others. A suffix puts those after its moment.
     implied = """stack(5,
@@ -113,15 +121,22 @@ def _reached(mentions: DataFrame, moves: DataFrame) -> DataFrame:
         "resumes",
     )
 
-    tasks = tasks_by_size(mentions, _STORED_BYTES_PER_TASK)
-
     def by_file(rows: DataFrame) -> GroupedData:
         return rows.repartition(tasks, *REVISION_KEY).groupBy(*REVISION_KEY)
 
-    return by_file(steps).cogroup(by_file(moves)).applyInArrow(_solve, from_arrow_schema(_REACHES))
+    tiles = by_file(steps).cogroup(by_file(moves)).applyInArrow(_solve, from_arrow_schema(_TILES))
+    return (
+        tiles.repartition(tasks, "definitions", "reads")
+        .select("definitions", F.inline(F.arrays_zip("reads", "masks")).alias("read", "mask"))
+        .select(F.posexplode("definitions").alias("bit", "definition"), "read", "mask")
+        .where("getbit(mask, bit) = 1")
+        .select("definition", "read")
+    )
 
 
-def _out_of_flow(definitions: DataFrame, reads: DataFrame, reached: DataFrame) -> DataFrame:
+def _out_of_flow(
+    definitions: DataFrame, reads: DataFrame, reached: DataFrame, tasks: int
+) -> DataFrame:
     """Pair reads with the definitions that no control flow leads from.
 
     A read that can see an outer variable's value on entry sees every definition of it, as do a
@@ -135,10 +150,18 @@ def _out_of_flow(definitions: DataFrame, reads: DataFrame, reached: DataFrame) -
         .withColumn("home_kind", F.expr("IF(home = 'root', 'module', home_kind)"))
     )
     sees_all = "home_kind = 'comprehension' OR is_deferred OR (on_entry AND home != unit)"
-    # Going through the bodies that define a variable avoids pairing its purely local mentions.
-    bodies = definitions.select(*_VARIABLE, "defining_unit").distinct()
-    seen = reads.join(bodies, _VARIABLE).where(f"{sees_all} OR defining_unit NOT IN (unit, home)")
-    return seen.join(definitions, [*_VARIABLE, "defining_unit"])
+    # Tiles of their own for the definitions of other bodies avoid pairing purely local mentions.
+    tile = [*_VARIABLE, "is_foreign", "tile"]
+    definitions = definitions.selectExpr(
+        "*", "defining_unit != home AS is_foreign", f"definition DIV {_TILE_SIZE} AS tile"
+    )
+    return (
+        reads.join(definitions.select(*tile).distinct(), _VARIABLE)
+        .where(f"{sees_all} OR is_foreign")
+        .repartition(tasks, *tile)
+        .join(definitions, tile)
+        .where(f"{sees_all} OR defining_unit != unit")
+    )
 
 
 def _solve(steps: pa.Table, moves: pa.Table) -> pa.Table:
@@ -148,8 +171,8 @@ def _solve(steps: pa.Table, moves: pa.Table) -> pa.Table:
         following[src].append(move)
     for step in steps.drop_columns(list(REVISION_KEY)).sort_by("moment").to_pylist():
         bodies[step["entry"]].append(step)
-    pairs = [pair for entry, own in bodies.items() for pair in _solve_body(entry, own, following)]
-    return pa.table(list(zip(*pairs)), schema=_REACHES) if pairs else _REACHES.empty_table()
+    tiles = [tile for entry, own in bodies.items() for tile in _solve_body(entry, own, following)]
+    return pa.table(list(zip(*tiles)), schema=_TILES) if tiles else _TILES.empty_table()
 
 
 def _solve_body(entry: int, steps: list[dict], following: dict[int, list]) -> Iterator[tuple]:
@@ -185,10 +208,18 @@ def _solve_body(entry: int, steps: list[dict], following: dict[int, list]) -> It
                 arriving[target] = arriving.get(target, 0) | live
                 queue.append(target)
 
+    return _tiles(ids, seen)
+
+
+def _tiles(ids: list[int], seen: dict[int, int]) -> Iterator[tuple]:
+    """Yield runs of definitions, each with the reads that see any of it and a mask of which."""
+    readers = defaultdict(list)
     for read, bits in seen.items():
         while bits:
-            yield ids[(bits & -bits).bit_length() - 1], read
-            bits &= bits - 1
+            first = (bits.bit_length() - 1) // _TILE_SIZE * _TILE_SIZE
+            readers[first].append((read, bits >> first))
+            bits &= (1 << first) - 1
+    return ((ids[first : first + _TILE_SIZE], *zip(*own)) for first, own in readers.items())
 
 
 def _onward(moves: list, deferred: tuple) -> Iterator[tuple]:
