@@ -8,13 +8,16 @@ from codeweft.plans.catalog import named_queries
 from codeweft.sources.tables import LAYOUTS, table_path
 from tests.support import assert_same_rows
 
+# A layout changes no result, so the bucketed audit shares the statement of the plain one.
+STATEMENTS = {own: own for own in sql.names()} | {"reconcile_bucketed_stores": "reconcile_stores"}
 
-@pytest.mark.parametrize("name", sql.names())
+
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_sql(spark, provided_tables, name):
     with duckdb.connect() as database:
         for table in LAYOUTS:
             database.read_parquet(table_path(provided_tables.folder, table)).create_view(table)
-        expected = database.sql(sql.statement(name))
+        expected = database.sql(sql.statement(STATEMENTS[name]))
         result = named_queries()[name](spark, provided_tables.folder)
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
