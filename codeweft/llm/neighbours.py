@@ -22,11 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codeweft.llm.bloom import screen
 from codeweft.llm.kmeans_tree import KMeansTree
 from codeweft.llm.words import places_in_runs, starts_of
 from codeweft.operators.joins import skewed_join, union_all
 from codeweft.session import tasks_by_size
-from codeweft.storage.scratch import materialize
+from codeweft.storage.scratch import ScratchFolder, materialize, materialize_counted
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _HITS = "query_id long, hits array<struct<distance:double,vec_id:long,leaf:int>>"
@@ -85,7 +86,7 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
-    vectors, queries = (materialize(usable_vectors(rows)) for rows in (vectors, queries))
+    vectors, queries = usable_vectors(vectors), materialize(usable_vectors(queries))
     results = [vectors.sparkSession.createDataFrame([], f"{NEIGHBOURS}, calibrated_recall double")]
     for (length,) in queries.select("length").intersect(vectors.select("length")).collect():
         fits = F.col("length") == length
@@ -98,17 +99,26 @@ def nearest_neighbours(
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """Return one sound ``vector`` per ``vec_id``, with its ``length``."""
-    least = _sound(rows).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    return least.withColumn("length", F.size("vector"))
+    """Return one sound ``vector`` per ``vec_id``, with its ``length``.
+
+    Only the ids are shuffled, and the vectors of those that may repeat.
+    """
+    sound, ids = _sound(rows), rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).count()
+    repeated, count = materialize_counted(ids.where("count > 1 AND vec_id IS NOT NULL"))
+    if count:
+        suspects, single = screen(sound, repeated, "vec_id")
+        sound = single.unionByName(suspects.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    return sound.withColumn("length", F.size("vector"))
 
 
 def _sound(rows: DataFrame) -> DataFrame:
     # Single precision widens exactly, so such vectors travel as they are until a task uses them.
-    is_single = dict(rows.dtypes)["embedding"] == "array<float>"
-    vector = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    sound = F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0)
+    kind = "float" if dict(rows.dtypes)["embedding"] == "array<float>" else "double"
+    vector = F.col("embedding").cast(f"array<{kind}>")
+    # A search among null components gives null, which rules those out as well.
+    has_numbers = ~F.array_contains(vector, F.lit(math.nan).cast(kind))
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    sound = F.isnotnull("vec_id") & has_numbers & (largest > 0) & (largest < math.inf)
     return rows.where(sound).select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
@@ -120,6 +130,7 @@ class VectorIndex:
         bound = max(1, min(settings.sample_rows, settings.sample_values // length))
         sample = _matrix(self._sample(vectors, count, bound).toArrow()["vector"], length)
         leaves = max(1, min(math.isqrt(count), len(sample) // _SAMPLES_PER_LEAF))
+        self._folder = None
         self._file(vectors, KMeansTree.fit(sample, leaves, settings.branching, settings.seed))
 
         # A split leaves its parts about a quarter full.
@@ -128,11 +139,16 @@ class VectorIndex:
         while crowded := set(np.flatnonzero(self.sizes > limit).tolist()) - tried:
             tried |= crowded
             if subtrees := self._subtrees(crowded, limit, bound):
-                self._file(vectors, self.tree.grafted(subtrees))
+                self._file(self.entries, self.tree.grafted(subtrees))
 
     def _file(self, vectors: DataFrame, tree: KMeansTree) -> None:
-        self.tree = tree
-        self.entries = self._filed(vectors)
+        """Store the vectors with their leaves in a tree, in place of any earlier copy."""
+        self.tree, earlier, self._folder = tree, self._folder, ScratchFolder(vectors.sparkSession)
+        filed, table = self._filed(vectors), self._folder / "entries"
+        table.write_parquet(filed)
+        if earlier:
+            earlier.remove()
+        self.entries = table.read_parquet(filed.schema)
         self.sizes = np.zeros(len(tree.children), np.int64)
         for leaf, size in self.entries.groupBy("leaf").count().collect():
             self.sizes[leaf] = size
@@ -205,7 +221,7 @@ class VectorIndex:
     def route(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """Return a row for each party of queries and each ``block`` that some of them visit."""
         tasks = tasks_by_size(queries, _QUERY_BYTES_PER_TASK)
-        spread = self._filed(queries).repartitionByRange(tasks, "leaf", "vec_id")
+        spread = materialize(self._filed(queries)).repartitionByRange(tasks, "leaf", "vec_id")
         send = partial(_route, self.tree, self.sizes, self.settings.block_rows, visits, k)
         return spread.sortWithinPartitions("leaf", "vec_id").mapInArrow(send, _ROUTED)
 
@@ -216,7 +232,7 @@ class VectorIndex:
         def leaf_of(batch: pa.Array) -> pa.Array:
             return pa.array(tree.leaves_of(_matrix(batch, length)))
 
-        return materialize(vectors.withColumn("leaf", leaf_of("vector")))
+        return vectors.withColumn("leaf", leaf_of("vector"))
 
     def _sample(self, rows: DataFrame, count: int, bound: int) -> DataFrame:
         """Take the ``bound`` rows of least hash, after thinning to about twice as many."""

@@ -8,7 +8,7 @@ from codeweft.llm import queries
 from codeweft.llm.kmeans_tree import KMeansTree
 from codeweft.llm.neighbours import IndexSettings, VectorIndex, nearest_neighbours, usable_vectors
 from tests.llm import corpus
-from tests.support import frame, tuples
+from tests.support import frame, physical_plan, tuples
 
 
 def brute_force(vectors, k=20):
@@ -87,11 +87,16 @@ def test_odd_rows_take_no_part(spark):
     sound = {0: [1.0, 0.0], 1: [0.5, 0.5], 2: [-1.0, 0.0], 20: [0.0, 2.0]}
     odd = [(40, None), (60, [0.0, 0.0]), (80, [1.0, None]), (3, [math.nan, 1.0]), (4, [])]
     odd += [(5, [math.inf, 1.0]), (100, [1.0, 1.0, 1.0]), (None, [9.0, 9.0]), (1, [0.5, 0.5])]
-    odd += [(2, [3.0, 3.0])]
+    odd += [(2, [3.0, 3.0]), (6, [1.0, -math.inf]), (7, [-0.0, 0.0]), (0, None)]
     table = corpus.with_clashing_columns(embeddings(spark, [*sound.items(), *odd]))
     assert search(table) == brute_force(sound)
 
 
+def test_vectors_with_distinct_ids_reach_the_index_without_a_shuffle(spark):
+    usable = usable_vectors(frame(spark, [(1, [1.0]), (2, [1.0])], corpus.EMBEDDINGS))
+    assert "Exchange" not in physical_plan(usable)
+
+
 def test_every_length_is_searched_among_its_own(spark):
     pairs = {0: [1.0, 0.0], 1: [0.5, 0.5], 2: [-1.0, 0.0]}
     triples = {20: [1.0, 1.0, 1.0], 21: [0.0, 1.0, 2.0]}
