@@ -186,7 +186,8 @@ def read_archives(
 
     A gap has its place and the ``reason`` of the first failed check. Records and gaps together
     account for every byte but those of empty members. The gaps are also logged as JSON Lines at
-    ``quarantine``. Empty files and folders give no rows.
+    ``quarantine``. Empty files and folders give no rows. A file that was compressed as one member
+    and cut short, as by a broken download, is a gap but still gives the records before the cut.
 
     Archives stream through a small window where Arrow knows their file system. Elsewhere Spark
     hands each one over whole.

@@ -6,7 +6,7 @@ import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import chain, islice
+from itertools import chain, islice, takewhile
 from typing import BinaryIO, NamedTuple
 
 LINE_END = b"\r\n"
@@ -60,6 +60,8 @@ def salvage(stream: BinaryIO, size: int) -> Iterator[Span]:
 
     After a failed check the search resumes one byte on, since a wrong length says nothing about
     where the next record is. Everything up to the next start that passes all checks is one gap.
+    If that begins with a member of several records which was cut short, the records before the cut
+    follow the gap, and have its bounds.
     """
     return _spans(_Window(stream, size), _ANY_START)
 
@@ -89,16 +91,16 @@ class _Window:
 
 
 class _Stretch:
-    """What follows ``start`` in a window, as a stream of its own."""
+    """Bytes ``start`` to ``end`` of a window, as a stream of their own."""
 
-    def __init__(self, window: _Window, start: int):
-        self._window, self._start, self._at = window, start, start
+    def __init__(self, window: _Window, start: int, end: int):
+        self._window, self._start, self._at, self._end = window, start, start, end
 
     def seek(self, offset: int) -> None:
         self._at = self._start + offset
 
     def read(self, count: int) -> bytes:
-        data = self._window.read(self._at, count)
+        data = self._window.read(self._at, min(count, self._end - self._at))
         self._at += len(data)
         return data
 
@@ -114,11 +116,32 @@ def _spans(window: _Window, starts: re.Pattern) -> Iterator[Span]:
             at = window.find(starts, at + 1)
             continue
         if gap:
-            yield gap._replace(end=at)
+            yield from _with_rescued(window, gap._replace(end=at), starts)
         yield from found
         at, gap = end, None
     if gap:
-        yield gap
+        yield from _with_rescued(window, gap, starts)
+
+
+def _with_rescued(window: _Window, gap: Span, starts: re.Pattern) -> Iterator[Span]:
+    """Yield a gap and, if it is a shared member that merely lacks its end, its leading records.
+
+    Nothing is taken from a member with a wrong checksum, since no digest covers the headers.
+    """
+    yield gap
+    if starts is not _ANY_START:
+        return
+    inflater, packed, size = zlib.decompressobj(_GZIP_FRAME), _Stretch(window, *gap[:2]), 0
+    try:
+        while not inflater.eof and (piece := packed.read(_STEP_BYTES)):
+            size += len(inflater.decompress(piece))
+    except zlib.error:
+        return
+    packed.seek(0)
+    inside = _Window(gzip.GzipFile(fileobj=packed), size)
+    for one in takewhile(lambda span: not span.reason, _spans(inside, _VERSION_LINE)):
+        if one.start or _VERSION_LINE.match(inside.read(one.end, _LONGEST_START)):
+            yield one._replace(start=gap.start, end=gap.end, inner=one[:2])
 
 
 def _member(window: _Window, start: int) -> tuple[Iterable[Span], int]:
@@ -135,7 +158,7 @@ def _member(window: _Window, start: int) -> tuple[Iterable[Span], int]:
         if size > _TRUSTED_BYTES:
             pieces.clear()
 
-    again = gzip.GzipFile(fileobj=_Stretch(window, start)) if size > _TRUSTED_BYTES else None
+    again = gzip.GzipFile(fileobj=_Stretch(window, start, end)) if size > _TRUSTED_BYTES else None
     inside = _spans(_Window(again, size, b"".join(pieces)), _VERSION_LINE)
     first = list(islice(inside, 2))
     if len(first) == 1 and first[0].reason:

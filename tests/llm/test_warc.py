@@ -5,6 +5,7 @@ import hashlib
 import io
 import json
 import random
+import zlib
 from base64 import b32encode
 from itertools import accumulate
 
@@ -153,6 +154,27 @@ def test_records_that_share_a_member_are_salvaged_one_by_one(monkeypatch, truste
     assert spans[1].inner == (len(first), len(first) + 4)
 
 
+@pytest.mark.parametrize("following", [b"", gzip.compress(record(99, b"next"))], ids=len)
+def test_a_shared_member_that_is_cut_short_keeps_the_records_before_the_cut(monkeypatch, following):
+    monkeypatch.setattr(warc_records, "_WINDOW_BYTES", 700)
+    rng = random.Random(3)
+    blocks = [corpus.prose(rng, 300).encode() for _ in range(40)]
+    plain = [record(*numbered) for numbered in enumerate(blocks)]
+    packed = gzip.compress(b"".join(plain))
+    for cut in rng.sample(range(len(packed) // 10, len(packed)), 40):
+        left = len(zlib.decompressobj(31).decompress(packed[:cut]))
+        whole = sum(end <= left for end in accumulate(map(len, plain)))
+        gap, *found = spans_of(packed[:cut] + following)
+        assert gap.reason and {span[:2] for span in (gap, *found[:whole])} == {(0, cut)}
+        assert [span.payload for span in found] == blocks[:whole] + [b"next"] * bool(following)
+
+
+def test_a_shared_member_with_a_wrong_checksum_gives_nothing():
+    packed = bytearray(gzip.compress(record(1, b"a") + record(2, b"b")))
+    packed[-6] ^= 1
+    assert [span.reason for span in spans_of(packed)] == ["bad_member"]
+
+
 def test_a_long_header_is_read_and_countless_false_starts_are_passed_over():
     spans = spans_of(b"WARC/1.0\r\n" * 50_000 + record(1, b"a", Note="x" * 100_000))
     assert [(span.start, span.payload) for span in spans] == [(0, None), (500_000, b"a")]
