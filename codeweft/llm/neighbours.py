@@ -7,7 +7,8 @@ A query walks the tree best bin first. How many leaves it visits is calibrated:
 answered exactly, and the visits are widened until those queries reach the wanted recall. The leaves
 are laid end to end and cut into blocks of equal size, so small leaves share a block and a crowded
 one is spread over many. A query travels once to each block that holds a leaf it visits, in a party
-of queries from its own part of the tree, so that a block is unpacked for few parties.
+of queries from its own part of the tree. The vectors are shuffled once, to meet those parties. Only
+a block with too many visitors for one task is copied, and each copy serves a share of them.
 """
 
 import math
@@ -15,6 +16,7 @@ import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +28,21 @@ from codeweft.llm.bloom import screen
 from codeweft.llm.kmeans_tree import KMeansTree
 from codeweft.llm.words import places_in_runs, starts_of
 from codeweft.operators.joins import skewed_join, union_all
-from codeweft.session import tasks_by_size
-from codeweft.storage.scratch import ScratchFolder, materialize, materialize_counted
+from codeweft.session import task_count, tasks_by_size
+from codeweft.storage.scratch import (
+    ScratchFolder,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _HITS = "query_id long, hits array<struct<distance:double,vec_id:long,leaf:int>>"
-_ROUTED = "block long, query_id array<long>, queries array<double>, visits array<array<int>>"
+_NO_HITS = [np.empty(0, kind) for kind in (np.int64, float, np.int64, np.int32)]
+_ROUTED = "block long, query_id array<long>, queries {}, visits array<array<int>>"
 _QUERIES_PER_BLOCK = 512
 _QUERY_BYTES_PER_TASK = 1 << 20
+_BLOCKS_PER_TASK = 16
 _PRODUCTS_AT_ONCE = 1 << 20
 _SAMPLES_PER_LEAF = 16
 _MOST_LEAVES = 1 << 15
@@ -45,7 +54,8 @@ class IndexSettings:
     """A sample holds at most ``sample_rows`` vectors and ``sample_values`` components.
 
     A leaf of over ``leaf_rows`` vectors is split, unless they are all alike. Since every task needs
-    the tree, that limit rises once the centres would hold about ``tree_values`` components.
+    the tree, that limit rises once the centres would hold about ``tree_values`` components. The
+    queries that one copy of a block serves hold about ``visitor_values`` components at most.
     """
 
     sample_rows: int = 32_768
@@ -54,6 +64,7 @@ class IndexSettings:
     tree_values: int = 16 << 20
     branching: int = 16
     block_rows: int = 4096
+    visitor_values: int = 2 << 20
     seed: int = 0
 
 
@@ -174,15 +185,18 @@ class VectorIndex:
     def calibrate(self, queries: DataFrame, k: int, recall: float, count: int) -> Calibration:
         """Widen the visits until ``count`` of the queries reach ``recall`` with room to spare."""
         leaves = int(np.count_nonzero(self.sizes))
-        probes = materialize(self._sample(queries, queries.count(), count))
-        truth = self.search(probes, k, leaves).groupBy(F.col("query_id").alias("vec_id"))
-        answered = probes.join(truth.agg(F.collect_list("leaf").alias("leaves")), "vec_id")
+        probes = self._sample(queries, queries.count(), count).toArrow()
+        askers, points = probes["vec_id"].to_numpy(), _matrix(probes["vector"], self.length)
+        scan = partial(_scan_all, askers, points, k, self.settings.block_rows)
+        truth = self._best_hits(self.entries.mapInArrow(scan, _HITS), k)
+        answers = dict(truth.select("query_id", "hits.leaf").collect())
 
         curves = []
-        for row in sorted(answered.collect()):
-            order = [leaf for leaf in self.tree.best_bins(np.array(row.vector)) if self.sizes[leaf]]
-            found = np.bincount(row.leaves, minlength=len(self.sizes))[order]
-            curves.append(np.cumsum(found) / len(row.leaves))
+        for asker, point in zip(askers.tolist(), points):
+            if wanted := answers.get(asker):
+                order = [leaf for leaf in self.tree.best_bins(point) if self.sizes[leaf]]
+                found = np.bincount(wanted, minlength=len(self.sizes))[order]
+                curves.append(np.cumsum(found) / len(wanted))
         if not curves:
             return Calibration(leaves, 1.0)
         reached = np.mean(curves, axis=0)
@@ -195,21 +209,20 @@ class VectorIndex:
 
         The result has the columns of ``NEIGHBOURS`` and each neighbour's ``leaf``.
         """
-        block_rows, length = self.settings.block_rows, self.length
+        spark, block_rows = queries.sparkSession, self.settings.block_rows
         place = _of_leaf(starts_of(self.sizes)) + F.pmod(F.xxhash64("vec_id"), _of_leaf(self.sizes))
-        blocks = (
-            self.entries.groupBy(F.floor(place / block_rows).alias("block"))
-            .agg(F.collect_list(F.struct("vec_id", "vector", "leaf")).alias("rows"))
-            .select("block", "rows.vec_id", F.flatten("rows.vector").alias("vectors"), "rows.leaf")
+        members, parties, copies = self._shared_out(
+            self.entries.withColumn("block", F.floor(place / block_rows)),
+            self.route(queries, k, visits),
+            queries.count(),
         )
-        # Spark cannot know how far routing multiplies the queries, and must not broadcast them.
-        routed = self.route(queries, k, visits).hint("merge")
-        hits = skewed_join(routed, blocks, ["block"]).mapInArrow(partial(_scan, length, k), _HITS)
-
-        # Merging in two steps bounds the lists that meet in one row by the root of the blocks.
-        lanes = math.isqrt(int(self.sizes.sum()) // block_rows + 1)
-        lane = F.pmod(F.xxhash64("hits"), F.lit(lanes)).alias("lane")
-        best = hits.groupBy("query_id", lane).agg(_merged(k)).groupBy("query_id").agg(_merged(k))
+        tasks = task_count(spark, self._block_count + copies, _BLOCKS_PER_TASK)
+        members, parties = (
+            side.repartition(tasks, "block", "share").groupBy("block", "share")
+            for side in (members, parties)
+        )
+        hits = members.cogroup(parties).applyInArrow(partial(_serve, self.length, k), _HITS)
+        best = self._best_hits(hits, k)
         return best.select("query_id", F.posexplode("hits").alias("place", "hit")).select(
             "query_id",
             (F.col("place") + 1).alias("rank"),
@@ -223,7 +236,38 @@ class VectorIndex:
         tasks = tasks_by_size(queries, _QUERY_BYTES_PER_TASK)
         spread = materialize(self._filed(queries)).repartitionByRange(tasks, "leaf", "vec_id")
         send = partial(_route, self.tree, self.sizes, self.settings.block_rows, visits, k)
-        return spread.sortWithinPartitions("leaf", "vec_id").mapInArrow(send, _ROUTED)
+        layout = _ROUTED.format(dict(queries.dtypes)["vector"])
+        return spread.sortWithinPartitions("leaf", "vec_id").mapInArrow(send, layout)
+
+    @property
+    def _block_count(self) -> int:
+        return int(self.sizes.sum()) // self.settings.block_rows + 1
+
+    def _shared_out(
+        self, members: DataFrame, parties: DataFrame, queries: int
+    ) -> tuple[DataFrame, DataFrame, int]:
+        """Copy each busy block for every ``share`` of its parties, and count those copies."""
+        limit = max(1, self.settings.visitor_values // self.length)
+        if queries <= limit:
+            return *(side.withColumn("share", F.lit(0)) for side in (members, parties)), 0
+        shares = F.ceil(F.sum(F.size("query_id")) / limit).alias("shares")
+        busy, copies = materialize_measured(
+            parties.groupBy("block").agg(shares).where("shares > 1"), F.zeroifnull(F.sum("shares"))
+        )
+        members, parties = (
+            skewed_join(side, busy, ["block"], "left").fillna(1, ["shares"])
+            for side in (members, parties)
+        )
+        return (
+            members.withColumn("share", F.expr("explode(sequence(0, shares - 1))")),
+            parties.withColumn("share", F.pmod(F.xxhash64("query_id"), "shares")),
+            copies,
+        )
+
+    def _best_hits(self, hits: DataFrame, k: int) -> DataFrame:
+        # Merging in two steps bounds the lists that meet in one row by the root of the blocks.
+        lane = F.pmod(F.xxhash64("hits"), F.lit(math.isqrt(self._block_count))).alias("lane")
+        return hits.groupBy("query_id", lane).agg(_merged(k)).groupBy("query_id").agg(_merged(k))
 
     def _filed(self, vectors: DataFrame) -> DataFrame:
         tree, length = self.tree, self.length
@@ -275,7 +319,7 @@ def _route(
             order = np.argsort(blocks, kind="stable")
             for own in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
                 rows, lists = _grouped(visitors[own], pa.array(leaves[own], pa.int32()))
-                fields = (pa.array(ids[rows]), pa.array(queries[rows].ravel()), lists)
+                fields = (pa.array(ids[rows]), some["vector"].take(rows).flatten(), lists)
                 row = [pa.ListArray.from_arrays([0, len(field)], field) for field in fields]
                 yield pa.record_batch([blocks[own[:1]], *row], names=names)
 
@@ -302,41 +346,76 @@ def _grouped(keys: np.ndarray, values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return distinct, pa.ListArray.from_arrays(np.append(starts, len(keys)).astype(np.int32), values)
 
 
-def _scan(length: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Score each block's visitors, and keep each query's best ``k`` hits of a whole batch."""
-    for batch in filter(len, batches):
-        meetings = (batch.slice(row, 1) for row in range(len(batch)))
-        found = [_block_hits(meeting, length, k) for meeting in meetings]
-        askers, *fields = _best(k, *map(np.concatenate, zip(*found)))
-        hits = pa.StructArray.from_arrays(fields, names=["distance", "vec_id", "leaf"])
-        yield pa.record_batch(list(_grouped(askers, hits)), names=["query_id", "hits"])
-
-
-def _block_hits(meeting: pa.RecordBatch, length: int, k: int) -> list[np.ndarray]:
-    queries, vectors = (_matrix(meeting[name], length) for name in ("queries", "vectors"))
-    askers, ids, leaves = (meeting[n].flatten().to_numpy() for n in ("query_id", "vec_id", "leaf"))
-    # Of equal vectors only the smallest ids can rank: k of them, and one that may be the query's.
-    _, twins = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
-    _, leaves, ids, vectors = _best(k + 1, twins << 32 | leaves, leaves, ids, vectors)
-
-    # A matrix product rounds differently from place to place, so it only draws up a shortlist.
-    visits = meeting["visits"].flatten()
-    visitors, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
-    rough = np.full((len(askers), len(ids)), -np.inf)
-    for leaf in np.unique(visited):
-        rows, columns = visitors[visited == leaf], np.flatnonzero(leaves == leaf)
-        rough[np.ix_(rows, columns)] = queries[rows] @ vectors[columns].T
-    rough[askers[:, None] == ids] = -np.inf
-    place = max(len(ids) - k, 0)
-    slack = 1e-11 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    bar = np.partition(rough, place, axis=1)[:, place] - slack
-    rows, columns = np.nonzero(rough >= np.maximum(bar, -np.finfo(float).max)[:, None])
-
-    scores, step = np.empty(len(rows)), max(1, _PRODUCTS_AT_ONCE // length)
-    for done in range(0, len(rows), step):
-        some = slice(done, done + step)
-        scores[some] = (queries[rows[some]] * vectors[columns[some]]).sum(axis=1)
-    return _best(k, askers[rows], -scores, ids[columns], leaves[columns])
+class _Block(NamedTuple):
+    """Vectors that are unpacked once for any number of queries."""
+
+    leaves: np.ndarray
+    ids: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def of(cls, members: pa.Table | pa.RecordBatch, length: int, k: int) -> "_Block":
+        """Of equal vectors only the smallest ids can rank: k, and one that may be the query's."""
+        vectors = _matrix(members["vector"], length)
+        leaves, ids = members["leaf"].to_numpy(), members["vec_id"].to_numpy()
+        _, twins = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+        return cls(*_best(k + 1, leaves.astype(np.int64) << 32 | twins, leaves, ids, vectors)[1:])
+
+    def hits(
+        self, askers: np.ndarray, queries: np.ndarray, k: int, visits: pa.Array | None = None
+    ) -> list[np.ndarray]:
+        """Return each query's best ``k`` in the leaves that it ``visits``, by default in all."""
+        leaves, ids, vectors = self
+        # A matrix product rounds differently from place to place, so it only draws up a shortlist.
+        rough = queries @ vectors.T if visits is None else self._products(queries, visits)
+        rough[askers[:, None] == ids] = -np.inf
+        place = max(len(ids) - k, 0)
+        slack = 1e-11 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+        bar = np.partition(rough, place, axis=1)[:, place] - slack
+        rows, columns = np.nonzero(rough >= np.maximum(bar, -np.finfo(float).max)[:, None])
+
+        scores, step = np.empty(len(rows)), max(1, _PRODUCTS_AT_ONCE // vectors.shape[1])
+        for done in range(0, len(rows), step):
+            some = slice(done, done + step)
+            scores[some] = (queries[rows[some]] * vectors[columns[some]]).sum(axis=1)
+        return _best(k, askers[rows], -scores, ids[columns], leaves[columns])
+
+    def _products(self, queries: np.ndarray, visits: pa.Array) -> np.ndarray:
+        visitors, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
+        products = np.full((len(queries), len(self.ids)), -np.inf)
+        for leaf in np.unique(visited):
+            rows = visitors[visited == leaf]
+            own = slice(*self.leaves.searchsorted([leaf, leaf + 1]))
+            products[rows, own] = queries[rows] @ self.vectors[own].T
+        return products
+
+
+def _serve(length: int, k: int, members: pa.Table, parties: pa.Table) -> pa.Table:
+    """Score the parties that visit one copy of a block."""
+    found = [_listed(*_NO_HITS)]
+    if len(members) and len(parties):
+        block = _Block.of(members, length, k)
+        for party in (own.slice(n, 1) for own in parties.to_batches() for n in range(len(own))):
+            askers, visits = party["query_id"].flatten().to_numpy(), party["visits"].flatten()
+            found.append(_listed(*block.hits(askers, _matrix(party["queries"], length), k, visits)))
+    return pa.Table.from_batches(found)
+
+
+def _scan_all(
+    askers: np.ndarray, queries: np.ndarray, k: int, rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Find a few queries' best ``k`` among all vectors of a task, so many ``rows`` at a time."""
+    best = _NO_HITS
+    for batch in batches:
+        for done in range(0, len(batch), rows):
+            hits = _Block.of(batch.slice(done, rows), queries.shape[1], k).hits(askers, queries, k)
+            best = _best(k, *map(np.concatenate, zip(best, hits)))
+    yield _listed(*best)
+
+
+def _listed(askers: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
+    hits = pa.StructArray.from_arrays(fields, names=["distance", "vec_id", "leaf"])
+    return pa.record_batch(list(_grouped(askers, hits)), names=["query_id", "hits"])
 
 
 def _best(
