@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from codeweft import schemas
 from codeweft.errors import DataLossError, require_text
 from codeweft.functions.graph import key_partition
-from codeweft.session import concurrently
+from codeweft.session import concurrently, task_count
 from codeweft.sources.checkpoints import StreamCheckpoint
 from codeweft.sources.tables import stream_parquet
 from codeweft.storage.commits import Batch, Commits, Draft
@@ -30,6 +30,7 @@ EARLIEST = "earliest"
 _KAFKA_SCHEME = "kafka://"
 # About what a record takes in Parquet, to size micro-batches before their records are counted.
 _STORED_RECORD_BYTES = 64
+_RECORDS_PER_TASK = 1_000_000
 _END_OFFSET = "zeroifnull(max(record_offset) + 1)"
 
 _RECORD = {name: kind for name, kind in schemas.TOPIC_LOG.items() if name != "topic"}
@@ -69,7 +70,11 @@ class TopicSink(Protocol):
 
 
 class KafkaTopics:
-    """Topics on a Kafka cluster. Needs Spark's Kafka connector on the class path."""
+    """Topics on a Kafka cluster. Needs Spark's Kafka connector on the class path.
+
+    A topic partition is read by as many tasks as its backlog calls for, so that a hot key does not
+    hold up a batch. No consumer relies on the order of reading, only on the records' positions.
+    """
 
     def __init__(self, spark: SparkSession, servers: str, records_per_batch: int | None = None):
         require_text(servers=servers)
@@ -82,6 +87,8 @@ class KafkaTopics:
             "startingOffsets": starting_offsets,
             "failOnDataLoss": "true",
             "includeHeaders": "true",
+            "minPartitions": str(task_count(self.spark)),
+            "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
         }
         if self.records_per_batch is not None:
             options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
