@@ -182,7 +182,8 @@ def _steps(
         .select("repo_id", "file_id", F.inline(F.array_compact(options)))
     )
     reads = (
-        links.where("NOT across_bodies AND source.node_type IN ('arg', 'Name', 'NamedExpr')")
+        links.where("unit != 'root' AND NOT across_bodies")
+        .where("source.node_type IN ('arg', 'Name', 'NamedExpr')")
         .join(syntax.where("depth = 0").select("repo_id", "file_id"), "file_id")
         .select(
             "repo_id",

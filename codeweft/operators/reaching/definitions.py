@@ -63,7 +63,8 @@ def reaching_definitions(sources: DataFrame) -> DataFrame:
 def links(syntax: DataFrame) -> DataFrame:
     """Pair, maybe repeatedly, each definition as ``source`` with the reads that it reaches.
 
-    ``syntax`` is a stored syntax table with ``SYNTAX_COLUMNS``.
+    ``syntax`` is a stored syntax table with ``SYNTAX_COLUMNS``. ``unit`` is the path of the module
+    or function that reads.
     """
     mentions = materialize(names.resolve(syntax).withColumn("id", F.monotonically_increasing_id()))
     tasks = tasks_by_size(mentions, _STORED_BYTES_PER_TASK)
@@ -76,7 +77,7 @@ def links(syntax: DataFrame) -> DataFrame:
     reads = mentions.where("action = 'read'").selectExpr(
         *_VARIABLE, "id AS read", "unit", "home_kind", "is_deferred", f"{node} AS target"
     )
-    pair = [*REVISION_KEY, "name", "home_kind", "source", "target"]
+    pair = [*REVISION_KEY, "name", "home_kind", "unit", "source", "target"]
     distant = _out_of_flow(definitions, reads, reached, tasks)
     return (
         reached.join(definitions.select("definition", "source"), "definition")
