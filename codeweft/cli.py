@@ -19,6 +19,7 @@ from codeweft.errors import CodeweftError
 from codeweft.functions import identity
 from codeweft.jobs import auditing, discovery, drills, indexing, parsing, publishing, syncing
 from codeweft.jobs.auditing import Status
+from codeweft.jobs.maintenance import bucket_graph, read_bucketed_graph
 from codeweft.operators import requests, store_audit
 from codeweft.operators.checkpoints import checkpoint_states
 from codeweft.operators.snapshot_checks import OPTIONAL_PHASE, PHASES
@@ -28,7 +29,7 @@ from codeweft.session import build_session
 from codeweft.sources.checkouts import checkout_roots, default_repo_id, read_checkouts
 from codeweft.sources.checkpoints import read_checkpoint_folders
 from codeweft.sources.snapshots import read_saved_snapshots
-from codeweft.sources.tables import read_table_at
+from codeweft.sources.tables import read_graph, read_table_at
 from codeweft.sources.topics import EARLIEST, open_topics
 from codeweft.storage.graph_store import GraphStore
 from codeweft.storage.scratch import materialize
@@ -165,6 +166,20 @@ def _compare_stores(spark: SparkSession, args: Namespace) -> Status:
     return Status.PASSED if differences.isEmpty() else Status.FAILED
 
 
+def _bucket_graph(spark: SparkSession, args: Namespace) -> None:
+    """Write the exported graph of a data folder in buckets by file, for repeated audits."""
+    _show(bucket_graph(read_graph(spark, args.data), args.output, args.buckets).files, args)
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> Status:
+    """List the files of a bucketed graph whose state, nodes, edges and document disagree."""
+    graph = read_bucketed_graph(spark, args.graph)
+    checked = store_audit.reconcile(graph, read_table_at(spark, args.documents, "metadata_docs"))
+    faulty = write_version(checked.where("NOT passed"), args.output)
+    _show(faulty, args)
+    return Status.PASSED if faulty.isEmpty() else Status.FAILED
+
+
 def _verify_graph(spark: SparkSession, args: Namespace) -> Status:
     """Check an index's graph for repeated ids and open placeholders."""
     verdict = store_audit.verify_graph(indexing.Index(spark, args.index).graph.read()).first()
@@ -228,6 +243,7 @@ _CORPUS = [
 ]
 _PATHS = _argument("paths", nargs="*", help="files relative to the root; they bypass discovery")
 _OUTPUT = _argument("--output", required=True, help="a folder that receives a new version")
+_DATA = _argument("data", help="the folder that holds the tables")
 _INDEX = _argument("--index", required=True, help="the folder of the index")
 _DOCUMENTS = _argument(
     "--documents",
@@ -291,6 +307,16 @@ _COMMANDS: dict[Command, list] = {
         _BATCH_SIZE,
     ],
     _compare_stores: [_INDEX, _DOCUMENTS],
+    _bucket_graph: [
+        _DATA,
+        _OUTPUT,
+        _argument("--buckets", type=_positive, help="by default as many as the edges call for"),
+    ],
+    _reconcile: [
+        _argument("graph", help="the output of bucket-graph"),
+        _argument("documents", help="the exported documents, as Parquet"),
+        _OUTPUT,
+    ],
     _verify_graph: [_INDEX],
     _checkpoints: [_argument("folders", nargs="+")],
     _snapshot: [*map(_argument, ("path", "--repo-id", "--file-id")), _INDEX, _DOCUMENTS, _OUTPUT],
@@ -301,7 +327,7 @@ _COMMANDS: dict[Command, list] = {
     _experiment: [*_CORPUS, _EDITS, _INDEX],
     _query: [
         _argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s"),
-        _argument("data", help="the folder that holds the tables"),
+        _DATA,
         _argument("--output", help="a folder that receives the whole result"),
     ],
 }

@@ -11,7 +11,8 @@ from codeweft.storage import document_store
 from codeweft.storage.document_store import DocumentStore
 from codeweft.storage.graph_store import GraphStore
 from tests import samples
-from tests.support import lay_out, write_table
+from tests.models import audits
+from tests.support import assert_same_rows, lay_out, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -149,3 +150,13 @@ def test_verify_replay_tells_its_outcomes_apart(tmp_path, restart, code):
 def test_a_named_query_can_be_saved(spark, odd_tables, tmp_path):
     assert run("query", "classify_files", odd_tables.folder, "--output", tmp_path) == 0
     assert spark.read.parquet(str(tmp_path)).count() == len(odd_tables.repo_files)
+
+
+def test_a_graph_is_bucketed_once_and_reconciled_by_another_command(spark, odd_tables, tmp_path):
+    documents = f"{odd_tables.folder}/metadata_docs.parquet"
+    audit = ["reconcile", tmp_path / "graph", documents, "--output", tmp_path / "faults"]
+    assert run(*audit) == 2
+    assert run("bucket-graph", odd_tables.folder, "--output", tmp_path / "graph") == 0
+    assert run(*audit) == 1
+    faulty = [row for row in audits.reconcile_stores(odd_tables) if not row[-1]]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "faults" / "commit=000001")), faulty)
