@@ -1,9 +1,14 @@
 """What the jobs shuffle and leave on disk, which decides how large a corpus they can take."""
 
+import json
 import re
 
-from codeweft import schemas
-from codeweft.jobs import parsing
+import pyarrow.parquet as pq
+
+from codeweft import schemas, topics
+from codeweft.jobs import parsing, publishing
+from codeweft.operators.syntax import as_sources
+from codeweft.storage.records import fold_keys, unfold_keys
 
 PROGRAM = "".join(f"def f{n}(a):\n    b = a + {n}\n    return f0(b)\n" for n in range(20)).encode()
 
@@ -24,3 +29,21 @@ def test_the_stability_proof_shuffles_no_element_id(spark, capsys):
     proof = parsing.id_stability(corpus_of(spark, 2))
     assert not shuffled_columns(proof, capsys) & {"element_id", "node_id", "edge_id"}
     assert [(row.nodes, row.stable) for row in proof.collect()] == [(341, True)] * 2
+
+
+def stored_keys(folder):
+    tables = (pq.ParquetFile(path).read(["record_key"]) for path in folder.rglob("part-*.parquet"))
+    return {key for table in tables for key in table["record_key"].to_pylist()}
+
+
+def test_any_key_survives_folding(spark):
+    rows = [("k", "é😀k"), ("é😀", "aé😀"), ("k", "other"), ("", "v"), (None, "v"), ("k", None)]
+    records = spark.createDataFrame(rows, "record_key STRING, record_value STRING")
+    assert [tuple(row) for row in unfold_keys(fold_keys(records)).collect()] == rows
+
+
+def test_routed_records_store_their_keys_once(spark, tmp_path):
+    records = publishing.write_records(as_sources(corpus_of(spark, 1)), str(tmp_path)).collect()
+    assert stored_keys(tmp_path) == {None}
+    for row in records:
+        assert row.record_key == json.loads(row.record_value)[topics.KEY_FIELDS[row.topic]]
