@@ -5,6 +5,7 @@ import re
 from dataclasses import replace
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from codeweft import schemas, topics
 from codeweft.jobs import indexing, parsing, publishing
@@ -63,3 +64,18 @@ def test_a_large_first_load_is_written_once_and_bucketed_on_demand(spark, tmp_pa
     index.graph.compact()
     assert index.graph.layers.current().buckets > 1
     assert index.graph.read().edges.count() == report.edges
+
+
+def test_edits_to_a_large_first_load_leave_other_files_unshuffled(as_if_large, tmp_path, capsys):
+    index = indexing.Index(as_if_large, str(tmp_path))
+    index.graph.policy = replace(index.graph.policy, bucket_bytes=100_000)
+    indexing.load_baseline(corpus_of(as_if_large, 3), index)
+    edited = corpus_of(as_if_large, 1).withColumn("content", F.lit(b"pass\n" + PROGRAM))
+    indexing.load_baseline(edited, index, "2024-01-01T00:00:00Z")
+    assert index.graph.layers.commits.numbers() == [1, 2]
+
+    index.graph.read(with_stubs=False).nodes.explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan
+    sizes = index.graph.read().internal_nodes.groupBy("file_path").count()
+    assert dict(sizes.collect()) == {"src/m0.py": 342, "src/m1.py": 341, "src/m2.py": 341}
