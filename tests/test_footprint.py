@@ -3,14 +3,16 @@
 import json
 import re
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from codeweft import schemas, topics
-from codeweft.jobs import indexing, parsing, publishing
+from codeweft.jobs import drills, indexing, parsing, publishing
 from codeweft.operators.syntax import as_sources
 from codeweft.storage.records import fold_keys, unfold_keys
+from codeweft.storage.scratch import shared_root
 
 PROGRAM = "".join(f"def f{n}(a):\n    b = a + {n}\n    return f0(b)\n" for n in range(20)).encode()
 
@@ -79,3 +81,18 @@ def test_edits_to_a_large_first_load_leave_other_files_unshuffled(as_if_large, t
     assert "LeftAnti" in plan and "SortMergeJoin" not in plan
     sizes = index.graph.read().internal_nodes.groupBy("file_path").count()
     assert dict(sizes.collect()) == {"src/m0.py": 342, "src/m1.py": 341, "src/m2.py": 341}
+
+
+def scratch_files(spark):
+    return set(Path(shared_root(spark).removeprefix("file:")).rglob("part-*.parquet"))
+
+
+def columns_in(files):
+    return {name for path in files for name in pq.read_schema(path).names}
+
+
+def test_a_replay_keeps_no_parse_beyond_its_publication(spark, tmp_path):
+    index, before = indexing.Index(spark, str(tmp_path)), scratch_files(spark)
+    assert next(drills._replay(corpus_of(spark, 2), corpus_of(spark, 1), index)) == "baseline"
+    assert "node_type" not in columns_in(scratch_files(spark) - before)
+    assert index.graph.read().internal_nodes.count() == 2 * 341
