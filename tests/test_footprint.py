@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from codeweft import schemas, topics
-from codeweft.jobs import drills, indexing, parsing, publishing
+from codeweft.jobs import drills, indexing, parsing, publishing, syncing
 from codeweft.operators.syntax import as_sources
 from codeweft.storage.records import fold_keys, unfold_keys
 from codeweft.storage.scratch import shared_root
@@ -96,3 +96,17 @@ def test_a_replay_keeps_no_parse_beyond_its_publication(spark, tmp_path):
     assert next(drills._replay(corpus_of(spark, 2), corpus_of(spark, 1), index)) == "baseline"
     assert "node_type" not in columns_in(scratch_files(spark) - before)
     assert index.graph.read().internal_nodes.count() == 2 * 341
+
+
+def test_retiring_a_file_does_not_rewrite_a_large_first_load(spark, tmp_path):
+    checkout, index = tmp_path / "checkout", indexing.Index(spark, str(tmp_path / "index"))
+    index.graph.policy = replace(index.graph.policy, bucket_bytes=50_000)
+    checkout.mkdir()
+    for name in ("kept.py", "gone.py"):
+        (checkout / name).write_bytes(PROGRAM)
+    roots = spark.createDataFrame([("org/repo", str(checkout))], "repo_id STRING, root STRING")
+    syncing.synchronise(roots, index)
+    (checkout / "gone.py").unlink()
+    report = syncing.synchronise(roots, index).select("change", "nodes")
+    assert dict(report.collect()) == {"unchanged": 341, "removed": 0}
+    assert not index.graph.layers.superseded()
