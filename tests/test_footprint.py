@@ -1,6 +1,7 @@
 """What the jobs shuffle and leave on disk, which decides how large a corpus they can take."""
 
 import json
+import random
 import re
 from dataclasses import replace
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from codeweft import schemas, topics
 from codeweft.jobs import drills, indexing, parsing, publishing, syncing
+from codeweft.operators import call_flow
 from codeweft.operators.syntax import as_sources
 from codeweft.storage.records import fold_keys, unfold_keys
 from codeweft.storage.scratch import shared_root
@@ -110,3 +112,26 @@ def test_retiring_a_file_does_not_rewrite_a_large_first_load(spark, tmp_path):
     report = syncing.synchronise(roots, index).select("change", "nodes")
     assert dict(report.collect()) == {"unchanged": 341, "removed": 0}
     assert not index.graph.layers.superseded()
+
+
+def condensed(steps):
+    return [row[2:] for row in call_flow._condense(*zip(*((0, 0, *step) for step in steps)))]
+
+
+def test_a_chain_of_assignments_condenses_to_one_step():
+    chain = [(n, n + 1, None, None) for n in range(1000)]
+    assert condensed([(0, 500, None, "p"), *chain]) == [(0, 500, None, "p"), (0, 500, None, None)]
+
+
+def test_condensed_steps_carry_the_same_parameters():
+    def solved(steps):
+        return set(call_flow._propagate([0], *zip(*steps)))
+
+    rng, functions = random.Random(1), range(0, 100, 20)
+    for _ in range(300):
+        steps = [(at + n, at + 12, None, f"p{at + n}") for at in functions for n in range(2)]
+        callees = [None] * 30 + [step[-1] for step in steps]
+        for at in rng.choices(functions, k=80):
+            ends = (at + rng.randrange(12), at + rng.randrange(2, 13))
+            steps.append((*ends, rng.choice(callees), None))
+        assert solved(condensed(steps)) == solved(steps)
