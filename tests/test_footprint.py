@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from codeweft import schemas, topics
 from codeweft.jobs import drills, indexing, parsing, publishing, syncing
-from codeweft.operators import call_flow
+from codeweft.operators import call_flow, snapshots
 from codeweft.operators.syntax import as_sources
 from codeweft.storage.records import fold_keys, unfold_keys
 from codeweft.storage.scratch import shared_root
@@ -135,3 +135,13 @@ def test_condensed_steps_carry_the_same_parameters():
             ends = (at + rng.randrange(12), at + rng.randrange(2, 13))
             steps.append((*ends, rng.choice(callees), None))
         assert solved(condensed(steps)) == solved(steps)
+
+
+def test_a_path_that_many_targets_name_is_answered_by_many_tasks(as_if_large):
+    place = ("string(NULL) AS file_id", "'main.py' AS file_path")
+    targets = as_if_large.range(200).selectExpr("id AS audit_id", *place, "string(NULL) AS repo_id")
+    rows = as_if_large.range(0, 120, 1, 1).selectExpr(*place, "string(id % 60) AS repo_id")
+    found = snapshots.Selection(targets).per_target(rows)
+    answers = found.select("audit_id", "repo_id", F.spark_partition_id()).collect()
+    assert len(answers) == len({answer[:2] for answer in answers}) == 200 * 60
+    assert len({task for *_, task in answers}) >= 5
