@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from codeweft import schemas, topics
 from codeweft.jobs import drills, indexing, parsing, publishing, syncing
-from codeweft.operators import call_flow, snapshots
+from codeweft.operators import call_flow, convergence, snapshots
 from codeweft.operators.syntax import as_sources
 from codeweft.storage.records import fold_keys, unfold_keys
 from codeweft.storage.scratch import shared_root
+from tests.support import assert_same_rows, tuples
 
 PROGRAM = "".join(f"def f{n}(a):\n    b = a + {n}\n    return f0(b)\n" for n in range(20)).encode()
 
@@ -145,3 +146,24 @@ def test_a_path_that_many_targets_name_is_answered_by_many_tasks(as_if_large):
     answers = found.select("audit_id", "repo_id", F.spark_partition_id()).collect()
     assert len(answers) == len({answer[:2] for answer in answers}) == 200 * 60
     assert len({task for *_, task in answers}) >= 5
+
+
+def test_one_shuffle_finds_both_winners_and_runners_up(spark, capsys):
+    versions = spark.range(400).selectExpr(
+        "string(id % 50) AS node_id",
+        "nullif(string(hash(id, 1) % 2), '0') AS file_id",
+        "string(hash(id, 2) % 2) AS file_hash",
+        "string(id DIV 300) AS sent",
+        "id % 7 AS event_ts",
+        "id AS arrival",
+        "hash(id, 2) % 2 = 0 AS is_discarded",
+    )
+    ranked = convergence.ranked(versions, "node_id", 3)
+    ranked.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    contested = convergence.contests(versions, "node_id")
+    for rank, expected in (
+        ("rank = 1", convergence.winners(versions, "node_id")),
+        ("rank > 1", convergence.runners_up(versions, contested, "node_id")),
+    ):
+        assert_same_rows(ranked.where(rank).drop("rank"), tuples(expected))
