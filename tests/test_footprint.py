@@ -4,6 +4,7 @@ import json
 import random
 import re
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from codeweft import schemas, topics
 from codeweft.jobs import drills, indexing, parsing, publishing, syncing
-from codeweft.operators import call_flow, convergence, snapshots
+from codeweft.operators import call_flow, convergence, edits, snapshots
 from codeweft.operators.syntax import as_sources
 from codeweft.storage.records import fold_keys, unfold_keys
 from codeweft.storage.scratch import shared_root
@@ -167,3 +168,16 @@ def test_one_shuffle_finds_both_winners_and_runners_up(spark, capsys):
         ("rank > 1", convergence.runners_up(versions, contested, "node_id")),
     ):
         assert_same_rows(ranked.where(rank).drop("rank"), tuples(expected))
+
+
+def edits_of(spark, *contents):
+    saved = datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [(n, "org/repo", "src/m0.py", saved, content) for n, content in enumerate(contents)]
+    return spark.createDataFrame(rows, schemas.ddl(schemas.FILE_EDITS))
+
+
+def test_a_graph_diff_shuffles_no_element_id(spark, capsys):
+    diffs = edits.graph_diffs(corpus_of(spark, 1), edits_of(spark, PROGRAM + b"pass\n"))
+    assert not shuffled_columns(diffs, capsys) & {"element_id", "node_id", "edge_id"}
+    counts = diffs.select("nodes_added", "nodes_removed", "nodes_kept", "edges_added")
+    assert [tuple(row) for row in counts.collect()] == [(1, 0, 341, 2)]
