@@ -181,3 +181,10 @@ def test_a_graph_diff_shuffles_no_element_id(spark, capsys):
     assert not shuffled_columns(diffs, capsys) & {"element_id", "node_id", "edge_id"}
     counts = diffs.select("nodes_added", "nodes_removed", "nodes_kept", "edges_added")
     assert [tuple(row) for row in counts.collect()] == [(1, 0, 341, 2)]
+
+
+def test_a_parse_keeps_no_id_in_its_scratch_tables(spark):
+    before = scratch_files(spark)
+    parsed = parsing.parse(as_sources(corpus_of(spark, 1)))
+    assert not columns_in(scratch_files(spark) - before) & {"node_id", "edge_id", "source_id"}
+    assert parsed.nodes.select("node_id").distinct().count() == 341
