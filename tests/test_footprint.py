@@ -14,6 +14,7 @@ from codeweft import schemas, topics
 from codeweft.jobs import drills, indexing, parsing, publishing, syncing
 from codeweft.operators import call_flow, convergence, edits, snapshots
 from codeweft.operators.syntax import as_sources
+from codeweft.sources.topics import TopicFolder
 from codeweft.storage.records import fold_keys, unfold_keys
 from codeweft.storage.scratch import shared_root
 from tests.support import assert_same_rows, tuples
@@ -188,3 +189,20 @@ def test_a_parse_keeps_no_id_in_its_scratch_tables(spark):
     parsed = parsing.parse(as_sources(corpus_of(spark, 1)))
     assert not columns_in(scratch_files(spark) - before) & {"node_id", "edge_id", "source_id"}
     assert parsed.nodes.select("node_id").distinct().count() == 341
+
+
+def assert_keys_are_stored_once(folder, path):
+    assert stored_keys(path) == {None}
+    for row in folder.read().collect():
+        assert row.record_key == json.loads(row.record_value)[topics.KEY_FIELDS[row.topic]]
+
+
+def test_a_publication_leaves_no_second_key_and_no_shuffle_behind(spark, tmp_path):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+        return {file for one in folders for file in Path(one.getPath()).rglob("shuffle_*.data")}
+
+    folder, before = TopicFolder(spark, str(tmp_path)), shuffle_files()
+    publishing.publish_repositories(corpus_of(spark, 20), folder)
+    assert sum(file.stat().st_size for file in shuffle_files() - before) < 10_000
+    assert_keys_are_stored_once(folder, tmp_path)
