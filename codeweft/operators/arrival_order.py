@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeweft import topics
+from codeweft.functions.identity import packed, unpacked
 from codeweft.graph import Graph
 from codeweft.operators.decoding import as_earlier_versions
 from codeweft.operators.merging import guard_verdict
@@ -52,9 +53,10 @@ def replay(graph: Graph, events: DataFrame) -> DataFrame:
         "topic", "arrival", "file_id", "file_hash", "event_ts", "parse_status",
         "node_id", "edge_id", "source_id", "target_id", "is_external",
     )
-    judged = judge(materialize(needed), as_earlier_versions(graph.files.distinct()))
+    judged = judge(materialize(_packed(needed)), as_earlier_versions(graph.files.distinct()))
     applied = materialize(judged.where("accepted"))
-    writes = materialize(_with_expiry(_writes(applied, graph.nodes, graph.edges), applied))
+    writes = _writes(applied, _packed(graph.nodes), _packed(graph.edges))
+    writes = materialize(_with_expiry(writes, applied))
     node_fates = materialize(_node_fates(writes.where("kind = 'node'")))
 
     kept_nodes = node_fates.where("survives").selectExpr(
@@ -71,7 +73,13 @@ def replay(graph: Graph, events: DataFrame) -> DataFrame:
         kept_edges.where("expires_at IS NULL").selectExpr(
             "file_id", "kind", "element_id", "file_hash", "false"
         )
-    )
+    ).withColumn("element_id", unpacked("element_id"))
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """Pack the element ids, which are only ever compared and make up most of every shuffle."""
+    ids = ("node_id", "edge_id", "source_id", "target_id")
+    return rows.withColumns({name: packed(name) for name in ids if name in rows.columns})
 
 
 def _writes(applied: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:

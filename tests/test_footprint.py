@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from codeweft import schemas, topics
+from codeweft.functions.identity import packed, unpacked
 from codeweft.jobs import drills, indexing, parsing, publishing, syncing
 from codeweft.operators import call_flow, convergence, edits, snapshots
 from codeweft.operators.syntax import as_sources
@@ -218,3 +219,12 @@ def test_properties_are_not_shuffled_one_by_one(spark, capsys):
     assert "property_name" not in shuffled_columns(properties, capsys)
     values = properties.select("property_name", "property_value")
     assert dict(values.collect()) == {"a": "4", "c": "3"}
+
+
+def test_packing_halves_a_hashed_id_and_loses_no_other(spark):
+    digest = "0123456789abcdef" * 4
+    ids = [f"node_{digest}", digest, f"é{digest}", digest.upper(), f"{digest}\n", "\x01x", "", None]
+    rows = spark.createDataFrame([(one,) for one in ids], "id STRING")
+    both = rows.withColumn("id", packed("id")).select("id", unpacked("id")).collect()
+    assert [text for _, text in both] == ids
+    assert len(both[0].id) == 38
