@@ -1,5 +1,6 @@
 """What the jobs shuffle and leave on disk, which decides how large a corpus they can take."""
 
+import gzip
 import json
 import random
 import re
@@ -15,6 +16,7 @@ from codeweft.functions.identity import packed, unpacked
 from codeweft.jobs import drills, indexing, parsing, publishing, syncing
 from codeweft.operators import call_flow, convergence, edits, snapshots
 from codeweft.operators.syntax import as_sources
+from codeweft.plans.auditing import capture_snapshots
 from codeweft.sources.topics import TopicFolder
 from codeweft.storage.records import fold_keys, unfold_keys
 from codeweft.storage.scratch import shared_root
@@ -89,8 +91,8 @@ def test_edits_to_a_large_first_load_leave_other_files_unshuffled(as_if_large, t
     assert dict(sizes.collect()) == {"src/m0.py": 342, "src/m1.py": 341, "src/m2.py": 341}
 
 
-def scratch_files(spark):
-    return set(Path(shared_root(spark).removeprefix("file:")).rglob("part-*.parquet"))
+def scratch_files(spark, suffix="parquet"):
+    return set(Path(shared_root(spark).removeprefix("file:")).rglob(f"part-*.{suffix}"))
 
 
 def columns_in(files):
@@ -228,3 +230,11 @@ def test_packing_halves_a_hashed_id_and_loses_no_other(spark):
     both = rows.withColumn("id", packed("id")).select("id", unpacked("id")).collect()
     assert [text for _, text in both] == ids
     assert len(both[0].id) == 38
+
+
+def test_a_bulk_audit_compresses_one_whole_snapshot_per_target(spark, odd_tables):
+    before = scratch_files(spark, "gz")
+    audited = [row.audit_id for row in capture_snapshots(spark, odd_tables.folder).collect()]
+    texts = (gzip.decompress(path.read_bytes()) for path in scratch_files(spark, "gz") - before)
+    saved = [json.loads(line)["audit_id"] for text in texts for line in text.splitlines()]
+    assert audited and sorted(saved) == sorted(audited)
