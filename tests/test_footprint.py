@@ -238,3 +238,12 @@ def test_a_bulk_audit_compresses_one_whole_snapshot_per_target(spark, odd_tables
     texts = (gzip.decompress(path.read_bytes()) for path in scratch_files(spark, "gz") - before)
     saved = [json.loads(line)["audit_id"] for text in texts for line in text.splitlines()]
     assert audited and sorted(saved) == sorted(audited)
+
+
+def test_requested_files_are_published_with_each_key_stored_once(spark, tmp_path):
+    request = (1, "org/repo", ["src/m0.py"], datetime(2024, 1, 1, tzinfo=UTC))
+    requests = spark.createDataFrame([request], schemas.ddl(schemas.PUBLISH_REQUESTS))
+    folder, refusals = TopicFolder(spark, str(tmp_path / "topics")), str(tmp_path / "refusals")
+    report = publishing.publish_requests(requests, corpus_of(spark, 2), folder, refusals)
+    assert report.first().node_records == 341
+    assert_keys_are_stored_once(folder, tmp_path / "topics")
