@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from codeweft import schemas, topics
@@ -19,7 +20,6 @@ from codeweft.operators.syntax import as_sources
 from codeweft.plans.auditing import capture_snapshots
 from codeweft.sources.topics import TopicFolder
 from codeweft.storage.records import fold_keys, unfold_keys
-from codeweft.storage.scratch import shared_root
 from tests.support import assert_same_rows, tuples
 
 PROGRAM = "".join(f"def f{n}(a):\n    b = a + {n}\n    return f0(b)\n" for n in range(20)).encode()
@@ -91,18 +91,21 @@ def test_edits_to_a_large_first_load_leave_other_files_unshuffled(as_if_large, t
     assert dict(sizes.collect()) == {"src/m0.py": 342, "src/m1.py": 341, "src/m2.py": 341}
 
 
-def scratch_files(spark, suffix="parquet"):
-    return set(Path(shared_root(spark).removeprefix("file:")).rglob(f"part-*.{suffix}"))
+@pytest.fixture
+def scratch(tmp_path_factory, monkeypatch):
+    folder = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr("codeweft.storage.scratch.shared_root", lambda spark: str(folder))
+    return folder
 
 
-def columns_in(files):
-    return {name for path in files for name in pq.read_schema(path).names}
+def columns_in(folder):
+    return {name for path in folder.rglob("part-*.parquet") for name in pq.read_schema(path).names}
 
 
-def test_a_replay_keeps_no_parse_beyond_its_publication(spark, tmp_path):
-    index, before = indexing.Index(spark, str(tmp_path)), scratch_files(spark)
+def test_a_replay_keeps_no_parse_beyond_its_publication(spark, tmp_path, scratch):
+    index = indexing.Index(spark, str(tmp_path))
     assert next(drills._replay(corpus_of(spark, 2), corpus_of(spark, 1), index)) == "baseline"
-    assert "node_type" not in columns_in(scratch_files(spark) - before)
+    assert "node_type" not in columns_in(scratch)
     assert index.graph.read().internal_nodes.count() == 2 * 341
 
 
@@ -187,11 +190,18 @@ def test_a_graph_diff_shuffles_no_element_id(spark, capsys):
     assert [tuple(row) for row in counts.collect()] == [(1, 0, 341, 2)]
 
 
-def test_a_parse_keeps_no_id_in_its_scratch_tables(spark):
-    before = scratch_files(spark)
-    parsed = parsing.parse(as_sources(corpus_of(spark, 1)))
-    assert not columns_in(scratch_files(spark) - before) & {"node_id", "edge_id", "source_id"}
-    assert parsed.nodes.select("node_id").distinct().count() == 341
+def test_a_parse_keeps_no_id_in_its_scratch_tables(spark, tmp_path, scratch, monkeypatch):
+    write = parsing.write_versions
+
+    def check_and_write(events, output):
+        assert "node_type" in columns_in(scratch)
+        assert not columns_in(scratch) & {"node_id", "edge_id", "source_id"}
+        assert events[topics.NODES].select("node_id").distinct().count() == 341
+        return write(events, output)
+
+    monkeypatch.setattr(parsing, "write_versions", check_and_write)
+    metadata = parsing.write_events(as_sources(corpus_of(spark, 1)), str(tmp_path))
+    assert metadata.first().total_nodes == 341
 
 
 def assert_keys_are_stored_once(folder, path):
@@ -232,10 +242,9 @@ def test_packing_halves_a_hashed_id_and_loses_no_other(spark):
     assert len(both[0].id) == 38
 
 
-def test_a_bulk_audit_compresses_one_whole_snapshot_per_target(spark, odd_tables):
-    before = scratch_files(spark, "gz")
+def test_a_bulk_audit_compresses_one_whole_snapshot_per_target(spark, odd_tables, scratch):
     audited = [row.audit_id for row in capture_snapshots(spark, odd_tables.folder).collect()]
-    texts = (gzip.decompress(path.read_bytes()) for path in scratch_files(spark, "gz") - before)
+    texts = (gzip.decompress(path.read_bytes()) for path in scratch.rglob("part-*.gz"))
     saved = [json.loads(line)["audit_id"] for text in texts for line in text.splitlines()]
     assert audited and sorted(saved) == sorted(audited)
 
