@@ -6,31 +6,33 @@ definitions are cut into tiles, which are spread over the cluster before they me
 
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from codeweft.functions import identity
 from codeweft.operators.reaching import flow, names
-from codeweft.operators.syntax import REVISION_KEY, flatten
+from codeweft.operators.syntax import REVISION_KEY, flatten, rare_garbage_collection
 from codeweft.session import tasks_by_size
 from codeweft.storage.scratch import materialize
 
 # Stands for whatever value a variable has when its scope is entered.
 _ON_ENTRY = -1
-_STORED_BYTES_PER_TASK = 16 << 20
+_STORED_BYTES_PER_TASK = 8 << 20
+# Handing a group to Python costs more than solving a typical file, so files go there in bundles.
+_BUNDLES_PER_TASK = 64
 # As many definitions as a long has bits without its sign.
 _TILE_SIZE = 63
 _TILES = pa.schema(dict.fromkeys(("definitions", "reads", "masks"), pa.list_(pa.int64())))
 _VARIABLE = [*REVISION_KEY, "home", "name"]
 SYNTAX_COLUMNS = (
     "parent_path", "parent_type", "depth", "enclosures", "field_name", "list_index",
-    "node_name", "name_context", "declared_names", "line_number",
+    "node_name", "name_context", "declared_names", "line_number", "parent_context", "block_lengths",
 )
-_parts_of = itemgetter("id", "action", "variable", "fallback")
 
 
 def reaching_definitions(sources: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def reaching_definitions(sources: DataFrame) -> DataFrame:
     definitions, handlers and patterns all define; star imports and type parameters do not.
     ``sources`` comes from ``as_sources``.
     """
-    syntax = materialize(flatten(sources, SYNTAX_COLUMNS))
+    syntax = materialize(flatten(sources, SYNTAX_COLUMNS, skeleton=True))
     pairs = links(syntax).distinct()
     files = syntax.where("depth = 0").select(*REVISION_KEY, "repo_id", "file_path")
     return pairs.join(files, list(REVISION_KEY)).select(
@@ -63,13 +65,28 @@ def reaching_definitions(sources: DataFrame) -> DataFrame:
 def links(syntax: DataFrame) -> DataFrame:
     """Pair, maybe repeatedly, each definition as ``source`` with the reads that it reaches.
 
-    ``syntax`` is a stored syntax table with ``SYNTAX_COLUMNS``. ``unit`` is the path of the module
-    or function that reads.
+    ``syntax`` is a stored syntax table, or its skeleton, with ``SYNTAX_COLUMNS``. ``unit`` is the
+    path of the module or function that reads.
     """
-    mentions = materialize(names.resolve(syntax).withColumn("id", F.monotonically_increasing_id()))
-    tasks = tasks_by_size(mentions, _STORED_BYTES_PER_TASK)
+    tasks = tasks_by_size(syntax, _STORED_BYTES_PER_TASK)
+    resolved = names.resolve(syntax, tasks)
+    mentions = materialize(resolved.withColumn("id", F.monotonically_increasing_id()))
     reached = materialize(_reached(mentions, flow.moves(syntax), tasks))
 
+    definitions, reads = _definitions_and_reads(mentions)
+    pair = [*REVISION_KEY, "name", "home_kind", "unit", "source", "target"]
+    shared = _definitions_and_reads(mentions.where("NOT is_private"))
+    distant = _out_of_flow(*shared, reached, tasks)
+    return (
+        reached.where(F.col("definition") != _ON_ENTRY)
+        .join(definitions.select("definition", "source"), "definition")
+        .join(reads, "read")
+        .selectExpr(*pair, "false AS across_bodies")
+        .union(distant.selectExpr(*pair, "unit != defining_unit"))
+    )
+
+
+def _definitions_and_reads(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
     node = "struct(structural_path, node_type, line_number)"
     definitions = mentions.where("action = 'bind'").selectExpr(
         *_VARIABLE, "id AS definition", "unit AS defining_unit", f"{node} AS source"
@@ -77,14 +94,12 @@ def links(syntax: DataFrame) -> DataFrame:
     reads = mentions.where("action = 'read'").selectExpr(
         *_VARIABLE, "id AS read", "unit", "home_kind", "is_deferred", f"{node} AS target"
     )
-    pair = [*REVISION_KEY, "name", "home_kind", "unit", "source", "target"]
-    distant = _out_of_flow(definitions, reads, reached, tasks)
-    return (
-        reached.join(definitions.select("definition", "source"), "definition")
-        .join(reads, "read")
-        .selectExpr(*pair, "false AS across_bodies")
-        .union(distant.selectExpr(*pair, "unit != defining_unit"))
-    )
+    return definitions, reads
+
+
+def _hashed(point: str) -> str:
+    """Number a point apart from those of all other files."""
+    return f"xxhash64({', '.join(REVISION_KEY)}, {point})"
 
 
 def _reached(mentions: DataFrame, moves: DataFrame, tasks: int) -> DataFrame:
@@ -106,8 +121,8 @@ def _reached(mentions: DataFrame, moves: DataFrame, tasks: int) -> DataFrame:
             "id",
             "step AS action",
             "step_moment AS moment",
-            "xxhash64(step_point) AS point",
-            "xxhash64(concat(unit, '#entry')) AS entry",
+            _hashed("step_point") + " AS point",
+            _hashed("concat(unit, '#entry')") + " AS entry",
             "xxhash64(home, name) AS variable",
             # A class body falls back on the module for a name that it has not bound yet.
             "xxhash64(IF(home_kind = 'class', 'root', home), name) AS fallback",
@@ -115,17 +130,20 @@ def _reached(mentions: DataFrame, moves: DataFrame, tasks: int) -> DataFrame:
     )
     moves = moves.selectExpr(
         *REVISION_KEY,
-        "xxhash64(src) AS src",
-        "xxhash64(dst) AS dst",
-        "regexp_count(dst, 'finalbody') AS clean_ups",
+        _hashed("src") + " AS src",
+        _hashed("dst") + " AS dst",
+        "IF(contains(dst, 'finalbody'), regexp_count(dst, 'finalbody'), 0) AS clean_ups",
         "defers",
         "resumes",
     )
 
-    def by_file(rows: DataFrame) -> GroupedData:
-        return rows.repartition(tasks, *REVISION_KEY).groupBy(*REVISION_KEY)
+    bundle = F.pmod(F.xxhash64(*REVISION_KEY), F.lit(tasks * _BUNDLES_PER_TASK))
+
+    def bundled(rows: DataFrame) -> GroupedData:
+        keyed = rows.withColumn("bundle", bundle).drop(*REVISION_KEY)
+        return keyed.repartition(tasks, "bundle").groupBy("bundle")
 
-    tiles = by_file(steps).cogroup(by_file(moves)).applyInArrow(_solve, from_arrow_schema(_TILES))
+    tiles = bundled(steps).cogroup(bundled(moves)).applyInArrow(_solve, from_arrow_schema(_TILES))
     return (
         tiles.repartition(tasks, "definitions", "reads")
         .select("definitions", F.inline(F.arrays_zip("reads", "masks")).alias("read", "mask"))
@@ -166,35 +184,74 @@ def _out_of_flow(
 
 
 def _solve(steps: pa.Table, moves: pa.Table) -> pa.Table:
-    """Carry each body's definitions along one file's moves until nothing changes."""
-    following, bodies = defaultdict(list), defaultdict(list)
-    for src, *move in zip(*moves.drop_columns(list(REVISION_KEY)).to_pydict().values()):
-        following[src].append(move)
-    for step in steps.drop_columns(list(REVISION_KEY)).sort_by("moment").to_pylist():
-        bodies[step["entry"]].append(step)
-    tiles = [tile for entry, own in bodies.items() for tile in _solve_body(entry, own, following)]
+    """Carry each body's definitions along the moves of some files until nothing changes."""
+    if not steps.num_rows:
+        return _TILES.empty_table()
+    moments = pa.array(sorted(steps["moment"].unique().to_pylist(), key=names.turn))
+    steps = steps.append_column("turn", pc.index_in(steps["moment"], moments))
+    steps = steps.sort_by([(name, "ascending") for name in ("entry", "turn", "id")])
+    moves = _shortened(moves, np.concatenate([steps["point"], steps["entry"]]))
+    with rare_garbage_collection():
+        following, bodies = defaultdict(list), defaultdict(list)
+        for src, move in _keyed(moves, "src", "dst", "clean_ups", "defers", "resumes"):
+            following[src].append(move)
+        for entry, step in _keyed(steps, "entry", "point", "id", "action", "variable", "fallback"):
+            bodies[entry].append(step)
+        tiles = [tile for body in bodies.items() for tile in _solve_body(*body, following)]
     return pa.table(list(zip(*tiles)), schema=_TILES) if tiles else _TILES.empty_table()
 
 
-def _solve_body(entry: int, steps: list[dict], following: dict[int, list]) -> Iterator[tuple]:
+def _keyed(table: pa.Table, *columns: str) -> Iterator[tuple]:
+    """Pair each row's value in the first of some columns with a tuple of the others."""
+    keys, *values = (table[name].to_numpy().tolist() for name in columns)
+    return zip(keys, zip(*values))
+
+
+def _shortened(moves: pa.Table, stops: np.ndarray) -> pa.Table:
+    """Lead moves past the points that have only one way on and are not among the ``stops``.
+
+    Moves into, within and out of a ``finally`` block are never passed over.
+    """
+    src, dst = moves["src"].to_numpy(), moves["dst"].to_numpy()
+    is_outside = moves["clean_ups"].to_numpy() == 0
+    _, point, ways_on = np.unique(src, return_inverse=True, return_counts=True)
+    is_plain = is_outside & moves["resumes"].is_null().to_numpy()
+    is_idle = is_plain & (ways_on[point] == 1) & (_index_in(src, stops) < 0)
+
+    last, onward = np.arange(len(src)), _index_in(dst, src)
+    last = np.where(is_outside & (onward >= 0) & is_idle[onward], onward, last)
+    for _ in range(len(last).bit_length()):
+        last = last[last]
+    is_needed = ~is_idle | (_index_in(src, dst[last]) >= 0)
+    return moves.drop_columns("dst").append_column("dst", pa.array(dst[last])).filter(is_needed)
+
+
+def _index_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Give each value's first place among the ``known``, or -1."""
+    return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()
+
+
+def _solve_body(entry: int, steps: list[tuple], following: dict[int, list]) -> Iterator[tuple]:
     """Solve one body, with sets of definitions held as the bits of an integer."""
-    variables = {step[role] for step in steps for role in ("variable", "fallback")}
+    variables = {variable for step in steps for variable in step[-2:]}
     on_entry = {variable: 1 << bit for bit, variable in enumerate(variables)}
     of_variable, ids, at_point = dict(on_entry), [_ON_ENTRY] * len(variables), defaultdict(list)
-    for step in steps:
-        made = on_entry[step["variable"]] if step["action"] == "reset" else 0
-        if step["action"] in ("bind", "repeat"):
+    for point, mention, action, variable, fallback in steps:
+        made = on_entry[variable] if action == "reset" else 0
+        if action in ("bind", "repeat"):
             made = 1 << len(ids)
-            ids.append(step["id"])
-        of_variable[step["variable"]] |= made
-        at_point[step["point"]].append((*_parts_of(step), made))
+            ids.append(mention)
+            of_variable[variable] |= made
+        at_point[point].append((mention, action, variable, fallback, made))
 
     start = (entry, ())
-    arriving, seen, queue = {start: (1 << len(variables)) - 1}, defaultdict(int), deque([start])
+    arriving, seen = {start: (1 << len(variables)) - 1}, defaultdict(int)
+    queue, waiting = deque([start]), {start}
     while queue:
         point, deferred = place = queue.popleft()
+        waiting.remove(place)
         live, replaced = arriving[place], {}
-        for mention, action, variable, fallback, made in at_point[point]:
+        for mention, action, variable, fallback, made in at_point.get(point, ()):
             if action == "read":
                 outer = of_variable[fallback] if live & on_entry[variable] else 0
                 seen[mention] |= live & (of_variable[variable] | outer)
@@ -204,10 +261,16 @@ def _solve_body(entry: int, steps: list[dict], following: dict[int, list]) -> It
                 replaced[mention] = live & of_variable[variable]
                 live &= ~of_variable[variable]
             live |= made
-        for target in _onward(following[point], deferred):
-            if target not in arriving or live & ~arriving[target]:
-                arriving[target] = arriving.get(target, 0) | live
-                queue.append(target)
+        for dst, depth, defers, resumes in following.get(point, ()):
+            if resumes and deferred[-1][1] != resumes:
+                continue
+            target = (dst, _deferred_at(depth, defers, deferred) if depth else ())
+            known = arriving.get(target)
+            if known is None or live & ~known:
+                arriving[target] = live | (known or 0)
+                if target not in waiting:
+                    waiting.add(target)
+                    queue.append(target)
 
     return _tiles(ids, seen)
 
@@ -223,9 +286,7 @@ def _tiles(ids: list[int], seen: dict[int, int]) -> Iterator[tuple]:
     return ((ids[first : first + _TILE_SIZE], *zip(*own)) for first, own in readers.items())
 
 
-def _onward(moves: list, deferred: tuple) -> Iterator[tuple]:
-    """Take the open moves. ``deferred`` has the depth and way on of each ``finally`` entered."""
-    for target, depth, defers, resumes in moves:
-        if resumes is None or deferred[-1][1] == resumes:
-            outer = tuple(one for one in deferred if one[0] <= depth - bool(defers))
-            yield target, (*outer, (depth, defers)) if defers else outer
+def _deferred_at(depth: int, defers: str | None, deferred: tuple) -> tuple:
+    """Carry ``deferred``, the depth and way on of each ``finally`` entered, along a move."""
+    outer = tuple(one for one in deferred if one[0] <= depth - bool(defers))
+    return (*outer, (depth, defers)) if defers else outer

@@ -46,17 +46,18 @@ _MOVES = {
     "match_case Always": "at>body body_end>parent_done",
 }
 # The ways in which control leaves each kind of statement for an enclosing one, as "from>way".
+# Points that share a way are listed together, so that its end is looked up once.
 _WAYS = ("raise", "return", "break", "continue")
 _RESUMED = " ".join(f"finalbody_end>{way}" for way in _WAYS)
-_MAY_RAISE = "before>raise at>raise"
+_MAY_RAISE = "before,at>raise"
 _EXITS = {
     "Pass": "before>nowhere",
     "Break": "at>break",
     "Continue": "at>continue",
     "Return": f"{_MAY_RAISE} at>return",
-    **dict.fromkeys(("For", "AsyncFor"), f"{_MAY_RAISE} again>raise"),
-    **dict.fromkeys(("With", "AsyncWith"), f"{_MAY_RAISE} raised>raise"),
-    "With Files": f"{_MAY_RAISE} body_end>raise",
+    **dict.fromkeys(("For", "AsyncFor"), f"again,{_MAY_RAISE}"),
+    **dict.fromkeys(("With", "AsyncWith"), f"raised,{_MAY_RAISE}"),
+    "With Files": f"body_end,{_MAY_RAISE}",
     **dict.fromkeys(("Try", "TryStar", "ExceptHandler"), _RESUMED),
 }
 _KIND = "concat_ws(' ', node_type, name_context)"
@@ -65,16 +66,19 @@ _POINTS = {
     "next": "concat(parent_path, '.', field_name, '[', list_index + 1, ']')",
     "parent": "parent_path",
     "parent_done": "concat(parent_path, '#done')",
-    **{block: f"concat(structural_path, '.{block}[0]')" for block in BLOCKS},
-    **{f"{block}_end": f"concat(structural_path, '.{block}[', {block}, ']')" for block in BLOCKS},
 }
+# The path of the enclosure at a ``level``, and the rest of the way from there to a row's own node.
+PATH = "substring_index(structural_path, '.', int(level) + 1)"
+REST = f"substr(structural_path, length({PATH}) + 1)"
+_IN_BODY = f"startswith({REST}, '.body')"
 # Where an enclosure sends a way out of one of its blocks. Nothing leads out of a function.
-_INTERCEPTED = """CASE
+_INTERCEPTED = f"""CASE
     WHEN kind LIKE '%FunctionDef' THEN '#exit'
-    WHEN rest LIKE '.body%' AND way = 'raise' AND kind RLIKE 'Try|With' THEN '#raised'
-    WHEN rest LIKE '.body%' AND way = 'break' AND kind RLIKE 'For|While' THEN '#done'
-    WHEN rest LIKE '.body%' AND way = 'continue' AND kind RLIKE 'For|While' THEN '#again'
-    WHEN kind RLIKE 'Try|Handler' AND rest NOT LIKE '.finalbody%' THEN '.finalbody[0]' END"""
+    WHEN way = 'raise' AND (kind LIKE 'Try%' OR kind LIKE '%With') AND {_IN_BODY} THEN '#raised'
+    WHEN way = 'break' AND kind RLIKE 'For|While' AND {_IN_BODY} THEN '#done'
+    WHEN way = 'continue' AND kind RLIKE 'For|While' AND {_IN_BODY} THEN '#again'
+    WHEN kind IN ('Try', 'TryStar', 'ExceptHandler') AND {REST} NOT LIKE '.finalbody%'
+    THEN '.finalbody[0]' END"""
 
 
 def per_enclosure(rows: DataFrame) -> DataFrame:
@@ -86,16 +90,31 @@ def per_enclosure(rows: DataFrame) -> DataFrame:
     return (
         rows.selectExpr("*", "explode(str_to_map(enclosures)) AS (level, kind)")
         .withColumn("level", F.col("level").cast("int"))
-        .withColumn("path", F.expr("substring_index(structural_path, '.', level + 1)"))
+        .withColumn("path", F.expr(PATH))
         .withColumn("rest", F.expr("substr(structural_path, length(path) + 1)"))
     )
 
 
+def over_enclosures(value: str) -> str:
+    """List, outermost first, what ``value`` makes of each enclosure's ``level`` and ``kind``.
+
+    Nulls are left out.
+    """
+    values = f"transform_values(str_to_map(enclosures), (level, kind) -> {value})"
+    return f"array_compact(map_values({values}))"
+
+
 def moves(syntax: DataFrame) -> DataFrame:
-    """List each file's moves from point ``src`` to ``dst``, with ``defers`` and ``resumes``."""
-    statements = with_block_lengths(syntax)
+    """List each file's moves from point ``src`` to ``dst``, with ``defers`` and ``resumes``.
+
+    All of a statement's moves follow from its own row, so nothing is shuffled.
+    """
+    statements = syntax.where(is_statement() | (F.col("depth") == 0)).withColumns(
+        {block: F.col("block_lengths")[index] for index, block in enumerate(BLOCKS)}
+        | {"statement_kind": F.expr(_KIND)}
+    )
     entered = {kind: f"before>at {steps}" for kind, steps in _MOVES.items()}
-    roles = by_kind(entered, "before>at at>bind bind>next").alias("src", "dst")
+    roles = by_kind(entered, "before>at at>bind bind>next", "statement_kind").alias("src", "dst")
     within = statements.select("*", roles).select(
         *REVISION_KEY,
         F.expr("IF(dst = 'finalbody', IF(src = 'handlers_end', 'raise', 'next'), NULL) AS defers"),
@@ -103,7 +122,7 @@ def moves(syntax: DataFrame) -> DataFrame:
         point("src"),
         point("dst"),
     )
-    return within.unionByName(_jumps(statements)).where("src IS NOT NULL AND dst IS NOT NULL")
+    return within.unionByName(_jumps(statements))
 
 
 def by_kind(steps: dict[str, str], otherwise: str, kind: str = _KIND) -> Column:
@@ -118,9 +137,21 @@ def by_kind(steps: dict[str, str], otherwise: str, kind: str = _KIND) -> Column:
 
 
 def point(role: str) -> Column:
-    """Turn the column ``role``, which names a role in a statement, into that point."""
-    named = " ".join(f"WHEN '{name}' THEN {point}" for name, point in _POINTS.items())
-    return F.expr(f"CASE {role} {named} ELSE concat(structural_path, '#', {role}) END AS {role}")
+    """Turn the column ``role``, which names a role in a statement, into that point.
+
+    The blocks share their cases. With one each, the generated code is too long for the JVM to
+    compile.
+    """
+    named = " ".join(f"WHEN {role} = '{name}' THEN {point}" for name, point in _POINTS.items())
+    ends = tuple(f"{block}_end" for block in BLOCKS)
+    lengths = " ".join(f"WHEN '{end}' THEN {block}" for end, block in zip(ends, BLOCKS))
+    return F.expr(
+        f"""CASE {named}
+            WHEN {role} IN {BLOCKS} THEN concat(structural_path, '.', {role}, '[0]')
+            WHEN {role} IN {ends} THEN concat(structural_path, '.',
+                substring_index({role}, '_', 1), '[', CASE {role} {lengths} END, ']')
+            ELSE concat(structural_path, '#', {role}) END AS {role}"""
+    )
 
 
 def with_block_lengths(syntax: DataFrame) -> DataFrame:
@@ -139,14 +170,13 @@ def _jumps(statements: DataFrame) -> DataFrame:
     leaving = statements.where(
         "enclosures RLIKE 'Try|With' OR node_type IN ('Break', 'Continue', 'Try', 'TryStar')"
     )
-    exits = leaving.select("*", by_kind(_EXITS, _MAY_RAISE).alias("src", "way")).withColumns(
-        {"resumes": F.expr("IF(src = 'finalbody_end', way, NULL)"), "src": point("src")}
-    )
+    exits = leaving.select("*", by_kind(_EXITS, _MAY_RAISE, "statement_kind").alias("roles", "way"))
+    takers = over_enclosures(f"concat({PATH}, {_INTERCEPTED})")
     return (
-        per_enclosure(exits.where(F.col("way").isin(*_WAYS)))
-        .withColumn("dst", F.concat("path", F.expr(_INTERCEPTED)))
-        .where("dst IS NOT NULL")
-        .groupBy(*REVISION_KEY, "src", "way", "resumes")
-        .agg(F.max_by("dst", "level").alias("dst"))
-        .selectExpr("* EXCEPT (way)", "IF(endswith(dst, ']'), way, NULL) AS defers")
+        exits.where(F.col("way").isin(*_WAYS))
+        .withColumn("dst", F.expr(f"explode(slice({takers}, -1, 1))"))
+        .withColumn("defers", F.expr("IF(endswith(dst, ']'), way, NULL)"))
+        .withColumn("src", F.explode(F.split("roles", ",")))
+        .withColumn("resumes", F.expr("IF(src = 'finalbody_end', way, NULL)"))
+        .select(*REVISION_KEY, point("src"), "dst", "defers", "resumes")
     )

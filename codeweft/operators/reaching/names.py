@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeweft.operators.reaching.flow import per_enclosure
+from codeweft.operators.reaching.flow import PATH, REST, over_enclosures
 from codeweft.operators.syntax import BLOCKS, REVISION_KEY
 
 _SCOPE_KIND = """CASE kind
@@ -13,9 +13,16 @@ _SCOPE_KIND = """CASE kind
 
 # Decorators, defaults, annotations, base classes and a comprehension's first iterable are
 # written inside a scope's node but evaluated outside it.
-_IS_INSIDE = r"""IF(kind = 'comprehension',
-    NOT startswith(rest, '.generators[0].iter'),
-    startswith(rest, '.body') OR (node_type = 'arg' AND rest RLIKE r'^\.args\.[^.]+$'))"""
+_IS_INSIDE = rf"""CASE
+    WHEN kind = 'Module' THEN true
+    WHEN kind IN ('FunctionDef', 'AsyncFunctionDef', 'ClassDef', 'Lambda')
+    THEN startswith({REST}, '.body') OR (node_type = 'arg' AND {REST} RLIKE r'^\.args\.[^.]+$')
+    WHEN kind LIKE '%Comp' OR kind = 'GeneratorExp'
+    THEN NOT startswith({REST}, '.generators[0].iter') END"""
+_SCOPE = rf"""struct(
+    int(level) AS level,
+    {_SCOPE_KIND} AS kind,
+    kind = 'GeneratorExp' AND {PATH} NOT RLIKE r'\.(iter|args\[\d+\])$' AS is_lazy)"""
 
 _ACTIONS = """CASE
     WHEN node_type = 'Global' THEN array('global')
@@ -25,7 +32,7 @@ _ACTIONS = """CASE
     WHEN name_context IS NULL THEN array('bind')
     WHEN parent_type = 'NamedExpr' THEN array()
     WHEN parent_type = 'AugAssign' THEN array('read', 'bind')
-    WHEN parent_type = 'AnnAssign' AND has_value IS NULL THEN array('annotate')
+    WHEN parent_context = 'Bare' THEN array('annotate')
     ELSE array('bind') END"""
 
 _STATEMENT = rf"^root(?:\.(?:{'|'.join(BLOCKS)})\[\d+\])*+"
@@ -36,17 +43,6 @@ _EARLY_FIELDS = (
 )
 _LATE_FIELDS = ("elt", "optional_vars", "returns")
 
-# A text that sorts the nodes of a statement by when their evaluation ends. A dictionary's keys
-# and values alternate, so there the index leads.
-_STEP_ORDER = rf"""CASE
-    WHEN step RLIKE r'^(keys|values)\[' THEN concat('m', {{index}}, {{field}})
-    WHEN {{field}} IN {_EARLY_FIELDS}
-    THEN concat('a', 10 + array_position(array{_EARLY_FIELDS}, {{field}}), {{index}})
-    ELSE concat(IF({{field}} IN {_LATE_FIELDS}, 'z', 'm'), {{field}}, {{index}}) END""".format(
-    field="substring_index(step, '[', 1)",
-    index=r"lpad(regexp_extract(step, r'\d+', 0), 9, '0')",
-)
-
 # The way to the innermost part of a statement that short-circuiting or a conditional may skip.
 # Once an operand is skipped so are all later ones, which makes their whole chain such a part.
 _SKIPPABLE = r"^.*(?:\.(?:body|orelse|msg)\b|(?=\.(?:values|comparators)\[[1-9]))"
@@ -59,47 +55,54 @@ _NAME = [*REVISION_KEY, "name"]
 
 
 def _mentions(syntax: DataFrame) -> DataFrame:
-    """List which ``action`` each node takes on a ``name``."""
-    valued = syntax.where("parent_type = 'AnnAssign' AND field_name = 'value'").selectExpr(
-        *REVISION_KEY, "parent_path", "true AS has_value"
-    )
+    """List which ``action`` each node takes on a ``name``, and the ``scopes`` that it lies in."""
+
+    def innermost(condition: str) -> str:
+        return f"try_element_at(filter(scopes, scope -> {condition}), -1)"
+
     has_names = "declared_names IS NOT NULL OR (node_name != '*' AND node_type != 'Attribute')"
     names = "coalesce(declared_names, array(substring_index(node_name, '.', 1)))"
+    facts = {
+        # Comprehensions and classes run as part of the body around them.
+        "unit": innermost("scope.kind NOT IN ('comprehension', 'class')"),
+        # ":=" binds outside any comprehension.
+        "own_level": f"""IF(node_type = 'NamedExpr',
+            {innermost("scope.kind != 'comprehension'")}, try_element_at(scopes, -1)).level""",
+        "inner_loop": "try_element_at(loops, -1).level",
+        "outer_loop": "try_element_at(loops, 1).level",
+        "is_deferred": "array_contains(loops.is_lazy, true)",
+    }
     return (
         syntax.where(has_names)
-        .join(valued, [*REVISION_KEY, "parent_path"], "left")
         .withColumn("name", F.expr(f"explode({names})"))
         .withColumn("action", F.expr(f"explode({_ACTIONS})"))
-        .withColumn("statement", F.regexp_extract("structural_path", _STATEMENT, 0))
+        .withColumn("scopes", F.expr(over_enclosures(f"IF({_IS_INSIDE}, {_SCOPE}, NULL)")))
+        .withColumn("loops", F.expr("filter(scopes, scope -> scope.kind = 'comprehension')"))
+        .withColumns({name: F.expr(fact) for name, fact in facts.items()})
     )
 
 
-def _with_homes(mentions: DataFrame) -> DataFrame:
-    """Keep each mention's row for the innermost visible scope that declares its name.
+def _with_homes(mentions: DataFrame, tasks: int) -> DataFrame:
+    """Give each mention the innermost visible scope that declares its name, or drop it.
 
-    One shuffle by name serves all three windows.
+    One shuffle by file serves both windows. Their keys begin with a number that keeps files and
+    names together, which spares the sorts nearly all comparisons of long texts.
     """
-    mention = Window.partitionBy(*_NAME, "structural_path", "action")
-    scope = Window.partitionBy(*_NAME, "path")
-    facts = {
-        # Comprehensions and classes run as part of the body around them.
-        "unit": "IF(kind NOT IN ('comprehension', 'class'), struct(level, path, kind), NULL)",
-        # ":=" binds outside any comprehension.
-        "own_level": "IF(node_type = 'NamedExpr' AND kind = 'comprehension', NULL, level)",
-        "inner_loop": "IF(kind = 'comprehension', path, NULL)",
-        "outer_loop": "IF(kind = 'comprehension', struct(-level, path), NULL)",
-        "is_deferred": r"is_lazy AND path NOT RLIKE r'\.(iter|args\[\d+\])$'",
+    lead = F.shiftleft(F.xxhash64(*REVISION_KEY), 32).bitwiseOR(F.crc32("name"))
+    scope = Window.partitionBy("lead", "path", *_NAME)
+    mention = Window.partitionBy("lead", "structural_path", "action", *_NAME)
+    of_scope = {
+        # The greatest action is "nonlocal" or else "global", if a scope has one of them.
+        "declared": "max(IF(level = own_level AND action != 'read', action, NULL))",
+        "is_captured": "max(unit.level != level OR is_deferred)",
     }
-    # The greatest action is "nonlocal" or else "global", if a scope has one of them.
-    declaration = F.expr("IF(level = own_level AND action != 'read', action, NULL)")
     return (
-        per_enclosure(mentions)
-        .withColumns({"is_lazy": F.expr("kind = 'GeneratorExp'"), "kind": F.expr(_SCOPE_KIND)})
-        .where(f"kind IS NOT NULL AND {_IS_INSIDE}")
-        .repartition(*_NAME)
-        .withColumns({name: F.max(F.expr(fact)).over(mention) for name, fact in facts.items()})
-        .withColumn("declared", F.max(declaration).over(scope))
-        .where("declared != 'nonlocal' AND (kind != 'class' OR level = own_level)")
+        mentions.repartition(tasks, *REVISION_KEY)
+        .select("*", F.inline_outer("scopes"))
+        .where("kind != 'class' OR level = own_level")
+        .withColumns({"lead": lead, "path": F.expr(PATH)})
+        .withColumns({name: F.expr(fact).over(scope) for name, fact in of_scope.items()})
+        .where("declared != 'nonlocal'")
         .withColumn("home_level", F.max("level").over(mention))
         .where("level = home_level")
     )
@@ -107,28 +110,50 @@ def _with_homes(mentions: DataFrame) -> DataFrame:
 
 def _end_of(way: str) -> str:
     """Give the moment at which the part of a statement that ``way`` leads to has been evaluated."""
-    return rf"concat(array_join(transform(split({way}, r'\.'), step -> {_STEP_ORDER}), '.'), '/')"
+    return f"concat({way}, '/')"
+
+
+def turn(moment: str) -> str:
+    """Give a text that sorts the moments of a statement by when they come, the empty one first."""
+    way, end, suffix = moment.partition("/")
+    return end and ".".join(map(_step_order, way.split("."))) + end + suffix
 
 
-def resolve(syntax: DataFrame) -> DataFrame:
+def _step_order(step: str) -> str:
+    field, _, index = step.removesuffix("]").partition("[")
+    # A dictionary's keys and values alternate, so there the index leads.
+    if field in ("keys", "values"):
+        return f"m{index:0>9}{field}"
+    if field in _EARLY_FIELDS:
+        return f"a{_EARLY_FIELDS.index(field):02}{index:0>9}"
+    return f"{'z' if field in _LATE_FIELDS else 'm'}{field}{index:0>9}"
+
+
+def resolve(syntax: DataFrame, tasks: int) -> DataFrame:
     """List the reads, bindings and deletions of variables that the file itself defines.
 
     ``home`` is the path of the scope that owns the variable. ``unit`` is the path of the module,
     function or lambda whose control flow the mention is part of, ``point`` its place there, and
-    ``moment`` its turn at that point. A binding that may be skipped holds for sure only up to the
+    ``moment`` gives its ``turn`` there. A binding that may be skipped holds for sure only up to the
     moment ``sure_until``, and one in a comprehension may have happened from ``repeats_from`` on.
     A read ``is_deferred`` if it lies in a generator that is not used up on the spot.
+    A variable ``is_private`` if only its own body mentions it, and never in a deferred read.
     """
 
+    def path_at(level: str) -> str:
+        return f"substring_index(structural_path, '.', {level} + 1)"
+
     def within(path: str) -> str:
         return f"substr({path}, length(statement) + 1)"
 
+    unit = path_at("unit.level")
     skippable = f"nullif(regexp_extract(way, r'{_SKIPPABLE}', 0), '')"
-    innermost_skippable = f"greatest({skippable}, {within('inner_loop')})"
-    first_iterable = f"concat({within('outer_loop.path')}, '.generators[0].iter')"
+    innermost_skippable = f"greatest({skippable}, {within(path_at('inner_loop'))})"
+    first_iterable = f"concat({within(path_at('outer_loop'))}, '.generators[0].iter')"
     return (
-        _with_homes(_mentions(syntax))
+        _with_homes(_mentions(syntax), tasks)
         .where("action IN ('read', 'bind', 'delete')")
+        .withColumn("statement", F.regexp_extract("structural_path", _STATEMENT, 0))
         .withColumn("way", F.expr(within("structural_path")))
         .selectExpr(
             *_NAME,
@@ -137,15 +162,16 @@ def resolve(syntax: DataFrame) -> DataFrame:
             "line_number",
             "action",
             "is_deferred",
+            "NOT is_captured AND declared != 'global' AS is_private",
             f"IF(node_type = 'arg' OR {_UPDATED_NAME}, '', {_end_of('way')}) AS moment",
             f"IF(node_type = 'NamedExpr', {_end_of(innermost_skippable)}, NULL) AS sure_until",
             f"IF(node_type = 'NamedExpr', {_end_of(first_iterable)}, NULL) AS repeats_from",
-            f"""CASE WHEN node_type = 'arg' OR unit.kind = 'lambda' THEN concat(unit.path, '#entry')
+            f"""CASE WHEN node_type = 'arg' OR unit.kind = 'lambda' THEN concat({unit}, '#entry')
                      WHEN way LIKE '.target%' AND NOT {_UPDATED_NAME} THEN statement || '#bind'
                      WHEN action != 'bind' OR {_BINDS_AT_ONCE} THEN concat(statement, '#at')
                      ELSE concat(statement, '#bind') END AS point""",
             "IF(declared = 'global', 'root', path) AS home",
             "IF(declared = 'global', 'module', kind) AS home_kind",
-            "unit.path AS unit",
+            f"{unit} AS unit",
         )
     )
